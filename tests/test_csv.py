@@ -1,0 +1,72 @@
+"""Exact round trips through CSV files. The odd and broken text in them is made up for the tests."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+import pytest
+
+from tests.support import in_order, rows_of, settings, write_file
+from tillhouse.schemas import CATEGORY_TRANSLATION, SELLERS
+from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.review_files import stage_review_files
+
+PLAIN_PIECES = ["a", " ", "\\", "é", "📦", "#", "\t"]
+QUOTED_PIECES = [*PLAIN_PIECES, ",", '"', "\n", "\r\n", "\r"]
+HEADER = "a,b,c,d,e,f,g\n"
+
+
+def test_extract_values_survive_the_round_trip(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [tuple("".join(chance.choices(QUOTED_PIECES, k=chance.randint(0, 4))) or None for _ in "ab") for _ in range(500)]
+    rows += [(None, None), ("x" * 40_000, "\r")]
+    write_file(tmp_path / "raw_category_translation.csv", CATEGORY_TRANSLATION, rows)
+    assert in_order(Extracts(spark, tmp_path, "csv").read(CATEGORY_TRANSLATION)) == rows
+
+
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_a_single_line_extract_is_split_over_tasks(spark, tmp_path, line_ending):
+    rows = [(f"s{number:04d}", "1", 'a "b", c', "aa") for number in range(2000)]
+    write_file(tmp_path / "raw_sellers.csv", SELLERS, rows, line_ending)
+    assert rows_of(Extracts(spark, tmp_path, "csv").read(SELLERS)) == rows
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        split = Extracts(spark, tmp_path, "csv", single_line=("sellers",)).read(SELLERS)
+        assert split.rdd.getNumPartitions() > 4
+        assert rows_of(split) == rows
+
+
+def _random_record(chance: random.Random) -> tuple[str, list[str | None]]:
+    fields, values = [], []
+    for position in range(chance.choice([7, 7, 7, 7, 2, 6, 8])):
+        quoted = chance.random() < 0.5
+        value = "".join(chance.choices(QUOTED_PIECES if quoted else PLAIN_PIECES, k=chance.randint(0, 3)))
+        value = value.rstrip("\r") if position == 6 else value
+        fields.append('"' + value.replace('"', '""') + '"' if quoted else value)
+        values.append(value or None)
+    return ",".join(fields), values
+
+
+def test_review_files_are_read_record_for_record(warehouse, tmp_path):
+    chance, folder = random.Random(8), tmp_path / "delivery"
+    folder.mkdir()
+    accepted, malformed = Counter(), Counter()
+    for number in range(60):
+        name, endings = f"part {number}+%é.csv", chance.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
+        records = [_random_record(chance) for _ in range(chance.randint(0, 8))]
+        breaks = ["".join(chance.choices(endings, k=chance.choice([1, 1, 1, 3]))) for _ in records]
+        text = chance.choice(["", *endings]) + "".join(line + end for (line, _), end in zip(records, breaks))
+        (folder / name).write_bytes((text.rstrip("\r\n") if chance.random() < 0.3 else text).encode())
+        accepted.update((name, *values) for _, values in records[1:] if len(values) == 7)
+        malformed.update((name,) for _, values in records[1:] if len(values) != 7)
+
+    assert Counter(in_order(stage_review_files(warehouse, str(folder)))) == accepted
+    assert Counter(in_order(warehouse.read("quarantine.review_files"), "file_name")) == malformed
+
+
+def test_an_unclosed_quote_spoils_only_its_own_file(warehouse, tmp_path):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "bad.csv").write_text(HEADER + 'r1,o1,5,,"never closed,2018-01-01,2018-01-02\n')
+    (folder / "good.csv").write_text(HEADER + "r2,o2,5,,fine,2018-01-01,2018-01-02\n")
+    assert rows_of(stage_review_files(warehouse, str(folder)), "file_name", "review_id") == [("good.csv", "r2")]

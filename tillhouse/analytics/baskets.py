@@ -36,8 +36,9 @@ def product_baskets(mart: Mart) -> DataFrame:
     return materialize(project(lines, basket="order_id", item="product_id").distinct())
 
 
-def companions(members: DataFrame, count: int) -> DataFrame:
-    """Each item's ``count`` most frequent companions in at least two baskets, with confidence and lift."""
+def bought_together(mart: Mart, count: int = 3) -> DataFrame:
+    """Each product's most frequent companions in at least two orders, with confidence and lift. Units count once."""
+    members = product_baskets(mart)
     links = both_directions(repeated_pairs(members), "baskets").toDF("product_id", "companion_id", "shared_orders")
     best = top_per_group(links, "product_id", "shared_orders DESC, companion_id", count, "companion_rank")
     holding = summarize(members, "item", baskets="count(*)")
@@ -55,11 +56,6 @@ def companions(members: DataFrame, count: int) -> DataFrame:
     )
 
 
-def bought_together(mart: Mart, count: int = 3) -> DataFrame:
-    """For each product, those most often in the same order. Units do not multiply."""
-    return companions(product_baskets(mart), count)
-
-
 def product_affinity_groups(mart: Mart) -> DataFrame:
     """Groups of products joined by chains of links, where a link is two products sharing at least two orders."""
     links = scratch_table(repeated_pairs(product_baskets(mart)).drop("baskets"))

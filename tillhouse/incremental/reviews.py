@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.layers.silver import clean_order_reviews
+from tillhouse.operators.columns import summarize
+from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.run import as_stored, utc_now
 from tillhouse.session import run_together
 from tillhouse.sources.review_files import review_records, screen_records
@@ -24,7 +26,9 @@ def append_review_files(warehouse: Warehouse, inbox: str) -> None:
     spark = warehouse.spark
 
     def append(records: DataFrame, batch: int) -> None:
-        accepted, rejected = screen_records(records)
+        # The stream skips names it has seen in earlier batches, but not a name that is new in two folders at once.
+        first_copies = summarize(records, "file_name", file_path="min(file_path)")
+        accepted, rejected = screen_records(join_skewed(records, first_copies, ["file_name", "file_path"], "left_semi"))
         cleaned = clean_order_reviews(accepted.withColumnRenamed("file_name", "source_file"))
         reviews = as_stored(SILVER_REVIEWS, cleaned, utc_now(), "source_file")
         quarantine = warehouse.append if batch else warehouse.replace

@@ -15,5 +15,5 @@ def typed(text: DataFrame, source: Source, /, **extra: str) -> DataFrame:
 
 
 def raw_record(source: Source) -> str:
-    """A row's fields as delivered, in JSON, so that a quarantined row shows the text that could not be read."""
-    return f"to_json(struct({', '.join(source.columns)}))"
+    """A row's fields as delivered, in a struct, so that a quarantined row shows the text that could not be read."""
+    return f"struct({', '.join(source.columns)})"

@@ -18,16 +18,20 @@ from tillhouse.session import materialize
 MIN_ADJACENT_SHARE = 0.5
 
 _TIMES = ("review_creation_date", "review_answer_timestamp")
+# Several words, or one word without a digit, as no id is.
+_PROSE = r"\S\s+\S|^[^\d\p{L}]*+\p{L}\D*+$"
 _PAIR = ["file_path", "position"]
 
 
 def _row_kind() -> str:
-    """'tail' if a time has moved into the leading columns, 'head' if a comment is all that ends a row, else 'whole'."""
-    moved_time = " OR ".join(f"{as_time(column)} IS NOT NULL" for column in ORDER_REVIEWS.columns[1:5])
-    pushed_to_the_end = rf"review_id RLIKE r'\S\s+\S' AND {as_time('review_creation_date')} IS NOT NULL"
+    """'tail' if the times have moved forward or prose fills an id, 'head' if the row ends in a comment, else 'whole'."""
+    is_time = {column: f"{as_time(column)} IS NOT NULL" for column in ORDER_REVIEWS.columns}
+    prose_for_id = " OR ".join(f"{column} RLIKE r'{_PROSE}'" for column in ("review_id", "order_id"))
     no_times = " AND ".join(f"{as_text(column)} IS NULL" for column in _TIMES)
     return f"""CASE
-        WHEN {as_int("review_score")} IS NULL AND ({moved_time} OR {pushed_to_the_end}) THEN 'tail'
+        WHEN {is_time["order_id"]} OR {is_time["review_score"]} THEN 'tail'
+        WHEN {no_times} AND {is_time["review_comment_title"]} AND {is_time["review_comment_message"]} THEN 'tail'
+        WHEN {as_int("review_score")} IS NULL AND ({prose_for_id}) AND ({" OR ".join(is_time.values())}) THEN 'tail'
         WHEN {no_times} AND {as_text("review_comment_message")} IS NOT NULL THEN 'head'
         ELSE 'whole' END"""
 

@@ -39,16 +39,21 @@ MEDIAN_FILLED_MEASURES = tuple(name for name in schemas.PRODUCT_MEASURES if name
 MERGED_ON = {"geolocation": "geolocation_zip_code_prefix", "category_translation": "product_category_name"}
 
 
+def _valid_amounts(rows: DataFrame, *columns: str) -> DataFrame:
+    narrowed = assign(rows, **{column: f"CAST({column} AS {schemas.MONEY})" for column in columns})
+    return null_if_negative(narrowed, columns)
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     return validate_chronology(standardize_text(orders, ["order_status"]), ORDER_STAGES)
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
-    return null_if_negative(items, ["price", "freight_value"])
+    return _valid_amounts(items, "price", "freight_value")
 
 
 def clean_order_payments(payments: DataFrame) -> DataFrame:
-    return null_if_negative(standardize_text(payments, ["payment_type"]), ["payment_value"])
+    return _valid_amounts(standardize_text(payments, ["payment_type"]), "payment_value")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

@@ -1,62 +1,81 @@
-"""Item-to-item recommendations (Linden, Smith and York, 2003).
+"""Recommends products from each buyer's taste in categories and the products' popularity within them.
 
-A buyer is scored only against the neighbours of what they bought, never against the whole catalogue, so the work grows
-with the purchases and not with buyers times products.
+A buyer's taste is the mix of categories they have bought, smoothed toward the marketplace's mix. The chance of a product
+is the taste for its category times its share of that category. So a new buyer is offered best sellers, and a regular
+the best of their own categories. The best products are found exactly, without scoring the whole catalogue.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import companions
 from tillhouse.analytics.mart import Mart
-from tillhouse.operators.columns import project, summarize
-from tillhouse.operators.joins import join_skewed, with_overall
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.session import materialize
 
+# The marketplace's mix of categories weighs as much as this many of a buyer's own products.
+PRIOR_PRODUCTS = 30
+
+BUYER = "customer_unique_id"
+
 
 def purchases(mart: Mart) -> DataFrame:
-    """Who bought which known product when: customer_unique_id, product_id, order_purchase_time_key."""
-    lines = join_skewed(mart.lines(), mart.products(), "product_key")
-    buyers = mart.customers().where("customer_unique_id IS NOT NULL")
-    return join_skewed(lines, buyers, "customer_key").select("customer_unique_id", "product_id", "order_purchase_time_key")
+    """Who bought which known product when: customer_unique_id, product_id, category, order_purchase_time_key."""
+    lines = join_skewed(mart.lines(), mart.product_categories(), "product_key")
+    bought = join_skewed(lines, mart.customers().where(f"{BUYER} IS NOT NULL"), "customer_key")
+    return bought.selectExpr(BUYER, "product_id", "product_category_name AS category", "order_purchase_time_key")
+
+
+def _best_sellers(owned: DataFrame) -> DataFrame:
+    """Products by ``place`` in popularity, with the ``prior`` weight that they have for every buyer."""
+    prior = f"count(*) * {PRIOR_PRODUCTS / max(owned.count(), 1)}D"
+    products = summarize(owned, "product_id", "category", buyers="count(*)", prior=prior)
+    return number_rows(products, [F.desc("buyers"), "product_id"], "place")
 
 
-def product_recommendations(history: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
-    """Up to ``count`` products for each buyer in ``history`` that they have not bought, best first.
+def _category_picks(owned: DataFrame, buyers: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """The leading products of each buyer's own categories whose ``taste`` weight lifts them over the buyer's bar."""
+    shelves = number_rows(best_sellers.drop("place"), ["category", F.desc("buyers"), "product_id"], "place")
+    categories = summarize(shelves, "category", first_place="min(place)", last_place="max(place)", sold="sum(buyers)")
+    tastes = join_skewed(summarize(owned, BUYER, "category", liked="count(*)"), buyers, BUYER)
+    places = f"explode(sequence(first_place, least(last_place, first_place + liked + {count:d} - 1)))"
+    wanted = assign(join_skewed(tastes, categories, "category").drop("category"), place=places)
+    return assign(join_skewed(wanted, shelves, "place"), taste="liked * buyers / sold").where("prior + taste >= bar")
 
-    The model is each product's ``neighbours`` most frequent companions in buyers' histories. A product's ``score`` sums,
-    over what the buyer owns, the share of those products' buyers who also bought it. Best sellers, with score 0, fill
-    the places that are left; ``reason`` tells the two apart.
+
+def product_recommendations(history: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` likeliest next products that each buyer in ``history`` does not own, with their chance as ``score``.
+
+    ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
     """
-    owned = materialize(project(history, basket="customer_unique_id", item="product_id").distinct())
-    model = project(companions(owned, neighbours), "companion_id", "confidence", item="product_id")
-    related = project(join_skewed(owned, model, "item"), "basket", "companion_id AS item", score="confidence")
+    owned = materialize(history.select(BUYER, "product_id", "category").distinct())
+    best_sellers = _best_sellers(owned)
 
-    leaders = summarize(owned, "item", buyers="count(*)").orderBy(["buyers", "item"], ascending=[False, True])
-    buyers = with_overall(
-        owned.select("basket").distinct(), leaders.limit(2 * count), leaders="collect_list(struct(item, buyers))"
-    )
-    popular = buyers.selectExpr("basket", "inline(leaders)")
+    # A list holds ``count`` products that a buyer does not own within its first ``count`` places plus those they do.
+    # The last of these best sellers sets the bar that any other product has to reach.
+    depths = summarize(owned, BUYER, products="count(*)", depth=f"count(*) + {count:d}")
+    barred = join_skewed(depths, project(best_sellers, depth="place", bar="prior"), "depth", "left")
+    buyers = materialize(assign(barred, bar="coalesce(bar, 0)"))
 
-    candidates = related.unionByName(popular, allowMissingColumns=True).unionByName(
-        project(owned, "*", bought="true"), allowMissingColumns=True
+    candidate = (BUYER, "product_id", "products", "prior")
+    popular = join_skewed(assign(buyers, place="explode(sequence(1L, depth))"), best_sellers, "place")
+    candidates = (
+        _category_picks(owned, buyers, best_sellers, count)
+        .select(*candidate, "taste")
+        .unionByName(popular.select(*candidate), allowMissingColumns=True)
+        .unionByName(project(owned, BUYER, "product_id", is_owned="true"), allowMissingColumns=True)
     )
-    scored = summarize(
+    weighed = summarize(
         candidates,
-        "basket",
-        "item",
-        score="round(coalesce(sum(score), 0), 9)",
-        buyers="max(buyers)",
-        bought="count(bought) > 0",
-    )
-    best = top_per_group(scored.where("NOT bought"), "basket", "score DESC, buyers DESC, item", count, "place")
-    return project(
-        best,
-        customer_unique_id="basket",
-        recommendation_rank="place",
-        product_id="item",
-        score="score",
-        reason="IF(score > 0, 'bought_together', 'best_seller')",
+        BUYER,
+        "product_id",
+        score=f"max((prior + coalesce(taste, 0)) / (products + {PRIOR_PRODUCTS}))",
+        personal="count_if(taste > prior) > 0",
+        is_new="count(is_owned) = 0",
     )
+    best = top_per_group(weighed.where("is_new"), BUYER, "score DESC, product_id", count, "recommendation_rank")
+    reason = "IF(personal, 'own_category', 'best_seller')"
+    return project(best, BUYER, "recommendation_rank", "product_id", "score", reason=reason)

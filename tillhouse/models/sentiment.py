@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.evaluation import Evaluated
 from tillhouse.operators.columns import assign, project, summarize
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_folder
 
 # Hashing needs no vocabulary, so the model has this many weights however much text there is.
 FEATURES = 2**16
@@ -28,6 +28,20 @@ def _with_features(reviews: DataFrame) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
 
 
+def _has_both_classes(share: float | None) -> bool:
+    return share is not None and 0 < share < 1
+
+
+def _train(examples: DataFrame) -> LogisticRegressionModel:
+    """The model is saved and loaded to shed its training summary.
+
+    That summary holds the session, which Spark 4.1 cannot send to executors once it has observed any metric.
+    """
+    path = (scratch_folder(examples.sparkSession) / "model").path
+    LogisticRegression(maxIter=ITERATIONS, regParam=REGULARIZATION, standardization=False).fit(examples).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def review_sentiment(reviews: DataFrame, held_out_from: date = date(2018, 7, 1)) -> Evaluated:
     """Learn from the silver reviews created before a day, and give each later one its chance of scoring 1 or 2.
 
@@ -51,8 +65,7 @@ def review_sentiment(reviews: DataFrame, held_out_from: date = date(2018, 7, 1))
 
     later = examples.where("held_out")
     if _has_both_classes(negative_share):
-        learner = LogisticRegression(maxIter=ITERATIONS, regParam=REGULARIZATION, standardization=False)
-        scored = learner.fit(examples.where("NOT held_out")).transform(later)
+        scored = _train(examples.where("NOT held_out")).transform(later)
         scored = scored.withColumn("p_negative", vector_to_array("probability")[1])
     else:
         scored = assign(later, p_negative=f"double({0.5 if negative_share is None else negative_share})")
@@ -60,7 +73,3 @@ def review_sentiment(reviews: DataFrame, held_out_from: date = date(2018, 7, 1))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_negative", numBins=0)
     area = evaluator.evaluate(scored) if _has_both_classes(held_out_share) else None
     return Evaluated(scored.selectExpr("review_id", "order_id", "label = 1 AS is_negative", "p_negative"), {"auc": area})
-
-
-def _has_both_classes(share: float | None) -> bool:
-    return share is not None and 0 < share < 1

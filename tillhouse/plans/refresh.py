@@ -55,7 +55,7 @@ def refresh_report(run: LoadRun) -> DataFrame:
         "table_name",
         row_count="max_by(row_count, struct(attempt, logged_at))",
         written_in_run="max(attempt)",
-    )
+    ).orderBy("layer", "table_name")
 
 
 def sales_summary(warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ REVIEW_FILE_OPTIONS = {
 
 
 def review_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every record of every file, with its ``file_name`` and, unless it has seven fields, a ``malformed_record``."""
+    """Every record, with its file's name and path and, unless it has seven fields, a ``malformed_record``."""
     *fields, last = ORDER_REVIEWS.columns
     records = reader.schema(f"{ORDER_REVIEWS.text_schema}, malformed_record string").options(**REVIEW_FILE_OPTIONS)
     return project(
@@ -32,6 +32,7 @@ def review_records(reader: DataFrameReader | DataStreamReader, folder: str) -> D
         *fields,
         rf"nullif(regexp_replace({last}, r'\r\z', ''), '') AS {last}",
         "malformed_record",
+        "_metadata.file_path",
     )
 
 
@@ -41,7 +42,7 @@ def screen_records(records: DataFrame) -> Screened:
     ``records`` must be materialized: Spark only notices a wrong number of fields while it parses all of them.
     """
     accepted, rejected = screen(records, {"wrong_field_count": "malformed_record IS NOT NULL"})
-    return Screened(accepted.drop("malformed_record"), rejected)
+    return Screened(accepted.drop("malformed_record", "file_path"), rejected)
 
 
 def stage_review_files(warehouse: Warehouse, folder: str) -> DataFrame:

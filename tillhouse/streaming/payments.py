@@ -9,7 +9,7 @@ from tillhouse.layers.bronze import raw_record, typed
 from tillhouse.layers.silver import clean_order_payments
 from tillhouse.operators.columns import assign
 from tillhouse.operators.screening import any_null, screen
-from tillhouse.schemas import MONEY, ORDER_PAYMENTS
+from tillhouse.schemas import ORDER_PAYMENTS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse, quarantine_of
 from tillhouse.streaming.runner import Inbox, start_stream
@@ -21,11 +21,7 @@ def ingest_payments(warehouse: Warehouse, inbox: Inbox, every: str | None = None
     """Append each distinct cleaned payment once, however late its copies arrive, and quarantine those without a key."""
     keyless = any_null(*ORDER_PAYMENTS.key)
     arriving = typed(inbox.read(warehouse.spark, ORDER_PAYMENTS), ORDER_PAYMENTS, raw_record=raw_record(ORDER_PAYMENTS))
-    cleaned = assign(
-        clean_order_payments(arriving),
-        payment_value=f"CAST(payment_value AS {MONEY})",
-        raw_record=f"IF({keyless}, raw_record, NULL)",
-    )
+    cleaned = assign(clean_order_payments(arriving), raw_record=f"IF({keyless}, raw_record, NULL)")
 
     def store(rows: DataFrame, batch: int) -> None:
         accepted, rejected = screen(rows, {"null_key": keyless})

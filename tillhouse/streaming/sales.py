@@ -65,13 +65,13 @@ def _update_figures(warehouse: Warehouse, arrived: DataFrame, batch: int) -> Non
     warehouse.replace(DAILY_SALES, figures, batch=batch)
 
 
-def track_daily_sales(warehouse: Warehouse, inbox: Inbox, orders: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_daily_sales(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep lines, orders, revenue and average order value per purchase date.
 
-    ``orders`` are silver orders that do not change while the stream lives. Every batch reads them, so store them first.
+    Lines are dated by the stored silver orders, whose purchase times are taken to be final.
     """
     purchases = project(
-        passing(orders, SALE_ORDER_FAULTS),
+        passing(warehouse.read("silver.orders"), SALE_ORDER_FAULTS),
         "order_id",
         "CAST(order_purchase_timestamp AS date) AS purchase_date",
         f"{month_key('order_purchase_timestamp')} AS {MONTH}",
