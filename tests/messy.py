@@ -12,10 +12,14 @@ from datetime import datetime, timedelta
 BLANKS = [None, "", " "]
 BAD_NUMBERS = [*BLANKS, "n/a", "12,50", "$3", "1e2", "7\r", "\t7", "99999999999", "٣", "1 2", "+", ".", "3.5"]
 BAD_TIMES = [*BLANKS, "2017-02-30", "0000-01-01", "27/11/2017 09:30", "2017-05-01 24:00:00", "2017-05-01 10:00", "2017"]
-CITIES = ["Alba", " alba ", "álba", "ÁLBA", "bruma", "cora\t", "cora\xa0", "dune", "eld", "fen", "gor", "📦", "ｚ", "x" * 120]
+CITIES = ["Alba", " alba ", "álba", "ÁLBA", "bruma", "cora\t", "cora\xa0", "dune", "eld", "fen", "gor"]
+CITIES += ["📦", "ｚ", "x" * 120]
 STATES = ["AA", "aa ", "BB", "cc", "a state with a rather long name"]
 CATEGORIES = ["toys", "TOYS", "lamps", "lamps\xa0", " rugs ", "pens", "\t", "maps"]
 STATUSES = ["delivered", "delivered", " Canceled", "canceled", "cancelled", "shipped", "held for a manual inspection"]
+AMOUNTS = ["10", "10.00", " 2.345", ".5", "7.", "0", "-0.004", "-3", "250.10", "99999999.99"]
+CHANGE_TIMES = ["2018-01-01", "2018-02-01"]
+TRANSLATIONS = [("toys", "Toys\r"), ('"toys"', "Zoo"), ("lamps", None), ("lamps", "Lights"), ("pens", " "), (None, "x")]
 
 
 class _Maker:
@@ -35,7 +39,7 @@ class _Maker:
         return self.pick([number, number, f" {number}", f"{number:+04d}"], BAD_NUMBERS)
 
     def money(self):
-        return self.pick(["10", "10.00", " 2.345", ".5", "7.", "0", "-0.004", "-3", "250.10", "99999999.99"], BAD_NUMBERS)
+        return self.pick(AMOUNTS, BAD_NUMBERS)
 
     def moment(self) -> datetime:
         day = datetime(2015, 12, 20) + timedelta(self.random.randrange(0, 1130, 13))
@@ -57,6 +61,9 @@ class _Maker:
     def customer(self, count: int, hot: bool = False):
         return self.id("c", count, hot), self.id("u", 40), *self.place()
 
+    def product(self):
+        return self.id("p", 30), self.pick(CATEGORIES), *(self.whole(-3, 6) for _ in range(7))
+
     def item(self):
         order_id = self.id("o", 130, hot=True)
         number = self.whole(1, 400 if order_id == "o0" else 4)
@@ -81,14 +88,13 @@ class _Maker:
 
     def table(self, count: int, make) -> list[tuple]:
         rows = [make() for _ in range(count)]
-        rows += self.random.choices(rows, k=count // 10)
+        rows += [*self.random.choices(rows, k=count // 10), (None,), ()]
         self.random.shuffle(rows)
         return rows
 
 
 def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
     make = _Maker(seed)
-    translations = [("toys", "Toys\r"), ('"toys"', "Zoo"), ("lamps", None), ("lamps", "Lights"), ("pens", " "), (None, "x")]
     return {
         "orders": make.table(200, lambda: make.order(120)),
         "order_items": make.table(600, make.item),
@@ -96,9 +102,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "order_reviews": make.table(200, make.review),
         "customers": make.table(120, lambda: make.customer(60)) + [("c0", "u0", 3, "alba", "aa")],
         "sellers": make.table(25, lambda: (make.id("s", 12), *make.place())),
-        "products": make.table(70, lambda: (make.id("p", 30), make.pick(CATEGORIES), *(make.whole(-3, 6) for _ in range(7)))),
+        "products": make.table(70, make.product),
         "geolocation": make.table(30, make.point) + [(77, 1, 1, None, "aa"), (78, None, None, "eld", "")],
-        "category_translation": translations,
-        "order_updates": make.table(150, lambda: (*make.order(130), make.pick(["2018-01-01", "2018-02-01"], BAD_TIMES))),
+        "category_translation": TRANSLATIONS,
+        "order_updates": make.table(150, lambda: (*make.order(130), make.pick(CHANGE_TIMES, BAD_TIMES))),
         "customer_updates": make.table(150, lambda: (*make.customer(70, hot=True), make.time(make.moment()))),
     }

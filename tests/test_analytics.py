@@ -37,8 +37,9 @@ def test_the_top_percent_rounds_up_and_breaks_ties_by_id(spark, extracts):
 
 
 def test_the_top_fifth_of_cities_needs_five(spark, extracts):
-    assert rows_of(queries.city_pareto(spark, extracts(**_buyers(4, lambda number: number)))) == []
-    assert rows_of(queries.city_pareto(spark, extracts(**_buyers(5, lambda number: number)))) == [("city 004", 4, 10, 0.2)]
+    four, five = (extracts(**_buyers(count, lambda number: number)) for count in (4, 5))
+    assert rows_of(queries.city_pareto(spark, four)) == []
+    assert rows_of(queries.city_pareto(spark, five)) == [("city 004", 4, 10, 0.2)]
 
 
 def test_units_multiply_in_category_pairs(spark, extracts):
@@ -64,7 +65,8 @@ def test_growth_skips_months_without_sales(spark, extracts):
         orders=[order("o1", "2017-01-05"), order("o2", "2017-03-05")],
         order_items=[item("o1", price=100), item("o2", price=150)],
     )
-    assert rows_of(queries.revenue_growth_mom(spark, folder), "calendar_month", "growth_percentage") == [(1, None), (3, 50)]
+    growth = queries.revenue_growth_mom(spark, folder)
+    assert rows_of(growth, "calendar_month", "growth_percentage") == [(1, None), (3, 50)]
 
 
 @pytest.mark.parametrize(("hour", "dead"), [(0, ["UNKNOWN", "p1"]), (9, ["UNKNOWN", "p1", "p2"])])
@@ -123,4 +125,5 @@ def test_plans_stay_in_the_jvm_and_broadcast_only_the_calendar_unchecked(spark,
 
 
 def test_the_best_seller_sketch_reads_one_column(spark, messy_dir):
-    assert "ReadSchema: struct<product_id:string>" in executed_plan(queries.approx_best_selling_products(spark, messy_dir))
+    plan = executed_plan(queries.approx_best_selling_products(spark, messy_dir))
+    assert "ReadSchema: struct<product_id:string>" in plan

@@ -31,7 +31,8 @@ def test_from_csv_files_to_answers_and_on_with_updates(spark, warehouse, tmp_pat
 
     main(["merge-orders", extracts, root])
     merged = warehouse.read("gold.fact_sales").drop("dwh_create_date")
-    assert rows_of(merged, "order_id", "customer_key", "product_key", "payment_key") == [("o1", 1, 1, 1), ("o2", 1, 1, 2)]
+    keys = rows_of(merged, "order_id", "customer_key", "product_key", "payment_key")
+    assert keys == [("o1", 1, 1, 1), ("o2", 1, 1, 2)]
     main(["rebuild-gold", root])
     assert rows_of(warehouse.read("gold.fact_sales"), *merged.columns) == rows_of(merged)
 

@@ -19,7 +19,8 @@ HEADER = "a,b,c,d,e,f,g\n"
 
 def test_extract_values_survive_the_round_trip(spark, tmp_path):
     chance = random.Random(5)
-    rows = [tuple("".join(chance.choices(QUOTED_PIECES, k=chance.randint(0, 4))) or None for _ in "ab") for _ in range(500)]
+    values = ["".join(chance.choices(QUOTED_PIECES, k=chance.randint(0, 4))) or None for _ in range(1000)]
+    rows = list(zip(values[::2], values[1::2]))
     rows += [(None, None), ("x" * 40_000, "\r")]
     write_file(tmp_path / "raw_category_translation.csv", CATEGORY_TRANSLATION, rows)
     assert in_order(Extracts(spark, tmp_path, "csv").read(CATEGORY_TRANSLATION)) == rows

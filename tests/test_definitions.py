@@ -22,17 +22,18 @@ def results(spark, request):
         result = QUERIES[name](spark, source_dir)
         return result.columns, in_order(result)
 
-    selected = (test.callspec.params for test in request.session.items if test.function is test_query_matches_definition)
+    tests = (test for test in request.session.items if test.function is test_query_matches_definition)
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-            for case in selected
+            for case in (test.callspec.params for test in tests)
         }
         pool.shutdown(cancel_futures=True)
 
 
 def _is_sorted(name):
-    return re.search(r"\nORDER BY \d[^\n]*(\nLIMIT \d+)?\n\)\nSELECT \* FROM \w+$", DEFINITIONS.statement(name)) is not None
+    final_order = r"\nORDER BY \d[^\n]*(\nLIMIT \d+)?\n\)\nSELECT \* FROM \w+$"
+    return re.search(final_order, DEFINITIONS.statement(name)) is not None
 
 
 @pytest.mark.parametrize("name", DEFINED_QUERIES)

@@ -9,8 +9,8 @@ from tests.messy import messy_tables
 from tests.support import assert_as_defined, item, order, rows_of, text_frame
 from tillhouse.incremental import customers, orders, queries, reviews
 from tillhouse.layers.silver import Silver
-from tillhouse.plans.run import MONTH, store_table
 from tillhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
+from tillhouse.sources.tables import MONTH, store_table
 
 
 def _shuffled_batches(spark, source):
@@ -32,7 +32,8 @@ def test_order_batches_may_be_split_and_replayed(spark, warehouse, messy_dir):
 def test_a_tie_across_batches_is_decided_on_the_uncleaned_image(spark, warehouse, empty_dir):
     store_table(warehouse, "silver.orders", Silver.open(spark, empty_dir).table(ORDERS))
     for status in ("Shipped", "approved", "Delivered"):
-        orders.merge_order_updates(warehouse, text_frame(spark, ORDER_UPDATES, [(*order("o1", status=status), "2018-01-01")]))
+        update = (*order("o1", status=status), "2018-01-01")
+        orders.merge_order_updates(warehouse, text_frame(spark, ORDER_UPDATES, [update]))
     assert rows_of(warehouse.read("silver.orders"), "order_status") == [("approved",)]
 
 

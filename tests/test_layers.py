@@ -96,7 +96,8 @@ class TestSalvage:
 
     def test_breaking_and_rejoining_is_a_round_trip(self, spark, extracts):
         rests = ["and ended", "then, later,, it ended", "1, 2,3", "a b,c,d,e,f"]
-        rows = [("r9", "o9", 5, None, "whole", self.CREATED, self.ANSWERED), ("r8", "o8", "n/a", None, "2018-01-01", self.CREATED)]
+        rows = [("r9", "o9", 5, None, "whole", self.CREATED, self.ANSWERED)]
+        rows += [("r8", "o8", "n/a", None, "2018-01-01", self.CREATED)]
         rows += [row for number, rest in enumerate(rests) for row in self.broken(number, rest)]
         assert rows_of(queries.salvage_spilled_reviews(spark, extracts(order_reviews=rows))) == [
             (f"r{number}", f"o{number}", 4, None, f"it began\n{rest}", *self.TIMES, "rejoined")

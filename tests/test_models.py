@@ -108,8 +108,10 @@ def test_the_forecast_recovers_trend_and_weekdays_without_seeing_the_future(spar
 
     history = [date(2016, 1, 1) + timedelta(offset) for offset in range(1004)]
     sales = [("toys", day, 1, truth(day)) for day in history]
-    sales += [("toys", date(2018, 10, 2), 1, 1e6), ("new", date(2018, 10, 2), 1, 5.0), ("gone", date(2016, 2, 1), 1, 9.0)]
-    result = forecast.category_revenue_forecast(frame(spark, "category string, day date, lines bigint, revenue double", sales))
+    sales += [("toys", date(2018, 10, 2), 1, 1e6), ("new", date(2018, 10, 2), 1, 5.0)]
+    sales += [("gone", date(2016, 2, 1), 1, 9.0)]
+    schema = "category string, day date, lines bigint, revenue double"
+    result = forecast.category_revenue_forecast(frame(spark, schema, sales))
     rows = rows_of(result.predictions)
     assert Counter(category for category, *_ in rows) == {"gone": 28, "toys": 28}
     for category, day, actual, predicted in rows:
@@ -140,7 +142,8 @@ def test_recommendations_find_more_later_purchases_than_best_sellers_do(spark, l
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     chance = random.Random(2)
     products = [int(chance.paretovariate(0.4)) % 90 for _ in range(900)]
-    owned = {(f"u{0 if chance.random() < 0.2 else chance.randint(1, 150)}", f"p{n:02d}", f"c{n % 11}") for n in products}
+    persons = [0 if chance.random() < 0.2 else chance.randint(1, 150) for _ in products]
+    owned = {(f"u{person}", f"p{product:02d}", f"c{product % 11}") for person, product in zip(persons, products)}
     buyers, sold = Counter(row[1:] for row in owned), Counter(category for _, _, category in owned)
 
     expected = []

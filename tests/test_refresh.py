@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_as_defined, defined, in_order, item, order, rows_of, write_extracts
+from tests.support import assert_as_defined, defined, in_order, item, rows_of, write_extracts
 from tillhouse.analytics import baskets, customers, geography, logistics, revenue, sellers
 from tillhouse.analytics.mart import StoredMart
 from tillhouse.plans import loads, publish, refresh, repair
@@ -89,7 +89,7 @@ def test_measures_come_out_the_same_from_the_stored_layer(refreshed, messy_dir,
     assert_as_defined(measure(StoredMart(refreshed.warehouse)), measure.__name__, messy_dir)
 
 
-def test_an_interrupted_refresh_resumes_without_redoing_finished_tables(csv_extracts, warehouse, undisturbed, monkeypatch):
+def test_an_interrupted_refresh_keeps_its_finished_tables(csv_extracts, warehouse, undisturbed, monkeypatch):
     publish_version = warehouse._publish
 
     def fail_on_sales(table, version):
@@ -133,7 +133,7 @@ def test_a_missing_extract_stops_the_refresh_and_is_audited(spark, warehouse, tm
 
 
 def test_the_bronze_report_tells_blanks_from_unreadable_text_and_a_reload_replaces(spark, extracts, warehouse):
-    folder = extracts(orders=[order("o1")], order_items=[item("o1", price=price) for price in ("1", "", " ", None, "n/a")])
+    folder = extracts(order_items=[item("o1", price=price) for price in ("1", "", " ", None, "n/a")])
     for _ in range(2):
         run = LoadRun(warehouse)
         loads.load_bronze(run, Extracts(spark, folder))

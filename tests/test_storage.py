@@ -60,6 +60,15 @@ def test_appending_ignores_a_replayed_batch_and_accepts_new_columns(warehouse, m
         warehouse.append("a.b", months(("y", 5)).selectExpr("name", "name AS month"))
 
 
+def test_compacting_keeps_the_rows_and_the_last_batch(warehouse, months):
+    for batch in range(3):
+        warehouse.append("a.b", months(("x", batch)), batch=batch)
+    Warehouse(warehouse.spark, warehouse.root.path).compact("a.b")
+    warehouse.append("a.b", months(("x", 2)), batch=2)
+    assert rows_of(warehouse.read("a.b")) == [("x", 0), ("x", 1), ("x", 2)]
+    assert len(warehouse.read("a.b").inputFiles()) == 1
+
+
 def test_views_and_superseded_folders(warehouse, months):
     warehouse.replace("a.b", months(("x", 1)))
     old_file = warehouse.read("a.b").inputFiles()[0]

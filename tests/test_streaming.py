@@ -133,7 +133,8 @@ def test_alerts_cover_exactly_the_week_after_delivery_whichever_side_comes_first
         for name, seconds in delays.items():
             answered = datetime.fromisoformat(delivered) + timedelta(seconds=seconds)
             reviews += [(name, f"o{day}", score, None, None, None, answered) for score in (2, 2, 3, "n/a")]
-    run_with_crash(alerts.alert_on_bad_reviews, alerts.ALERTS, {schemas.ORDER_REVIEWS: reviews, schemas.ORDERS: deliveries})
+    feeds = {schemas.ORDER_REVIEWS: reviews, schemas.ORDERS: deliveries}
+    run_with_crash(alerts.alert_on_bad_reviews, alerts.ALERTS, feeds)
     assert rows_of(warehouse.read(alerts.ALERTS), "review_id", "order_id", "review_score", "days_late") == [
         (name, f"o{day}", 2, day - 20) for name in ("at once", "last moment") for day in range(1, 9)
     ]

@@ -36,6 +36,7 @@ def sales_cube(mart: Mart) -> DataFrame:
 
     level = "4 * grouping(purchase_month) + 2 * grouping(state) + all_categories"
     groupings = [finest, ["purchase_month", *category], ["state", *category], category]
-    cube = cells.groupingSets(groupings, *finest).agg(*named(rollup_level=level, order_count="sum(order_count)", **sums))
+    measures = named(rollup_level=level, order_count="sum(order_count)", **sums)
+    cube = cells.groupingSets(groupings, *finest).agg(*measures)
     columns = ("rollup_level", "purchase_month", "state", "category", "line_count", "order_count", "revenue", "freight")
     return project(cube, *columns, avg_order_value=ratio("revenue", "order_count"))

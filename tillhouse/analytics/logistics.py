@@ -48,7 +48,7 @@ def shipping_distance_by_route(silver: Silver) -> DataFrame:
     orders = join_skewed(silver.table(schemas.ORDERS), customers, "customer_id")
     lines = sale_lines(silver.table(schemas.ORDER_ITEMS), orders, "customer_state", "customer_lat", "customer_lng")
     return summarize(
-        assign(join_skewed(lines.accepted, sellers, "seller_id"), distance=ROUTE_DISTANCE),
+        assign(join_skewed(lines, sellers, "seller_id"), distance=ROUTE_DISTANCE),
         "seller_state",
         "customer_state",
         line_count="count(*)",

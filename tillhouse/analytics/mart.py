@@ -14,7 +14,6 @@ from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar, dim_time, na
 from tillhouse.layers.silver import Silver, translate_categories
 from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import join_skewed
-from tillhouse.operators.screening import passing
 from tillhouse.session import scratch_table
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -193,7 +192,7 @@ class ExtractMart(Mart):
 
     def lines(self) -> DataFrame:
         items = project(self.silver.table(schemas.ORDER_ITEMS), "*", product_key="product_id", seller_key="seller_id")
-        return facts.sale_lines(items, self._orders, "customer_key").accepted.selectExpr(*_LINE_COLUMNS)
+        return facts.sale_lines(items, self._orders, "customer_key").selectExpr(*_LINE_COLUMNS)
 
     def order_totals(self) -> DataFrame:
         items = self.silver.table(schemas.ORDER_ITEMS)
@@ -204,17 +203,17 @@ class ExtractMart(Mart):
         return self.order_totals().join(types, "order_id")
 
     def headers(self) -> DataFrame:
-        headers = facts.order_headers(self.silver.table(schemas.ORDERS)).accepted
+        headers = facts.order_headers(self.silver.table(schemas.ORDERS))
         return headers.selectExpr("customer_id AS customer_key", *_HEADER_COLUMNS)
 
     def shipments(self) -> DataFrame:
         sources = (schemas.ORDERS, schemas.ORDER_ITEMS, schemas.CUSTOMERS)
-        shipped = facts.shipments(*map(self.silver.table, sources)).accepted
+        shipped = facts.shipments(*map(self.silver.table, sources))
         zips = named_zips(self.silver.table(schemas.GEOLOCATION)).accepted
         return join_skewed(shipped, zips, "geolocation_zip_code_prefix")
 
     def reviews(self) -> DataFrame:
-        reviews = facts.reviews_of_orders(self.silver.table(schemas.ORDER_REVIEWS), self._orders).accepted
+        reviews = facts.order_reviews(self.silver.table(schemas.ORDER_REVIEWS), self._orders)
         return reviews.selectExpr("review_id", "order_id", "review_score")
 
     def order_products(self) -> DataFrame:

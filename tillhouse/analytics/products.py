@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.mart import Mart
+from tillhouse.functions.dates import date_key
 from tillhouse.functions.numbers import money, percentage, ratio, total, whole_quotient
 from tillhouse.layers.facts import LINE_TOTALS
 from tillhouse.layers.repairs import UNKNOWN_CATEGORY, UNKNOWN_PRODUCT_ID
@@ -67,6 +68,8 @@ def dead_inventory(mart: Mart, as_of: datetime | None = None, months: int = 6) -
     """
     as_of = as_of or datetime.combine(mart.calendar.end, time.min)
     cut_off = f"TIMESTAMP_NTZ '{as_of}' - INTERVAL {months:d} MONTHS"
-    alive = mart.on_calendar(mart.lines()).where(f"full_date >= {cut_off}").select("product_key").distinct()
+    # The bound on the date key reaches the scan, which the one on the calendar's date cannot.
+    recent = mart.lines().where(f"order_purchase_time_key >= {date_key(cut_off)}")
+    alive = mart.on_calendar(recent).where(f"full_date >= {cut_off}").select("product_key").distinct()
     dead = mart.product_categories().join(alive, "product_key", "left_anti").drop("product_key")
     return dead.union(mart.spark.sql(f"SELECT '{UNKNOWN_PRODUCT_ID}', '{UNKNOWN_CATEGORY}'"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.analytics import baskets, customers, estimates, geography, logistics, orders, products, revenue, sellers
 from tillhouse.analytics.mart import ExtractMart
+from tillhouse.layers.bronze import read_typed
 from tillhouse.layers.silver import Silver
 
 
@@ -183,4 +184,4 @@ def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_best_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products that dominate the raw order lines, with estimated counts."""
-    return estimates.approx_best_selling_products(Silver.open(spark, source_dir).bronze(schemas.ORDER_ITEMS))
+    return estimates.approx_best_selling_products(read_typed(spark, source_dir, schemas.ORDER_ITEMS))

@@ -142,7 +142,7 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv"},
-    "--single-line": {"nargs": "*", "default": [], "metavar": "NAME", "help": "CSV extracts without line breaks in fields"},
+    "--single-line": {"nargs": "*", "default": [], "metavar": "NAME", "help": "CSV extracts that may be split by line"},
     "--calendar": {"nargs": 2, "type": date.fromisoformat, "default": [], "metavar": ("START", "END")},
     "--start-over": {"action": "store_true", "help": "ignore what a failed refresh has finished"},
     "--strict": {"action": "store_true", "help": "fail on any column violation"},

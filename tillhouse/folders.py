@@ -27,6 +27,10 @@ class Folder:
         system, path = self._locate()
         return list(system.listStatus(path)) if system.exists(path) else []
 
+    def has(self, name: str) -> bool:
+        system, path = self._locate(name)
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not hide; none if the folder is missing."""
         names = (entry.getPath().getName() for entry in self._entries())
@@ -36,6 +40,17 @@ class Folder:
         """Size and modification time of every entry, to notice that the folder has changed."""
         return {entry.getPath().getName(): [entry.getLen(), entry.getModificationTime()] for entry in self._entries()}
 
+    def parquet_shape(self, name: str) -> tuple[int, int]:
+        """The numbers of rows and of row groups in a Parquet file; both 0 if ``name`` is a folder."""
+        system, path = self._locate(name)
+        if not system.isFile(path):
+            return 0, 0
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(system.getConf(), path)
+        try:
+            return reader.getRecordCount(), len(reader.getRowGroups())
+        finally:
+            reader.close()
+
     def read_json(self, name: str) -> dict:
         system, path = self._locate(name)
         stream = system.open(path)

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.incremental.upsert import quarantine_updates, screen_updates, upsert
 from tillhouse.layers.facts import order_totals
 from tillhouse.layers.silver import clean_customers
-from tillhouse.operators.columns import project, summarize
+from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ordering import Running, sliced, with_running
@@ -96,8 +96,8 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         upsert(warehouse, HISTORY, customer_versions(first_states, log), "customer_id", replaced_keys=accounts)
 
 
-def with_version_at(events: DataFrame, history: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:
-    """Add a struct ``version`` with the ``attributes`` of the event's customer at its non-null ``time``, or null.
+def with_versions(events: DataFrame, history: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:
+    """Add the ``attributes`` of each event's customer in two structs: ``back_then``, at its ``time``, and ``today``.
 
     Versions and events are sorted into one timeline and each event takes the latest version before it. A range join
     would instead compare every event of an account with every one of its versions.
@@ -107,11 +107,15 @@ def with_version_at(events: DataFrame, history: DataFrame, time: str, attributes
     happenings = project(events, "*", _account="coalesce(customer_id, '')", _time=time, _is_event="true")
     timeline = ["_time", "_is_event"]
     # The hash spreads events of one account and one instant, which need no order among themselves.
-    merged = project(happenings.unionByName(openings, allowMissingColumns=True), "*", _spread="hash(*)")
+    merged = project(union_all([happenings, openings]), "*", _spread="hash(*)")
     filled = with_running(
-        sliced(merged, ["_account", *timeline, "_spread"]), ["_account"], timeline, version=Running("max", "_opened")
+        sliced(merged, ["_account", *timeline, "_spread"]),
+        ["_account"],
+        timeline,
+        back_then=Running("max", "_opened"),
+        _latest=Running("max", "_opened", "after"),
     )
-    return filled.where("_is_event").selectExpr(*events.columns, "version")
+    return project(filled.where("_is_event"), *events.columns, "back_then", today="coalesce(_latest, back_then)")
 
 
 def sales_by_state_at_purchase(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -120,12 +124,10 @@ def sales_by_state_at_purchase(items: DataFrame, orders: DataFrame, history: Dat
     ``history`` needs customer_id, valid_from and customer_state. It may hold states that changed nothing.
     """
     totals = order_totals(items, orders, "customer_id", "order_purchase_timestamp")
-    dated = with_version_at(totals, history, "order_purchase_timestamp", ["customer_state"])
-    current = summarize(history, "customer_id", current_state="max(struct(valid_from, customer_state)).customer_state")
     return summarize(
-        join_skewed(dated, current, "customer_id", "left"),
-        "version.customer_state AS state_at_purchase",
-        "current_state",
+        with_versions(totals, history, "order_purchase_timestamp", ["customer_state"]),
+        "back_then.customer_state AS state_at_purchase",
+        "today.customer_state AS current_state",
         line_count="sum(line_count)",
         revenue=total("revenue"),
     )

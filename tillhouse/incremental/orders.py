@@ -13,9 +13,9 @@ from tillhouse.layers.repairs import with_payment_key
 from tillhouse.layers.silver import clean_orders
 from tillhouse.operators.columns import project, summarize
 from tillhouse.operators.joins import join_skewed
-from tillhouse.plans.run import MONTH, as_stored, utc_now
 from tillhouse.schemas import ORDER_UPDATES, ORDERS
 from tillhouse.session import run_together, staged
+from tillhouse.sources.tables import MONTH, as_stored
 from tillhouse.sources.warehouse import Warehouse
 
 SILVER_ORDERS = "silver.orders"
@@ -37,14 +37,12 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """
     accepted, rejected = screen_updates(updates, ORDER_UPDATES, "order_id")
     latest = summarize(accepted, "order_id", last_update=f"max({update_rank()})")
-    stored = warehouse.read(SILVER_ORDERS)
-    if "last_update" in stored.columns:
-        applied = project(stored.where("changed_at IS NOT NULL"), "order_id", applied="last_update")
-        latest = latest.join(applied, "order_id", "left").where("applied IS NULL OR last_update > applied")
-    winners = clean_orders(latest.selectExpr("order_id", "last_update.*", "last_update"))
+    applied = project(warehouse.read(SILVER_ORDERS).where("changed_at IS NOT NULL"), "order_id", applied="last_update")
+    newer = latest.join(applied, "order_id", "left").where("applied IS NULL OR last_update > applied")
+    winners = clean_orders(newer.selectExpr("order_id", "last_update.*", "last_update"))
 
     def merge() -> None:
-        with staged(warehouse.spark, as_stored(SILVER_ORDERS, winners, utc_now(), "changed_at", "last_update")) as rows:
+        with staged(warehouse.spark, as_stored(SILVER_ORDERS, winners)) as rows:
             upsert(warehouse, SILVER_ORDERS, rows, "order_id")
 
     run_together(warehouse.spark, [merge, lambda: quarantine_updates(warehouse, ORDER_UPDATES, rejected)])
@@ -53,7 +51,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 def dated_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Sale lines with their month and date keys, for a warehouse that has no dimensions."""
     month = f"{month_of_date_key('order_purchase_time_key')} AS {MONTH}"
-    lines = facts.sale_lines(items, orders).accepted
+    lines = facts.sale_lines(items, orders)
     return lines.selectExpr("order_id", "order_item_id", month, *facts.SALE_DATES, "price", "freight_value")
 
 
@@ -62,7 +60,7 @@ def keyed_lines(warehouse: Warehouse) -> LineBuilder:
 
     def build(items: DataFrame, orders: DataFrame) -> DataFrame:
         dimensions = map(warehouse.read, ("gold.dim_customer", "gold.dim_product", "gold.dim_seller"))
-        sales = as_stored(SALES, facts.fact_sales(items, orders, *dimensions).accepted, utc_now())
+        sales = as_stored(SALES, facts.fact_sales(items, orders, *dimensions).accepted)
         return with_payment_key(sales, *map(warehouse.read, ("silver.order_payments", "gold.dim_payment_type")))
 
     return build

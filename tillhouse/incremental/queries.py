@@ -11,8 +11,8 @@ from tillhouse import schemas
 from tillhouse.incremental import customers, orders
 from tillhouse.incremental.upsert import screen_updates
 from tillhouse.layers.silver import Silver
-from tillhouse.plans.run import MONTH, store_table
 from tillhouse.session import run_together
+from tillhouse.sources.tables import MONTH, store_table
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from tillhouse.layers.silver import clean_order_reviews
 from tillhouse.operators.columns import summarize
 from tillhouse.operators.joins import join_skewed
-from tillhouse.plans.run import as_stored, utc_now
 from tillhouse.session import run_together
 from tillhouse.sources.review_files import review_records, screen_records
+from tillhouse.sources.tables import as_stored
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import REMEMBER_ALL_FILES, start_stream
 
@@ -30,7 +30,7 @@ def append_review_files(warehouse: Warehouse, inbox: str) -> None:
         first_copies = summarize(records, "file_name", file_path="min(file_path)")
         accepted, rejected = screen_records(join_skewed(records, first_copies, ["file_name", "file_path"], "left_semi"))
         cleaned = clean_order_reviews(accepted.withColumnRenamed("file_name", "source_file"))
-        reviews = as_stored(SILVER_REVIEWS, cleaned, utc_now(), "source_file")
+        reviews = as_stored(SILVER_REVIEWS, cleaned)
         quarantine = warehouse.append if batch else warehouse.replace
         run_together(
             spark,

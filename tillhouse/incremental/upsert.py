@@ -66,6 +66,7 @@ def upsert(
     if column is None:
         warehouse.replace(table, merged(stored))
         return
-    touched = partitions_of(join_skewed(stored, keys, key, "left_semi").select(column).union(rows.select(column)), column)
+    outgoing = join_skewed(stored, keys, key, "left_semi")
+    touched = partitions_of(outgoing.select(column).union(rows.select(column)), column)
     if touched:
         warehouse.replace_partitions(table, merged(in_partitions(stored, column, touched)), touched)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import READERS
 from tillhouse.operators.columns import project
 from tillhouse.schemas import Source
+from tillhouse.sources.extracts import Extracts
 
 
 def typed(text: DataFrame, source: Source, /, **extra: str) -> DataFrame:
@@ -14,6 +15,11 @@ def typed(text: DataFrame, source: Source, /, **extra: str) -> DataFrame:
     return project(text, **{column: READERS[kind](column) for column, kind in source.kinds.items()}, **extra)
 
 
+def read_typed(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
+    """One Parquet extract, typed as it is scanned."""
+    return typed(Extracts(spark, source_dir).read(source), source)
+
+
 def raw_record(source: Source) -> str:
     """A row's fields as delivered, in a struct, so that a quarantined row shows the text that could not be read."""
     return f"struct({', '.join(source.columns)})"

@@ -1,6 +1,7 @@
-"""The four gold facts. A lookup never adds or drops a row: a miss gives key 0.
+"""The four gold facts, and the same rows with business ids for work that needs no surrogate keys.
 
-Rows are screened before their keys are looked up, so writing the quarantine does not repeat the lookups.
+A lookup never adds or drops a row: a miss gives key 0. A fact that needs a join to tell which rows it refuses
+materializes that join, so that the table and its quarantine share it.
 """
 
 from __future__ import annotations
@@ -12,10 +13,21 @@ from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import UNMATCHED_KEY, join_skewed, lookup_key
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened, any_null, passing, screen
+from tillhouse.session import materialize
+
+REVIEW_ID_LENGTH = 150
+FREIGHT_TOTAL_LIMIT = 100_000_000
 
 HEADER_FAULTS = {"missing_date": any_null("order_purchase_timestamp")}
 SALE_ORDER_FAULTS = {"missing_date": any_null("order_purchase_timestamp", "order_estimated_delivery_date")}
 SALE_ITEM_FAULTS = {"bad_amount": any_null("price", "freight_value")}
+SALE_FAULTS = SALE_ORDER_FAULTS | SALE_ITEM_FAULTS
+REVIEW_FAULTS = {"missing_review_id": any_null("review_id")}
+SHIPMENT_FAULTS = {
+    "missing_freight": any_null("total_freight_value"),
+    "freight_too_large": f"coalesce(total_freight_value, 0) >= {FREIGHT_TOTAL_LIMIT}",
+    **HEADER_FAULTS,
+}
 
 # Each date key of a sale, and the order time it comes from.
 SALE_DATES = {
@@ -23,22 +35,21 @@ SALE_DATES = {
     "order_estimated_time_key": "order_estimated_delivery_date",
     "order_delivered_time_key": "order_delivered_customer_date",
 }
-
 LINE_TOTALS = {"line_count": "count(*)", "revenue": "sum(price)", "freight": "sum(freight_value)"}
 
-REVIEW_ID_LENGTH = 150
-FREIGHT_TOTAL_LIMIT = 100_000_000
 
-
-def with_sale_date_keys(rows: DataFrame) -> DataFrame:
+def _with_date_keys(rows: DataFrame) -> DataFrame:
     return assign(rows, **{key: date_key(time) for key, time in SALE_DATES.items()})
 
 
-def sale_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> Screened:
-    """The order lines that count as sales, with date keys and ``order_columns``. Lines of unknown orders are dropped."""
-    lines = join_skewed(items, orders.selectExpr("order_id", *SALE_DATES.values(), *order_columns), "order_id")
-    sales, rejected = screen(lines, {**SALE_ORDER_FAULTS, **SALE_ITEM_FAULTS})
-    return Screened(with_sale_date_keys(sales), rejected)
+def _lines_of_known_orders(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
+    dated = orders.selectExpr("order_id", *SALE_DATES.values(), *order_columns)
+    return join_skewed(items.drop("shipping_limit_date"), dated, "order_id")
+
+
+def sale_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
+    """The order lines that count as sales, with their date keys and ``order_columns``."""
+    return _with_date_keys(passing(_lines_of_known_orders(items, orders, *order_columns), SALE_FAULTS))
 
 
 def order_totals(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
@@ -46,26 +57,24 @@ def order_totals(items: DataFrame, orders: DataFrame, *order_columns: str) -> Da
 
     Both sides of the join have one row per order, so it cannot skew and reuses the aggregation's partitioning.
     """
-    dated = with_sale_date_keys(passing(orders, SALE_ORDER_FAULTS)).selectExpr("order_id", *order_columns)
+    dated = _with_date_keys(passing(orders, SALE_ORDER_FAULTS)).selectExpr("order_id", *order_columns)
     return dated.join(summarize(passing(items, SALE_ITEM_FAULTS), "order_id", **LINE_TOTALS), "order_id")
 
 
 def fact_sales(
     items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
 ) -> Screened:
-    """One row per sold line. The customer is looked up per order, before the lines multiply it."""
+    """One row per sold line; lines of unknown orders are dropped. The customer is looked up once per order."""
     keyed_orders = lookup_key(orders, dim_customer, "customer_id", "customer_key")
-    sales = sale_lines(items, keyed_orders, "customer_key").accepted
-    sales = lookup_key(sales, dim_product, "product_id", "product_key")
-    sales = lookup_key(sales, dim_seller, "seller_id", "seller_key")
-    return Screened(sales, sale_lines(items, orders).rejected)
+    sales, rejected = screen(materialize(_lines_of_known_orders(items, keyed_orders, "customer_key")), SALE_FAULTS)
+    sales = lookup_key(_with_date_keys(sales), dim_product, "product_id", "product_key")
+    return Screened(lookup_key(sales, dim_seller, "seller_id", "seller_key"), rejected)
 
 
-def order_headers(orders: DataFrame) -> Screened:
+def order_headers(orders: DataFrame) -> DataFrame:
     """The orders with a purchase time, with date keys and the hours to approval."""
-    dated, rejected = screen(orders, HEADER_FAULTS)
-    headers = project(
-        dated,
+    return project(
+        passing(orders, HEADER_FAULTS),
         "order_id",
         "customer_id",
         "order_status",
@@ -75,42 +84,42 @@ def order_headers(orders: DataFrame) -> Screened:
         approved_time_key=date_key("order_approved_at"),
         time_to_approve_hours=hours_between("order_purchase_timestamp", "order_approved_at"),
     )
-    return Screened(headers, rejected)
 
 
 def fact_order_header(orders: DataFrame, dim_customer: DataFrame) -> Screened:
     """One numbered row per order with a purchase time, with or without lines."""
-    headers, rejected = order_headers(orders)
-    numbered = number_rows(headers, ["order_id"], "order_header_sk")
-    return Screened(lookup_key(numbered, dim_customer, "customer_id", "customer_key"), rejected)
+    numbered = number_rows(order_headers(orders), ["order_id"], "order_header_sk")
+    keyed = lookup_key(numbered, dim_customer, "customer_id", "customer_key")
+    return Screened(keyed, screen(orders, HEADER_FAULTS).rejected)
 
 
-def reviews_of_orders(reviews: DataFrame, orders: DataFrame) -> Screened:
-    """The reviews of known orders, with the order's customer and 0 for a missing score. Others are dropped."""
-    matched = join_skewed(reviews, orders.selectExpr("order_id", "customer_id"), "order_id")
-    identified, rejected = screen(matched, {"missing_review_id": any_null("review_id")})
-    return Screened(assign(identified, review_score="coalesce(review_score, 0)"), rejected)
-
-
-def fact_order_reviews(reviews: DataFrame, orders: DataFrame, dim_customer: DataFrame) -> Screened:
-    """One row per review. A review is about a whole order, so its product key is only a placeholder."""
-    identified, rejected = reviews_of_orders(reviews, orders)
+def _reviews_of_known_orders(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Comments are measured before the join, so their text is never shuffled."""
     measured = project(
-        identified,
-        "customer_id",
-        "review_score",
+        reviews,
+        "order_id",
         review_id=f"left(review_id, {REVIEW_ID_LENGTH})",
-        order_id=f"left(order_id, {REVIEW_ID_LENGTH})",
-        product_key=str(UNMATCHED_KEY),
         review_creation_time_key=date_key("review_creation_date"),
+        review_score="coalesce(review_score, 0)",
         review_comment_length="coalesce(length(review_comment_message), 0)",
     )
-    return Screened(lookup_key(measured, dim_customer, "customer_id", "customer_key"), rejected)
+    matched = join_skewed(measured, orders.selectExpr("order_id", "customer_id"), "order_id")
+    return assign(matched, order_id=f"left(order_id, {REVIEW_ID_LENGTH})")
 
 
-def shipments(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Screened:
-    """One row per order with lines and a known customer: total freight, delivery days and the destination zip."""
-    destinations = project(customers, "customer_id", geolocation_zip_code_prefix="customer_zip_code_prefix")
+def order_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """The reviews that have an id and a known order, with 0 for a missing score."""
+    return passing(_reviews_of_known_orders(reviews, orders), REVIEW_FAULTS)
+
+
+def fact_order_reviews(reviews: DataFrame, orders: DataFrame, dim_customer: DataFrame) -> Screened:
+    """One row per review of a known order. It is about the whole order, so its product key is only a placeholder."""
+    identified, rejected = screen(materialize(_reviews_of_known_orders(reviews, orders)), REVIEW_FAULTS)
+    keyed = lookup_key(identified, dim_customer, "customer_id", "customer_key")
+    return Screened(assign(keyed, product_key=str(UNMATCHED_KEY)), rejected)
+
+
+def _orders_with_freight(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     timed = project(
         orders,
         "order_id",
@@ -121,17 +130,20 @@ def shipments(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Scre
         delivery_time_days=days_between("order_purchase_timestamp", "order_delivered_customer_date"),
     )
     freight = summarize(items, "order_id", total_freight_value="sum(freight_value)")
-    faults = {
-        "missing_freight": any_null("total_freight_value"),
-        "freight_too_large": f"coalesce(total_freight_value, 0) >= {FREIGHT_TOTAL_LIMIT}",
-        **HEADER_FAULTS,
-    }
-    return screen(join_skewed(timed.join(freight, "order_id"), destinations, "customer_id"), faults)
+    destinations = project(customers, "customer_id", geolocation_zip_code_prefix="customer_zip_code_prefix")
+    return join_skewed(timed.join(freight, "order_id"), destinations, "customer_id")
 
 
-def fact_geolocation(orders: DataFrame, items: DataFrame, customers: DataFrame, dim_geolocation: DataFrame) -> Screened:
+def shipments(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The dated orders with usable freight and a known customer: total freight, delivery days and destination zip."""
+    return passing(_orders_with_freight(orders, items, customers), SHIPMENT_FAULTS)
+
+
+def fact_geolocation(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, dim_geolocation: DataFrame
+) -> Screened:
     """The logistics fact. Silver sellers have no zip, so the customer's location stands in for the seller's."""
-    shipped, rejected = shipments(orders, items, customers)
+    shipped, rejected = screen(materialize(_orders_with_freight(orders, items, customers)), SHIPMENT_FAULTS)
     located = lookup_key(shipped, dim_geolocation, "geolocation_zip_code_prefix", "geolocation_key")
     keyed = assign(located, customer_geolocation_key="geolocation_key", seller_geolocation_key="geolocation_key")
     return Screened(keyed, rejected)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.layers import dimensions, facts, repairs, salvage
+from tillhouse.layers.bronze import read_typed
 from tillhouse.layers.silver import Silver
-from tillhouse.operators.columns import conform, project
+from tillhouse.operators.columns import conform
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened
 from tillhouse.schemas import LAYOUTS, Source
@@ -36,47 +37,47 @@ def _keys(silver: Silver, source: Source, key: str) -> DataFrame:
 
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order row, with clean ids and null for unreadable times."""
-    return Silver.open(spark, source_dir).bronze(schemas.ORDERS)
+    return read_typed(spark, source_dir, schemas.ORDERS)
 
 
 def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line, with clean ids and null for unreadable numbers, times and amounts."""
-    return Silver.open(spark, source_dir).bronze(schemas.ORDER_ITEMS)
+    return read_typed(spark, source_dir, schemas.ORDER_ITEMS)
 
 
 def bronze_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every payment row, with an order id free of quotes and carriage returns, and typed numbers."""
-    return Silver.open(spark, source_dir).bronze(schemas.ORDER_PAYMENTS)
+    return read_typed(spark, source_dir, schemas.ORDER_PAYMENTS)
 
 
 def bronze_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every review row, even one with shifted fields, typed but with its comments untouched."""
-    return Silver.open(spark, source_dir).bronze(schemas.ORDER_REVIEWS)
+    return read_typed(spark, source_dir, schemas.ORDER_REVIEWS)
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer row, with clean ids and a numeric zip."""
-    return Silver.open(spark, source_dir).bronze(schemas.CUSTOMERS)
+    return read_typed(spark, source_dir, schemas.CUSTOMERS)
 
 
 def bronze_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every seller row, with a clean id and a numeric zip."""
-    return Silver.open(spark, source_dir).bronze(schemas.SELLERS)
+    return read_typed(spark, source_dir, schemas.SELLERS)
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product row, with a clean id and whole-number measures."""
-    return Silver.open(spark, source_dir).bronze(schemas.PRODUCTS)
+    return read_typed(spark, source_dir, schemas.PRODUCTS)
 
 
 def bronze_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every location point, with a numeric zip and bounded coordinates."""
-    return Silver.open(spark, source_dir).bronze(schemas.GEOLOCATION)
+    return read_typed(spark, source_dir, schemas.GEOLOCATION)
 
 
 def bronze_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every category translation, with a clean source name."""
-    return Silver.open(spark, source_dir).bronze(schemas.CATEGORY_TRANSLATION)
+    return read_typed(spark, source_dir, schemas.CATEGORY_TRANSLATION)
 
 
 def silver_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -197,13 +198,8 @@ def gold_fact_geolocation(spark: SparkSession, source_dir: str, warehouse: Wareh
 def link_reviews_to_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each review once for every distinct product of its order, or for the unknown product."""
     silver = Silver.open(spark, source_dir)
-    reviews = facts.reviews_of_orders(silver.table(schemas.ORDER_REVIEWS), silver.table(schemas.ORDERS)).accepted
+    reviews = facts.order_reviews(silver.table(schemas.ORDER_REVIEWS), silver.table(schemas.ORDERS))
     products = repairs.order_products(silver.table(schemas.ORDER_ITEMS), _keys(silver, schemas.PRODUCTS, "product_key"))
-    return project(
-        repairs.link_to_products(reviews, products),
-        review_id=f"left(review_id, {facts.REVIEW_ID_LENGTH})",
-        order_id=f"left(order_id, {facts.REVIEW_ID_LENGTH})",
-        product_key=f"coalesce(product_key, {repairs.UNKNOWN_PRODUCT_KEY})",
-        product_id="product_id",
-        review_score="review_score",
-    )
+    key = f"coalesce(product_key, {repairs.UNKNOWN_PRODUCT_KEY}) AS product_key"
+    linked = repairs.link_to_products(reviews, products)
+    return linked.selectExpr("review_id", "order_id", key, "product_id", "review_score")

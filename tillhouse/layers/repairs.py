@@ -87,7 +87,8 @@ def missing_unknown_product(dim_product: DataFrame) -> DataFrame:
 def order_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct products of each order, as (order_id, product_key, product_id); both null for unknown ones."""
     matched = join_skewed(items, products.selectExpr("product_id", "product_key"), "product_id", "left")
-    return project(matched, "order_id", "product_key", product_id="IF(product_key IS NULL, NULL, product_id)").distinct()
+    known_id = "IF(product_key IS NULL, NULL, product_id)"
+    return project(matched, "order_id", "product_key", product_id=known_id).distinct()
 
 
 def link_to_products(reviews: DataFrame, products_of_orders: DataFrame) -> DataFrame:

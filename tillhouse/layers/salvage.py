@@ -24,7 +24,7 @@ _PAIR = ["file_path", "position"]
 
 
 def _row_kind() -> str:
-    """'tail' if the times have moved forward or prose fills an id, 'head' if the row ends in a comment, else 'whole'."""
+    """'tail' if the times have moved forward or prose fills an id, 'head' if a comment ends it, else 'whole'."""
     is_time = {column: f"{as_time(column)} IS NOT NULL" for column in ORDER_REVIEWS.columns}
     prose_for_id = " OR ".join(f"{column} RLIKE r'{_PROSE}'" for column in ("review_id", "order_id"))
     no_times = " AND ".join(f"{as_text(column)} IS NULL" for column in _TIMES)

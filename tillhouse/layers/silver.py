@@ -11,14 +11,7 @@ from tillhouse import schemas
 from tillhouse.functions.parsing import as_int, as_text, as_time, as_written_date
 from tillhouse.functions.text import deep_cleaned, standardized, unwrapped
 from tillhouse.layers.bronze import typed
-from tillhouse.operators.columns import (
-    assign,
-    null_if_negative,
-    project,
-    standardize_text,
-    summarize,
-    validate_chronology,
-)
+from tillhouse.operators.columns import assign, null_if_negative, standardize_text, summarize, validate_chronology
 from tillhouse.operators.dedup import keep_first, one_row_per_key, rows_left_out
 from tillhouse.operators.imputation import impute_group_median
 from tillhouse.operators.joins import join_skewed
@@ -138,7 +131,7 @@ class Silver:
 
     @classmethod
     def from_extracts(cls, extracts: Extracts) -> Silver:
-        return cls(extracts.read, lambda source: typed(extracts.read(source), source))
+        return cls(extracts.read, lambda source: typed(extracts.read_spread(source), source))
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Silver:

@@ -40,8 +40,9 @@ def _consignments(silver: Silver, held_out_from: date) -> DataFrame:
     """One row per seller of each training or held-out order; an order without lines has one row without a seller."""
     purchased, delivered = "order_purchase_timestamp", "order_delivered_customer_date"
     cut = f"TIMESTAMP_NTZ '{held_out_from}'"
+    usable = f"{delivered} >= {purchased} AND ({delivered} < {cut} OR {purchased} >= {cut})"
     orders = project(
-        silver.table(schemas.ORDERS).where(f"{delivered} >= {purchased} AND ({delivered} < {cut} OR {purchased} >= {cut})"),
+        silver.table(schemas.ORDERS).where(usable),
         "order_id",
         "customer_id",
         held_out=f"{purchased} >= {cut}",
@@ -107,7 +108,8 @@ def delivery_days(silver: Silver, held_out_from: date = date(2018, 7, 1)) -> Eva
         predictions = project(examples, "order_id", "actual_days", predicted_days="0D")
     else:
         days = f"least(greatest(expm1(prediction), 0), {longest})"
-        predictions = materialize(project(_predict(examples, consignments), "order_id", "actual_days", predicted_days=days))
+        scored = _predict(examples, consignments)
+        predictions = materialize(project(scored, "order_id", "actual_days", predicted_days=days))
     errors = summarize(
         predictions, mae="avg(abs(predicted_days - actual_days))", baseline_mae=f"avg(abs({median}D - actual_days))"
     )

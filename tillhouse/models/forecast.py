@@ -31,7 +31,7 @@ def daily_category_sales(mart: Mart) -> DataFrame:
 
 
 def _with_trend(days: DataFrame) -> DataFrame:
-    """Add each category's least-squares line and mean. Held-out days have no ``known`` revenue, so they take no part."""
+    """Add each category's least-squares line and mean. Held-out days have no ``known`` revenue and take no part."""
     fit = "(known, unix_date(day)) OVER (PARTITION BY category)"
     mean = "avg(known) OVER (PARTITION BY category)"
     line = f"regr_intercept{fit} + regr_slope{fit} * unix_date(day)"
@@ -67,7 +67,8 @@ def category_revenue_forecast(
         span_start=f"IF(row_number() {timeline} = 1, {start}, day)",
         span_end=f"coalesce(date_sub(lead(day) {timeline}, 1), {end})",
     ).where(f"opened <= {cut}")
-    every_day = project(spans, "category", "lines", "revenue", sold_on="day", day="explode(sequence(span_start, span_end))")
+    span = "explode(sequence(span_start, span_end))"
+    every_day = project(spans, "category", "lines", "revenue", sold_on="day", day=span)
     filled = assign(every_day, lines="IF(day = sold_on, lines, 0)", revenue=money("IF(day = sold_on, revenue, 0)"))
     days = materialize(_with_trend(assign(filled, known=f"IF(day <= {cut}, double(revenue), NULL)", **SEASONS)))
 

@@ -1,8 +1,8 @@
 """Recommends products from each buyer's taste in categories and the products' popularity within them.
 
-A buyer's taste is the mix of categories they have bought, smoothed toward the marketplace's mix. The chance of a product
-is the taste for its category times its share of that category. So a new buyer is offered best sellers, and a regular
-the best of their own categories. The best products are found exactly, without scoring the whole catalogue.
+A buyer's taste is the mix of categories they have bought, smoothed toward the marketplace's mix. The chance of a
+product is the taste for its category times its share of that category. So a new buyer is offered best sellers, and a
+regular the best of their own categories. The best products are found exactly, without scoring the whole catalogue.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.mart import Mart
-from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.columns import assign, project, summarize, union_all
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.session import materialize
@@ -47,7 +47,7 @@ def _category_picks(owned: DataFrame, buyers: DataFrame, best_sellers: DataFrame
 
 
 def product_recommendations(history: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` likeliest next products that each buyer in ``history`` does not own, with their chance as ``score``.
+    """The ``count`` likeliest products that each buyer in ``history`` does not own, with their chance as ``score``.
 
     ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
     """
@@ -62,14 +62,9 @@ def product_recommendations(history: DataFrame, count: int = 5) -> DataFrame:
 
     candidate = (BUYER, "product_id", "products", "prior")
     popular = join_skewed(assign(buyers, place="explode(sequence(1L, depth))"), best_sellers, "place")
-    candidates = (
-        _category_picks(owned, buyers, best_sellers, count)
-        .select(*candidate, "taste")
-        .unionByName(popular.select(*candidate), allowMissingColumns=True)
-        .unionByName(project(owned, BUYER, "product_id", is_owned="true"), allowMissingColumns=True)
-    )
+    picked = _category_picks(owned, buyers, best_sellers, count).select(*candidate, "taste")
     weighed = summarize(
-        candidates,
+        union_all([picked, popular.select(*candidate), project(owned, BUYER, "product_id", is_owned="true")]),
         BUYER,
         "product_id",
         score=f"max((prior + coalesce(taste, 0)) / (products + {PRIOR_PRODUCTS}))",

@@ -72,4 +72,5 @@ def review_sentiment(reviews: DataFrame, held_out_from: date = date(2018, 7, 1))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_negative", numBins=0)
     area = evaluator.evaluate(scored) if _has_both_classes(held_out_share) else None
-    return Evaluated(scored.selectExpr("review_id", "order_id", "label = 1 AS is_negative", "p_negative"), {"auc": area})
+    predictions = scored.selectExpr("review_id", "order_id", "label = 1 AS is_negative", "p_negative")
+    return Evaluated(predictions, {"auc": area})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,11 @@ def summarize(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, keys)).agg(*named(**measures))
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that some lack is null in their rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
 def conform(rows: DataFrame, layout: Mapping[str, str], /, **defaults: str) -> DataFrame:
     """Exactly the columns of ``layout``, in its order and types, followed by the ``defaults``."""
     return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in layout.items()}, **defaults)

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null
+from tillhouse.session import materialize, scratch_table
 
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str], pick: str) -> DataFrame:
@@ -36,8 +38,17 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_greatest(rows.where(f"NOT {any_null(*keys)}"), keys)
 
 
+def _contested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is null or repeated, and perhaps a few more. Finding them shuffles only a hash per row."""
+    hashed = project(rows, "*", _key_hash=f"xxhash64({', '.join(keys)})")
+    groups = summarize(hashed, "_key_hash", contested=f"count(*) > 1 OR bool_or({any_null(*keys)})")
+    suspects = scratch_table(groups.where("contested").drop("contested"))
+    return join_skewed(hashed, suspects, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def rows_left_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What ``one_row_per_key`` leaves out: each distinct row with its number of ``copies`` and a ``reject_reason``."""
-    signed = project(rows, "*", copies="1").unionByName(project(one_row_per_key(rows, keys), "*", copies="-1"))
-    left_out = summarize(signed, *rows.columns, copies="sum(copies)").where("copies > 0")
+    counted = materialize(summarize(_contested(rows, keys), *rows.columns, copies="count(*)"))
+    kept = assign(one_row_per_key(counted, keys), copies="-1")
+    left_out = summarize(counted.unionByName(kept), *rows.columns, copies="sum(copies)").where("copies > 0")
     return assign(left_out, reject_reason=f"IF({any_null(*keys)}, 'null_key', 'repeated_key')")

@@ -11,10 +11,10 @@ from tillhouse.operators.columns import assign
 
 
 class Screened(NamedTuple):
-    """The rows to load and, if any can be refused, those refused with their ``reject_reason``."""
+    """The rows to load, and those refused with their ``reject_reason``."""
 
     accepted: DataFrame
-    rejected: DataFrame | None = None
+    rejected: DataFrame
 
 
 def any_null(*columns: str) -> str:

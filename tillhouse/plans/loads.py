@@ -17,8 +17,10 @@ from tillhouse.operators.joins import UNMATCHED_KEY
 from tillhouse.operators.screening import Screened
 from tillhouse.plans.run import LoadRun
 from tillhouse.schemas import LAYOUTS, SOURCES, Source
+from tillhouse.session import run_together
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.warehouse import Counts
+from tillhouse.sources.tables import store_table
+from tillhouse.sources.warehouse import Counts, quarantine_of
 
 
 def _load_bronze_table(run: LoadRun, extracts: Extracts, source: Source) -> Counts:
@@ -59,33 +61,39 @@ def bronze_report(run: LoadRun) -> DataFrame:
     )
 
 
-def load_silver_table(run: LoadRun, silver: Silver, source: Source) -> Counts:
-    """Replace one silver table and its quarantine."""
-    rows = Screened(silver.table(source), silver.rejected(source))
-    null_keys = {"null_key_rows": "sum(IF(reject_reason = 'null_key', copies, 0))"}
-    return run.load(f"silver.{source.name}", rows, reject_counters=null_keys)
+def _load_silver_table(run: LoadRun, silver: Silver, source: Source) -> Counts:
+    table = f"silver.{source.name}"
+
+    def store() -> Counts:
+        return store_table(run.warehouse, table, silver.table(source), run.loaded_at)
+
+    def quarantine() -> int:
+        rejected = silver.rejected(source)
+        if rejected is None:
+            return 0
+        counters = {"null_keys": "sum(IF(reject_reason = 'null_key', copies, 0))"}
+        return run.warehouse.replace(quarantine_of(table), rejected, counters=counters)["null_keys"]
+
+    written, null_key_rows, rows_in = run_together(run.spark, [store, quarantine, silver.bronze(source).count])
+    return {**written, "null_key_rows": null_key_rows, "rows_in": rows_in}
 
 
 def load_silver(run: LoadRun, sources: Sequence[Source] = SOURCES) -> None:
     """Clean the stored bronze tables into silver, and quarantine the rows that break a key."""
     silver = Silver.from_bronze(run.warehouse)
-
-    def load(source: Source) -> Counts:
-        return {**load_silver_table(run, silver, source), "rows_in": silver.bronze(source).count()}
-
+    work = {f"silver.{source.name}": partial(_load_silver_table, run, silver, source) for source in sources}
     with run.audited("load_silver"):
-        run.steps("load_silver", {f"silver.{source.name}": partial(load, source) for source in sources})
+        run.steps("load_silver", work)
 
 
 def silver_report(run: LoadRun) -> DataFrame:
     """Per silver table, what became of the rows that came in."""
-    null_keys = "coalesce(counters['null_key_rows'], 0)"
     return project(
         run.tables_done("load_silver"),
         "table_name",
         rows_in="counters['rows_in']",
-        null_key_rows=null_keys,
-        surplus_rows=f"counters['rows_in'] - {null_keys} - row_count",
+        null_key_rows="counters['null_key_rows']",
+        surplus_rows="counters['rows_in'] - counters['null_key_rows'] - row_count",
         rows_out="row_count",
     )
 
@@ -127,9 +135,17 @@ FACTS = {
 
 def _load_gold_table(run: LoadRun, table: str, recipe: GoldTable) -> Counts:
     rows = recipe.build(*(run.warehouse.read(name).selectExpr(*LAYOUTS[name]) for name in recipe.inputs))
+    accepted, rejected = rows if isinstance(rows, Screened) else (rows, None)
     unmatched = " OR ".join(f"{key} = {UNMATCHED_KEY}" for key in recipe.looked_up) or "false"
-    screened = rows if isinstance(rows, Screened) else Screened(rows)
-    return run.load(table, screened, counters={"unmatched_rows": f"count_if({unmatched})"})
+
+    def store() -> Counts:
+        return store_table(run.warehouse, table, accepted, run.loaded_at, {"unmatched_rows": f"count_if({unmatched})"})
+
+    def quarantine() -> int:
+        return 0 if rejected is None else run.warehouse.replace(quarantine_of(table), rejected)["rows"]
+
+    written, rejected_rows = run_together(run.spark, [store, quarantine])
+    return {**written, "rejected_rows": rejected_rows}
 
 
 def load_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:

@@ -50,7 +50,7 @@ def _silver_table(source: schemas.Source, silver: Silver) -> DataFrame:
 
 
 def _sale_lines(silver: Silver) -> DataFrame:
-    lines = facts.sale_lines(silver.table(schemas.ORDER_ITEMS), silver.table(schemas.ORDERS)).accepted
+    lines = facts.sale_lines(silver.table(schemas.ORDER_ITEMS), silver.table(schemas.ORDERS))
     return lines.selectExpr("order_id", "order_item_id", *facts.SALE_DATES, "price", "freight_value")
 
 
@@ -95,7 +95,7 @@ def repair_gold(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The null keys and orphans under each foreign key of a repaired gold layer. Fails if the enforced key is broken."""
+    """The null keys and orphans under each foreign key of a repaired gold layer. A broken enforced key fails it."""
     run = _start(spark, source_dir, warehouse, _SILVER)
     refresh.build_gold(run)
     return run.warehouse.read(FOREIGN_KEY_REPORT)
@@ -137,7 +137,7 @@ def backfill_geolocation_key(spark: SparkSession, source_dir: str, warehouse: Wa
 def sentinel_to_null(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The date keys of every stored order and its lines after the placeholder 0 is replaced with null."""
     tables = {
-        "gold.fact_order_header": lambda silver: facts.order_headers(silver.table(schemas.ORDERS)).accepted,
+        "gold.fact_order_header": lambda silver: facts.order_headers(silver.table(schemas.ORDERS)),
         "gold.fact_sales": _sale_lines,
     }
     run = _start(spark, source_dir, warehouse, tables)
@@ -146,7 +146,8 @@ def sentinel_to_null(spark: SparkSession, source_dir: str, warehouse: Warehouse
     # An outer join from headers to lines could not split an order with very many lines.
     without_lines = headers.join(sales.select("order_id").distinct(), "order_id", "left_anti")
     orders = join_skewed(sales, headers, "order_id").unionByName(without_lines, allowMissingColumns=True)
-    return orders.selectExpr("order_id", "order_item_id", *(key for table in tables for key in NULLABLE_DATE_KEYS[table]))
+    date_keys = (key for table in tables for key in NULLABLE_DATE_KEYS[table])
+    return orders.selectExpr("order_id", "order_item_id", *date_keys)
 
 
 def publish_business_answers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from tillhouse.layers import repairs
 from tillhouse.operators.columns import assign, null_if_no_date, project
 from tillhouse.operators.joins import remap_orphans
-from tillhouse.plans.run import LoadRun, as_stored
+from tillhouse.plans.run import LoadRun
 from tillhouse.quality.constraints import verify_gold
 from tillhouse.session import run_together
+from tillhouse.sources.tables import as_stored
 from tillhouse.sources.warehouse import Counts
 
 REPAIRS = ("payment_keys", "recovered_locations", "customer_locations", "unknown_product", "orphan_reviews")

@@ -7,17 +7,13 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import month_key, month_of_date_key
-from tillhouse.operators.columns import conform
-from tillhouse.operators.screening import Screened
-from tillhouse.schemas import LAYOUTS
 from tillhouse.session import run_together
-from tillhouse.sources.warehouse import Counts, Warehouse, quarantine_of
+from tillhouse.sources.tables import utc_now
+from tillhouse.sources.warehouse import Counts, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -25,41 +21,6 @@ AUDIT_SCHEMA = """
     load_number int, attempt int, job string, table_name string, status string, row_count bigint, seconds double,
     counters map<string, bigint>, error string, logged_at timestamp_ntz"""
 
-LOAD_STAMP = "dwh_create_date"
-CUSTOMER_STAMP = "dwh_start_date"
-
-# The tables that are stored by purchase month, so that updates and date ranges touch only some of their files.
-MONTH = "purchase_month"
-MONTH_OF = {
-    "silver.orders": month_key("order_purchase_timestamp"),
-    "gold.fact_sales": month_of_date_key("order_purchase_time_key"),
-}
-
-
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
-def as_stored(table: str, rows: DataFrame, loaded_at: datetime, *further_columns: str) -> DataFrame:
-    """``rows`` in the table's declared layout, with its load stamp and, if it has one, its partition column."""
-    added = {column: column for column in further_columns}
-    added[CUSTOMER_STAMP if table == "gold.dim_customer" else LOAD_STAMP] = f"TIMESTAMP_NTZ '{loaded_at}'"
-    if table in MONTH_OF:
-        added[MONTH] = MONTH_OF[table]
-    return conform(rows, LAYOUTS[table], **added)
-
-
-def store_table(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    loaded_at: datetime | None = None,
-    counters: Mapping[str, str] | None = None,
-) -> Counts:
-    """Replace a declared silver or gold table."""
-    stored = as_stored(table, rows, loaded_at or utc_now())
-    return warehouse.replace(table, stored, MONTH if table in MONTH_OF else None, counters=counters)
-
 
 def read_audit(warehouse: Warehouse) -> DataFrame:
     """One row per finished or failed table of every load, and one without a table for each job as a whole."""
@@ -129,25 +90,6 @@ class LoadRun:
         """Run the steps of tables that do not depend on each other side by side."""
         run_together(self.spark, [partial(self.step, job, table, action) for table, action in work.items()])
 
-    def load(
-        self,
-        table: str,
-        rows: Screened,
-        counters: Mapping[str, str] | None = None,
-        reject_counters: Mapping[str, str] | None = None,
-    ) -> Counts:
-        """Replace a declared table and its quarantine. Returns ``rows``, ``rejected_rows`` and the counters of both."""
-
-        def quarantine() -> Counts:
-            if rows.rejected is None:
-                return {"rejected_rows": 0}
-            counts = self.warehouse.replace(quarantine_of(table), rows.rejected, counters=reject_counters)
-            return {"rejected_rows": counts.pop("rows"), **counts}
-
-        write = partial(store_table, self.warehouse, table, rows.accepted, self.loaded_at, counters)
-        written, refused = run_together(self.spark, [write, quarantine])
-        return {**written, **refused}
-
     def _record(self, job: str | None, table: str | None, status: str, **details) -> None:
         event = {"attempt": self.attempt, "job": job, "table_name": table, "status": status, **details}
         self._log.write_json(f"{uuid.uuid4().hex}.json", {**event, "logged_at": utc_now().isoformat()})

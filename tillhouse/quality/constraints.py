@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.columns import assign, project, summarize, union_all
 from tillhouse.operators.screening import any_null
 from tillhouse.schemas import Source
 from tillhouse.session import run_together
@@ -67,10 +67,6 @@ FOREIGN_KEY_REPORT = "quality.foreign_keys"
 COLUMN_VIOLATIONS = "quality.column_violations"
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key value that has a null or is repeated, with its number of rows and of distinct rows."""
     copies = summarize(rows, *rows.columns, _copies="count(*)")
@@ -95,11 +91,6 @@ def source_key_violations(bronze: Mapping[Source, DataFrame]) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Each value of ``column`` that ``parent`` lacks, null included, with its number of ``child_rows``."""
-    return summarize(child, column, child_rows="count(*)").join(parent.select(column), column, "left_anti")
-
-
 def foreign_key_report(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     """One row with the child's rows, those whose key is null, which pass, and those whose key has no parent."""
     values = summarize(child, key.column, copies="count(*)")

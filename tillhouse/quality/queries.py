@@ -13,7 +13,8 @@ from tillhouse.sources.warehouse import Warehouse
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The null and repeated keys among the typed rows of the six keyed sources."""
     silver = Silver.open(spark, source_dir)
-    return constraints.source_key_violations({source: silver.bronze(source) for source in schemas.SOURCES if source.key})
+    keyed = {source: silver.bronze(source) for source in schemas.SOURCES if source.key}
+    return constraints.source_key_violations(keyed)
 
 
 def check_columns(

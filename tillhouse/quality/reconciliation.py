@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
 from tillhouse.functions.numbers import money
 from tillhouse.layers.facts import SALE_ITEM_FAULTS, SALE_ORDER_FAULTS
 from tillhouse.layers.silver import Silver, clean_order_items
-from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null, first_fault
-from tillhouse.quality.constraints import orphans, union_all
+
+# Each link between two sources: the referring source and column, and the source it refers to by its first column.
+LINKS = {
+    "item_order": (schemas.ORDER_ITEMS, "order_id", schemas.ORDERS),
+    "payment_order": (schemas.ORDER_PAYMENTS, "order_id", schemas.ORDERS),
+    "review_order": (schemas.ORDER_REVIEWS, "order_id", schemas.ORDERS),
+    "item_product": (schemas.ORDER_ITEMS, "product_id", schemas.PRODUCTS),
+    "item_seller": (schemas.ORDER_ITEMS, "seller_id", schemas.SELLERS),
+    "order_customer": (schemas.ORDERS, "customer_id", schemas.CUSTOMERS),
+    "customer_zip": (schemas.CUSTOMERS, "customer_zip_code_prefix", schemas.GEOLOCATION),
+}
 
 
 def source_orphans(silver: Silver) -> DataFrame:
-    """Every value that one cleaned source refers to and another lacks, with the number of referring rows."""
-    orders, items = silver.table(schemas.ORDERS), silver.table(schemas.ORDER_ITEMS)
-    customers = silver.table(schemas.CUSTOMERS)
-    zips = project(silver.table(schemas.GEOLOCATION), customer_zip_code_prefix="geolocation_zip_code_prefix")
-    links = {
-        "item_order": (items, orders, "order_id"),
-        "payment_order": (silver.table(schemas.ORDER_PAYMENTS), orders, "order_id"),
-        "review_order": (silver.table(schemas.ORDER_REVIEWS), orders, "order_id"),
-        "item_product": (items, silver.kept(schemas.PRODUCTS), "product_id"),
-        "item_seller": (items, silver.table(schemas.SELLERS), "seller_id"),
-        "order_customer": (orders, customers, "customer_id"),
-        "customer_zip": (customers, zips, "customer_zip_code_prefix"),
-    }
-    return union_all(
-        orphans(child.where(f"{column} IS NOT NULL"), parent, column).selectExpr(
-            f"'{name}' AS link_name", f"CAST({column} AS string) AS missing_value", "child_rows"
-        )
-        for name, (child, parent, column) in links.items()
+    """Every value that one cleaned source refers to and another lacks, with the number of referring rows.
+
+    All links go through one aggregation, so a source with several links is cleaned only once.
+    """
+    links_of = defaultdict(list)
+    for name, (child, column, parent) in LINKS.items():
+        links_of[child].append(f"'{name}', '{parent.name}', string({column})")
+    used = union_all(
+        silver.table(child).selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link_name, parent, value)")
+        for child, links in links_of.items()
+    )
+    present = union_all(
+        project(silver.bronze(parent), parent=f"'{parent.name}'", value=f"string({parent.columns[0]})")
+        for parent in dict.fromkeys(parent for _, _, parent in LINKS.values())
     )
+    counts = {name: f"count_if(link_name = '{name}')" for name in LINKS}
+    mentions = used.unionByName(present, allowMissingColumns=True).where("value IS NOT NULL")
+    values = summarize(mentions, "parent", "value", is_present="bool_or(link_name IS NULL)", **counts)
+    missing = values.where("NOT is_present").unpivot("value", list(LINKS), "link_name", "child_rows")
+    return missing.where("child_rows > 0").selectExpr("link_name", "value AS missing_value", "child_rows")
 
 
 def reconcile_revenue(typed_items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from tillhouse.schemas import Source
 # UTF-8 with a header line. Fields bind by position; quoted ones may hold commas, line breaks and doubled quotes.
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
 
+# Typing a row costs about three times as much as shuffling it, so spreading pays from that gain in parallelism on.
+MIN_SPREAD_FACTOR = 3
+MIN_ROWS_TO_SPREAD = 100_000
+
 
 class Extracts:
     """A folder that holds each extract as ``raw_<name>.<format>``: one file, or a folder of part files.
@@ -33,11 +37,24 @@ class Extracts:
         self.file_format = file_format
         self.single_line = single_line
 
+    def _name(self, source: Source) -> str:
+        return f"raw_{source.name}.{self.file_format}"
+
     def read(self, source: Source) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(source.text_schema)
         if self.file_format == "csv":
             reader = reader.options(**CSV_OPTIONS).option("multiLine", source.name not in self.single_line)
-        return reader.load((self.folder / f"raw_{source.name}.{self.file_format}").path)
+        return reader.load((self.folder / self._name(source)).path)
+
+    def read_spread(self, source: Source) -> DataFrame:
+        """Like ``read``, but a large Parquet file with too few row groups to share is dealt out to all cores first."""
+        rows, cores = self.read(source), self.spark.sparkContext.defaultParallelism
+        if self.file_format != "parquet":
+            return rows
+        row_count, row_groups = self.folder.parquet_shape(self._name(source))
+        if row_count < MIN_ROWS_TO_SPREAD or row_groups * MIN_SPREAD_FACTOR > cores:
+            return rows
+        return rows.repartition(cores, "_metadata.row_index")
 
     def read_with_positions(self, source: Source) -> DataFrame:
         """The rows with their ``file_path`` and a ``position`` that rises by one from row to row within a file."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -38,10 +38,15 @@ class Version:
     last_batch: int | None = None
 
 
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._seen: dict[str, Version] = {}
         self._opened: dict[str, tuple[int, DataFrame]] = {}
 
     @classmethod
@@ -53,9 +58,12 @@ class Warehouse:
         return self.root / table.replace(".", "/")
 
     def version(self, table: str) -> Version:
-        versions = self.folder(table) / "_versions"
-        names = versions.names()
-        return Version(**versions.read_json(names[-1])) if names else Version()
+        """The table's current state. Its versions are listed only if there is one after the last that was seen."""
+        versions, seen = self.folder(table) / "_versions", self._seen.get(table, Version())
+        if not seen.number or versions.has(_file_name(seen.number + 1)):
+            names = versions.names()
+            seen = self._seen[table] = Version(**versions.read_json(names[-1])) if names else seen
+        return seen
 
     def exists(self, table: str) -> bool:
         return self.version(table).number > 0
@@ -122,6 +130,12 @@ class Warehouse:
         """Swap ``partitions`` for ``rows`` in one step. A partition without new rows becomes empty."""
         return self._amend(table, rows, partitions, None)
 
+    def compact(self, table: str) -> None:
+        """Rewrite the small files that many appends leave. A stopped stream can go on afterwards."""
+        old, rows = self.version(table), self.read(table)
+        folders, _ = self._write(table, rows if old.partition_by else rows.hint("rebalance"), old.partition_by, {})
+        self._publish(table, replace(old, number=old.number + 1, folders=folders))
+
     def _amend(self, table: str, rows: DataFrame, dropped: Collection[int], batch: int | None) -> Counts:
         """Keep the table's other folders. Columns that only the old or the new rows have read as null in the rest."""
         old = self.version(table)
@@ -153,4 +167,5 @@ class Warehouse:
         return folders, {counter: value or 0 for counter, value in observation.get.items()}
 
     def _publish(self, table: str, version: Version) -> None:
-        (self.folder(table) / "_versions").write_json(f"{version.number:010d}.json", asdict(version))
+        (self.folder(table) / "_versions").write_json(_file_name(version.number), asdict(version))
+        self._seen[table] = version

@@ -47,7 +47,9 @@ def match_bad_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     return in_time.selectExpr("review_id", "order_id", "review_score", "delivered_at", "answered_at", "days_late")
 
 
-def alert_on_bad_reviews(warehouse: Warehouse, reviews: Inbox, orders: Inbox, every: str | None = None) -> StreamingQuery:
+def alert_on_bad_reviews(
+    warehouse: Warehouse, reviews: Inbox, orders: Inbox, every: str | None = None
+) -> StreamingQuery:
     """Append an alert as soon as both a bad review and its delivery have arrived, in either order."""
     alerts = match_bad_reviews(
         clean_order_reviews(reviews.read(warehouse.spark, ORDER_REVIEWS)),

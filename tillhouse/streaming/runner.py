@@ -18,11 +18,15 @@ from tillhouse.sources.warehouse import Warehouse
 # By default a file stream ignores files that are a week older than its newest one.
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
+# A backlog is worked off in batches of this size, which also bounds what a hot key can send to one state store at once.
+BYTES_PER_BATCH = 4 * 2**30
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -39,8 +43,8 @@ class Inbox:
         if self.file_format == "csv":
             reader = reader.options(**CSV_OPTIONS)
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.folder)
+            return reader.load(self.folder, maxFilesPerTrigger=self.files_per_batch)
+        return reader.load(self.folder, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
 @contextmanager

@@ -19,8 +19,8 @@ from tillhouse.layers.silver import clean_order_items
 from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import passing
-from tillhouse.plans.run import MONTH
 from tillhouse.schemas import ORDER_ITEMS
+from tillhouse.sources.tables import MONTH
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Inbox, start_stream
 
