@@ -37,6 +37,15 @@ def test_a_single_line_extract_is_split_over_tasks(spark, tmp_path, line_ending)
         assert rows_of(split) == rows
 
 
+def test_the_fingerprint_follows_the_named_extracts_only(spark, tmp_path):
+    extracts = Extracts(spark, tmp_path, "csv")
+    marks = [extracts.fingerprint([SELLERS])]
+    for path, count in [("raw_sellers.csv/a.csv", 1), ("raw_sellers.csv/a.csv", 2), ("raw_orders.csv", 1)]:
+        write_file(tmp_path / path, SELLERS, [("s1",)] * count)
+        marks.append(extracts.fingerprint([SELLERS]))
+    assert marks[0] is None and marks[1] != marks[2] == marks[3]
+
+
 def _random_record(chance: random.Random) -> tuple[str, list[str | None]]:
     fields, values = [], []
     for position in range(chance.choice([7, 7, 7, 7, 2, 6, 8])):

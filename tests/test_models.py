@@ -12,7 +12,6 @@ import numpy as np
 import pytest
 
 from tests.support import assert_as_defined, assert_same_rows, defined, frame, in_order, item, order, rows_of
-from tillhouse.analytics.mart import ExtractMart
 from tillhouse.layers.silver import Silver
 from tillhouse.models import delivery, forecast, queries, recommendations, segments, sentiment
 from tillhouse.models.evaluation import METRICS
@@ -120,7 +119,7 @@ def test_the_forecast_recovers_trend_and_weekdays_without_seeing_the_future(spar
 
 
 def test_recommendations_find_more_later_purchases_than_best_sellers_do(spark, large_sample_dir):
-    purchases = recommendations.purchases(ExtractMart.open(spark, large_sample_dir))
+    purchases = recommendations.purchases(Silver.open(spark, large_sample_dir))
     owned, bought_later = defaultdict(set), defaultdict(set)
     for person, product, _, day in purchases.collect():
         (owned if day < 20180401 else bought_later)[person].add(product)

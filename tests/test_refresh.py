@@ -6,7 +6,7 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.support import assert_as_defined, defined, in_order, item, rows_of, write_extracts
-from tillhouse.analytics import baskets, customers, geography, logistics, revenue, sellers
+from tillhouse.analytics import baskets, customers, geography, logistics, orders, revenue, sellers
 from tillhouse.analytics.mart import StoredMart
 from tillhouse.plans import loads, publish, refresh, repair
 from tillhouse.plans.run import LoadRun, read_audit
@@ -81,7 +81,9 @@ def test_published_answers_come_out_the_same_from_the_stored_layer(refreshed, me
         customers.cohort_retention,
         customers.buyer_profiles,
         sellers.seller_scorecard,
+        orders.approval_time_by_payment_type,
         logistics.logistics_summary,
+        logistics.reviews_by_punctuality,
         baskets.bought_together,
     ],
 )

@@ -44,6 +44,7 @@ def test_replacing_partitions_empties_some_and_keeps_the_files_of_others(warehou
     warehouse.replace_partitions("a.b", months(("x", 2)), [1, 2])
     assert rows_of(warehouse.read("a.b")) == [("x", 2), ("z", 12)]
     assert set(untouched) < set(warehouse.read("a.b").inputFiles())
+    assert [Path(folder).name for folder in warehouse.superseded_folders("a.b")] == ["month=1", "month=2"]
     assert "PartitionFilters: [isnotnull(month" in executed_plan(warehouse.read("a.b").where("month = 2"))
 
     warehouse.replace_partitions("a.b", months(), [2, 12])

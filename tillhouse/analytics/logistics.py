@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse import schemas
 from tillhouse.analytics.mart import Mart
-from tillhouse.functions.numbers import distance_km, mean
-from tillhouse.layers.facts import sale_lines
-from tillhouse.layers.silver import Silver
+from tillhouse.functions.dates import NO_DATE_KEY, elapsed_hours
+from tillhouse.functions.numbers import distance_km, mean, ratio
+from tillhouse.layers.facts import SALE_DATES, sale_lines
+from tillhouse.layers.silver import ORDER_STAGES, Silver
 from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import join_skewed
 
@@ -27,6 +28,42 @@ def logistics_summary(mart: Mart) -> DataFrame:
     )
 
 
+def reviews_by_punctuality(mart: Mart) -> DataFrame:
+    """Review scores and comment lengths of sold orders that came on time, came late, or have not been delivered."""
+    punctuality = f"""CASE WHEN order_delivered_time_key = {NO_DATE_KEY} THEN 'undelivered'
+                           WHEN order_delivered_time_key > order_estimated_time_key THEN 'late'
+                           ELSE 'on_time' END"""
+    orders = summarize(mart.lines(), "order_id", **{key: f"max({key})" for key in SALE_DATES})
+    reviews = summarize(
+        mart.reviews().where("review_score BETWEEN 1 AND 5"),
+        "order_id",
+        reviews="count(*)",
+        scores="sum(review_score)",
+        characters="sum(review_comment_length)",
+    )
+    return summarize(
+        orders.join(reviews, "order_id", "left"),
+        f"{punctuality} AS punctuality",
+        total_orders="count(*)",
+        review_count="coalesce(sum(reviews), 0)",
+        avg_score=ratio("sum(scores)", "sum(reviews)"),
+        avg_comment_length=ratio("sum(characters)", "sum(reviews)"),
+    )
+
+
+def order_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: how many silver orders reached each stage, and their mean hours from the purchase to it."""
+    purchase, *later_times = ORDER_STAGES
+    stages = dict(zip(("approved", "shipped", "delivered"), later_times))
+    return summarize(
+        orders.where(f"{purchase} IS NOT NULL"),
+        f"trunc({purchase}, 'month') AS purchase_month",
+        total_orders="count(*)",
+        **{f"{stage}_orders": f"count({time})" for stage, time in stages.items()},
+        **{f"hours_until_{stage}": f"avg({elapsed_hours(purchase, time)})" for stage, time in stages.items()},
+    )
+
+
 def located(silver: Silver, party: str) -> DataFrame:
     """Each 'customer' or 'seller' as <party>_id, _state, _lat and _lng. The point is the zip's, or null."""
     accounts = silver.table({"customer": schemas.CUSTOMERS, "seller": schemas.SELLERS}[party])

@@ -19,10 +19,12 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
 _LINE_COLUMNS = ("order_id", "customer_key", "product_key", "seller_key", *facts.SALE_DATES, "price", "freight_value")
+_REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_length")
 _HEADER_COLUMNS = (
     "order_id",
     "order_status",
     "order_purchase_timestamp",
+    "time_to_approve_hours",
     "purchase_time_key AS order_purchase_time_key",
 )
 
@@ -51,7 +53,7 @@ class Mart(ABC):
 
     @abstractmethod
     def headers(self) -> DataFrame:
-        """Dated orders: order_id, customer_key, order_purchase_time_key, order_status, order_purchase_timestamp."""
+        """Dated orders: order_id, customer_key, status, purchase time and its date key, and hours to approval."""
 
     @abstractmethod
     def shipments(self) -> DataFrame:
@@ -59,7 +61,7 @@ class Mart(ABC):
 
     @abstractmethod
     def reviews(self) -> DataFrame:
-        """Reviews of known orders: review_id, order_id, review_score."""
+        """Reviews of known orders: review_id, order_id, review_score, review_comment_length."""
 
     @abstractmethod
     def order_products(self) -> DataFrame:
@@ -145,7 +147,7 @@ class StoredMart(Mart):
         return join_skewed(self._gold("fact_geolocation", "*"), states, "customer_geolocation_key")
 
     def reviews(self) -> DataFrame:
-        return self._gold("fact_order_reviews", "review_id", "order_id", "review_score")
+        return self._gold("fact_order_reviews", *_REVIEW_COLUMNS)
 
     def order_products(self) -> DataFrame:
         return self._gold("bridge_order_products", "*")
@@ -214,7 +216,7 @@ class ExtractMart(Mart):
 
     def reviews(self) -> DataFrame:
         reviews = facts.order_reviews(self.silver.table(schemas.ORDER_REVIEWS), self._orders)
-        return reviews.selectExpr("review_id", "order_id", "review_score")
+        return reviews.selectExpr(*_REVIEW_COLUMNS)
 
     def order_products(self) -> DataFrame:
         return repairs.order_products(self.silver.table(schemas.ORDER_ITEMS), self.products())

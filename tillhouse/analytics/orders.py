@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.mart import Mart
-from tillhouse.functions.numbers import total
+from tillhouse.functions.numbers import mean, total
 from tillhouse.operators.columns import summarize
 
 CANCELED = "canceled"
@@ -25,6 +25,20 @@ def canceled_by_payment_type(mart: Mart) -> DataFrame:
     return lines.orderBy(F.desc("canceled_orders"), "payment_type")
 
 
+def approval_time_by_payment_type(mart: Mart) -> DataFrame:
+    """How long sold orders wait for approval, in clock hours, per payment type."""
+    waits = mart.headers().select("order_id", "time_to_approve_hours")
+    return summarize(
+        mart.paid_orders().join(waits, "order_id"),
+        "payment_type",
+        total_orders="count(*)",
+        approved_orders="count(time_to_approve_hours)",
+        approved_within_a_day="count_if(time_to_approve_hours <= 24)",
+        avg_hours=mean("time_to_approve_hours"),
+        max_hours="max(time_to_approve_hours)",
+    )
+
+
 def orders_by_hour(mart: Mart) -> DataFrame:
     """Orders per hour of the day, busiest first."""
     hours = summarize(mart.headers(), "hour(order_purchase_timestamp) AS hour_of_day", total_orders="count(*)")

@@ -61,6 +61,11 @@ def canceled_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.canceled_by_payment_type(ExtractMart.open(spark, source_dir))
 
 
+def approval_time_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from purchase to approval per payment type."""
+    return orders.approval_time_by_payment_type(ExtractMart.open(spark, source_dir))
+
+
 def orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per hour of the day."""
     return orders.orders_by_hour(ExtractMart.open(spark, source_dir))
@@ -146,6 +151,16 @@ def logistics_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return logistics.logistics_summary(ExtractMart.open(spark, source_dir))
 
 
+def reviews_by_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores and comment lengths of punctual, late and undelivered orders."""
+    return logistics.reviews_by_punctuality(ExtractMart.open(spark, source_dir))
+
+
+def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's orders were approved, shipped and delivered, and how soon."""
+    return logistics.order_funnel(Silver.open(spark, source_dir).table(schemas.ORDERS))
+
+
 def shipping_distance_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance and freight from each seller state to each customer state."""
     return logistics.shipping_distance_by_route(Silver.open(spark, source_dir))

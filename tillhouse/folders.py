@@ -23,23 +23,16 @@ class Folder:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
-    def _entries(self) -> list:
-        system, path = self._locate()
-        return list(system.listStatus(path)) if system.exists(path) else []
-
     def has(self, name: str) -> bool:
         system, path = self._locate(name)
         return system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not hide; none if the folder is missing."""
-        names = (entry.getPath().getName() for entry in self._entries())
+        system, path = self._locate()
+        names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def stamps(self) -> dict[str, list[int]]:
-        """Size and modification time of every entry, to notice that the folder has changed."""
-        return {entry.getPath().getName(): [entry.getLen(), entry.getModificationTime()] for entry in self._entries()}
-
     def parquet_shape(self, name: str) -> tuple[int, int]:
         """The numbers of rows and of row groups in a Parquet file; both 0 if ``name`` is a folder."""
         system, path = self._locate(name)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import date_key, week_of_year
-from tillhouse.operators.columns import assign, project
+from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened, any_null, screen
 from tillhouse.schemas import PRODUCT_MEASURES
@@ -34,6 +35,14 @@ class Calendar:
         if self.end < self.start:
             raise ValueError(f"The calendar ends on {self.end}, before its start on {self.start}.")
 
+    @classmethod
+    def covering(cls, rows: DataFrame, times: Sequence[str]) -> Calendar | None:
+        """The whole years from the earliest to the latest of two or more time columns; None if they hold no time."""
+        columns = ", ".join(times)
+        years = summarize(rows, first=f"year(min(least({columns})))", last=f"year(max(greatest({columns})))")
+        first, last = years.first()
+        return None if first is None else cls(date(first, 1, 1), date(min(last, date.max.year), 12, 31))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

@@ -157,6 +157,13 @@ def gold_dim_geolocation(spark: SparkSession, source_dir: str, warehouse: Wareho
     return _accepted("gold.dim_geolocation", dimensions.dim_geolocation(zips), warehouse)
 
 
+def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time dimension that no date of any order would miss: every day of the years that the orders span."""
+    times = [column for column, kind in schemas.ORDERS.kinds.items() if kind == "time"]
+    calendar = dimensions.Calendar.covering(Silver.open(spark, source_dir).table(schemas.ORDERS), times)
+    return dimensions.dim_time(spark, calendar) if calendar else dimensions.dim_time(spark).where("false")
+
+
 def gold_fact_order_header(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per dated order, with its keys and hours to approval."""
     silver = Silver.open(spark, source_dir)

@@ -41,4 +41,4 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five products to offer each buyer next."""
-    return recommendations.product_recommendations(recommendations.purchases(ExtractMart.open(spark, source_dir)))
+    return recommendations.product_recommendations(recommendations.purchases(Silver.open(spark, source_dir)))

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.mart import Mart
+from tillhouse import schemas
+from tillhouse.functions.text import deep_cleaned
+from tillhouse.layers.facts import sale_lines
+from tillhouse.layers.silver import Silver
 from tillhouse.operators.columns import assign, project, summarize, union_all
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ordering import number_rows, top_per_group
@@ -22,11 +25,14 @@ PRIOR_PRODUCTS = 30
 BUYER = "customer_unique_id"
 
 
-def purchases(mart: Mart) -> DataFrame:
+def purchases(silver: Silver) -> DataFrame:
     """Who bought which known product when: customer_unique_id, product_id, category, order_purchase_time_key."""
-    lines = join_skewed(mart.lines(), mart.product_categories(), "product_key")
-    bought = join_skewed(lines, mart.customers().where(f"{BUYER} IS NOT NULL"), "customer_key")
-    return bought.selectExpr(BUYER, "product_id", "product_category_name AS category", "order_purchase_time_key")
+    persons = silver.table(schemas.CUSTOMERS).where(f"{BUYER} IS NOT NULL").select("customer_id", BUYER)
+    orders = join_skewed(silver.table(schemas.ORDERS), persons, "customer_id")
+    category = f"coalesce(trim({deep_cleaned('product_category_name')}), '')"
+    products = project(silver.kept(schemas.PRODUCTS), "product_id", category=category)
+    lines = join_skewed(sale_lines(silver.table(schemas.ORDER_ITEMS), orders, BUYER), products, "product_id")
+    return lines.selectExpr(BUYER, "product_id", "category", "order_purchase_time_key")
 
 
 def _best_sellers(owned: DataFrame) -> DataFrame:

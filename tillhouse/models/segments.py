@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import assign, project, summarize
-from tillhouse.session import materialize, run_together
+from tillhouse.session import materialize
 
 TRAITS = ("double(recency_days)", "log1p(order_count)", "log1p(revenue)")
 
-# K-means finds a local optimum, so it starts from several seeds and the tightest result is kept.
-SEEDS = (1, 2, 3)
+SEED = 1
 ITERATIONS = 15
 
 
@@ -29,8 +26,7 @@ def customer_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
 
     scaled = (f"({trait} - {mean}D) / {spread}D" if spread else "0D" for trait, (mean, spread) in zip(TRAITS, scales))
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=ITERATIONS, tol=0.01).fit, points) for seed in SEEDS]
-    model = min(run_together(profiles.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=segments, seed=SEED, maxIter=ITERATIONS, tol=0.01).fit(points)
 
     spending = [center[-1] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

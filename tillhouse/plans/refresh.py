@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import total
 from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar
-from tillhouse.operators.columns import project, summarize
+from tillhouse.operators.columns import summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.loads import load_bronze, load_gold, load_silver
 from tillhouse.plans.repair import REPAIRS, clean_dim_product, repair_gold
 from tillhouse.plans.run import LoadRun
+from tillhouse.schemas import SOURCES
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,12 +33,7 @@ def refresh_warehouse(
     If the last refresh failed, and neither the extracts nor the calendar have changed since, the tables it finished
     are kept and only the rest is done. ``resume=False`` always starts over.
     """
-    settings = {
-        "extracts": extracts.folder.path,
-        "format": extracts.file_format,
-        "files": extracts.folder.stamps(),
-        "calendar": [calendar.start.isoformat(), calendar.end.isoformat()],
-    }
+    settings = {"extracts": extracts.fingerprint(SOURCES), "calendar": [str(calendar.start), str(calendar.end)]}
     run = LoadRun(warehouse, settings, REFRESH if resume else None)
     with run.audited(REFRESH):
         load_bronze(run, extracts)
@@ -64,19 +60,16 @@ def sales_summary(warehouse: Warehouse) -> DataFrame:
     Every join is an outer one, so the totals are the fact's own and show at a glance whether a refresh is sound.
     """
 
-    def attribute(dimension: str, key: str, **column: str) -> DataFrame:
-        return project(warehouse.read(f"gold.{dimension}"), key, **column)
+    def gold(table: str, *columns: str) -> DataFrame:
+        return warehouse.read(f"gold.{table}").selectExpr(*columns)
 
-    states = join_skewed(
-        attribute("dim_customer", "customer_key", geolocation_key="geolocation_key"),
-        attribute("dim_geolocation", "geolocation_key", state="geolocation_state"),
-        "geolocation_key",
-    )
+    customers = gold("dim_customer", "customer_key", "geolocation_key")
+    states = gold("dim_geolocation", "geolocation_key", "geolocation_state AS state")
     lookups = {
-        "order_purchase_time_key": attribute("dim_time", "calendar_year", order_purchase_time_key="time_key"),
-        "payment_key": attribute("dim_payment_type", "payment_key", payment_type_group="payment_type_group"),
-        "customer_key": states,
-        "product_key": attribute("dim_product", "product_key", category="product_category_name"),
+        "order_purchase_time_key": gold("dim_time", "time_key AS order_purchase_time_key", "calendar_year"),
+        "payment_key": gold("dim_payment_type", "payment_key", "payment_type_group"),
+        "customer_key": join_skewed(customers, states, "geolocation_key"),
+        "product_key": gold("dim_product", "product_key", "product_category_name AS category"),
     }
     lines = warehouse.read("gold.fact_sales")
     for key, table in lookups.items():

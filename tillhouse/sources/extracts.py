@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
-from tillhouse.operators.columns import project
+from tillhouse.operators.columns import project, summarize
 from tillhouse.schemas import Source
 
 # UTF-8 with a header line. Fields bind by position; quoted ones may hold commas, line breaks and doubled quotes.
@@ -56,6 +58,17 @@ class Extracts:
             return rows
         return rows.repartition(cores, "_metadata.row_index")
 
+    def fingerprint(self, sources: Sequence[Source]) -> int | None:
+        """A number that changes when a file of ``sources`` is added, removed or modified; None without any file."""
+        pattern = self.folder / ("{" + ",".join(map(self._name, sources)) + "}")
+        try:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return summarize(files, mark="bit_xor(xxhash64(path, length, modificationTime))").first().mark
+
     def read_with_positions(self, source: Source) -> DataFrame:
         """The rows with their ``file_path`` and a ``position`` that rises by one from row to row within a file."""
         position = "_metadata.row_index" if self.file_format == "parquet" else "monotonically_increasing_id()"

@@ -28,7 +28,11 @@ def quarantine_of(table: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after a write. Version 0 stands for a table that does not exist yet."""
+    """The state of a table after a write. Version 0 stands for a table that does not exist yet.
+
+    ``replaced_in`` is the number of the last version that replaced the table whole, and ``last_batch`` the last
+    micro-batch that a stream has written since.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -43,6 +47,8 @@ def _file_name(version_number: int) -> str:
 
 
 class Warehouse:
+    """Reads and writes the tables under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -92,9 +98,11 @@ class Warehouse:
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders that the current version does not use, for a retention job to clear while no job runs."""
-        home = self.folder(table)
-        in_use = {folder.partition("/")[0] for folder in self.version(table).folders}
-        return [(home / name).path for name in home.names() if name not in in_use]
+        home, current = self.folder(table), set(self.version(table).folders)
+        partly_current = {folder.partition("/")[0] for folder in current} - current
+        written = [name for name in home.names() if name not in partly_current]
+        written += [f"{name}/{partition}" for name in partly_current for partition in (home / name).names()]
+        return sorted((home / folder).path for folder in written if folder not in current)
 
     def has_batch(self, table: str, batch: int) -> bool:
         """Whether a stream has already written micro-batch ``batch`` to the table."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,15 @@ class Inbox:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, just while a stream starts and takes its copy of them."""
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def start_stream(
