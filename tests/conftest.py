@@ -10,10 +10,17 @@ from tests.support import settings, write_extracts
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn1g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -57,7 +57,7 @@ def test_the_audit_has_rows_and_durations(refreshed):
 
 
 def test_repairing_again_changes_nothing(refreshed, undisturbed):
-    again = LoadRun(refreshed.warehouse)
+    again = LoadRun.start(refreshed.warehouse)
     repair.clean_dim_product(again)
     repair.repair_gold(again)
     assert _contents(refreshed.warehouse) == undisturbed
@@ -65,7 +65,7 @@ def test_repairing_again_changes_nothing(refreshed, undisturbed):
 
 def test_published_answers_come_out_the_same_from_the_stored_layer(refreshed, messy_dir):
     warehouse = refreshed.warehouse
-    publish.publish_business_answers(LoadRun(warehouse))
+    publish.publish_business_answers(LoadRun.start(warehouse))
     assert len(warehouse.tables("answers")) == 20
     for table in warehouse.tables("answers"):
         assert_as_defined(warehouse.read(table), table.removeprefix("answers."), messy_dir)
@@ -117,7 +117,7 @@ def test_an_interrupted_refresh_keeps_its_finished_tables(csv_extracts, warehous
 
 def test_only_an_unfinished_load_with_the_same_settings_is_resumed(warehouse):
     def attempt(**settings):
-        run = LoadRun(warehouse, settings, resume="job")
+        run = LoadRun.resume(warehouse, "job", settings)
         return run, (run.number, run.attempt)
 
     assert [attempt(day=1)[1], attempt(day=1)[1], attempt(day=2)[1]] == [(1, 1), (1, 2), (2, 1)]
@@ -137,7 +137,7 @@ def test_a_missing_extract_stops_the_refresh_and_is_audited(spark, warehouse, tm
 def test_the_bronze_report_tells_blanks_from_unreadable_text_and_a_reload_replaces(spark, extracts, warehouse):
     folder = extracts(order_items=[item("o1", price=price) for price in ("1", "", " ", None, "n/a")])
     for _ in range(2):
-        run = LoadRun(warehouse)
+        run = LoadRun.start(warehouse)
         loads.load_bronze(run, Extracts(spark, folder))
         report = loads.bronze_report(run)
         assert report.count() == 52

@@ -1,4 +1,4 @@
-"""Exact round trips through CSV files. The odd and broken text in them is made up for the tests."""
+"""Reading extracts and review files. The odd and broken text in them is made up for the tests."""
 
 from __future__ import annotations
 
@@ -37,6 +37,18 @@ def test_a_single_line_extract_is_split_over_tasks(spark, tmp_path, line_ending)
         assert rows_of(split) == rows
 
 
+def test_only_a_large_parquet_file_with_few_row_groups_is_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.extracts.MIN_SPREAD_FACTOR", spark.sparkContext.defaultParallelism)
+
+    def tasks_with_rows(row_count):
+        write_file(tmp_path / "raw_sellers.parquet", SELLERS, [("s1",)] * row_count)
+        tasks = in_order(Extracts(spark, tmp_path).read_spread(SELLERS), "spark_partition_id()")
+        assert len(tasks) == row_count
+        return len(set(tasks))
+
+    assert (tasks_with_rows(100), tasks_with_rows(100_000)) == (1, spark.sparkContext.defaultParallelism)
+
+
 def test_the_fingerprint_follows_the_named_extracts_only(spark, tmp_path):
     extracts = Extracts(spark, tmp_path, "csv")
     marks = [extracts.fingerprint([SELLERS])]

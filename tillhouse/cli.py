@@ -64,14 +64,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and repair gold from the stored silver layer, for example after merging updates."""
-    run = LoadRun(Warehouse(spark, args.warehouse))
+    run = LoadRun.start(Warehouse(spark, args.warehouse))
     refresh.build_gold(run, Calendar(*args.calendar))
     _show(refresh.refresh_report(run))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Save the business answers and the dashboard extract from the stored gold layer."""
-    run = LoadRun(Warehouse(spark, args.warehouse))
+    run = LoadRun.start(Warehouse(spark, args.warehouse))
     publish.publish_business_answers(run)
     publish.publish_dashboard_cube(run.warehouse, StoredMart(run.warehouse))
     _show(publish.answers_report(run))

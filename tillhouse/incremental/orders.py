@@ -21,12 +21,10 @@ from tillhouse.sources.warehouse import Warehouse
 SILVER_ORDERS = "silver.orders"
 SALES = "gold.fact_sales"
 
-LineBuilder = Callable[[DataFrame, DataFrame], DataFrame]
-
+# What decides between two updates of an order: the later change, and then the greater typed image.
+UPDATE_RANK = f"struct(changed_at, {', '.join(ORDERS.columns[1:])})"
 
-def update_rank() -> str:
-    """What decides between two updates of an order: the later change, and then the greater typed image."""
-    return f"struct(changed_at, {', '.join(ORDERS.columns[1:])})"
+LineBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -36,7 +34,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     So batches may be split, reordered and replayed freely. Only the purchase months of changed orders are rewritten.
     """
     accepted, rejected = screen_updates(updates, ORDER_UPDATES, "order_id")
-    latest = summarize(accepted, "order_id", last_update=f"max({update_rank()})")
+    latest = summarize(accepted, "order_id", last_update=f"max({UPDATE_RANK})")
     applied = project(warehouse.read(SILVER_ORDERS).where("changed_at IS NOT NULL"), "order_id", applied="last_update")
     newer = latest.join(applied, "order_id", "left").where("applied IS NULL OR last_update > applied")
     winners = clean_orders(newer.selectExpr("order_id", "last_update.*", "last_update"))

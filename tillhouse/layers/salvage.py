@@ -37,22 +37,23 @@ def _row_kind() -> str:
 
 
 def _realign(tails: DataFrame) -> DataFrame:
-    """Move a tail's last two filled fields back to the time columns, and rejoin the others with their commas."""
+    """Move a tail's times back to their columns, rejoin the fields before them, and give it its head's position."""
     fields = assign(tails, fields=f"array({', '.join(ORDER_REVIEWS.columns)})")
-    last_filled = "array_max(transform(fields, (field, index) -> IF(field <> '', index, 0)))"
-    first_time = f"array_min(transform(fields, (field, index) -> IF({as_time('field')} IS NULL, NULL, index)))"
-    # A lone time is the answer time if something that is no prose stands before it, and else the creation date.
-    placed = assign(fields, last=last_filled, first_time=first_time)
-    created_at = rf"""CASE WHEN first_time < last THEN last - 1
-                          WHEN last > 1 AND NOT coalesce(fields[last - 1], '') RLIKE r'\p{{L}}{{2}}' THEN last - 1
-                          ELSE last END"""
+    measured = assign(
+        fields,
+        last_filled="array_max(transform(fields, (field, index) -> IF(field <> '', index, 0)))",
+        first_time=f"array_min(transform(fields, (field, index) -> IF({as_time('field')} IS NULL, NULL, index)))",
+    )
+    # The times are the last two filled fields, even if one is unreadable, unless words directly precede the only one.
+    after_words = r"last_filled = 1 OR coalesce(get(fields, last_filled - 1), '') RLIKE r'\p{L}{2}'"
+    comment_fields = f"IF(first_time = last_filled AND ({after_words}), last_filled, greatest(last_filled - 1, 0))"
     return project(
-        assign(placed, created_at=created_at),
+        assign(measured, comment_fields=comment_fields),
         "file_path",
-        "position - 1 AS position",
-        rest="array_join(slice(fields, 1, created_at), ',', '')",
-        created="get(fields, created_at)",
-        answered="get(fields, created_at + 1)",
+        position="position - 1",
+        rest="array_join(slice(fields, 1, comment_fields), ',', '')",
+        created="get(fields, comment_fields)",
+        answered="get(fields, comment_fields + 1)",
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,19 +70,27 @@ def clean_order_reviews(text: DataFrame) -> DataFrame:
     )
 
 
-def _mean_coordinate(column: str) -> str:
+def _mean_coordinate(axis: str) -> str:
     """The mean to eight decimals. Integer arithmetic rounds it once, half away from zero, on any partitioning."""
-    units, count = f"sum(CAST(rint({column} * 1e8) AS decimal(18,0)))", f"nullif(count({column}), 0)"
+    units, count = f"sum({axis}_units)", f"nullif(sum({axis}_count), 0)"
     return f"(2 * {units} + IF({units} < 0, -{count}, {count})) div (2 * {count}) / 1e8"
 
 
 def clean_geolocation(points: DataFrame) -> DataFrame:
-    """One row per zip: the mean point, and the greatest city and state, each chosen by itself."""
+    """One row per zip: the mean point, and the greatest city and state, each chosen by itself.
+
+    Points are first summed per spelling of a place, so names are cleaned and compared once instead of once per point.
+    """
+    sums = {}
+    for axis in ("lat", "lng"):
+        sums[f"{axis}_units"] = f"sum(CAST(bigint(rint(geolocation_{axis} * 1e8)) AS decimal(18,0)))"
+        sums[f"{axis}_count"] = f"count(geolocation_{axis})"
+    place = ("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
     return summarize(
-        points.where("geolocation_zip_code_prefix IS NOT NULL"),
+        summarize(points.where("geolocation_zip_code_prefix IS NOT NULL"), *place, **sums),
         "geolocation_zip_code_prefix",
-        geolocation_lat=_mean_coordinate("geolocation_lat"),
-        geolocation_lng=_mean_coordinate("geolocation_lng"),
+        geolocation_lat=_mean_coordinate("lat"),
+        geolocation_lng=_mean_coordinate("lng"),
         geolocation_city=f"max({standardized('geolocation_city')})",
         geolocation_state=f"max({standardized('geolocation_state')})",
     )
@@ -120,18 +127,28 @@ _CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "category_translation": clean_category_translation,
 }
 
+Reader = Callable[[Source], DataFrame]
+
 
 class Silver:
-    """The silver tables as lazy plans over two readers: one for text tables and one for typed tables."""
+    """The silver tables as lazy plans over readers of text tables and of typed tables.
+
+    ``spread_bronze`` may offer the typed rows in more partitions, for the steps that use every field of every row.
+    """
 
-    def __init__(self, text: Callable[[Source], DataFrame], bronze: Callable[[Source], DataFrame]):
+    def __init__(self, text: Reader, bronze: Reader, spread_bronze: Reader | None = None):
         self.text = text
-        self.bronze = cache(bronze)
-        self.table = cache(self._clean)
+        self.bronze = bronze
+        self._spread_bronze = spread_bronze or bronze
+        self._tables: dict[Source, DataFrame] = {}
 
     @classmethod
     def from_extracts(cls, extracts: Extracts) -> Silver:
-        return cls(extracts.read, lambda source: typed(extracts.read_spread(source), source))
+        return cls(
+            extracts.read,
+            lambda source: typed(extracts.read(source), source),
+            lambda source: typed(extracts.read_spread(source), source),
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Silver:
@@ -147,9 +164,15 @@ class Silver:
 
     def kept(self, source: Source) -> DataFrame:
         """The typed, still uncleaned rows that go on: one per key, or all of them if the source has no key."""
-        rows = self.bronze(source)
+        rows = self._spread_bronze(source)
         return one_row_per_key(rows, source.key) if source.key else rows
 
+    def table(self, source: Source) -> DataFrame:
+        """The cleaned rows. They still have the columns that the stored table leaves out, such as a seller's zip."""
+        if source not in self._tables:
+            self._tables[source] = self._clean(source)
+        return self._tables[source]
+
     def _clean(self, source: Source) -> DataFrame:
         if source is schemas.ORDER_REVIEWS:
             return clean_order_reviews(self.text(source))

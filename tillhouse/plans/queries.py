@@ -38,7 +38,7 @@ def _start(spark: SparkSession, source_dir: str, warehouse: Warehouse | None, ta
         warehouse.replace(table, tables[table](silver))
 
     run_together(spark, [partial(store, table) for table in tables])
-    return LoadRun(warehouse)
+    return LoadRun.start(warehouse)
 
 
 def _bronze_table(source: schemas.Source, silver: Silver) -> DataFrame:

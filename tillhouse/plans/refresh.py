@@ -34,7 +34,7 @@ def refresh_warehouse(
     are kept and only the rest is done. ``resume=False`` always starts over.
     """
     settings = {"extracts": extracts.fingerprint(SOURCES), "calendar": [str(calendar.start), str(calendar.end)]}
-    run = LoadRun(warehouse, settings, REFRESH if resume else None)
+    run = LoadRun.resume(warehouse, REFRESH, settings) if resume else LoadRun.start(warehouse, settings)
     with run.audited(REFRESH):
         load_bronze(run, extracts)
         load_silver(run)

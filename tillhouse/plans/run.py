@@ -7,10 +7,13 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.folders import Folder
 from tillhouse.session import run_together
 from tillhouse.sources.tables import utc_now
 from tillhouse.sources.warehouse import Counts, Warehouse
@@ -22,39 +25,58 @@ AUDIT_SCHEMA = """
     counters map<string, bigint>, error string, logged_at timestamp_ntz"""
 
 
-def read_audit(warehouse: Warehouse) -> DataFrame:
-    """One row per finished or failed table of every load, and one without a table for each job as a whole."""
-    return warehouse.spark.read.schema(AUDIT_SCHEMA).json((warehouse.root / "audit").path)
+def _audit_folder(warehouse: Warehouse, load_number: int | None = None) -> Folder:
+    audit = warehouse.root / "audit"
+    return audit if load_number is None else audit / f"load_number={load_number}"
 
 
+def _last_load_number(warehouse: Warehouse) -> int:
+    return max((int(name.partition("=")[2]) for name in _audit_folder(warehouse).names()), default=0)
+
+
+def read_audit(warehouse: Warehouse, load_number: int | None = None) -> DataFrame:
+    """One row per finished or failed table of one load or of all, and one without a table for each job as a whole."""
+    reader = warehouse.spark.read.schema(AUDIT_SCHEMA).option("basePath", _audit_folder(warehouse).path)
+    return reader.json(_audit_folder(warehouse, load_number).path)
+
+
+@dataclass(frozen=True)
 class LoadRun:
-    """An attempt at a load. Each step is logged only after its table is published, so the audit is the restart point.
-
-    With ``resume``, the run continues the warehouse's last load if that was started with the same ``settings`` and
-    its job named ``resume`` never finished. Otherwise it starts a new load.
-    """
-
-    def __init__(self, warehouse: Warehouse, settings: dict | None = None, resume: str | None = None):
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
-        self.loaded_at = utc_now()
-        settings = settings or {}
-
-        audit = warehouse.root / "audit"
-        self.number = max((int(name.partition("=")[2]) for name in audit.names()), default=0)
-        self._log = audit / f"load_number={self.number}"
-        events = [self._log.read_json(name) for name in self._log.names()] if resume else []
-        self._finished = {(event["job"], event["table_name"]) for event in events if event["status"] == "done"}
-        if (resume, None) in self._finished or not any(event.get("settings") == settings for event in events):
-            self.number += 1
-            self._log = audit / f"load_number={self.number}"
-            self._finished, events = set(), []
-        self.attempt = 1 + max((event["attempt"] for event in events), default=0)
-        self._record(resume, None, "started", settings=settings)
+    """An attempt at a load. A step is logged only after its table is published, so the audit is the restart point."""
+
+    warehouse: Warehouse
+    number: int
+    attempt: int = 1
+    finished_steps: frozenset[tuple[str, str | None]] = frozenset()
+    loaded_at: datetime = field(default_factory=utc_now)
+
+    @classmethod
+    def start(cls, warehouse: Warehouse, settings: dict | None = None) -> LoadRun:
+        """Open a new load. ``settings`` describe its input, so that ``resume`` can tell whether that has changed."""
+        run = cls(warehouse, _last_load_number(warehouse) + 1)
+        run._record(None, None, "started", settings=settings)
+        return run
+
+    @classmethod
+    def resume(cls, warehouse: Warehouse, job: str, settings: dict) -> LoadRun:
+        """Continue the last load if it had the same ``settings`` and never finished ``job``; else open a new one."""
+        number = _last_load_number(warehouse)
+        log = _audit_folder(warehouse, number)
+        events = [log.read_json(name) for name in log.names()]
+        finished = frozenset((event["job"], event["table_name"]) for event in events if event["status"] == "done")
+        if (job, None) in finished or all(event.get("settings") != settings for event in events):
+            return cls.start(warehouse, settings)
+        run = cls(warehouse, number, max(event["attempt"] for event in events) + 1, finished)
+        run._record(None, None, "started")
+        return run
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
 
     def audit(self) -> DataFrame:
         """The audit rows of this load, over all its attempts."""
-        return read_audit(self.warehouse).where(f"load_number = {self.number}")
+        return read_audit(self.warehouse, self.number)
 
     def tables_done(self, *jobs: str) -> DataFrame:
         """The audit rows of the tables that ``jobs`` finished, with ``layer`` and ``table_name`` apart."""
@@ -82,7 +104,7 @@ class LoadRun:
 
     def step(self, job: str, table: str, work: Callable[[], Counts]) -> None:
         """Do and log one job's work on one table, unless an earlier attempt finished it."""
-        if (job, table) not in self._finished:
+        if (job, table) not in self.finished_steps:
             with self.audited(job, table) as counts:
                 counts.update(work())
 
@@ -92,4 +114,5 @@ class LoadRun:
 
     def _record(self, job: str | None, table: str | None, status: str, **details) -> None:
         event = {"attempt": self.attempt, "job": job, "table_name": table, "status": status, **details}
-        self._log.write_json(f"{uuid.uuid4().hex}.json", {**event, "logged_at": utc_now().isoformat()})
+        log = _audit_folder(self.warehouse, self.number)
+        log.write_json(f"{uuid.uuid4().hex}.json", {**event, "logged_at": utc_now().isoformat()})

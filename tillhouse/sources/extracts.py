@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
@@ -60,13 +59,8 @@ class Extracts:
 
     def fingerprint(self, sources: Sequence[Source]) -> int | None:
         """A number that changes when a file of ``sources`` is added, removed or modified; None without any file."""
-        pattern = self.folder / ("{" + ",".join(map(self._name, sources)) + "}")
-        try:
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        paths = [(self.folder / name).path for name in map(self._name, sources) if self.folder.has(name)]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         return summarize(files, mark="bit_xor(xxhash64(path, length, modificationTime))").first().mark
 
     def read_with_positions(self, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import hour_start, month_key
 from tillhouse.functions.text import standardized
-from tillhouse.incremental.orders import update_rank
+from tillhouse.incremental.orders import UPDATE_RANK
 from tillhouse.incremental.upsert import screen_updates, upsert
 from tillhouse.layers.bronze import typed
 from tillhouse.operators.columns import project, summarize
@@ -44,7 +44,7 @@ def track_order_status(warehouse: Warehouse, inbox: Inbox, every: str | None = N
     """Keep each order's latest status from an out-of-order update feed. Each batch upserts the orders it names."""
     updates = screen_updates(inbox.read(warehouse.spark, ORDER_UPDATES), ORDER_UPDATES, "order_id").accepted
     statuses = project(
-        summarize(updates, "order_id", latest=f"max({update_rank()})", first_changed_at="min(changed_at)"),
+        summarize(updates, "order_id", latest=f"max({UPDATE_RANK})", first_changed_at="min(changed_at)"),
         "order_id",
         order_status=standardized("latest.order_status"),
         first_changed_at="first_changed_at",
