@@ -26,8 +26,10 @@ def test_from_csv_files_to_answers_and_on_with_updates(spark, warehouse, tmp_pat
     capsys.readouterr()
     main(["table", "answers.top_cities", root])
     main(["audit", root])
+    main(["sql", "SELECT upper(product_category_name) FROM gold_dim_product", root])
     shown = capsys.readouterr().out
-    assert "alba" in shown and "publish_answers" in shown
+    assert "alba" in shown and "publish_answers" in shown and "TOYS" in shown
+    assert rows_of(warehouse.read("dashboard.kpi_summary")) == [(10, 1, 10.0)]
 
     main(["merge-orders", extracts, root])
     merged = warehouse.read("gold.fact_sales").drop("dwh_create_date")
@@ -41,6 +43,7 @@ def test_from_csv_files_to_answers_and_on_with_updates(spark, warehouse, tmp_pat
 
     write_file(tmp_path / "reviews" / "a.csv", ORDER_REVIEWS, [("r1", "o1", 5)])
     main(["append-reviews", str(tmp_path / "reviews"), root])
+    main(["compact", "silver.order_reviews", root])
     assert rows_of(warehouse.read("silver.order_reviews"), "source_file") == [("a.csv",)]
 
     write_file(tmp_path / "inbox" / "order_items" / "a.csv", ORDER_ITEMS, TABLES["order_items"])

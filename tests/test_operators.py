@@ -62,6 +62,15 @@ def test_row_numbers_are_dense_and_independent_of_partitioning(spark, chance):
         assert rows_of(numbered) == [(key, name, len(names)) for key, name in enumerate(names, 1)]
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = ordering.number_rows(spark.range(5000).selectExpr("uuid() AS name").distinct(), ["name"], "key")
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+    assert "Exchange" not in executed_plan(numbered)
+
+
 def test_ranks_keep_ties_together(spark, chance):
     values = [7 if chance.random() < 1 / 3 else chance.randint(0, 40) for _ in range(300)]
     ranked = ordering.rank_descending(frame(spark, "key int, value int", enumerate(values)), "value", "key")

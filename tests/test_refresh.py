@@ -10,6 +10,7 @@ from tillhouse.analytics import baskets, customers, geography, logistics, orders
 from tillhouse.analytics.mart import StoredMart
 from tillhouse.plans import loads, publish, refresh, repair
 from tillhouse.plans.run import LoadRun, read_audit
+from tillhouse.quality.constraints import ConstraintViolation
 from tillhouse.schemas import LAYOUTS, SOURCES
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -134,6 +135,12 @@ def test_a_missing_extract_stops_the_refresh_and_is_audited(spark, warehouse, tm
     assert read_audit(warehouse).where("job = 'load_bronze' AND error LIKE '%PATH_NOT_FOUND%'").count() > 1
 
 
+def test_a_strict_refresh_stops_before_gold(spark, extracts, warehouse):
+    with pytest.raises(ConstraintViolation):
+        refresh.refresh_warehouse(Extracts(spark, extracts(order_items=[item("o1", price=-1)])), warehouse, strict=True)
+    assert warehouse.tables("gold") == []
+
+
 def test_the_bronze_report_tells_blanks_from_unreadable_text_and_a_reload_replaces(spark, extracts, warehouse):
     folder = extracts(order_items=[item("o1", price=price) for price in ("1", "", " ", None, "n/a")])
     for _ in range(2):

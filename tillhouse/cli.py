@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillhouse <command>``, or the same arguments through ``spark-submit``."""
+"""The command line: ``python -m tillhouse <command>``."""
 
 from __future__ import annotations
 
@@ -51,15 +51,19 @@ STREAMS = {
 SHOWN_ROWS = 60
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=60)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load extracts through bronze, silver and gold, resuming a refresh that failed."""
     extracts = Extracts(spark, args.extracts, args.format, tuple(args.single_line))
     warehouse, calendar = Warehouse(spark, args.warehouse), Calendar(*args.calendar)
-    _show(refresh.refresh_report(refresh.refresh_warehouse(extracts, warehouse, calendar, not args.start_over)))
+    run = refresh.refresh_warehouse(extracts, warehouse, calendar, resume=not args.start_over, strict=args.strict)
+    _show(refresh.refresh_report(run))
 
 
 def _rebuild_gold(spark: SparkSession, args: Namespace) -> None:
@@ -70,9 +74,10 @@ def _rebuild_gold(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Save the business answers and the dashboard extract from the stored gold layer."""
+    """Save the business answers and the dashboard's tables from the stored gold layer."""
     run = LoadRun.start(Warehouse(spark, args.warehouse))
     publish.publish_business_answers(run)
+    publish.publish_dashboard_measures(run)
     publish.publish_dashboard_cube(run.warehouse, StoredMart(run.warehouse))
     _show(publish.answers_report(run))
 
@@ -80,8 +85,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check the stored silver columns and gold keys."""
     warehouse = Warehouse(spark, args.warehouse)
-    silver = {source.name: warehouse.read(f"silver.{source.name}") for source in schemas.SOURCES}
-    _show(constraints.check_columns(warehouse, silver, args.strict))
+    _show(constraints.check_columns(warehouse, strict=args.strict))
     constraints.verify_gold(warehouse)
     _show(warehouse.read(constraints.FOREIGN_KEY_REPORT))
 
@@ -117,11 +121,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query straight on a folder of Parquet extracts."""
-    result = QUERIES[args.query](spark, args.extracts)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(QUERIES[args.query](spark, args.extracts), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the stored layers, in which gold.fact_sales is the view gold_fact_sales."""
+    Warehouse(spark, args.warehouse).register_views("bronze", "silver", "gold")
+    _show(spark.sql(args.statement), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table while its stream is stopped."""
+    Warehouse(spark, args.warehouse).compact(args.table)
 
 
 def _table(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +150,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "inbox": {"help": "folder into which files arrive"},
     "table": {"help": "<layer>.<table>"},
+    "statement": {"help": "a SELECT statement"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv"},
@@ -151,7 +163,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 _COMMANDS = {
-    "refresh": (_refresh, "extracts warehouse --format --single-line --calendar --start-over"),
+    "refresh": (_refresh, "extracts warehouse --format --single-line --calendar --start-over --strict"),
     "rebuild-gold": (_rebuild_gold, "warehouse --calendar"),
     "publish": (_publish, "warehouse"),
     "check": (_check, "warehouse --strict"),
@@ -160,7 +172,9 @@ _COMMANDS = {
     "append-reviews": (_append_reviews, "inbox warehouse"),
     "stream": (_stream, "stream inbox warehouse --format --every --files-per-batch"),
     "query": (_query, "query extracts --output"),
+    "sql": (_sql, "statement warehouse --output"),
     "table": (_table, "table warehouse"),
+    "compact": (_compact, "table warehouse"),
     "audit": (_audit, "warehouse"),
 }
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.analytics import baskets, customers, dashboard, geography, orders, products, revenue, sellers
+from tillhouse.analytics import baskets, customers, dashboard, geography, logistics, orders, products, revenue, sellers
 from tillhouse.analytics.mart import Mart, StoredMart
 from tillhouse.operators.columns import project
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.warehouse import Counts, Warehouse
 
-BUSINESS_QUESTIONS: tuple[Callable[[Mart], DataFrame], ...] = (
+Question = Callable[[Mart], DataFrame]
+
+BUSINESS_QUESTIONS: tuple[Question, ...] = (
     revenue.monthly_revenue,
     geography.customers_by_state,
     products.top_categories,
@@ -35,20 +37,37 @@ BUSINESS_QUESTIONS: tuple[Callable[[Mart], DataFrame], ...] = (
     revenue.weekend_vs_weekday,
     geography.city_pareto,
 )
+DASHBOARD_MEASURES: tuple[Question, ...] = (
+    revenue.kpi_summary,
+    revenue.revenue_growth_yoy,
+    revenue.revenue_mtd,
+    geography.sales_by_state,
+    logistics.logistics_summary,
+)
 DASHBOARD_CUBE = "dashboard.sales_cube"
 
 
-def publish_business_answers(run: LoadRun) -> None:
-    """Answer every business question from the stored gold layer into a table ``answers.<question>``."""
-    with run.audited("publish_answers"):
+def _publish(run: LoadRun, layer: str, questions: Sequence[Question]) -> None:
+    job = f"publish_{layer}"
+    with run.audited(job):
         mart = StoredMart(run.warehouse)
         mart.share_order_totals()
 
-        def publish(question: Callable[[Mart], DataFrame]) -> Counts:
-            return run.warehouse.replace(f"answers.{question.__name__}", question(mart))
+        def save(table: str, question: Question) -> Counts:
+            return run.warehouse.replace(table, question(mart))
+
+        tables = {f"{layer}.{question.__name__}": question for question in questions}
+        run.steps(job, {table: partial(save, table, question) for table, question in tables.items()})
+
+
+def publish_business_answers(run: LoadRun) -> None:
+    """Answer every business question from the stored gold layer into a table ``answers.<question>``."""
+    _publish(run, "answers", BUSINESS_QUESTIONS)
+
 
-        work = {f"answers.{question.__name__}": partial(publish, question) for question in BUSINESS_QUESTIONS}
-        run.steps("publish_answers", work)
+def publish_dashboard_measures(run: LoadRun) -> None:
+    """Save the dashboard's headline figures, trends and maps from the stored gold layer as ``dashboard.<measure>``."""
+    _publish(run, "dashboard", DASHBOARD_MEASURES)
 
 
 def answers_report(run: LoadRun) -> DataFrame:

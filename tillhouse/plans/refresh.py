@@ -11,6 +11,7 @@ from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.loads import load_bronze, load_gold, load_silver
 from tillhouse.plans.repair import REPAIRS, clean_dim_product, repair_gold
 from tillhouse.plans.run import LoadRun
+from tillhouse.quality.constraints import check_columns
 from tillhouse.schemas import SOURCES
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -26,18 +27,25 @@ def build_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
 
 
 def refresh_warehouse(
-    extracts: Extracts, warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR, resume: bool = True
+    extracts: Extracts,
+    warehouse: Warehouse,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    resume: bool = True,
+    strict: bool = False,
 ) -> LoadRun:
     """Load bronze, silver and gold, stop at the first failure, and register every table as a view.
 
     If the last refresh failed, and neither the extracts nor the calendar have changed since, the tables it finished
-    are kept and only the rest is done. ``resume=False`` always starts over.
+    are kept and only the rest is done. ``resume=False`` always starts over. With ``strict``, a silver value that is
+    too long or missing fails the refresh before gold is touched, instead of going on or into quarantine.
     """
     settings = {"extracts": extracts.fingerprint(SOURCES), "calendar": [str(calendar.start), str(calendar.end)]}
     run = LoadRun.resume(warehouse, REFRESH, settings) if resume else LoadRun.start(warehouse, settings)
     with run.audited(REFRESH):
         load_bronze(run, extracts)
         load_silver(run)
+        if strict:
+            check_columns(warehouse, strict=True)
         build_gold(run, calendar)
     warehouse.register_views("bronze", "silver", "gold")
     return run

@@ -138,11 +138,14 @@ def column_violations(rows: DataFrame, max_lengths: Mapping[str, int], required:
     return found.where("rule_name IS NOT NULL")
 
 
-def check_columns(warehouse: Warehouse, silver: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+def check_columns(
+    warehouse: Warehouse, silver: Mapping[str, DataFrame] | None = None, strict: bool = False
+) -> DataFrame:
     """Store the silver rows that break a column rule, and return their number per table, column and rule.
 
-    With ``strict``, any violation fails the check once the rows are stored.
+    ``silver`` defaults to the stored layer. With ``strict``, any violation fails the check once the rows are stored.
     """
+    silver = silver or {name: warehouse.read(f"silver.{name}") for name in MAX_LENGTHS}
     violations = union_all(
         assign(column_violations(rows, MAX_LENGTHS[name], REQUIRED_BY_GOLD.get(name, ())), table_name=f"'{name}'")
         for name, rows in silver.items()
