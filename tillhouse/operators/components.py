@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.columns import project, summarize
 from tillhouse.operators.joins import join_skewed
-from tillhouse.session import scratch_table
+from tillhouse.session import materialize, scratch_table
 
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
@@ -17,10 +17,11 @@ def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks the one with the lowest hash among itself and its neighbours."""
-    lowest = f"""least(named_struct('draw', xxhash64({seed}, node), 'id', node),
-                       named_struct('draw', xxhash64({seed}, neighbour), 'id', neighbour))"""
-    return summarize(both_directions(edges), "node", component=f"min({lowest}).id")
+    """Each node picks the one with the lowest hash within two steps, so a hub and all its neighbours merge at once."""
+    links = both_directions(edges)
+    draws = ", ".join(f"named_struct('draw', xxhash64({seed}, {end}), 'id', {end})" for end in ("node", "neighbour"))
+    within_one_step = summarize(links, "neighbour", lowest=f"min(least({draws}))")
+    return summarize(join_skewed(links, within_one_step, "neighbour"), "node", component="min(lowest).id")
 
 
 def _contract(edges: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -34,15 +35,15 @@ def _contract(edges: DataFrame, chosen: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of an edge list with one node of its component, as (node, component).
 
-    Every pass merges nodes into a neighbour and drops the edges inside the merged nodes. The graph shrinks by a
+    Every pass merges nearby nodes and drops the edges inside the merged nodes. The graph shrinks by a
     constant factor on average, so even a long chain takes a logarithmic number of passes. Each pass is stored, which
     keeps plans short and lets the job survive lost executors. ``edges`` should be materialized.
     """
     edges = edges.toDF("one", "other")
     passes = []
     while not passes or not edges.isEmpty():
-        passes.append(_representatives(edges, seed=len(passes)))
-        edges = scratch_table(_contract(edges, passes[-1]))
+        passes.append(scratch_table(_representatives(edges, seed=len(passes))))
+        edges = materialize(_contract(edges, passes[-1]))
 
     labels = passes.pop()
     for earlier in reversed(passes):
