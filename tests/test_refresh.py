@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_as_defined, defined, in_order, item, rows_of, write_extracts
-from tillhouse.analytics import baskets, customers, geography, logistics, orders, revenue, sellers
+from tests.support import assert_as_defined, defined, executed_plan, in_order, item, rows_of, write_extracts
+from tillhouse.analytics import baskets, customers, geography, logistics, orders, products, revenue, sellers
 from tillhouse.analytics.mart import StoredMart
 from tillhouse.plans import loads, publish, refresh, repair
 from tillhouse.plans.run import LoadRun, read_audit
@@ -92,6 +92,14 @@ def test_measures_come_out_the_same_from_the_stored_layer(refreshed, messy_dir,
     assert_as_defined(measure(StoredMart(refreshed.warehouse)), measure.__name__, messy_dir)
 
 
+def test_stored_sales_are_pruned_and_never_shuffled_by_order_just_to_be_summed(refreshed):
+    mart = StoredMart(refreshed.warehouse)
+    plan = executed_plan(revenue.monthly_revenue(mart))
+    assert "ReadSchema: struct<order_purchase_time_key:int,price:decimal(10,2)>" in plan
+    assert "order_id" not in plan
+    assert "GreaterThanOrEqual(order_purchase_time_key,20180630)" in executed_plan(products.dead_inventory(mart))
+
+
 def test_an_interrupted_refresh_keeps_its_finished_tables(csv_extracts, warehouse, undisturbed, monkeypatch):
     publish_version = warehouse._publish
 

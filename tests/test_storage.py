@@ -79,6 +79,12 @@ def test_views_and_superseded_folders(warehouse, months):
     assert warehouse.superseded_folders("a.b") == [str(Path(urlparse(old_file).path).parent)]
 
 
+def test_a_warehouse_in_use_is_not_taken_for_an_empty_one(spark, warehouse, months):
+    Warehouse.empty(spark, warehouse.root.path).replace("a.b", months())
+    with pytest.raises(FileExistsError):
+        Warehouse.empty(spark, warehouse.root.path)
+
+
 def test_bookkeeping_files_are_written_once(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.write_json("a.json", {"é": 1})

@@ -22,7 +22,7 @@ def customer_loyalty(mart: Mart) -> DataFrame:
 
 def top_percent_customers(mart: Mart, percent: float = 1) -> DataFrame:
     """The ``percent`` of buyers, rounded up, with the highest lifetime revenue."""
-    accounts = summarize(mart.order_totals(), "customer_key", revenue="sum(revenue)")
+    accounts = summarize(mart.sales(), "customer_key", revenue="sum(revenue)")
     with_person = accounts.join(mart.customers(), "customer_key")
     persons = summarize(with_person, "customer_unique_id", lifetime_value=total("revenue"))
     placed = number_rows(persons, [F.desc("lifetime_value"), "customer_unique_id"], "place", count_as="buyers")

@@ -15,7 +15,7 @@ from tillhouse.operators.ordering import rank_descending
 def _sales_by_place(mart: Mart, place: str, **measures: str) -> DataFrame:
     """Sales are summed per account first, so an account with very many orders meets its place only once."""
     sums = {name: f"sum({name})" for name in ("line_count", "revenue", "freight")}
-    accounts = summarize(mart.order_totals(), "customer_key", **sums)
+    accounts = summarize(mart.sales(), "customer_key", **sums)
     return summarize(accounts.join(mart.customer_places(), "customer_key"), place, **measures)
 
 

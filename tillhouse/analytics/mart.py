@@ -14,11 +14,12 @@ from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar, dim_time, na
 from tillhouse.layers.silver import Silver, translate_categories
 from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import join_skewed
-from tillhouse.session import scratch_table
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
 _LINE_COLUMNS = ("order_id", "customer_key", "product_key", "seller_key", *facts.SALE_DATES, "price", "freight_value")
+_ORDER_COLUMNS = ("order_id", "customer_key", "order_purchase_time_key")
+_LINE_MEASURES = {"line_count": "1L", "revenue": "price", "freight": "freight_value"}
 _REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_length")
 _HEADER_COLUMNS = (
     "order_id",
@@ -87,6 +88,14 @@ class Mart(ABC):
         """Real products: product_key, product_id."""
         return self.product_categories().drop("product_category_name")
 
+    def sales(self) -> DataFrame:
+        """The columns of ``order_totals`` at whatever grain is cheapest, for questions that only add them up."""
+        return self.order_totals()
+
+    def paid_sales(self) -> DataFrame:
+        """The columns of ``paid_orders`` at whatever grain is cheapest."""
+        return self.paid_orders()
+
     def on_calendar(self, rows: DataFrame) -> DataFrame:
         """The rows purchased within the calendar, with the day's attributes. One row per day bounds the broadcast."""
         days = self.days().withColumnRenamed("time_key", "order_purchase_time_key")
@@ -106,20 +115,13 @@ class StoredMart(Mart):
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self._shared_totals: DataFrame | None = None
 
     def _gold(self, table: str, *columns: str) -> DataFrame:
         return self._warehouse.read(f"gold.{table}").selectExpr(*columns)
 
-    def _totals_with_payment_key(self) -> DataFrame:
-        if self._shared_totals is not None:
-            return self._shared_totals
-        order = ("order_id", "customer_key", "order_purchase_time_key", "payment_key")
-        return summarize(self._gold("fact_sales", "*"), *order, **facts.LINE_TOTALS)
-
-    def share_order_totals(self) -> None:
-        """Sum the sales fact by order once, instead of once for each question that needs it."""
-        self._shared_totals = scratch_table(self._totals_with_payment_key())
+    def _paid_lines(self) -> DataFrame:
+        types = self._gold("dim_payment_type", "payment_key", "payment_type")
+        return join_skewed(self._gold("fact_sales", "*"), types, "payment_key")
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -133,11 +135,16 @@ class StoredMart(Mart):
         return assign(lines, order_delivered_time_key=f"coalesce(order_delivered_time_key, {NO_DATE_KEY})")
 
     def order_totals(self) -> DataFrame:
-        return self._totals_with_payment_key().drop("payment_key")
+        return summarize(self.lines(), *_ORDER_COLUMNS, **facts.LINE_TOTALS)
 
     def paid_orders(self) -> DataFrame:
-        types = self._gold("dim_payment_type", "payment_key", "payment_type")
-        return join_skewed(self._totals_with_payment_key(), types, "payment_key").drop("payment_key")
+        return summarize(self._paid_lines(), *_ORDER_COLUMNS, "payment_type", **facts.LINE_TOTALS)
+
+    def sales(self) -> DataFrame:
+        return project(self.lines(), *_ORDER_COLUMNS, **_LINE_MEASURES)
+
+    def paid_sales(self) -> DataFrame:
+        return project(self._paid_lines(), *_ORDER_COLUMNS, "payment_type", **_LINE_MEASURES)
 
     def headers(self) -> DataFrame:
         return self._gold("fact_order_header", "customer_key", *_HEADER_COLUMNS)

@@ -14,7 +14,7 @@ CANCELED = "canceled"
 
 def payment_type_usage(mart: Mart) -> DataFrame:
     """Sold lines and their revenue per payment type, most used first."""
-    usage = summarize(mart.paid_orders(), "payment_type", usage_count="sum(line_count)", total_paid=total("revenue"))
+    usage = summarize(mart.paid_sales(), "payment_type", usage_count="sum(line_count)", total_paid=total("revenue"))
     return usage.orderBy(F.desc("usage_count"), "payment_type")
 
 

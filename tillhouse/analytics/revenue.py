@@ -12,7 +12,7 @@ _MONTH = ("calendar_year", "calendar_month")
 
 
 def _months(mart: Mart, **measures: str) -> DataFrame:
-    return summarize(mart.on_calendar(mart.order_totals()), *_MONTH, **measures)
+    return summarize(mart.on_calendar(mart.sales()), *_MONTH, **measures)
 
 
 def monthly_revenue(mart: Mart) -> DataFrame:
@@ -37,7 +37,7 @@ def revenue_growth_yoy(mart: Mart) -> DataFrame:
 
 def revenue_mtd(mart: Mart) -> DataFrame:
     """Every day of the calendar with its revenue and the month's running total."""
-    daily = summarize(mart.order_totals(), "order_purchase_time_key AS time_key", revenue="sum(revenue)")
+    daily = summarize(mart.sales(), "order_purchase_time_key AS time_key", revenue="sum(revenue)")
     days = project(mart.days().join(daily, "time_key", "left"), "*", daily_revenue=money("coalesce(revenue, 0)"))
     running = "sum(daily_revenue) OVER (PARTITION BY calendar_year, calendar_month ORDER BY full_date)"
     return project(days, "full_date", "daily_revenue", mtd_revenue=money(running))

@@ -14,6 +14,7 @@ def month_key(time: str) -> str:
 
 
 def month_of_date_key(key: str) -> str:
+    """yyyyMM from yyyyMMdd."""
     return f"CAST({key} div 100 AS int)"
 
 
@@ -33,6 +34,7 @@ def elapsed_hours(start: str, end: str) -> str:
 
 
 def hour_start(time: str) -> str:
+    """The start of the clock hour. ``date_trunc`` would pass through the session's time zone."""
     return f"(CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time})))"
 
 

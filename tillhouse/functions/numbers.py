@@ -9,6 +9,7 @@ def money(amount: str) -> str:
 
 
 def total(amount: str) -> str:
+    """The sum of an amount, as reports give it."""
     return money(f"sum({amount})")
 
 
@@ -23,6 +24,7 @@ def ratio(part: str, whole: str) -> str:
 
 
 def percentage(part: str, whole: str) -> str:
+    """Null if ``whole`` is zero."""
     return f"(100 * {ratio(part, whole)})"
 
 

@@ -17,6 +17,7 @@ def _if_shaped(text: str, shape: str, value: str) -> str:
 
 
 def as_text(field: str) -> str:
+    """The text as it stands."""
     return f"nullif({field}, '')"
 
 
@@ -26,10 +27,12 @@ def as_id(field: str) -> str:
 
 
 def as_id_without_cr(field: str) -> str:
+    """An identifier that also loses every carriage return."""
     return as_id(rf"replace({field}, '\r')")
 
 
 def as_int(field: str) -> str:
+    """A whole number within 32 bits."""
     return _if_shaped(field, INTEGER_SHAPE, f"try_cast({field} AS int)")
 
 

@@ -1,6 +1,6 @@
 """The incremental jobs run on a folder of Parquet extracts that also holds the change feeds.
 
-Tables are stored in ``warehouse``, or in a scratch warehouse if none is given.
+Tables are stored in a new warehouse: in the empty folder ``root``, or else in scratch space.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from tillhouse.sources.tables import MONTH, store_table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def refresh_changed_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def refresh_changed_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the sale lines by purchase month, apply the order feed, and return the lines as they then are."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse = Warehouse.empty(spark, root)
     silver = Silver.open(spark, source_dir)
     items, first_orders = silver.table(schemas.ORDER_ITEMS), silver.table(schemas.ORDERS)
     first_load = [
@@ -34,9 +34,9 @@ def refresh_changed_sales(spark: SparkSession, source_dir: str, warehouse: Wareh
     return warehouse.read(orders.SALES)
 
 
-def customer_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def customer_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the accounts as first versions, merge the customer feed, and return every version with its validity."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse = Warehouse.empty(spark, root)
     silver = Silver.open(spark, source_dir)
     customers.start_customer_history(warehouse, silver.table(schemas.CUSTOMERS))
     customers.merge_customer_updates(warehouse, silver.text(schemas.CUSTOMER_UPDATES))

@@ -35,6 +35,7 @@ def partitions_of(rows: DataFrame, column: str) -> list[int]:
 
 
 def in_partitions(rows: DataFrame, column: str, partitions: Sequence[int]) -> DataFrame:
+    """The rows of some partitions, as a literal filter that lets Spark skip the other folders."""
     return rows.where(f"{column} IN ({', '.join(map(str, partitions))})" if partitions else "false")
 
 

@@ -52,6 +52,7 @@ DEFAULT_CALENDAR = Calendar()
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
+    """One member per silver account, so a person with several accounts has several."""
     members = project(
         customers, "customer_id", "customer_unique_id", "customer_city", "customer_state", is_current="true"
     )
@@ -59,15 +60,18 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """One member per silver product, under its English category."""
     category = "product_category_name_english AS product_category_name"
     return number_rows(products.selectExpr("product_id", category, *PRODUCT_MEASURES), ["product_id"], "product_key")
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
+    """One member per silver seller, whether or not it has sold anything."""
     return number_rows(sellers.selectExpr("seller_id", "seller_city", "seller_state"), ["seller_id"], "seller_key")
 
 
 def dim_payment_type(payments: DataFrame) -> Screened:
+    """One member per payment type in use. The null type, if it occurs, is one refused row."""
     types, rejected = screen(payments.select("payment_type").distinct(), {"missing_type": any_null("payment_type")})
     members = assign(types, payment_type_group=f"IF(payment_type IN {CARD_TYPES}, '{CARD_GROUP}', '{OTHER_GROUP}')")
     return Screened(number_rows(members, ["payment_type"], "payment_key"), rejected)
@@ -87,11 +91,13 @@ def named_zips(zips: DataFrame) -> Screened:
 
 
 def dim_geolocation(zips: DataFrame) -> Screened:
+    """One member per named zip. Coordinates stay in silver."""
     members, rejected = named_zips(zips)
     return Screened(number_rows(members, ["geolocation_zip_code_prefix"], "geolocation_key"), rejected)
 
 
 def dim_time(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """One member per day of the calendar, keyed by the number yyyyMMdd."""
     offsets = spark.range(0, calendar.days, numPartitions=1)
     days = project(offsets, day=f"date_add(DATE '{calendar.start}', CAST(id AS int))")
     return project(

@@ -27,6 +27,7 @@ NULLABLE_DATE_KEYS = {
 
 
 def fill_category(products: DataFrame) -> DataFrame:
+    """Give the default category to products with a null one. An empty one stays empty."""
     return assign(products, product_category_name=f"coalesce(product_category_name, '{DEFAULT_CATEGORY}')")
 
 

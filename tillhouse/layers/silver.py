@@ -37,22 +37,27 @@ def _valid_amounts(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
+    """Standardize the status, and blank the stage times that run backwards."""
     return validate_chronology(standardize_text(orders, ["order_status"]), ORDER_STAGES)
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
+    """Blank negative prices and freight. The line itself stays."""
     return _valid_amounts(items, "price", "freight_value")
 
 
 def clean_order_payments(payments: DataFrame) -> DataFrame:
+    """Standardize the type, and blank a negative value."""
     return _valid_amounts(standardize_text(payments, ["payment_type"]), "payment_value")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
+    """Standardize city and state."""
     return standardize_text(customers, ["customer_city", "customer_state"])
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
+    """Standardize city and state."""
     return standardize_text(sellers, ["seller_city", "seller_state"])
 
 
@@ -101,6 +106,7 @@ def _first_translations(lookup: DataFrame) -> DataFrame:
 
 
 def clean_category_translation(lookup: DataFrame) -> DataFrame:
+    """Each source name's least translation, trimmed and in lower case."""
     english = "lower(trim(product_category_name_english))"
     return assign(_first_translations(lookup), product_category_name_english=english)
 
@@ -113,6 +119,7 @@ def translate_categories(products: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def clean_products(products: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Translate categories, and fill missing measures other than the name length with the category's median."""
     translated = translate_categories(products, lookup)
     return impute_group_median(translated, "product_category_name_english", MEDIAN_FILLED_MEASURES)
 
@@ -144,6 +151,7 @@ class Silver:
 
     @classmethod
     def from_extracts(cls, extracts: Extracts) -> Silver:
+        """Straight over the extracts, without stored layers."""
         return cls(
             extracts.read,
             lambda source: typed(extracts.read(source), source),
@@ -157,6 +165,7 @@ class Silver:
 
     @classmethod
     def from_bronze(cls, warehouse: Warehouse) -> Silver:
+        """Over the stored staging and bronze layers."""
         return cls(
             lambda source: warehouse.read(f"staging.{source.name}"),
             lambda source: warehouse.read(f"bronze.{source.name}"),

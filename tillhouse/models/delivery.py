@@ -35,6 +35,8 @@ INPUTS = {
     "freight": "log1p(freight / line_count)",
 }
 
+_ORDER = ("order_id", "held_out", "actual_days", "promised_days", "customer_state")
+
 
 def _consignments(silver: Silver, held_out_from: date) -> DataFrame:
     """One row per seller of each training or held-out order; an order without lines has one row without a seller."""
@@ -55,14 +57,14 @@ def _consignments(silver: Silver, held_out_from: date) -> DataFrame:
     sent = join_skewed(parcels, located(silver, "seller"), "seller_id", "left")
     without_lines = addressed.join(items.select("order_id").distinct(), "order_id", "left_anti")
     routed = join_skewed(sent, addressed, "order_id").unionByName(without_lines, allowMissingColumns=True)
-    order = ("order_id", "held_out", "actual_days", "promised_days", "customer_state")
-    return project(routed, *order, "seller_id", "line_count", "freight", km=ROUTE_DISTANCE)
+    return project(routed, *_ORDER, "seller_id", "line_count", "freight", km=ROUTE_DISTANCE)
 
 
 def _examples(consignments: DataFrame) -> DataFrame:
+    """One row per order, with its ``label`` and ``features``."""
     orders = summarize(
         consignments,
-        *("order_id", "held_out", "actual_days", "promised_days", "customer_state"),
+        *_ORDER,
         farthest_km="max(km)",
         mean_km="avg(km)",
         seller_count="count(*)",
@@ -71,12 +73,12 @@ def _examples(consignments: DataFrame) -> DataFrame:
     )
     inputs = {name: f"coalesce({value}, 0)" for name, value in INPUTS.items()}
     inputs |= {f"no_{name}": f"double({value} IS NULL)" for name, value in INPUTS.items()}
-    kept = ("order_id", "held_out", "actual_days", "customer_state")
-    wide = project(orders, *kept, label="log1p(actual_days)", **inputs)
+    wide = project(orders, *_ORDER, label="log1p(actual_days)", **inputs)
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(wide).drop(*inputs)
 
 
 def _corrections(rows: DataFrame, group: str) -> DataFrame:
+    """Each group's mean error on the training orders, shrunk toward 0 if it has few."""
     shrunk_error = f"sum(label - prediction) / (count(*) + {PRIOR_ORDERS})"
     return summarize(rows.where("NOT held_out"), group, correction=shrunk_error)
 

@@ -25,6 +25,7 @@ def assign(rows: DataFrame, /, **computed: str) -> DataFrame:
 
 
 def named(**computed: str) -> list[Column]:
+    """The expressions as columns under their names."""
     return [F.expr(f"{value} AS {name}") for name, value in computed.items()]
 
 
@@ -44,10 +45,12 @@ def conform(rows: DataFrame, layout: Mapping[str, str], /, **defaults: str) -> D
 
 
 def standardize_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Trim and lower-case ``columns``; what is then empty becomes null."""
     return assign(rows, **{column: standardized(column) for column in columns})
 
 
 def null_if_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Blank the negative values of ``columns``. Zero stays."""
     return assign(rows, **{column: non_negative(column) for column in columns})
 
 

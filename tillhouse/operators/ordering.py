@@ -73,6 +73,7 @@ class Running(NamedTuple):
     side: Literal["before", "after"] = "before"
 
     def over(self, value: str, groups: Sequence[str], order: Sequence[str]) -> str:
+        """This aggregate of ``value`` as a window expression."""
         direction = "ASC" if self.side == "before" else "DESC"
         return f"""{self.function}({value}) OVER (
             PARTITION BY {", ".join(groups)} ORDER BY {", ".join(f"{column} {direction}" for column in order)}

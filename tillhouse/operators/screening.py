@@ -18,6 +18,7 @@ class Screened(NamedTuple):
 
 
 def any_null(*columns: str) -> str:
+    """The condition that at least one of ``columns`` is null."""
     return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
 
 

@@ -51,7 +51,6 @@ def _publish(run: LoadRun, layer: str, questions: Sequence[Question]) -> None:
     job = f"publish_{layer}"
     with run.audited(job):
         mart = StoredMart(run.warehouse)
-        mart.share_order_totals()
 
         def save(table: str, question: Question) -> Counts:
             return run.warehouse.replace(table, question(mart))

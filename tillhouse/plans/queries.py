@@ -1,7 +1,7 @@
 """Each batch job run by itself on a folder of Parquet extracts.
 
-A function first stores the tables that its job starts from, in ``warehouse`` or else in a scratch warehouse. It then
-runs the job and returns the job's report or the table it changed.
+A function first stores the tables that its job starts from, in a new warehouse: in the empty folder ``root``, or
+else in scratch space. It then runs the job and returns the job's report or the table it changed.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ from tillhouse.plans.run import LoadRun
 from tillhouse.quality.constraints import FOREIGN_KEY_REPORT
 from tillhouse.schemas import LAYOUTS, SOURCES
 from tillhouse.session import run_together
-from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
 Tables = Mapping[str, Callable[[Silver], DataFrame]]
 
 
-def _start(spark: SparkSession, source_dir: str, warehouse: Warehouse | None, tables: Tables) -> LoadRun:
+def _start(spark: SparkSession, source_dir: str, root: str | None, tables: Tables) -> LoadRun:
     """Store ``tables``, built straight from the extracts, and open a run on them."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    silver = Silver.from_extracts(Extracts(spark, source_dir))
+    warehouse = Warehouse.empty(spark, root)
+    silver = Silver.open(spark, source_dir)
 
     def store(table: str) -> None:
         warehouse.replace(table, tables[table](silver))
@@ -49,7 +48,12 @@ def _silver_table(source: schemas.Source, silver: Silver) -> DataFrame:
     return conform(silver.table(source), LAYOUTS[f"silver.{source.name}"])
 
 
+def _payment_types(silver: Silver) -> DataFrame:
+    return dimensions.dim_payment_type(silver.table(schemas.ORDER_PAYMENTS)).accepted
+
+
 def _sale_lines(silver: Silver) -> DataFrame:
+    """The sales fact without its dimension keys, for the jobs that do not use them."""
     lines = facts.sale_lines(silver.table(schemas.ORDER_ITEMS), silver.table(schemas.ORDERS))
     return lines.selectExpr("order_id", "order_item_id", *facts.SALE_DATES, "price", "freight_value")
 
@@ -65,68 +69,66 @@ _PLACES: Tables = {
 }
 
 
-def load_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Clean a stored bronze layer into silver, and account for every row that came in."""
-    run = _start(spark, source_dir, warehouse, _BRONZE)
+    run = _start(spark, source_dir, root, _BRONZE)
     loads.load_silver(run)
     return loads.silver_report(run)
 
 
-def load_gold(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build the dimensions and facts from a stored silver layer, and report written, refused and unmatched rows."""
-    run = _start(spark, source_dir, warehouse, _SILVER)
+    run = _start(spark, source_dir, root, _SILVER)
     loads.load_gold(run)
     return loads.gold_report(run)
 
 
-def clean_dim_product(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def clean_dim_product(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The stored product dimension after its missing categories and lengths are filled."""
     tables = {"gold.dim_product": lambda silver: dimensions.dim_product(silver.table(schemas.PRODUCTS))}
-    run = _start(spark, source_dir, warehouse, tables)
+    run = _start(spark, source_dir, root, tables)
     repair.clean_dim_product(run)
     return run.warehouse.read("gold.dim_product")
 
 
-def repair_gold(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def repair_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Link and repair a freshly loaded gold layer, and report the rows that each repair changed."""
-    run = _start(spark, source_dir, warehouse, _SILVER)
+    run = _start(spark, source_dir, root, _SILVER)
     refresh.build_gold(run)
     return repair.repair_report(run)
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The null keys and orphans under each foreign key of a repaired gold layer. A broken enforced key fails it."""
-    run = _start(spark, source_dir, warehouse, _SILVER)
+    run = _start(spark, source_dir, root, _SILVER)
     refresh.build_gold(run)
     return run.warehouse.read(FOREIGN_KEY_REPORT)
 
 
-def backfill_payment_key(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def backfill_payment_key(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The stored sale lines after each is given the first payment type of its order."""
     tables = {
         "gold.fact_sales": _sale_lines,
         "silver.order_payments": _SILVER["silver.order_payments"],
-        "gold.dim_payment_type": lambda silver: dimensions.dim_payment_type(
-            silver.table(schemas.ORDER_PAYMENTS)
-        ).accepted,
+        "gold.dim_payment_type": _payment_types,
     }
-    run = _start(spark, source_dir, warehouse, tables)
+    run = _start(spark, source_dir, root, tables)
     repair.backfill_payment_keys(run)
     sales, types = map(run.warehouse.read, ("gold.fact_sales", "gold.dim_payment_type"))
     typed = join_skewed(sales, types, "payment_key", "left")
     return typed.selectExpr("order_id", "order_item_id", "price", "payment_key", "payment_type")
 
 
-def recover_geolocations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def recover_geolocations(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The stored location dimension after the customers' missing cities are inserted."""
-    run = _start(spark, source_dir, warehouse, _PLACES)
+    run = _start(spark, source_dir, root, _PLACES)
     repair.recover_geolocations(run)
     return run.warehouse.read("gold.dim_geolocation").selectExpr(*LAYOUTS["gold.dim_geolocation"])
 
 
-def backfill_geolocation_key(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def backfill_geolocation_key(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The stored customers after each is pointed at one location of their city, with that location's zip."""
-    run = _start(spark, source_dir, warehouse, _PLACES)
+    run = _start(spark, source_dir, root, _PLACES)
     repair.backfill_geolocation_keys(run)
     customers, locations = map(run.warehouse.read, _PLACES)
     account = ("customer_key", "customer_id", "customer_city", "customer_state")
@@ -134,13 +136,13 @@ def backfill_geolocation_key(spark: SparkSession, source_dir: str, warehouse: Wa
     return placed.selectExpr(*account, "geolocation_key", "geolocation_zip_code_prefix")
 
 
-def sentinel_to_null(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def sentinel_to_null(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The date keys of every stored order and its lines after the placeholder 0 is replaced with null."""
     tables = {
         "gold.fact_order_header": lambda silver: facts.order_headers(silver.table(schemas.ORDERS)),
         "gold.fact_sales": _sale_lines,
     }
-    run = _start(spark, source_dir, warehouse, tables)
+    run = _start(spark, source_dir, root, tables)
     repair.blank_placeholder_dates(run)
     headers, sales = map(run.warehouse.read, tables)
     # An outer join from headers to lines could not split an order with very many lines.
@@ -150,14 +152,14 @@ def sentinel_to_null(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return orders.selectExpr("order_id", "order_item_id", *date_keys)
 
 
-def publish_business_answers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def publish_business_answers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Save the answers to all business questions from one stored gold layer, and report their sizes."""
-    run = _start(spark, source_dir, warehouse, _SILVER)
+    run = _start(spark, source_dir, root, _SILVER)
     refresh.build_gold(run)
     publish.publish_business_answers(run)
     return publish.answers_report(run)
 
 
-def publish_dashboard_cube(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def publish_dashboard_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Save and return the dashboard's sales by month, state and category, with every subtotal."""
-    return publish.publish_dashboard_cube(warehouse or Warehouse.scratch(spark), ExtractMart.open(spark, source_dir))
+    return publish.publish_dashboard_cube(Warehouse.empty(spark, root), ExtractMart.open(spark, source_dir))

@@ -20,6 +20,8 @@ class ConstraintViolation(Exception):
 
 
 class ForeignKey(NamedTuple):
+    """A ``column`` whose values in the ``child`` table should all occur in the ``parent`` table."""
+
     name: str
     child: str
     parent: str
@@ -115,6 +117,7 @@ def check_foreign_keys(warehouse: Warehouse, keys: Sequence[ForeignKey] = GOLD_F
 
 
 def check_primary_key(warehouse: Warehouse, table: str, key: str) -> None:
+    """Fail unless ``key`` is unique and never null in the stored table."""
     if not key_violations(warehouse.read(table).select(key), [key]).isEmpty():
         raise ConstraintViolation(f"{key} is null or repeated in {table}.")
 

@@ -24,7 +24,8 @@ SELECT table_name, column_name,
        max(length(cell))::INTEGER AS longest
 FROM cells
 WHERE length(cell) > CASE
-          WHEN table_name = 'order_reviews' AND column_name IN ('review_id', 'order_id', 'review_comment_title') THEN 500
+          WHEN table_name = 'order_reviews' AND column_name IN ('review_id', 'order_id', 'review_comment_title')
+              THEN 500
           WHEN regexp_matches(column_name, '_id$|_state$|^payment_type$') THEN 50
           WHEN regexp_matches(column_name, '_city$|category_name') THEN 100
           WHEN column_name = 'order_status' THEN 20 END

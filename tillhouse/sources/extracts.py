@@ -14,7 +14,7 @@ from tillhouse.schemas import Source
 # UTF-8 with a header line. Fields bind by position; quoted ones may hold commas, line breaks and doubled quotes.
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
 
-# Typing a row costs about three times as much as shuffling it, so spreading pays from that gain in parallelism on.
+# Spreading costs a shuffle, so it pays only for a large file whose row groups keep at most a third of the cores busy.
 MIN_SPREAD_FACTOR = 3
 MIN_ROWS_TO_SPREAD = 100_000
 
@@ -42,6 +42,7 @@ class Extracts:
         return f"raw_{source.name}.{self.file_format}"
 
     def read(self, source: Source) -> DataFrame:
+        """One extract's rows, with the source's columns as text."""
         reader = self.spark.read.format(self.file_format).schema(source.text_schema)
         if self.file_format == "csv":
             reader = reader.options(**CSV_OPTIONS).option("multiLine", source.name not in self.single_line)

@@ -60,6 +60,15 @@ class Warehouse:
         """An empty warehouse in shared scratch space, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark).path)
 
+    @classmethod
+    def empty(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """A warehouse under ``root``, which must hold nothing yet, or else in scratch space."""
+        if root is None:
+            return cls.scratch(spark)
+        if Folder(spark, root).names():
+            raise FileExistsError(f"{root} is not empty.")
+        return cls(spark, root)
+
     def folder(self, table: str) -> Folder:
         return self.root / table.replace(".", "/")
 

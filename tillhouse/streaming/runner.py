@@ -41,6 +41,7 @@ class Inbox:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The arriving rows as a stream, with the source's columns as text."""
         reader = spark.readStream.format(self.file_format).schema(source.text_schema).options(**REMEMBER_ALL_FILES)
         if self.file_format == "csv":
             reader = reader.options(**CSV_OPTIONS)
