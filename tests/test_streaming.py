@@ -1,4 +1,4 @@
-"""Each stream is fed the messy tables in pieces, crashes once, and must end like a single pass over everything."""
+"""Each stream is fed the messy tables in pieces, crashes twice, and must end like one pass over everything."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def records(messy_dir):
 
 @pytest.fixture
 def run_with_crash(warehouse, tmp_path, monkeypatch):
-    """Runs one file, then two more with a crash right after ``table`` has taken the first of them, then restarts."""
+    """Runs three batches, with a crash just before ``table`` takes the second one and another just after."""
 
     def run(job, table, feeds):
         inboxes = [Inbox(str(tmp_path / source.name), files_per_batch=1) for source in feeds]
@@ -43,6 +43,11 @@ def run_with_crash(warehouse, tmp_path, monkeypatch):
             for source, rows in feeds.items():
                 write_file(tmp_path / source.name / f"{part}.parquet", source, rows[part::3])
 
+        def crash_before(name, version):
+            if name == table:
+                raise OSError("power cut")
+            publish_version(name, version)
+
         def crash_after(name, version):
             publish_version(name, version)
             if name == table:
@@ -53,9 +58,10 @@ def run_with_crash(warehouse, tmp_path, monkeypatch):
         assert warehouse.exists(table)
         deliver(1)
         deliver(2)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(warehouse, "_publish", crash_after)
-            job(warehouse, *inboxes).awaitTermination()
+        for crash in (crash_before, crash_after):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+                patch.setattr(warehouse, "_publish", crash)
+                job(warehouse, *inboxes).awaitTermination()
         query = job(warehouse, *inboxes)
         query.awaitTermination()
         return query
@@ -76,6 +82,7 @@ def test_payments(warehouse, run_with_crash, records):
     }
     assert_same_rows(in_order(warehouse.read(payments.PAYMENTS)), expected)
     assert rows_of(warehouse.read("quarantine.live_payments").select("reject_reason").distinct()) == [("null_key",)]
+    assert "partial_min" in query._jsq.explainInternal(False)
     assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert all(warehouse.spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
@@ -102,7 +109,7 @@ def test_hourly_orders(warehouse, run_with_crash, records):
         if row["order_id"] and row["order_purchase_timestamp"]
     }
     expected = [(hour, hour + timedelta(hours=1), count) for hour, count in Counter(hour for hour, _ in placed).items()]
-    assert_same_rows(in_order(orders.hourly_orders(warehouse)), expected)
+    assert_same_rows(in_order(warehouse.read(orders.HOURLY_ORDERS)), expected)
 
 
 def test_order_status(warehouse, run_with_crash, records):

@@ -14,6 +14,7 @@ from tillhouse.operators.columns import project, summarize
 from tillhouse.operators.joins import with_overall
 from tillhouse.schemas import ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.dedup import first_arrivals
 from tillhouse.streaming.runner import Inbox, start_stream
 
 HOURLY_ORDERS = "live.hourly_orders"
@@ -22,22 +23,24 @@ ORDER_STATUS = "live.order_status"
 FINAL_STATUSES = ("delivered", "canceled")
 
 
+def _add_to_hours(warehouse: Warehouse, new_orders: DataFrame, batch: int) -> None:
+    counts = project(new_orders, "window_start", total_orders="1L")
+    if warehouse.exists(HOURLY_ORDERS):
+        counts = counts.unionByName(warehouse.read(HOURLY_ORDERS).drop("window_end"))
+    hour = ("window_start", "window_start + INTERVAL 1 HOUR AS window_end")
+    warehouse.replace(HOURLY_ORDERS, summarize(counts, *hour, total_orders="sum(total_orders)"), batch=batch)
+
+
 def count_hourly_orders(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Keep the number of distinct orders per clock hour of purchase. Each batch upserts the hours it changed."""
+    """Keep the number of distinct orders per clock hour of purchase. The table gains under 9,000 rows a year."""
     orders = typed(inbox.read(warehouse.spark, ORDERS), ORDERS)
     placed = project(orders, "order_id", window_start=hour_start("order_purchase_timestamp")).dropna()
-    hours = summarize(placed.dropDuplicates(), "window_start", total_orders="count(*)", year="year(window_start)")
-
-    def store(changed: DataFrame, _batch: int) -> None:
-        upsert(warehouse, HOURLY_ORDERS, changed, "window_start", partition_by="year")
-
-    return start_stream(warehouse, "hourly_orders", hours, store, "update", every)
 
+    def store(new_orders: DataFrame, batch: int) -> None:
+        if not warehouse.has_batch(HOURLY_ORDERS, batch):
+            _add_to_hours(warehouse, new_orders, batch)
 
-def hourly_orders(warehouse: Warehouse) -> DataFrame:
-    """The stored counts, with the exclusive end of each hour."""
-    end = "window_start + INTERVAL 1 HOUR AS window_end"
-    return warehouse.read(HOURLY_ORDERS).selectExpr("window_start", end, "total_orders")
+    return start_stream(warehouse, "hourly_orders", first_arrivals(placed), store, "update", every)
 
 
 def track_order_status(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:

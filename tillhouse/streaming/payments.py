@@ -12,6 +12,7 @@ from tillhouse.operators.screening import any_null, screen
 from tillhouse.schemas import ORDER_PAYMENTS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse, quarantine_of
+from tillhouse.streaming.dedup import first_arrivals
 from tillhouse.streaming.runner import Inbox, start_stream
 
 PAYMENTS = "live.payments"
@@ -31,4 +32,4 @@ def ingest_payments(warehouse: Warehouse, inbox: Inbox, every: str | None = None
         ]
         run_together(warehouse.spark, appends)
 
-    return start_stream(warehouse, "payments", cleaned.dropDuplicates(), store, every=every)
+    return start_stream(warehouse, "payments", first_arrivals(cleaned), store, "update", every)
