@@ -23,6 +23,11 @@ class Folder:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
+    def address(self) -> str:
+        """The absolute path with its file system, which means the same to every reader."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         system, path = self._locate(name)
         return system.exists(path)

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import assign, summarize
+from tillhouse.session import shuffle_partitions
 
 UNMATCHED_KEY = 0
 
+HOT_KEY_ROWS = 1000
+MAX_HOT_KEYS = 256
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
 
 def join_skewed(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can spread a hot key of ``rows`` over many tasks.
@@ -21,7 +29,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
 
     There is no broadcast hint: Spark broadcasts ``table`` if its size allows it, and shuffles it otherwise.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     renamed = {key: f"_other_{key}" for key in keys}
     conditions = [f"{key} = {other}" for key, other in renamed.items()]
     conditions.append(f"hash({', '.join(keys)}) = hash({', '.join(renamed.values())})")
@@ -29,6 +37,30 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def hot_keys(sizes: DataFrame, on: str | Sequence[str], size: str) -> list[int]:
+    """Hashes of the at most ``MAX_HOT_KEYS`` largest keys, given one row per key with its number of rows."""
+    large = sizes.where(f"{size} > {HOT_KEY_ROWS}").orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    return [row[0] for row in large.select(F.xxhash64(*_as_list(on))).collect()]
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of the ``hot_keys`` over all partitions.
+
+    Adaptive execution splits a partition only once it is large in compressed bytes. This split depends on neither
+    bytes nor settings: a hot key's rows draw a salt from their contents, and ``table`` repeats its row for every salt.
+    """
+    keys = _as_list(on)
+    if not hot:
+        return join_skewed(rows, table, keys, how)
+    salts = f"IF(xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)}), "
+    salts += f"{shuffle_partitions(rows.sparkSession)}, 1)"
+    dealt = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_skewed(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_key(rows: DataFrame, dimension: DataFrame, on: str, key: str) -> DataFrame:
     """Add the dimension's surrogate ``key`` for the business key ``on``; 0 if that is null or unknown."""
     matched = join_skewed(rows, dimension.select(on, key), on, "left")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,20 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def _local_scratch() -> str:
-    return tempfile.mkdtemp(prefix="tillhouse-")
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that outlives any executor. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _local_scratch()
+    """The folder that outlives any executor: ``spark.checkpoint.dir``, or else one inside Spark's SQL warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
