@@ -39,6 +39,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says. Two steps keep the arrays short even for billions of copies."""
+    step = 1 << 16
+    runs = project(rows.where(f"{count} > 0"), "*", _left=f"explode(sequence(CAST({count} AS BIGINT), 1L, -{step}L))")
+    return project(runs, "*", _copy=f"explode(sequence(1L, least(_left, {step})))").drop("_left", "_copy")
+
+
 def conform(rows: DataFrame, layout: Mapping[str, str], /, **defaults: str) -> DataFrame:
     """Exactly the columns of ``layout``, in its order and types, followed by the ``defaults``."""
     return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in layout.items()}, **defaults)
