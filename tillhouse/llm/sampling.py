@@ -10,7 +10,7 @@ from tillhouse.operators.columns import assign, summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.session import scratch_table
 
-_UNIFORM = "shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53)"
+_UNIFORM = "(shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53))"
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, features: Column, count: int) -> tuple[list, list]:
