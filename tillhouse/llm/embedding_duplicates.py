@@ -66,20 +66,20 @@ def _shortlist(index: CodeIndex, tile: Tile) -> list[np.ndarray] | None:
     one, other = _candidates(index, tile)
     if not len(one):
         return None
-    rows = np.union1d(one, other + len(tile.left))
-    return [tile.both(column)[rows] for column in ("scope", "cell", "node")]
+    rows = np.union1d(one, other)
+    return [tile.column(name)[rows] for name in ("scope", "cell", "node")]
 
 
 def _rerank(index: CodeIndex, min_cosine: float, tile: Tile) -> list[np.ndarray]:
     """(node, links, leader) for the nodes that the tile links. A link to a node counts once for each of its copies."""
     one, other = _candidates(index, tile)
     cosines = _originals(tile.left["embedding"]) @ _originals(tile.right["embedding"]).T
-    linked = cosines[one, other] >= min_cosine
+    linked = cosines[one, other - tile.right_start] >= min_cosine
     one, other = one[linked], other[linked]
-    ends = np.array([one, other + len(tile.left)])
-    copies = tile.both("copies")
+    ends = np.array([one, other])
+    copies = tile.column("copies")
     links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(copies))
-    return [column[links > 0] for column in (tile.both("node"), links, tile.leaders(one, other))]
+    return [column[links > 0] for column in (tile.column("node"), links, tile.leaders(one, other))]
 
 
 def group_similar_vectors(
@@ -98,12 +98,12 @@ def group_similar_vectors(
     lead to, and that row is ``kept``. Equal vectors are indexed once and always link.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a null or non-finite
-    number. Vectors of different lengths never link. Every input row gives one output row: the repeats of a row link with
-    each other and share its verdict, and a null id is never the smallest unless all are null. An empty table gives none.
+    number. Vectors of different lengths never link. Every input row gives one output row: the repeats of a row link
+    with each other and share its verdict, and a null id is the smallest only if all are. An empty table gives none.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and recall between 0 and 1.")
-    rows = project(embeddings, "embedding", vec_id="CAST(vec_id AS BIGINT)", scope=_SCOPE, digest=_DIGEST, usable=_USABLE)
+    rows = project(embeddings, "embedding", vec_id="bigint(vec_id)", scope=_SCOPE, digest=_DIGEST, usable=_USABLE)
     usable = rows.where("usable")
     distinct = summarize(usable, "digest", "scope", "embedding", first_id="min(vec_id)", copies="count(*)")
     nodes = scratch_table(assign(distinct, node="monotonically_increasing_id()"))

@@ -1,4 +1,4 @@
-"""What the near-duplicate operators share: comparing the rows of an index cell in tiles, and grouping what is linked."""
+"""What the near-duplicate operators share: comparing the rows of an index cell in tiles, and grouping linked rows."""
 
 from __future__ import annotations
 
@@ -25,28 +25,33 @@ class Tile(NamedTuple):
     left: pa.RecordBatch
     right: pa.RecordBatch
 
+    @property
+    def right_start(self) -> int:
+        """Rows are numbered from the left ones on. This is the number of the first right one."""
+        return 0 if self.left is self.right else len(self.left)
+
+    def column(self, name: str) -> np.ndarray:
+        """The values of all rows, by row number."""
+        return np.concatenate([self.left[name].to_numpy()[: self.right_start], self.right[name].to_numpy()])
+
     def pairs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (left, right) row numbers of a matrix of ``chosen`` pairs; each pair once, and no row with itself."""
+        """The row numbers of the pairs ``chosen`` in a left-by-right matrix: each once, and no row with itself."""
         one, other = np.nonzero(chosen)
-        return (one[one < other], other[one < other]) if self.left is self.right else (one, other)
-
-    def both(self, column: str) -> np.ndarray:
-        """The values of the left rows followed by those of the right rows."""
-        return np.concatenate([self.left[column].to_numpy(), self.right[column].to_numpy()])
+        other = other + self.right_start
+        return one[one < other], other[one < other]
 
     def leaders(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """For each of ``both("node")``, one node of the group that the linked pairs join it to.
+        """For each row, one node of the group that the linked pairs join it to.
 
         These stars connect the same nodes as the pairs do, with fewer links than there are rows.
         """
-        other = other if self.left is self.right else other + len(self.left)
-        leader = np.arange(len(self.left) + len(self.right))
+        leader = np.arange(self.right_start + len(self.right))
         while (apart := leader[one] != leader[other]).any():
             one, other = leader[one[apart]], leader[other[apart]]
             np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        return self.both("node")[leader]
+        return self.column("node")[leader]
 
 
 def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +84,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Show ``compare`` every two ``entries`` of one cell exactly once, and gather the long ``columns`` it returns.
 
-    A cell is named by integer columns, and holds each ``node`` at most once. A cell with more than ``tile_rows`` rows is
+    A cell is named by integer columns, and holds each ``node`` at most once. A cell with over ``tile_rows`` rows is
     dealt into parts of about that size, and every two parts form a tile of their own on some task. So memory is bounded
     and a crowded cell is spread over the cluster, while no pair is skipped and none is written.
     """

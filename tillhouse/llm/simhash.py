@@ -86,8 +86,8 @@ def _verified_links(max_distance: int, tile: Tile) -> tuple[np.ndarray, np.ndarr
     one, other = tile.pairs(np.abs(left[:, :, None] - right[:, None, :]).max(axis=0) <= max_distance)
     if not len(one):
         return None
-    nodes = tile.both("node")
-    close = np.bitwise_count((nodes[one] ^ nodes[other + len(tile.left)]).view(np.uint64)) <= max_distance
+    nodes = tile.column("node")
+    close = np.bitwise_count((nodes[one] ^ nodes[other]).view(np.uint64)) <= max_distance
     leaders = tile.leaders(one[close], other[close])
     return nodes[nodes != leaders], leaders[nodes != leaders]
 
