@@ -11,12 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.definitions import Definitions
+from tillhouse.sources.warehouse import Warehouse
 
 ALL_SOURCES = (*schemas.SOURCES, schemas.ORDER_UPDATES, schemas.CUSTOMER_UPDATES)
 DEFINITIONS = Definitions()
@@ -56,6 +58,11 @@ def write_file(path: Path, source: schemas.Source, rows: Iterable[tuple], line_e
 def write_extracts(folder: Path, tables: Mapping[str, Iterable[tuple]], file_format: str = "parquet") -> str:
     for source in ALL_SOURCES:
         write_file(folder / f"raw_{source.name}.{file_format}", source, tables.get(source.name, ()))
+    numbered = list(tables.get("review_lines", ()))
+    lines = _text_table(schemas.ORDER_REVIEWS, [row[2:] for row in numbered])
+    lines = lines.append_column("source_file", pa.array([row[0] for row in numbered], pa.string()))
+    lines = lines.append_column("line_number", pa.array([row[1] for row in numbered], pa.int64()))
+    pq.write_table(lines, folder / "raw_review_lines.parquet")
     return str(folder)
 
 
@@ -126,6 +133,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_on(failing_table: str):
+    """Expects the block to fail when it publishes the table, whose files are then already written."""
+    publish_version = Warehouse._publish
+
+    def publish(warehouse, table, version):
+        if table == failing_table:
+            raise OSError("disk full")
+        publish_version(warehouse, table, version)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Warehouse, "_publish", publish)
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_as_defined, defined, executed_plan, in_order, item, rows_of, write_extracts
+from tests.support import (
+    assert_as_defined,
+    defined,
+    executed_plan,
+    failing_on,
+    frame,
+    in_order,
+    item,
+    rows_of,
+    write_extracts,
+)
 from tillhouse.analytics import baskets, customers, geography, logistics, orders, products, revenue, sellers
 from tillhouse.analytics.mart import StoredMart
 from tillhouse.plans import loads, publish, refresh, repair
 from tillhouse.plans.run import LoadRun, read_audit
-from tillhouse.quality.constraints import ConstraintViolation
-from tillhouse.schemas import LAYOUTS, SOURCES
+from tillhouse.quality.constraints import ConstraintViolation, check_gold_constraints
+from tillhouse.quality.reconciliation import facts_by_order
+from tillhouse.schemas import GOLD_TABLES, LAYOUTS, SOURCES
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
@@ -48,6 +61,10 @@ def test_the_summary_loses_no_line(refreshed, messy_dir):
     assert in_order(refresh.sales_summary(refreshed.warehouse), "sum(line_count)", "sum(revenue)") == loaded
 
 
+def test_the_facts_by_order_are_as_defined(refreshed, messy_dir):
+    assert_as_defined(facts_by_order(refreshed.warehouse), "facts_by_order", messy_dir)
+
+
 def test_the_audit_has_rows_and_durations(refreshed):
     done = refreshed.audit().where("status = 'done'")
     jobs = rows_of(done.where("table_name IS NULL AND seconds > 0"), "job")
@@ -97,19 +114,38 @@ def test_stored_sales_are_pruned_and_never_shuffled_by_order_just_to_be_summed(r
     plan = executed_plan(revenue.monthly_revenue(mart))
     assert "ReadSchema: struct<order_purchase_time_key:int,price:decimal(10,2)>" in plan
     assert "order_id" not in plan
-    assert "GreaterThanOrEqual(order_purchase_time_key,20180630)" in executed_plan(products.dead_inventory(mart))
-
-
-def test_an_interrupted_refresh_keeps_its_finished_tables(csv_extracts, warehouse, undisturbed, monkeypatch):
-    publish_version = warehouse._publish
-
-    def fail_on_sales(table, version):
-        if table == "gold.fact_sales":
-            raise OSError("disk full")
-        publish_version(table, version)
-
-    monkeypatch.setattr(warehouse, "_publish", fail_on_sales)
-    with pytest.raises(OSError, match="disk full"):
+    recent = executed_plan(products.dead_inventory(mart))
+    assert "GreaterThanOrEqual(order_purchase_time_key,20180630)" in recent
+    assert re.search(r"PartitionFilters: \[[^\]]*purchase_month#\d+ >= 201806", recent)
+
+
+def test_dashboard_measures_are_saved_as_defined(refreshed, messy_dir):
+    publish.publish_dashboard_measures(LoadRun.start(refreshed.warehouse))
+    for name in (measure.__name__ for measure in publish.DASHBOARD_MEASURES):
+        assert_as_defined(refreshed.warehouse.read(f"dashboard.{name}"), name, messy_dir)
+
+
+def test_every_gold_rule_is_reported_and_planted_faults_are_found(refreshed, warehouse):
+    for table in GOLD_TABLES:
+        warehouse.replace(table, refreshed.warehouse.read(table).where("false"))
+    sellers = [(1, "s1", "📦" * 100, "x" * 51), (1, "", None, "x" * 53), (None, None), (None, "s4")]
+    columns = "seller_key bigint, seller_id string, seller_city string, seller_state string"
+    warehouse.replace("gold.dim_seller", frame(warehouse.spark, columns, sellers))
+
+    report = rows_of(check_gold_constraints(warehouse))
+    assert len({row[:3] for row in report}) == len(report) == 71
+    assert [row for row in report if row[4]] == [
+        ("dim_seller", "seller_id", "missing", 4, 1, None),
+        ("dim_seller", "seller_key", "missing", 4, 2, None),
+        ("dim_seller", "seller_key", "repeated_key", 4, 2, None),
+        ("dim_seller", "seller_state", "too_long", 4, 2, 53),
+    ]
+    with pytest.raises(ConstraintViolation, match="7 values"):
+        check_gold_constraints(warehouse, strict=True)
+
+
+def test_an_interrupted_refresh_keeps_its_finished_tables(csv_extracts, warehouse, undisturbed):
+    with failing_on("gold.fact_sales"):
         refresh.refresh_warehouse(csv_extracts, warehouse)
     assert not warehouse.exists("gold.fact_sales")
     failures = rows_of(read_audit(warehouse).where("error = 'OSError: disk full'"), "job", "table_name")

@@ -8,87 +8,125 @@ from collections import Counter
 import pytest
 
 from tests.support import in_order, rows_of, settings, write_file
-from tillhouse.schemas import CATEGORY_TRANSLATION, SELLERS
-from tillhouse.sources.extracts import Extracts
+from tillhouse.plans import loads
+from tillhouse.plans.run import LoadRun
+from tillhouse.schemas import CATEGORY_TRANSLATION, ORDER_REVIEWS, SELLERS
+from tillhouse.sources import csv_files
+from tillhouse.sources.extracts import Extracts, MalformedExtract
 from tillhouse.sources.review_files import stage_review_files
 
-PLAIN_PIECES = ["a", " ", "\\", "é", "📦", "#", "\t"]
+PLAIN_PIECES = ["a", " ", "\\", "é", "📦", "#", "\t", "\rb"]
 QUOTED_PIECES = [*PLAIN_PIECES, ",", '"', "\n", "\r\n", "\r"]
 HEADER = "a,b,c,d,e,f,g\n"
 
 
-def test_extract_values_survive_the_round_trip(spark, tmp_path):
-    chance = random.Random(5)
-    values = ["".join(chance.choices(QUOTED_PIECES, k=chance.randint(0, 4))) or None for _ in range(1000)]
-    rows = list(zip(values[::2], values[1::2]))
-    rows += [(None, None), ("x" * 40_000, "\r")]
-    write_file(tmp_path / "raw_category_translation.csv", CATEGORY_TRANSLATION, rows)
-    assert in_order(Extracts(spark, tmp_path, "csv").read(CATEGORY_TRANSLATION)) == rows
-
-
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_a_single_line_extract_is_split_over_tasks(spark, tmp_path, line_ending):
-    rows = [(f"s{number:04d}", "1", 'a "b", c', "aa") for number in range(2000)]
-    write_file(tmp_path / "raw_sellers.csv", SELLERS, rows, line_ending)
-    assert rows_of(Extracts(spark, tmp_path, "csv").read(SELLERS)) == rows
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        split = Extracts(spark, tmp_path, "csv", single_line=("sellers",)).read(SELLERS)
-        assert split.rdd.getNumPartitions() > 4
-        assert rows_of(split) == rows
-
-
-def test_only_a_large_parquet_file_with_few_row_groups_is_spread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.extracts.MIN_SPREAD_FACTOR", spark.sparkContext.defaultParallelism)
-
-    def tasks_with_rows(row_count):
-        write_file(tmp_path / "raw_sellers.parquet", SELLERS, [("s1",)] * row_count)
-        tasks = in_order(Extracts(spark, tmp_path).read_spread(SELLERS), "spark_partition_id()")
-        assert len(tasks) == row_count
-        return len(set(tasks))
-
-    assert (tasks_with_rows(100), tasks_with_rows(100_000)) == (1, spark.sparkContext.defaultParallelism)
+@pytest.fixture(params=["whole files", "splits"])
+def read_records(request, spark):
+    """Each of the two ways to cut a folder's files into records, the second with splits of a few lines."""
+    if request.param == "whole files":
+        yield lambda folder: csv_files.records_of_small_files(spark.read, str(folder))
+    else:
+        small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
 
+        def read(folder):
+            with settings(spark, small_splits):
+                return csv_files.records_of_large_files(spark, str(folder))
 
-def test_the_fingerprint_follows_the_named_extracts_only(spark, tmp_path):
-    extracts = Extracts(spark, tmp_path, "csv")
-    marks = [extracts.fingerprint([SELLERS])]
-    for path, count in [("raw_sellers.csv/a.csv", 1), ("raw_sellers.csv/a.csv", 2), ("raw_orders.csv", 1)]:
-        write_file(tmp_path / path, SELLERS, [("s1",)] * count)
-        marks.append(extracts.fingerprint([SELLERS]))
-    assert marks[0] is None and marks[1] != marks[2] == marks[3]
+        yield read
 
 
 def _random_record(chance: random.Random) -> tuple[str, list[str | None]]:
     fields, values = [], []
-    for position in range(chance.choice([7, 7, 7, 7, 2, 6, 8])):
+    for _ in range(chance.choice([7, 7, 7, 7, 2, 6, 8])):
         quoted = chance.random() < 0.5
         value = "".join(chance.choices(QUOTED_PIECES if quoted else PLAIN_PIECES, k=chance.randint(0, 3)))
-        value = value.rstrip("\r") if position == 6 else value
         fields.append('"' + value.replace('"', '""') + '"' if quoted else value)
         values.append(value or None)
     return ",".join(fields), values
 
 
-def test_review_files_are_read_record_for_record(warehouse, tmp_path):
-    chance, folder = random.Random(8), tmp_path / "delivery"
-    folder.mkdir()
-    accepted, malformed = Counter(), Counter()
-    for number in range(60):
+def test_files_are_read_record_for_record(read_records, tmp_path):
+    chance, accepted, malformed = random.Random(8), Counter(), Counter()
+    for number, size in enumerate([200, 60, *range(9), *range(9)]):
         name, endings = f"part {number}+%é.csv", chance.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
-        records = [_random_record(chance) for _ in range(chance.randint(0, 8))]
+        records = [_random_record(chance) for _ in range(size)]
         breaks = ["".join(chance.choices(endings, k=chance.choice([1, 1, 1, 3]))) for _ in records]
         text = chance.choice(["", *endings]) + "".join(line + end for (line, _), end in zip(records, breaks))
-        (folder / name).write_bytes((text.rstrip("\r\n") if chance.random() < 0.3 else text).encode())
+        (tmp_path / name).write_bytes((text.rstrip("\r\n") if chance.random() < 0.3 else text).encode())
         accepted.update((name, *values) for _, values in records[1:] if len(values) == 7)
-        malformed.update((name,) for _, values in records[1:] if len(values) != 7)
-
-    assert Counter(in_order(stage_review_files(warehouse, str(folder)))) == accepted
-    assert Counter(in_order(warehouse.read("quarantine.review_files"), "file_name")) == malformed
-
-
-def test_an_unclosed_quote_spoils_only_its_own_file(warehouse, tmp_path):
+        reasons = {line: f"too_{'few' if len(values) < 7 else 'many'}_fields" for line, values in records}
+        malformed.update((name, line, reasons[line]) for line, values in records[1:] if len(values) != 7)
+
+    screened = csv_files.screen_records(csv_files.with_fields(read_records(tmp_path)), ORDER_REVIEWS)
+    assert Counter(in_order(screened.accepted)) == accepted
+    assert Counter(in_order(screened.rejected.drop("fields"))) == malformed
+
+
+def test_line_endings_and_stray_quotes(read_records, tmp_path):
+    many_lines = "x\n" * 900
+    files = {
+        "crlf_header": ("a,b\r\n1,aa\n2,bb\r\n", [("1", "aa"), ("2", "bb")]),
+        "lf_header": ("a,b\n1,10.00\r\n", [("1", "10.00")]),
+        "quoted_crlf": ('a,b\r\n1,"one\r\ntwo"\r\n', [("1", "one\r\ntwo")]),
+        "leading_cr": ("a,b\n\r1,x\n", [("\r1", "x")]),
+        "quoted_cr": ('a,b\n1,"x\r"\n2,"\r"\r\n', [("1", "x\r"), ("2", "\r")]),
+        "final_cr": ("﻿a,b\n1,x\r", [("1", "x\r")]),
+        "late_header": ("\n" * 800 + '"a\n",b\n1,x', [("1", "x")]),
+        "long_field": (f'a,b\n1,"{many_lines}"\n2,y\n', [("1", many_lines), ("2", "y")]),
+        "stray_quote": ('a,b\n1,12" wide\n2,"x\ny"\n3,z\n', [("1", '12" wide'), ("2", "x\ny"), ("3", "z")]),
+        "unclosed_quote": ('a,b\n1,"never\n2,y\n', [("1", '"never'), ("2", "y")]),
+    }
+    for name, (text, _) in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    screened = csv_files.screen_records(csv_files.with_fields(read_records(tmp_path)), CATEGORY_TRANSLATION)
+    assert rows_of(screened.accepted) == sorted((name, *row) for name, (_, rows) in files.items() for row in rows)
+    assert screened.rejected.isEmpty()
+
+
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, many_slices):
+    chance = random.Random(5)
+    values = ["".join(chance.choices(QUOTED_PIECES, k=chance.randint(0, 4))) or None for _ in range(20_000)]
+    rows = [*zip(values[::2], values[1::2]), (None, None), ('x"\n' * 20_000, "\r")]
+    write_file(tmp_path / "raw_category_translation.csv", CATEGORY_TRANSLATION, rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        read = in_order(Extracts(spark, tmp_path, "csv").read(CATEGORY_TRANSLATION), "*", "spark_partition_id()")
+    assert Counter(row[:2] for row in read) == Counter(rows)
+    assert max(Counter(row[2] for row in read).values()) < len(rows) / 3
+
+
+def test_a_malformed_extract_record_is_quarantined_counted_or_fatal(spark, warehouse, tmp_path):
+    (tmp_path / "raw_sellers.csv").write_text("a,b,c,d\ns1,1,alba,aa\ns2,2\n,,,\ns3,3,cora,cc,x\n")
+    extracts, run = Extracts(spark, tmp_path, "csv"), LoadRun.start(warehouse)
+    loads.load_bronze(run, extracts, [SELLERS])
+    assert rows_of(warehouse.read("bronze.sellers"), "seller_id") == [(None,), ("s1",)]
+    assert rows_of(run.tables_done("load_bronze"), "row_count", "counters['rejected_rows']") == [(2, 2)]
+    assert rows_of(loads.records_report(warehouse, [SELLERS]), "outcome", "record_count", "text_length") == [
+        ("loaded", 2, 9),
+        ("too_few_fields", 1, 3),
+        ("too_many_fields", 1, 10),
+    ]
+
+    strict_run = LoadRun.start(warehouse)
+    with pytest.raises(MalformedExtract):
+        loads.load_bronze(strict_run, extracts, [SELLERS], strict=True)
+    assert strict_run.audit().where("error LIKE 'MalformedExtract: 2 records%'").count() == 2
+    with pytest.raises(Exception, match="too_few_fields in raw_sellers.csv"):
+        extracts.read(SELLERS).where("seller_state = 'aa'").count()
+
+
+def test_review_files_are_staged_with_their_names(warehouse, tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "bad.csv").write_text(HEADER + 'r1,o1,5,,"never closed,2018-01-01,2018-01-02\n')
+    (folder / "bad.csv").write_text(HEADER + 'r1,o1,5,,"never closed\n')
     (folder / "good.csv").write_text(HEADER + "r2,o2,5,,fine,2018-01-01,2018-01-02\n")
     assert rows_of(stage_review_files(warehouse, str(folder)), "file_name", "review_id") == [("good.csv", "r2")]
+    assert rows_of(warehouse.read("quarantine.review_files"), "file_name") == [("bad.csv",)]
+
+
+def test_the_fingerprint_follows_the_named_extracts_only(spark, tmp_path):
+    extracts = Extracts(spark, tmp_path, "csv")
+    marks = [extracts.fingerprint([SELLERS])]
+    for path, count in [("raw_sellers.csv/a.csv", 1), ("raw_sellers.csv/a.csv", 2), ("raw_orders.csv", 1)]:
+        write_file(tmp_path / path, SELLERS, [("s1",)] * count)
+        marks.append(extracts.fingerprint([SELLERS]))
+    assert marks[0] is None and marks[1] != marks[2] == marks[3]

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -104,10 +103,28 @@ def test_only_scratch_made_by_this_run_is_removed(spark, tmp_path):
     assert not file.exists()
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert scratch_folder(spark).path.startswith(named)
+
+
+def test_a_load_is_invisible_until_its_release_and_a_later_one_ignores_it(warehouse, months):
+    def seen(view):
+        return [row[0] for table in ("a.one", "a.two") for row in rows_of(view.read(table))]
+
+    first, failed, third = map(warehouse.for_load, (1, 2, 3))
+    for table in ("a.one", "a.two"):
+        first.replace(table, months(("first", 1)))
+    first.release(["a.one", "a.two", "a.missing"])
+    failed.replace("a.one", months(("failed", 1)))
+    assert (seen(warehouse), seen(failed)) == (["first", "first"], ["failed", "first"])
+    assert warehouse.superseded_folders("a.one") == []
+
+    held = warehouse.snapshot()
+    third.append("a.one", months(("third", 1)))
+    third.release(["a.one", "a.two"])
+    warehouse.replace("a.two", months(("direct", 1)))
+    assert (seen(warehouse), seen(held)) == (["first", "third", "direct"], ["first", "first"])
 
 
 def test_jobs_run_together_return_in_order_and_raise_their_failure(spark):

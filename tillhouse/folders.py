@@ -38,17 +38,6 @@ class Folder:
         names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def parquet_shape(self, name: str) -> tuple[int, int]:
-        """The numbers of rows and of row groups in a Parquet file; both 0 if ``name`` is a folder."""
-        system, path = self._locate(name)
-        if not system.isFile(path):
-            return 0, 0
-        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(system.getConf(), path)
-        try:
-            return reader.getRecordCount(), len(reader.getRowGroups())
-        finally:
-            reader.close()
-
     def read_json(self, name: str) -> dict:
         system, path = self._locate(name)
         stream = system.open(path)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tillhouse.layers.silver import clean_order_reviews
 from tillhouse.operators.columns import summarize
 from tillhouse.operators.joins import join_skewed
+from tillhouse.schemas import ORDER_REVIEWS
 from tillhouse.session import run_together
-from tillhouse.sources.review_files import review_records, screen_records
+from tillhouse.sources.csv_files import records_of_small_files, screen_records, with_fields
 from tillhouse.sources.tables import as_stored
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import REMEMBER_ALL_FILES, start_stream
@@ -25,10 +26,12 @@ def append_review_files(warehouse: Warehouse, inbox: str) -> None:
     """
     spark = warehouse.spark
 
-    def append(records: DataFrame, batch: int) -> None:
+    def append(arrived: DataFrame, batch: int) -> None:
+        records = with_fields(arrived)
         # The stream skips names it has seen in earlier batches, but not a name that is new in two folders at once.
         first_copies = summarize(records, "file_name", file_path="min(file_path)")
-        accepted, rejected = screen_records(join_skewed(records, first_copies, ["file_name", "file_path"], "left_semi"))
+        new = join_skewed(records, first_copies, ["file_name", "file_path"], "left_semi")
+        accepted, rejected = screen_records(new, ORDER_REVIEWS)
         cleaned = clean_order_reviews(accepted.withColumnRenamed("file_name", "source_file"))
         reviews = as_stored(SILVER_REVIEWS, cleaned)
         quarantine = warehouse.append if batch else warehouse.replace
@@ -43,5 +46,5 @@ def append_review_files(warehouse: Warehouse, inbox: str) -> None:
     loaded_in = warehouse.version(SILVER_REVIEWS).replaced_in
     if not loaded_in:
         raise LookupError(f"Load {SILVER_REVIEWS} before appending deliveries to it.")
-    records = review_records(spark.readStream.options(fileNameOnly="true", **REMEMBER_ALL_FILES), inbox)
-    start_stream(warehouse, f"review_files_{loaded_in}", records, append).awaitTermination()
+    arriving = records_of_small_files(spark.readStream.options(fileNameOnly="true", **REMEMBER_ALL_FILES), inbox)
+    start_stream(warehouse, f"review_files_{loaded_in}", arriving, append).awaitTermination()

@@ -12,7 +12,7 @@ from tillhouse.layers import dimensions, facts
 from tillhouse.layers.bronze import typed
 from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.layers.silver import Silver
-from tillhouse.operators.columns import project
+from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.operators.joins import UNMATCHED_KEY
 from tillhouse.operators.screening import Screened
 from tillhouse.plans.run import LoadRun
@@ -20,34 +20,48 @@ from tillhouse.schemas import LAYOUTS, SOURCES, Source
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.tables import store_table
-from tillhouse.sources.warehouse import Counts, quarantine_of
+from tillhouse.sources.warehouse import Counts, Warehouse, quarantine_of
 
 
-def _load_bronze_table(run: LoadRun, extracts: Extracts, source: Source) -> Counts:
+def _load_bronze_table(run: LoadRun, extracts: Extracts, source: Source, strict: bool) -> Counts:
     """Stage and type one extract. Nulls are counted while the two tables are written, without a further scan."""
     warehouse, staging = run.warehouse, f"staging.{source.name}"
-    filled = warehouse.replace(
-        staging, extracts.read(source), counters={name: f"count_if(trim({name}) <> '')" for name in source.columns}
-    )
+    not_blank = {name: f"count_if(trim({name}) <> '')" for name in source.columns}
+    filled = extracts.stage(warehouse, source, strict, not_blank)
     readable = warehouse.replace(
         f"bronze.{source.name}",
         typed(warehouse.read(staging), source),
         counters={name: f"count({name})" for name in source.columns},
     )
-    counts = {"rows": readable["rows"]}
+    counts = {"rows": readable["rows"], "rejected_rows": filled["rejected_rows"]}
     for name, kind in source.kinds.items():
         counts[f"null.{name}"] = readable["rows"] - readable[name]
         counts[f"failed.{name}"] = 0 if kind == "text" else filled[name] - readable[name]
     return counts
 
 
-def load_bronze(run: LoadRun, extracts: Extracts, sources: Sequence[Source] = SOURCES) -> None:
-    """Copy the extracts into text staging tables, and type those into bronze."""
-    work = {f"bronze.{source.name}": partial(_load_bronze_table, run, extracts, source) for source in sources}
+def load_bronze(run: LoadRun, extracts: Extracts, sources: Sequence[Source] = SOURCES, strict: bool = False) -> None:
+    """Copy the extracts into text staging tables, and type those into bronze.
+
+    A CSV record with too few or too many fields is quarantined and counted. With ``strict`` it also fails the load.
+    """
+    work = {f"bronze.{source.name}": partial(_load_bronze_table, run, extracts, source, strict) for source in sources}
     with run.audited("load_bronze"):
         run.steps("load_bronze", work)
 
 
+def records_report(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """What became of the records of CSV extracts: their number and their fields' length, per table and outcome."""
+    records = []
+    for source in sources:
+        table, name = f"staging.{source.name}", f"'{source.name}' AS table_name"
+        fields = f"array({', '.join(source.columns)})"
+        records.append(project(warehouse.read(table), name, outcome="'loaded'", fields=fields))
+        records.append(project(warehouse.read(quarantine_of(table)), name, "fields", outcome="reject_reason"))
+    measures = {"record_count": "count(*)", "text_length": "sum(length(array_join(fields, '')))"}
+    return summarize(union_all(records), "table_name", "outcome", **measures)
+
+
 def bronze_report(run: LoadRun) -> DataFrame:
     """Per bronze column: the table's rows, the nulls, and those of them whose field held unreadable text."""
     counters = project(run.tables_done("load_bronze"), "*", counter="explode(map_keys(counters))")
@@ -149,7 +163,10 @@ def _load_gold_table(run: LoadRun, table: str, recipe: GoldTable) -> Counts:
 
 
 def load_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Rebuild the dimensions from stored silver, then the facts with the keys of the stored dimensions."""
+    """Rebuild the dimensions from stored silver, then the facts with the keys of the stored dimensions.
+
+    Readers keep any earlier gold layer until ``repair_gold`` has completed, checked and released this one.
+    """
     dim_time = {"gold.dim_time": GoldTable(partial(dimensions.dim_time, run.spark, calendar))}
     with run.audited("load_gold"):
         for tables in ({**DIMENSIONS, **dim_time}, FACTS):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import baskets, customers, dashboard, geography, logistics, orders, products, revenue, sellers
 from tillhouse.analytics.mart import Mart, StoredMart
-from tillhouse.operators.columns import project
+from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.warehouse import Counts, Warehouse
 
@@ -37,17 +37,20 @@ BUSINESS_QUESTIONS: tuple[Question, ...] = (
     revenue.weekend_vs_weekday,
     geography.city_pareto,
 )
-DASHBOARD_MEASURES: tuple[Question, ...] = (
-    revenue.kpi_summary,
-    revenue.revenue_growth_yoy,
-    revenue.revenue_mtd,
-    geography.sales_by_state,
-    logistics.logistics_summary,
-)
+# Each figure of the dashboard, with the column whose sum controls its table.
+DASHBOARD_MEASURES: dict[Question, str] = {
+    revenue.kpi_summary: "total_revenue",
+    revenue.monthly_revenue: "monthly_revenue",
+    products.top_categories: "category_revenue",
+    geography.sales_by_state: "revenue",
+    revenue.revenue_growth_yoy: "prior_year_revenue",
+    revenue.revenue_mtd: "mtd_revenue",
+    logistics.logistics_summary: "total_orders",
+}
 DASHBOARD_CUBE = "dashboard.sales_cube"
 
 
-def _publish(run: LoadRun, layer: str, questions: Sequence[Question]) -> None:
+def _publish(run: LoadRun, layer: str, questions: Iterable[Question]) -> None:
     job = f"publish_{layer}"
     with run.audited(job):
         mart = StoredMart(run.warehouse)
@@ -74,6 +77,19 @@ def answers_report(run: LoadRun) -> DataFrame:
     return project(run.tables_done("publish_answers"), question="table_name", row_count="row_count")
 
 
+def measures_report(warehouse: Warehouse) -> DataFrame:
+    """The rows and the control total of each saved dashboard table, to reconcile a reporting tool with."""
+    return union_all(
+        summarize(
+            warehouse.read(f"dashboard.{measure.__name__}"),
+            measure=f"'{measure.__name__}'",
+            row_count="count(*)",
+            control_total=f"CAST(coalesce(sum({column}), 0) AS decimal(30,2))",
+        )
+        for measure, column in DASHBOARD_MEASURES.items()
+    )
+
+
 def publish_dashboard_cube(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """Replace the dashboard's extract and return it."""
     warehouse.replace(DASHBOARD_CUBE, dashboard.sales_cube(mart))

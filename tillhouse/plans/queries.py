@@ -16,13 +16,13 @@ from tillhouse.analytics.mart import ExtractMart
 from tillhouse.layers import dimensions, facts
 from tillhouse.layers.repairs import NULLABLE_DATE_KEYS
 from tillhouse.layers.silver import Silver
-from tillhouse.operators.columns import conform
 from tillhouse.operators.joins import join_skewed
 from tillhouse.plans import loads, publish, refresh, repair
 from tillhouse.plans.run import LoadRun
-from tillhouse.quality.constraints import FOREIGN_KEY_REPORT
+from tillhouse.quality import constraints
 from tillhouse.schemas import LAYOUTS, SOURCES
 from tillhouse.session import run_together
+from tillhouse.sources.tables import as_stored
 from tillhouse.sources.warehouse import Warehouse
 
 Tables = Mapping[str, Callable[[Silver], DataFrame]]
@@ -45,7 +45,7 @@ def _bronze_table(source: schemas.Source, silver: Silver) -> DataFrame:
 
 
 def _silver_table(source: schemas.Source, silver: Silver) -> DataFrame:
-    return conform(silver.table(source), LAYOUTS[f"silver.{source.name}"])
+    return as_stored(f"silver.{source.name}", silver.table(source))
 
 
 def _payment_types(silver: Silver) -> DataFrame:
@@ -69,6 +69,10 @@ _PLACES: Tables = {
 }
 
 
+def _repaired_gold(spark: SparkSession, source_dir: str, root: str | None) -> LoadRun:
+    return refresh.build_from_silver(Silver.open(spark, source_dir), Warehouse.empty(spark, root))
+
+
 def load_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Clean a stored bronze layer into silver, and account for every row that came in."""
     run = _start(spark, source_dir, root, _BRONZE)
@@ -93,16 +97,19 @@ def clean_dim_product(spark: SparkSession, source_dir: str, root: str | None = N
 
 def repair_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Link and repair a freshly loaded gold layer, and report the rows that each repair changed."""
-    run = _start(spark, source_dir, root, _SILVER)
-    refresh.build_gold(run)
-    return repair.repair_report(run)
+    return repair.repair_report(_repaired_gold(spark, source_dir, root))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The null keys and orphans under each foreign key of a repaired gold layer. A broken enforced key fails it."""
-    run = _start(spark, source_dir, root, _SILVER)
-    refresh.build_gold(run)
-    return run.warehouse.read(FOREIGN_KEY_REPORT)
+    return _repaired_gold(spark, source_dir, root).warehouse.read(constraints.FOREIGN_KEY_REPORT)
+
+
+def check_gold_constraints(
+    spark: SparkSession, source_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The rows checked and the violations under every key, required column and text length of a repaired gold layer."""
+    return constraints.check_gold_constraints(_repaired_gold(spark, source_dir, root).warehouse, strict)
 
 
 def backfill_payment_key(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -154,12 +161,18 @@ def sentinel_to_null(spark: SparkSession, source_dir: str, root: str | None = No
 
 def publish_business_answers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Save the answers to all business questions from one stored gold layer, and report their sizes."""
-    run = _start(spark, source_dir, root, _SILVER)
-    refresh.build_gold(run)
+    run = _repaired_gold(spark, source_dir, root)
     publish.publish_business_answers(run)
     return publish.answers_report(run)
 
 
+def publish_dashboard_measures(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Save every figure of the dashboard from one stored gold layer, and report their sizes and control totals."""
+    run = _repaired_gold(spark, source_dir, root)
+    publish.publish_dashboard_measures(run)
+    return publish.measures_report(run.warehouse)
+
+
 def publish_dashboard_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Save and return the dashboard's sales by month, state and category, with every subtotal."""
     return publish.publish_dashboard_cube(Warehouse.empty(spark, root), ExtractMart.open(spark, source_dir))

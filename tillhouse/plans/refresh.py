@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import total
 from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar
+from tillhouse.layers.silver import Silver
 from tillhouse.operators.columns import summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.loads import load_bronze, load_gold, load_silver
 from tillhouse.plans.repair import REPAIRS, clean_dim_product, repair_gold
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality.constraints import check_columns
-from tillhouse.schemas import SOURCES
+from tillhouse.schemas import SOURCES, Source
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import store_table
+from tillhouse.sources.warehouse import Counts, Warehouse
 
 REFRESH = "refresh_warehouse"
+RELOAD = "reload_gold"
 
 
 def build_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
@@ -26,6 +31,30 @@ def build_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     repair_gold(run)
 
 
+def build_from_silver(silver: Silver, warehouse: Warehouse) -> LoadRun:
+    """Store the cleaned tables and build gold on them, for a warehouse that needs neither bronze nor its audit."""
+    run = LoadRun.start(warehouse)
+
+    def store(source: Source) -> Counts:
+        return store_table(warehouse, f"silver.{source.name}", silver.table(source), run.loaded_at)
+
+    run.steps("store_silver", {f"silver.{source.name}": partial(store, source) for source in SOURCES})
+    build_gold(run)
+    return run
+
+
+def reload_gold(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> LoadRun:
+    """Rebuild a gold layer that is in use. Readers keep the old one until all of the new one is ready.
+
+    After a failure they still have the old one, and the next call goes on from there unless silver has changed.
+    """
+    silver = {table: warehouse.version(table).number for table in warehouse.tables("silver")}
+    run = LoadRun.resume(warehouse, RELOAD, {"silver": silver, "calendar": str(calendar)})
+    with run.audited(RELOAD):
+        build_gold(run, calendar)
+    return run
+
+
 def refresh_warehouse(
     extracts: Extracts,
     warehouse: Warehouse,
@@ -36,13 +65,13 @@ def refresh_warehouse(
     """Load bronze, silver and gold, stop at the first failure, and register every table as a view.
 
     If the last refresh failed, and neither the extracts nor the calendar have changed since, the tables it finished
-    are kept and only the rest is done. ``resume=False`` always starts over. With ``strict``, a silver value that is
-    too long or missing fails the refresh before gold is touched, instead of going on or into quarantine.
+    are kept and only the rest is done. ``resume=False`` always starts over. With ``strict``, a malformed record or a
+    silver value that is too long or missing fails the refresh before gold is touched.
     """
-    settings = {"extracts": extracts.fingerprint(SOURCES), "calendar": [str(calendar.start), str(calendar.end)]}
+    settings = {"extracts": extracts.fingerprint(SOURCES), "calendar": str(calendar)}
     run = LoadRun.resume(warehouse, REFRESH, settings) if resume else LoadRun.start(warehouse, settings)
     with run.audited(REFRESH):
-        load_bronze(run, extracts)
+        load_bronze(run, extracts, strict=strict)
         load_silver(run)
         if strict:
             check_columns(warehouse, strict=True)
@@ -67,9 +96,10 @@ def sales_summary(warehouse: Warehouse) -> DataFrame:
 
     Every join is an outer one, so the totals are the fact's own and show at a glance whether a refresh is sound.
     """
+    snapshot = warehouse.snapshot()
 
     def gold(table: str, *columns: str) -> DataFrame:
-        return warehouse.read(f"gold.{table}").selectExpr(*columns)
+        return snapshot.read(f"gold.{table}").selectExpr(*columns)
 
     customers = gold("dim_customer", "customer_key", "geolocation_key")
     states = gold("dim_geolocation", "geolocation_key", "geolocation_state AS state")
@@ -79,7 +109,7 @@ def sales_summary(warehouse: Warehouse) -> DataFrame:
         "customer_key": join_skewed(customers, states, "geolocation_key"),
         "product_key": gold("dim_product", "product_key", "product_category_name AS category"),
     }
-    lines = warehouse.read("gold.fact_sales")
+    lines = gold("fact_sales", "*")
     for key, table in lookups.items():
         lines = join_skewed(lines, table, key, "left")
     return summarize(

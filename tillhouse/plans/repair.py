@@ -12,9 +12,10 @@ from tillhouse.operators.columns import assign, null_if_no_date, project
 from tillhouse.operators.joins import remap_orphans
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality.constraints import verify_gold
+from tillhouse.schemas import GOLD_TABLES
 from tillhouse.session import run_together
 from tillhouse.sources.tables import as_stored
-from tillhouse.sources.warehouse import Counts
+from tillhouse.sources.warehouse import Counts, quarantine_of
 
 REPAIRS = ("payment_keys", "recovered_locations", "customer_locations", "unknown_product", "orphan_reviews")
 ORDER_PRODUCTS = "gold.bridge_order_products"
@@ -88,14 +89,19 @@ def bridge_orders_to_products(run: LoadRun) -> None:
     warehouse = run.warehouse
 
     def work() -> Counts:
-        rows = repairs.order_products(warehouse.read("silver.order_items"), warehouse.read("gold.dim_product"))
-        return warehouse.replace(ORDER_PRODUCTS, rows)
+        products = warehouse.read("gold.dim_product").where(f"product_key <> {repairs.UNKNOWN_PRODUCT_KEY}")
+        return warehouse.replace(ORDER_PRODUCTS, repairs.order_products(warehouse.read("silver.order_items"), products))
 
     run.step("order_products", ORDER_PRODUCTS, work)
 
 
+def release_gold(run: LoadRun) -> None:
+    """Let readers see the gold tables and their quarantines as this load has left them, all at once."""
+    run.warehouse.release([*GOLD_TABLES, ORDER_PRODUCTS, *map(quarantine_of, GOLD_TABLES)])
+
+
 def repair_gold(run: LoadRun) -> None:
-    """Apply all repairs, then verify the primary and foreign keys. Repairs of unrelated tables run side by side."""
+    """Apply all repairs, verify the keys and release the layer. Repairs of unrelated tables run side by side."""
     jobs = (
         backfill_payment_keys,
         backfill_geolocation_keys,
@@ -106,6 +112,7 @@ def repair_gold(run: LoadRun) -> None:
     with run.audited("repair_gold"):
         run_together(run.spark, [partial(job, run) for job in jobs])
         verify_gold(run.warehouse)
+        release_gold(run)
 
 
 def repair_report(run: LoadRun) -> DataFrame:
@@ -122,3 +129,4 @@ def blank_placeholder_dates(run: LoadRun) -> None:
         for table, keys in repairs.NULLABLE_DATE_KEYS.items()
     ]
     run_together(run.spark, updates)
+    release_gold(run)

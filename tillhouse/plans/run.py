@@ -53,7 +53,8 @@ class LoadRun:
     @classmethod
     def start(cls, warehouse: Warehouse, settings: dict | None = None) -> LoadRun:
         """Open a new load. ``settings`` describe its input, so that ``resume`` can tell whether that has changed."""
-        run = cls(warehouse, _last_load_number(warehouse) + 1)
+        number = _last_load_number(warehouse) + 1
+        run = cls(warehouse.for_load(number), number)
         run._record(None, None, "started", settings=settings)
         return run
 
@@ -66,7 +67,7 @@ class LoadRun:
         finished = frozenset((event["job"], event["table_name"]) for event in events if event["status"] == "done")
         if (job, None) in finished or all(event.get("settings") != settings for event in events):
             return cls.start(warehouse, settings)
-        run = cls(warehouse, number, max(event["attempt"] for event in events) + 1, finished)
+        run = cls(warehouse.for_load(number), number, max(event["attempt"] for event in events) + 1, finished)
         run._record(None, None, "started")
         return run
 

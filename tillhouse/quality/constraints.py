@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.columns import assign, project, summarize, union_all
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null
-from tillhouse.schemas import Source
-from tillhouse.session import run_together
+from tillhouse.schemas import GOLD_TABLES, LAYOUTS, Source
+from tillhouse.session import run_together, scratch_table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -30,9 +31,13 @@ class ForeignKey(NamedTuple):
 
 
 GOLD_PRIMARY_KEYS = {
-    "gold.fact_order_header": "order_id",
-    "gold.dim_geolocation": "geolocation_key",
+    "gold.dim_customer": "customer_key",
+    "gold.dim_product": "product_key",
+    "gold.dim_seller": "seller_key",
     "gold.dim_payment_type": "payment_key",
+    "gold.dim_geolocation": "geolocation_key",
+    "gold.dim_time": "time_key",
+    "gold.fact_order_header": "order_id",
 }
 GOLD_FOREIGN_KEYS = (
     ForeignKey("reviews_order", "gold.fact_order_reviews", "gold.fact_order_header", "order_id"),
@@ -65,9 +70,36 @@ REQUIRED_BY_GOLD = {
     "geolocation": ("geolocation_city", "geolocation_state"),
 }
 
+# The declared lengths of gold text columns, in characters.
+DEFAULT_GOLD_LENGTH = 50
+GOLD_LENGTHS = {
+    "geolocation_city": 255,
+    "geolocation_state": 255,
+    "review_id": 250,
+    "order_id": 150,
+    "customer_city": 100,
+    "seller_city": 100,
+    "product_category_name": 100,
+    "order_status": 20,
+    "day_of_week": 10,
+}
+# The gold columns that must have a value: those listed for a table, and in the other tables all but the optional ones.
+GOLD_REQUIRED = {
+    "gold.dim_customer": ("customer_key", "customer_id"),
+    "gold.dim_product": ("product_key", "product_id"),
+    "gold.dim_seller": ("seller_key", "seller_id"),
+    "gold.dim_payment_type": ("payment_key", "payment_type"),
+    "gold.dim_geolocation": ("geolocation_key", "geolocation_zip_code_prefix"),
+    "gold.fact_order_header": ("order_header_sk", "customer_key", "purchase_time_key", "order_id"),
+}
+GOLD_OPTIONAL = ("review_comment_length", "delivery_time_days", "is_weekend")
+
+GOLD_VIOLATIONS = "quality.gold_violations"
 FOREIGN_KEY_REPORT = "quality.foreign_keys"
 COLUMN_VIOLATIONS = "quality.column_violations"
 
+_RULE = ["table_name", "column_name", "rule_name"]
+
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key value that has a null or is repeated, with its number of rows and of distinct rows."""
@@ -141,6 +173,13 @@ def column_violations(rows: DataFrame, max_lengths: Mapping[str, int], required:
     return found.where("rule_name IS NOT NULL")
 
 
+def _store_violations(warehouse: Warehouse, table: str, violations: DataFrame, strict: bool) -> DataFrame:
+    found = warehouse.replace(table, violations)["rows"]
+    if strict and found:
+        raise ConstraintViolation(f"{found} values break a rule; see {table}.")
+    return summarize(warehouse.read(table), *_RULE, violations="count(*)", longest="max(length)")
+
+
 def check_columns(
     warehouse: Warehouse, silver: Mapping[str, DataFrame] | None = None, strict: bool = False
 ) -> DataFrame:
@@ -153,8 +192,39 @@ def check_columns(
         assign(column_violations(rows, MAX_LENGTHS[name], REQUIRED_BY_GOLD.get(name, ())), table_name=f"'{name}'")
         for name, rows in silver.items()
     )
-    found = warehouse.replace(COLUMN_VIOLATIONS, violations)["rows"]
-    if strict and found:
-        raise ConstraintViolation(f"{found} values break a column rule; see {COLUMN_VIOLATIONS}.")
-    stored = warehouse.read(COLUMN_VIOLATIONS)
-    return summarize(stored, "table_name", "column_name", "rule_name", violations="count(*)", longest="max(length)")
+    return _store_violations(warehouse, COLUMN_VIOLATIONS, violations, strict)
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key`` with another, in the form of ``column_violations``."""
+    repeated = scratch_table(summarize(rows, key, copies="count(*)").where("copies > 1").select(key))
+    offending = join_skewed(rows, repeated, key, "left_semi")
+    return project(offending, column_name=f"'{key}'", rule_name="'repeated_key'", offending_row="to_json(struct(*))")
+
+
+def _check_gold_table(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per rule of the table with the number of rows checked, and one per violation."""
+    layout, key = LAYOUTS[table], GOLD_PRIMARY_KEYS.get(table)
+    lengths = {name: GOLD_LENGTHS.get(name, DEFAULT_GOLD_LENGTH) for name, kind in layout.items() if kind == "string"}
+    required = GOLD_REQUIRED.get(table) or [name for name in layout if name not in GOLD_OPTIONAL]
+    rules = [f"('{name}', 'too_long')" for name in lengths] + [f"('{name}', 'missing')" for name in required]
+    violations = column_violations(rows, lengths, required)
+    if key:
+        rules.append(f"('{key}', 'repeated_key')")
+        violations = union_all([violations, _repeated_keys(rows, key)])
+    listed = f"inline(array({', '.join(rules)})) AS (column_name, rule_name)"
+    checked = project(summarize(rows, checked_rows="count(*)"), listed, "checked_rows")
+    table_name = repr(table.removeprefix("gold."))
+    return assign(checked, table_name=table_name), assign(violations, table_name=table_name)
+
+
+def check_gold_constraints(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Store the gold rows that repeat a key, lack a required value or hold too long a text; report on every rule.
+
+    With ``strict``, any violation fails the check once the rows are stored. Gold itself stays as it is.
+    """
+    gold = warehouse.snapshot()
+    checks = [partial(_check_gold_table, table, gold.read(table).select(*LAYOUTS[table])) for table in GOLD_TABLES]
+    rules, violations = map(union_all, zip(*run_together(warehouse.spark, checks)))
+    counted = _store_violations(warehouse, GOLD_VIOLATIONS, violations, strict)
+    return rules.join(counted, _RULE, "left").fillna(0, ["violations"])

@@ -7,12 +7,14 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
+from tillhouse.functions.dates import NO_DATE_KEY
 from tillhouse.functions.numbers import money
 from tillhouse.layers.facts import SALE_ITEM_FAULTS, SALE_ORDER_FAULTS
 from tillhouse.layers.silver import Silver, clean_order_items
 from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null, first_fault
+from tillhouse.sources.warehouse import Warehouse, quarantine_of
 
 # Each link between two sources: the referring source and column, and the source it refers to by its first column.
 LINKS = {
@@ -95,3 +97,30 @@ def reconcile_order_payments(orders: DataFrame, items: DataFrame, payments: Data
         difference=money("coalesce(paid, 0) - coalesce(due, 0)"),
         finding=first_fault(findings),
     ).where("finding IS NOT NULL")
+
+
+def facts_by_order(warehouse: Warehouse) -> DataFrame:
+    """One row per order with what the four stored facts hold of it, and how many of its rows they have refused."""
+    gold = warehouse.snapshot()
+    header = ("order_status", "customer_key", "purchase_time_key", "time_to_approve_hours")
+    shipment = ("total_freight_value", "delivery_time_days")
+    columns = {
+        "gold.fact_order_header": header,
+        "gold.fact_geolocation": shipment,
+        "gold.fact_sales": ("price", "payment_key", "order_delivered_time_key"),
+        "gold.fact_order_reviews": ("customer_key AS reviewer_key",),
+    }
+    stored = [gold.read(table).selectExpr("order_id", *names) for table, names in columns.items()]
+    refused = [gold.read(quarantine_of(table)).select("order_id", "reject_reason") for table in columns]
+    return summarize(
+        union_all(stored + refused),
+        "order_id",
+        **{name: f"max({name})" for name in (*header, *shipment)},
+        sale_lines="count(price)",
+        paid_lines="count(payment_key)",
+        delivered_lines=f"count_if(order_delivered_time_key <> {NO_DATE_KEY})",
+        revenue=money("coalesce(sum(price), 0)"),
+        review_rows="count(reviewer_key)",
+        review_customer_key="max(reviewer_key)",
+        rejected_rows="count(reject_reason)",
+    )

@@ -284,3 +284,4 @@ LAYOUTS: dict[str, dict[str, str]] = {
         "delivery_time_days": "int",
     },
 }
+GOLD_TABLES = tuple(table for table in LAYOUTS if table.startswith("gold."))

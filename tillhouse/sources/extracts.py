@@ -2,69 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.folders import Folder
-from tillhouse.operators.columns import project, summarize
+from tillhouse.operators.columns import named, project, summarize
+from tillhouse.operators.screening import first_fault
 from tillhouse.schemas import Source
+from tillhouse.sources.csv_files import records_of_large_files, screen_records, width_faults, with_fields
+from tillhouse.sources.warehouse import Counts, Warehouse, quarantine_of
 
-# UTF-8 with a header line. Fields bind by position; quoted ones may hold commas, line breaks and doubled quotes.
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
 
-# Spreading costs a shuffle, so it pays only for a large file whose row groups keep at most a third of the cores busy.
-MIN_SPREAD_FACTOR = 3
-MIN_ROWS_TO_SPREAD = 100_000
+class MalformedExtract(Exception):
+    """An extract that is loaded strictly has a record with too few or too many fields."""
 
 
 class Extracts:
-    """A folder that holds each extract as ``raw_<name>.<format>``: one file, or a folder of part files.
-
-    Because a quoted field may hold line breaks, one task reads a whole CSV file. Deliver a large extract in parts, or
-    name it in ``single_line`` if none of its fields has a line break, and Spark splits its files.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        file_format: Literal["parquet", "csv"] = "parquet",
-        single_line: tuple[str, ...] = (),
-    ):
+    """A folder that holds each extract as ``raw_<name>.<format>``: one file of any size, or a folder of part files."""
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: Literal["parquet", "csv"] = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.file_format = file_format
-        self.single_line = single_line
 
     def _name(self, source: Source) -> str:
         return f"raw_{source.name}.{self.file_format}"
 
+    def _path(self, source: Source) -> str:
+        return (self.folder / self._name(source)).path
+
+    def _csv_records(self, source: Source) -> DataFrame:
+        return with_fields(records_of_large_files(self.spark, self._path(source)))
+
     def read(self, source: Source) -> DataFrame:
-        """One extract's rows, with the source's columns as text."""
-        reader = self.spark.read.format(self.file_format).schema(source.text_schema)
-        if self.file_format == "csv":
-            reader = reader.options(**CSV_OPTIONS).option("multiLine", source.name not in self.single_line)
-        return reader.load((self.folder / self._name(source)).path)
-
-    def read_spread(self, source: Source) -> DataFrame:
-        """Like ``read``, but a large Parquet file with too few row groups to share is dealt out to all cores first."""
-        rows, cores = self.read(source), self.spark.sparkContext.defaultParallelism
-        if self.file_format != "parquet":
-            return rows
-        row_count, row_groups = self.folder.parquet_shape(self._name(source))
-        if row_count < MIN_ROWS_TO_SPREAD or row_groups * MIN_SPREAD_FACTOR > cores:
-            return rows
-        return rows.repartition(cores, "_metadata.row_index")
+        """One extract's rows as text. With no quarantine to go to, a malformed record fails the job; see ``stage``."""
+        if self.file_format == "parquet":
+            return self.spark.read.schema(source.text_schema).parquet(self._path(source))
+        fault = first_fault(width_faults(source))
+        checked = self._csv_records(source).where(f"assert_true({fault} IS NULL, {fault} || ' in ' || file_name) IS NULL")
+        return screen_records(checked, source).accepted.drop("file_name")
+
+    def stage(
+        self, warehouse: Warehouse, source: Source, strict: bool = False, counters: Mapping[str, str] | None = None
+    ) -> Counts:
+        """Replace ``staging.<name>`` with the extract's rows and its quarantine with the ``rejected_rows``; count both.
+
+        With ``strict``, a malformed record fails the load once it is in quarantine.
+        """
+        table = f"staging.{source.name}"
+        if self.file_format == "parquet":
+            return {**warehouse.replace(table, self.read(source), counters=counters), "rejected_rows": 0}
+
+        records, seen = self._csv_records(source), Observation()
+        watched = records.observe(seen, *named(rejected_rows=f"count({first_fault(width_faults(source))})"))
+        counts = warehouse.replace(table, screen_records(watched, source).accepted.drop("file_name"), counters=counters)
+        rejected_rows = seen.get["rejected_rows"]
+        # The records are parsed a second time only if there is something to find.
+        warehouse.replace(quarantine_of(table), screen_records(records.where(f"{rejected_rows} > 0"), source).rejected)
+        if strict and rejected_rows:
+            raise MalformedExtract(f"{rejected_rows} records are malformed; see {quarantine_of(table)}.")
+        return {**counts, "rejected_rows": rejected_rows}
 
     def fingerprint(self, sources: Sequence[Source]) -> int | None:
         """A number that changes when a file of ``sources`` is added, removed or modified; None without any file."""
-        paths = [(self.folder / name).path for name in map(self._name, sources) if self.folder.has(name)]
+        paths = [self._path(source) for source in sources if self.folder.has(self._name(source))]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         return summarize(files, mark="bit_xor(xxhash64(path, length, modificationTime))").first().mark
 
     def read_with_positions(self, source: Source) -> DataFrame:
-        """The rows with their ``file_path`` and a ``position`` that rises by one from row to row within a file."""
-        position = "_metadata.row_index" if self.file_format == "parquet" else "monotonically_increasing_id()"
-        return project(self.read(source), "*", file_path="_metadata.file_path", position=position)
+        """The rows of a Parquet extract with their ``source_file``, and their place in it as ``line_number``."""
+        return project(self.read(source), "*", source_file="_metadata.file_path", line_number="_metadata.row_index")

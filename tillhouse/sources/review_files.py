@@ -1,59 +1,23 @@
-"""Delivered review files: CSV with multi-line comments, LF or CRLF endings, and some malformed records."""
+"""Delivered review files: many small CSV files with multi-line comments and some malformed records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
-from tillhouse.operators.columns import project
-from tillhouse.operators.screening import Screened, screen
 from tillhouse.schemas import ORDER_REVIEWS
-from tillhouse.session import materialize, run_together
-from tillhouse.sources.extracts import CSV_OPTIONS
+from tillhouse.session import run_together, staged
+from tillhouse.sources.csv_files import records_of_small_files, screen_records, with_fields
 from tillhouse.sources.warehouse import Warehouse
 
-REVIEW_FILE_OPTIONS = {
-    **CSV_OPTIONS,
-    # With a detected line ending, Spark rewrites the line breaks inside comments and misreads files that mix endings.
-    # So records end at LF, an empty CRLF line is skipped as a comment, and the last field loses its CR below.
-    "lineSep": "\n",
-    "comment": "\r",
-    "columnNameOfCorruptRecord": "malformed_record",
-}
-
-
-def review_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every record, with its file's name and path and, unless it has seven fields, a ``malformed_record``."""
-    *fields, last = ORDER_REVIEWS.columns
-    records = reader.schema(f"{ORDER_REVIEWS.text_schema}, malformed_record string").options(**REVIEW_FILE_OPTIONS)
-    return project(
-        records.csv(folder),
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        *fields,
-        rf"nullif(regexp_replace({last}, r'\r\z', ''), '') AS {last}",
-        "malformed_record",
-        "_metadata.file_path",
-    )
-
-
-def screen_records(records: DataFrame) -> Screened:
-    """Set the malformed records aside.
-
-    ``records`` must be materialized: Spark only notices a wrong number of fields while it parses all of them.
-    """
-    accepted, rejected = screen(records, {"wrong_field_count": "malformed_record IS NOT NULL"})
-    return Screened(accepted.drop("malformed_record", "file_path"), rejected)
-
 
 def stage_review_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace ``staging.review_files`` with the records in ``folder``, quarantine the malformed, and return it."""
     spark = warehouse.spark
-    accepted, rejected = screen_records(materialize(review_records(spark.read, folder)))
-    run_together(
-        spark,
-        [
+    with staged(spark, records_of_small_files(spark.read, folder)) as records:
+        accepted, rejected = screen_records(with_fields(records), ORDER_REVIEWS)
+        writes = [
             lambda: warehouse.replace("staging.review_files", accepted),
             lambda: warehouse.replace("quarantine.review_files", rejected),
-        ],
-    )
+        ]
+        run_together(spark, writes)
     return warehouse.read("staging.review_files")

@@ -22,12 +22,16 @@ PROVENANCE = {
     "silver.order_reviews": {"source_file": "string"},
 }
 
-# The tables that are stored by purchase month, so that updates and date ranges touch only some of their files.
+# The tables that are stored by month, so that updates and date ranges touch only some of their files.
 MONTH = "purchase_month"
 MONTH_OF = {
     "silver.orders": month_key("order_purchase_timestamp"),
     "gold.fact_sales": month_of_date_key("order_purchase_time_key"),
+    "gold.fact_order_header": month_of_date_key("purchase_time_key"),
+    "gold.fact_geolocation": month_of_date_key("order_purchase_time_key"),
+    "gold.fact_order_reviews": month_of_date_key("review_creation_time_key"),
 }
+PARTITION_BY = dict.fromkeys(MONTH_OF, MONTH) | {"gold.fact_order_reviews": "review_month"}
 
 
 def utc_now() -> datetime:
@@ -43,7 +47,7 @@ def as_stored(table: str, rows: DataFrame, loaded_at: datetime | None = None) ->
     stamp = CUSTOMER_STAMP if table == "gold.dim_customer" else LOAD_STAMP
     added[stamp] = f"TIMESTAMP_NTZ '{loaded_at or utc_now()}'"
     if table in MONTH_OF:
-        added[MONTH] = MONTH_OF[table]
+        added[PARTITION_BY[table]] = MONTH_OF[table]
     return conform(rows, LAYOUTS[table], **added)
 
 
@@ -55,5 +59,4 @@ def store_table(
     counters: Mapping[str, str] | None = None,
 ) -> Counts:
     """Replace a declared silver or gold table."""
-    stored = as_stored(table, rows, loaded_at)
-    return warehouse.replace(table, stored, MONTH if table in MONTH_OF else None, counters=counters)
+    return warehouse.replace(table, as_stored(table, rows, loaded_at), PARTITION_BY.get(table), counters=counters)

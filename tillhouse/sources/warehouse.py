@@ -3,12 +3,16 @@
 Every write goes to a new folder, and a small JSON file that lists the table's current folders is added last. So a job
 can rewrite the table it is reading, a failed write is never visible, and nothing is ever deleted. A table has one
 writer at a time.
+
+Tables whose keys refer to each other are *released* together: one more small file names a version of each, and readers
+get those versions. Until its release, only a load itself sees what it has written to such tables.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,8 +34,8 @@ def quarantine_of(table: str) -> str:
 class Version:
     """The state of a table after a write. Version 0 stands for a table that does not exist yet.
 
-    ``replaced_in`` is the number of the last version that replaced the table whole, and ``last_batch`` the last
-    micro-batch that a stream has written since.
+    ``replaced_in`` is the number of the last version that replaced the table whole, ``last_batch`` the last
+    micro-batch that a stream has written since, and ``load`` the number of the load that wrote this version.
     """
 
     number: int = 0
@@ -40,10 +44,11 @@ class Version:
     partition_by: str | None = None
     replaced_in: int = 0
     last_batch: int | None = None
+    load: int | None = None
 
 
-def _file_name(version_number: int) -> str:
-    return f"{version_number:010d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class Warehouse:
@@ -52,7 +57,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._seen: dict[str, Version] = {}
+        self._load: int | None = None
+        self._held_release: dict | None = None
+        self._seen: dict[str, dict] = {}
         self._opened: dict[str, tuple[int, DataFrame]] = {}
 
     @classmethod
@@ -72,13 +79,29 @@ class Warehouse:
     def folder(self, table: str) -> Folder:
         return self.root / table.replace(".", "/")
 
+    def for_load(self, number: int) -> Warehouse:
+        """The warehouse as load ``number`` sees it: the released tables, except those that it has written itself."""
+        view = copy(self)
+        view._load, view._held_release = number, None
+        return view
+
+    def snapshot(self) -> Warehouse:
+        """A view for reading several tables, which keeps to the current release even when a newer one appears."""
+        view = copy(self)
+        view._held_release = self._release()
+        return view
+
+    def release(self, tables: Iterable[str]) -> None:
+        """Make those of ``tables`` that exist visible to all readers in one step, as this view has them."""
+        self._add_release({table: self.version(table).number for table in tables if self.exists(table)})
+
     def version(self, table: str) -> Version:
-        """The table's current state. Its versions are listed only if there is one after the last that was seen."""
-        versions, seen = self.folder(table) / "_versions", self._seen.get(table, Version())
-        if not seen.number or versions.has(_file_name(seen.number + 1)):
-            names = versions.names()
-            seen = self._seen[table] = Version(**versions.read_json(names[-1])) if names else seen
-        return seen
+        """The table's current state."""
+        newest = self._newest_version(table)
+        released = self._release()["versions"].get(table, newest.number)
+        if released == newest.number or (self._load is not None and newest.load == self._load):
+            return newest
+        return Version(**(self.folder(table) / "_versions").read_json(_file_name(released)))
 
     def exists(self, table: str) -> bool:
         return self.version(table).number > 0
@@ -101,13 +124,15 @@ class Warehouse:
 
     def register_views(self, *layers: str) -> None:
         """Make the tables of ``layers`` readable from Spark SQL, so ``gold.fact_sales`` becomes ``gold_fact_sales``."""
+        snapshot = self.snapshot()
         for layer in layers:
-            for table in self.tables(layer):
-                self.read(table).createOrReplaceTempView(table.replace(".", "_"))
+            for table in snapshot.tables(layer):
+                snapshot.read(table).createOrReplaceTempView(table.replace(".", "_"))
 
     def superseded_folders(self, table: str) -> list[str]:
-        """The folders that the current version does not use, for a retention job to clear while no job runs."""
-        home, current = self.folder(table), set(self.version(table).folders)
+        """The folders that neither readers nor an unfinished load use, for a retention job to clear between jobs."""
+        home, released = self.folder(table), Warehouse(self.spark, self.root.path).version(table)
+        current = {*released.folders, *self._newest_version(table).folders}
         partly_current = {folder.partition("/")[0] for folder in current} - current
         written = [name for name in home.names() if name not in partly_current]
         written += [f"{name}/{partition}" for name in partly_current for partition in (home / name).names()]
@@ -128,7 +153,7 @@ class Warehouse:
     ) -> Counts:
         """Make ``rows`` the whole table. Returns their number as ``rows``, with any aggregate ``counters``."""
         folders, counts = self._write(table, rows, partition_by, counters or {})
-        number = self.version(table).number + 1
+        number = self._next_number(table)
         self._publish(table, Version(number, rows.schema.jsonValue(), folders, partition_by, number, batch))
         return counts
 
@@ -151,7 +176,7 @@ class Warehouse:
         """Rewrite the small files that many appends leave. A stopped stream can go on afterwards."""
         old, rows = self.version(table), self.read(table)
         folders, _ = self._write(table, rows if old.partition_by else rows.hint("rebalance"), old.partition_by, {})
-        self._publish(table, replace(old, number=old.number + 1, folders=folders))
+        self._publish(table, replace(old, number=self._next_number(table), folders=folders))
 
     def _amend(self, table: str, rows: DataFrame, dropped: Collection[int], batch: int | None) -> Counts:
         """Keep the table's other folders. Columns that only the old or the new rows have read as null in the rest."""
@@ -166,8 +191,8 @@ class Warehouse:
         gone = {f"{old.partition_by}={value}" for value in dropped}
         folders = [folder for folder in old.folders if folder.partition("/")[2] not in gone] + added
         batch = old.last_batch if batch is None else batch
-        version = Version(old.number + 1, schema.jsonValue(), folders, old.partition_by, old.replaced_in, batch)
-        self._publish(table, version)
+        number = self._next_number(table)
+        self._publish(table, Version(number, schema.jsonValue(), folders, old.partition_by, old.replaced_in, batch))
         return counts
 
     def _write(
@@ -184,5 +209,31 @@ class Warehouse:
         return folders, {counter: value or 0 for counter, value in observation.get.items()}
 
     def _publish(self, table: str, version: Version) -> None:
-        (self.folder(table) / "_versions").write_json(_file_name(version.number), asdict(version))
-        self._seen[table] = version
+        """Add a version. Outside a load, a released table is released again at once."""
+        self._add_record(self.folder(table) / "_versions", asdict(replace(version, load=self._load)))
+        if self._load is None and table in self._release()["versions"]:
+            self._add_release({table: version.number})
+
+    def _newest_version(self, table: str) -> Version:
+        return Version(**self._newest_record(self.folder(table) / "_versions"))
+
+    def _next_number(self, table: str) -> int:
+        return self._newest_version(table).number + 1
+
+    def _release(self) -> dict:
+        return self._held_release or self._newest_record(self.root / "_releases") or {"number": 0, "versions": {}}
+
+    def _add_release(self, versions: dict[str, int]) -> None:
+        last = self._release()
+        self._add_record(self.root / "_releases", {"number": last["number"] + 1, "versions": last["versions"] | versions})
+
+    def _newest_record(self, records: Folder) -> dict:
+        """The last of some numbered files. They are listed only if there is one after the last that was seen."""
+        seen = self._seen.get(records.path, {})
+        if (not seen or records.has(_file_name(seen["number"] + 1))) and (names := records.names()):
+            seen = self._seen[records.path] = records.read_json(names[-1])
+        return seen
+
+    def _add_record(self, records: Folder, record: dict) -> None:
+        records.write_json(_file_name(record["number"]), record)
+        self._seen[records.path] = record

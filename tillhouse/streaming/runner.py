@@ -9,17 +9,18 @@ from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillhouse.operators.screening import Screened
 from tillhouse.schemas import Source
 from tillhouse.session import staged
-from tillhouse.sources.extracts import CSV_OPTIONS
+from tillhouse.sources.csv_files import records_of_small_files, screen_records, with_fields
 from tillhouse.sources.warehouse import Warehouse
 
 # By default a file stream ignores files that are a week older than its newest one.
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
-# A backlog is worked off in batches of this size, which also bounds what a hot key can send to one state store at once.
+# A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 4 * 2**30
 
 STATE_SETTINGS = {
@@ -40,14 +41,31 @@ class Inbox:
     file_format: Literal["parquet", "csv"] = "parquet"
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, source: Source) -> DataFrame:
-        """The arriving rows as a stream, with the source's columns as text."""
-        reader = spark.readStream.format(self.file_format).schema(source.text_schema).options(**REMEMBER_ALL_FILES)
-        if self.file_format == "csv":
-            reader = reader.options(**CSV_OPTIONS)
+    def read(self, warehouse: Warehouse, stream: str, source: Source, every: str | None) -> DataFrame:
+        """The arriving rows as input to ``stream``, with the source's columns as text.
+
+        A stream has one output, so for CSV files a second one is started beside it, at the same interval. It appends
+        the malformed records to ``quarantine.<stream>_<source>``.
+        """
+        spark, name = warehouse.spark, f"{stream}_{source.name}"
+        if self.file_format == "parquet":
+            return self._reader(spark).schema(source.text_schema).parquet(self.folder)
+
+        def quarantine(records: DataFrame, batch: int) -> None:
+            warehouse.append(f"quarantine.{name}", records, batch=batch)
+
+        screening = start_stream(warehouse, name, self._records(spark, source).rejected, quarantine, every=every)
+        if every is None:
+            screening.awaitTermination()
+        return self._records(spark, source).accepted.drop("file_name")
+
+    def _records(self, spark: SparkSession, source: Source) -> Screened:
+        return screen_records(with_fields(records_of_small_files(self._reader(spark), self.folder)), source)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         if self.files_per_batch:
-            return reader.load(self.folder, maxFilesPerTrigger=self.files_per_batch)
-        return reader.load(self.folder, maxBytesPerTrigger=BYTES_PER_BATCH)
+            return spark.readStream.options(**REMEMBER_ALL_FILES, maxFilesPerTrigger=self.files_per_batch)
+        return spark.readStream.options(**REMEMBER_ALL_FILES, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
 @contextmanager
