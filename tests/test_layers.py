@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -100,22 +101,55 @@ class TestSalvage:
         rows += [("r8", "o8", "n/a", None, "2018-01-01", self.CREATED)]
         rows += [row for number, rest in enumerate(rests) for row in self.broken(number, rest)]
         assert rows_of(queries.salvage_spilled_reviews(spark, extracts(order_reviews=rows))) == [
-            (f"r{number}", f"o{number}", 4, None, f"it began\n{rest}", *self.TIMES, "rejoined")
+            (f"r{number}", f"o{number}", 4, None, f"it began\n{rest}", *self.TIMES, "rejoined", True)
             for number, rest in enumerate(rests)
         ]
 
     def test_an_unreadable_creation_time_does_not_become_comment_text(self, spark, extracts):
         salvaged = queries.salvage_spilled_reviews(spark, extracts(order_reviews=self.broken(1, "it ended", "n/a")))
-        assert rows_of(salvaged) == [("r1", "o1", 4, None, "it began\nit ended", None, self.TIMES[1], "rejoined")]
+        assert rows_of(salvaged) == [("r1", "o1", 4, None, "it began\nit ended", None, self.TIMES[1], "rejoined", True)]
 
-    def test_chance_neighbours_in_a_shuffled_file_stay_apart(self, spark, extracts):
+    def test_a_shuffle_loses_no_part_and_only_row_order_joins_any(self, spark, extracts):
         heads, tails = zip(*(self.broken(number, f"rest {number}") for number in range(3)))
-        salvaged = queries.salvage_spilled_reviews(spark, extracts(order_reviews=heads + tails))
-        assert rows_of(salvaged, "salvage", "review_comment_message", "review_creation_date") == [
-            *[("head_only", "it began", None)] * 3,
-            *(("tail_only", f"rest {number}", self.TIMES[0]) for number in range(3)),
+        folder, columns = extracts(order_reviews=heads + tails), ("salvage", "review_comment_message")
+        apart = [("head_only", "it began")] * 3 + [("tail_only", f"rest {number}") for number in range(3)]
+        assert rows_of(queries.salvage_spilled_reviews(spark, folder, use_row_order=False), *columns) == apart
+        by_order = queries.salvage_spilled_reviews(spark, folder, use_row_order=True)
+        assert rows_of(by_order.where("rests_on_row_order"), *columns) == [("rejoined", "it began\nrest 0")]
+        assert rows_of(by_order.where("NOT rests_on_row_order"), *columns) == apart[:2] + apart[4:]
+
+    @pytest.mark.usefixtures("many_slices")
+    def test_numbered_lines_are_a_round_trip_in_any_order(self, spark, extracts):
+        chance, lines, expected = random.Random(1), [], []
+        for number in range(60):
+            further = chance.choices(["", "so, so\r", "fine", 'a 12" pan,, sadly'], k=chance.choice([0, 1, 2, 150]))
+            rows = [[f"r{number}", f"o{number}", 4, None, "it began"], *(line.split(",") for line in further)]
+            rows[-1] += [self.CREATED, self.ANSWERED]
+            record = (f"r{number}", f"o{number}", 4, None, "\n".join(["it began", *further]), *self.TIMES)
+            expected.append(("a.csv", len(lines) + 2, len(rows), *record, "rejoined" if further else "whole"))
+            lines += [("a.csv", line, *row) for line, row in enumerate(rows, len(lines) + 2)]
+        folder = extracts(review_lines=chance.sample(lines, len(lines)) + lines[:9])
+        assert rows_of(queries.reassemble_review_lines(spark, folder)) == expected
+
+    def test_nothing_is_joined_across_a_lost_line_or_a_file(self, spark, extracts, warehouse):
+        head, tail = self.broken(1, "it ended")
+        numbered = {("a", 2): head, ("a", 3): ("went on",), ("a", 5): ("adrift",), ("a", 7): tail, ("a", 8): tail}
+        numbered |= {("a", 9): head, ("b", 10): tail}
+        folder = extracts(review_lines=[("a", 3, "another third line"), *((*line, *row) for line, row in numbered.items())])
+        records = queries.reassemble_review_lines(spark, folder, warehouse)
+        assert rows_of(records, "first_line", "salvage", "review_comment_message") == [
+            (2, "head_only", "it began\nwent on"),
+            (5, "fragment", "adrift"),
+            (7, "tail_only", "it ended"),
+            (8, "tail_only", "it ended"),
+            (9, "head_only", "it began"),
+            (10, "tail_only", "it ended"),
         ]
-
-    def test_most_broken_sample_records_are_rejoined(self, spark, large_sample_dir):
-        outcomes = dict(queries.salvage_spilled_reviews(spark, large_sample_dir).groupBy("salvage").count().collect())
-        assert outcomes["rejoined"] > 0.9 * sum(outcomes.values())
+        assert rows_of(warehouse.read("quarantine.review_lines"), "review_id") == [("another third line",)]
+
+    def test_every_sample_line_is_accounted_for(self, spark, sample_dir, warehouse):
+        outcomes = queries.reassemble_review_lines(spark, sample_dir, warehouse).groupBy("salvage").sum("line_count")
+        lines = dict(outcomes.collect())
+        [(refused,)] = rows_of(warehouse.read("quarantine.review_lines"), "sum(copies)")
+        assert sum(lines.values()) + refused == spark.read.parquet(f"{sample_dir}/raw_review_lines.parquet").count()
+        assert lines["rejoined"] > 0.8 * (sum(lines.values()) - lines["whole"])

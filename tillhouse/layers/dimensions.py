@@ -98,8 +98,7 @@ def dim_geolocation(zips: DataFrame) -> Screened:
 
 def dim_time(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One member per day of the calendar, keyed by the number yyyyMMdd."""
-    offsets = spark.range(0, calendar.days, numPartitions=1)
-    days = project(offsets, day=f"date_add(DATE '{calendar.start}', CAST(id AS int))")
+    days = project(spark.range(calendar.days), day=f"date_add(DATE '{calendar.start}', CAST(id AS int))")
     return project(
         days,
         time_key=date_key("day"),

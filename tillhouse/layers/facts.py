@@ -1,7 +1,7 @@
 """The four gold facts, and the same rows with business ids for work that needs no surrogate keys.
 
-A lookup never adds or drops a row: a miss gives key 0. A fact that needs a join to tell which rows it refuses
-materializes that join, so that the table and its quarantine share it.
+A lookup never adds or drops a row: a miss gives key 0. The rows that a fact refuses are found by filtering its inputs
+before they are joined, so nothing has to be stored to share work between a table and its quarantine.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import UNMATCHED_KEY, join_skewed, lookup_key
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened, any_null, passing, screen
-from tillhouse.session import materialize
 
 REVIEW_ID_LENGTH = 150
 FREIGHT_TOTAL_LIMIT = 100_000_000
@@ -35,6 +34,7 @@ SALE_DATES = {
     "order_estimated_time_key": "order_estimated_delivery_date",
     "order_delivered_time_key": "order_delivered_customer_date",
 }
+REVIEW_TOTALS = {"review_count": "count(*)", "score_sum": "sum(coalesce(review_score, 0))"}
 LINE_TOTALS = {"line_count": "count(*)", "revenue": "sum(price)", "freight": "sum(freight_value)"}
 
 
@@ -65,9 +65,12 @@ def fact_sales(
     items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
 ) -> Screened:
     """One row per sold line; lines of unknown orders are dropped. The customer is looked up once per order."""
-    keyed_orders = lookup_key(orders, dim_customer, "customer_id", "customer_key")
-    sales, rejected = screen(materialize(_lines_of_known_orders(items, keyed_orders, "customer_key")), SALE_FAULTS)
-    sales = lookup_key(_with_date_keys(sales), dim_product, "product_id", "product_key")
+    sales = sale_lines(items, lookup_key(orders, dim_customer, "customer_id", "customer_key"), "customer_key")
+    sales = lookup_key(sales, dim_product, "product_id", "product_key")
+    dated, undated = screen(orders, SALE_ORDER_FAULTS)
+    rejected = _lines_of_known_orders(items, undated, "reject_reason").unionByName(
+        _lines_of_known_orders(screen(items, SALE_ITEM_FAULTS).rejected, dated)
+    )
     return Screened(lookup_key(sales, dim_seller, "seller_id", "seller_key"), rejected)
 
 
@@ -112,9 +115,14 @@ def order_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     return passing(_reviews_of_known_orders(reviews, orders), REVIEW_FAULTS)
 
 
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """The number and the summed scores of the reviews that have an id, per order id, known or not."""
+    return summarize(passing(reviews, REVIEW_FAULTS).where("order_id IS NOT NULL"), "order_id", **REVIEW_TOTALS)
+
+
 def fact_order_reviews(reviews: DataFrame, orders: DataFrame, dim_customer: DataFrame) -> Screened:
     """One row per review of a known order. It is about the whole order, so its product key is only a placeholder."""
-    identified, rejected = screen(materialize(_reviews_of_known_orders(reviews, orders)), REVIEW_FAULTS)
+    identified, rejected = screen(_reviews_of_known_orders(reviews, orders), REVIEW_FAULTS)
     keyed = lookup_key(identified, dim_customer, "customer_id", "customer_key")
     return Screened(assign(keyed, product_key=str(UNMATCHED_KEY)), rejected)
 
@@ -143,7 +151,7 @@ def fact_geolocation(
     orders: DataFrame, items: DataFrame, customers: DataFrame, dim_geolocation: DataFrame
 ) -> Screened:
     """The logistics fact. Silver sellers have no zip, so the customer's location stands in for the seller's."""
-    shipped, rejected = screen(materialize(_orders_with_freight(orders, items, customers)), SHIPMENT_FAULTS)
+    shipped, rejected = screen(_orders_with_freight(orders, items, customers), SHIPMENT_FAULTS)
     located = lookup_key(shipped, dim_geolocation, "geolocation_zip_code_prefix", "geolocation_key")
     keyed = assign(located, customer_geolocation_key="geolocation_key", seller_geolocation_key="geolocation_key")
     return Screened(keyed, rejected)

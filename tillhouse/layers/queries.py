@@ -14,7 +14,7 @@ from tillhouse.operators.columns import conform
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened
 from tillhouse.schemas import LAYOUTS, Source
-from tillhouse.session import run_together
+from tillhouse.session import run_together, scratch_table
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse, quarantine_of
 
@@ -31,7 +31,7 @@ def _silver_table(silver: Silver, source: Source, warehouse: Warehouse | None) -
 
 def _keys(silver: Silver, source: Source, key: str) -> DataFrame:
     """A dimension's business and surrogate keys, without the cost of its other columns."""
-    return number_rows(silver.kept(source).select(*source.key), source.key, key)
+    return number_rows(silver.leading(source, source.key[-1]), source.key, key)
 
 
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,9 +124,18 @@ def silver_category_translation(spark: SparkSession, source_dir: str) -> DataFra
     return Silver.open(spark, source_dir).table(schemas.CATEGORY_TRANSLATION)
 
 
-def salvage_spilled_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The review records that were broken inside their comment, put back together where the parts can be matched."""
-    return salvage.salvage_spilled_reviews(Extracts(spark, source_dir).read_with_positions(schemas.ORDER_REVIEWS))
+def salvage_spilled_reviews(spark: SparkSession, source_dir: str, use_row_order: bool = True) -> DataFrame:
+    """The review records that were broken inside their comment. Those joined by their stored order are marked."""
+    text = Extracts(spark, source_dir).read_with_positions(schemas.ORDER_REVIEWS)
+    return salvage.salvage_spilled_reviews(text, use_row_order)
+
+
+def reassemble_review_lines(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The reviews of an export that was staged line by line, with their comments whole again."""
+    lines = spark.read.schema(salvage.LINES_SCHEMA).parquet(f"{source_dir}/raw_review_lines.parquet")
+    records, rejected = salvage.reassemble_review_lines(lines)
+    (warehouse or Warehouse.scratch(spark)).replace("quarantine.review_lines", rejected)
+    return records
 
 
 def gold_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,16 +182,17 @@ def gold_fact_order_header(spark: SparkSession, source_dir: str, warehouse: Ware
 def gold_fact_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per sold line, with dimension keys, date keys, price and freight."""
     silver = Silver.open(spark, source_dir)
-    keys = run_together(
+    inputs = run_together(
         spark,
         [
+            lambda: scratch_table(silver.table(schemas.ORDER_ITEMS)),
+            lambda: scratch_table(silver.table(schemas.ORDERS)),
             lambda: _keys(silver, schemas.CUSTOMERS, "customer_key"),
             lambda: _keys(silver, schemas.PRODUCTS, "product_key"),
             lambda: _keys(silver, schemas.SELLERS, "seller_key"),
         ],
     )
-    sales = facts.fact_sales(silver.table(schemas.ORDER_ITEMS), silver.table(schemas.ORDERS), *keys)
-    return _accepted("gold.fact_sales", sales, warehouse)
+    return _accepted("gold.fact_sales", facts.fact_sales(*inputs), warehouse)
 
 
 def gold_fact_order_reviews(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

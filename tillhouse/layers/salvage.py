@@ -1,7 +1,11 @@
-"""Reassembly of review records that an earlier CSV load broke at a line break inside the comment.
+"""Reassembly of review records that an earlier CSV load broke at the line breaks inside their comment.
 
-Such a record became two rows. The *head* has the ids, the score and the start of the comment, but no times. The *tail*
-has the rest of the comment in its first columns, split again at every comma, and then the two times.
+Such a record became several rows. The *head* has the ids, the score and the start of the comment, but no times. Each
+further line has its text in the first columns, split again at every comma, and the last, the *tail*, is followed by the
+two times. The parts share no value, so only their line numbers can say that they belong together.
+
+The ``salvage`` outcome of a record is 'whole' if it was never broken, 'rejoined', 'head_only' if its end was not found,
+'tail_only' if its start and so its ids were not found, or 'fragment' if neither was. No text is dropped.
 """
 
 from __future__ import annotations
@@ -11,74 +15,111 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.parsing import as_int, as_text, as_time
 from tillhouse.layers.silver import clean_order_reviews
 from tillhouse.operators.columns import assign, project, summarize
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.dedup import one_row_per_key, rows_left_out
+from tillhouse.operators.ordering import Running, sliced, with_running
+from tillhouse.operators.screening import Screened
 from tillhouse.schemas import ORDER_REVIEWS
-from tillhouse.session import materialize
 
-MIN_ADJACENT_SHARE = 0.5
+LINE = ["source_file", "line_number"]
+LINES_SCHEMA = f"source_file string, line_number bigint, {ORDER_REVIEWS.text_schema}"
 
-_TIMES = ("review_creation_date", "review_answer_timestamp")
+*_HEAD_COLUMNS, _MESSAGE, _CREATED, _ANSWERED = ORDER_REVIEWS.columns
 # Several words, or one word without a digit, as no id is.
 _PROSE = r"\S\s+\S|^[^\d\p{L}]*+\p{L}\D*+$"
-_PAIR = ["file_path", "position"]
+_ID_LIKE = r"^[ \x22]*+(?=\S*\d)(?=\S*\p{L})\S++[ \x22]*+$"
 
 
 def _row_kind() -> str:
-    """'tail' if the times have moved forward or prose fills an id, 'head' if a comment ends it, else 'whole'."""
+    """What a row is by its own fields: the 'head', a 'middle' line or the 'tail' of a record, or a 'whole' one."""
     is_time = {column: f"{as_time(column)} IS NOT NULL" for column in ORDER_REVIEWS.columns}
-    prose_for_id = " OR ".join(f"{column} RLIKE r'{_PROSE}'" for column in ("review_id", "order_id"))
-    no_times = " AND ".join(f"{as_text(column)} IS NULL" for column in _TIMES)
+    prose_for_id, has_id = (
+        " OR ".join(f"coalesce({column}, '') RLIKE r'{shape}'" for column in ("review_id", "order_id"))
+        for shape in (_PROSE, _ID_LIKE)
+    )
+    no_times = " AND ".join(f"{as_text(column)} IS NULL" for column in (_CREATED, _ANSWERED))
+    no_score = f"{as_int('review_score')} IS NULL"
     return f"""CASE
         WHEN {is_time["order_id"]} OR {is_time["review_score"]} THEN 'tail'
-        WHEN {no_times} AND {is_time["review_comment_title"]} AND {is_time["review_comment_message"]} THEN 'tail'
-        WHEN {as_int("review_score")} IS NULL AND ({prose_for_id}) AND ({" OR ".join(is_time.values())}) THEN 'tail'
-        WHEN {no_times} AND {as_text("review_comment_message")} IS NOT NULL THEN 'head'
+        WHEN {no_times} AND {is_time["review_comment_title"]} AND {is_time[_MESSAGE]} THEN 'tail'
+        WHEN {no_score} AND ({prose_for_id}) AND ({" OR ".join(is_time.values())}) THEN 'tail'
+        WHEN NOT ({has_id}) AND ({prose_for_id} OR {no_score} AND {no_times}) THEN 'middle'
+        WHEN {no_times} THEN 'head'
         ELSE 'whole' END"""
 
 
-def _realign(tails: DataFrame) -> DataFrame:
-    """Move a tail's times back to their columns, rejoin the fields before them, and give it its head's position."""
-    fields = assign(tails, fields=f"array({', '.join(ORDER_REVIEWS.columns)})")
+def _realigned(parts: DataFrame) -> DataFrame:
+    """Move the text and the times of middle lines and tails back to the columns they belong in."""
     measured = assign(
-        fields,
+        assign(parts, fields=f"array({', '.join(ORDER_REVIEWS.columns)})"),
+        present="array_max(transform(fields, (field, index) -> IF(field IS NULL, 0, index + 1)))",
         last_filled="array_max(transform(fields, (field, index) -> IF(field <> '', index, 0)))",
         first_time=f"array_min(transform(fields, (field, index) -> IF({as_time('field')} IS NULL, NULL, index)))",
     )
     # The times are the last two filled fields, even if one is unreadable, unless words directly precede the only one.
     after_words = r"last_filled = 1 OR coalesce(get(fields, last_filled - 1), '') RLIKE r'\p{L}{2}'"
-    comment_fields = f"IF(first_time = last_filled AND ({after_words}), last_filled, greatest(last_filled - 1, 0))"
-    return project(
-        assign(measured, comment_fields=comment_fields),
-        "file_path",
-        position="position - 1",
-        rest="array_join(slice(fields, 1, comment_fields), ',', '')",
-        created="get(fields, comment_fields)",
-        answered="get(fields, comment_fields + 1)",
+    before_times = f"IF(first_time = last_filled AND ({after_words}), last_filled, greatest(last_filled - 1, 0))"
+    moved = dict.fromkeys(_HEAD_COLUMNS, "NULL") | {
+        _MESSAGE: "array_join(slice(fields, 1, comment_fields), ',', '')",
+        _CREATED: "get(fields, comment_fields)",
+        _ANSWERED: "get(fields, comment_fields + 1)",
+    }
+    cut = assign(measured, comment_fields=f"IF(kind = 'tail', {before_times}, present)")
+    placed = assign(cut, **{column: f"IF(kind = 'head', {column}, {value})" for column, value in moved.items()})
+    return placed.select(parts.columns)
+
+
+def _outcome(has_head: str, has_tail: str) -> str:
+    return f"""CASE WHEN {has_head} AND {has_tail} THEN 'rejoined'
+                    WHEN {has_head} THEN IF({as_text(_MESSAGE)} IS NULL, 'whole', 'head_only')
+                    WHEN {has_tail} THEN 'tail_only' ELSE 'fragment' END"""
+
+
+def _rejoin(parts: DataFrame) -> DataFrame:
+    """Join each run of consecutive lines that no head interrupts and no tail has ended. A large file spans slices."""
+    file, order = LINE[:1], LINE[1:]
+    walked = with_running(sliced(parts, LINE), file, order, previous=Running("max", "struct(line_number, kind)"))
+    continues = "kind <> 'head' AND previous.kind <> 'tail' AND previous.line_number = line_number - 1"
+    marked = assign(walked, starts_at=f"IF({continues}, NULL, line_number)")
+    records = summarize(
+        with_running(marked, file, order, started_at=Running("max", "starts_at")),
+        "source_file",
+        "coalesce(starts_at, started_at) AS first_line",
+        line_count="count(*)",
+        has_head="bool_or(kind = 'head')",
+        has_tail="bool_or(kind = 'tail')",
+        **{column: f"max({column})" for column in (*_HEAD_COLUMNS, _CREATED, _ANSWERED)},
+        **{_MESSAGE: rf"array_join(sort_array(collect_list(struct(line_number, {_MESSAGE}))).{_MESSAGE}, '\n', '')"},
     )
+    return assign(records, salvage=_outcome("has_head", "has_tail"))
 
 
-def salvage_spilled_reviews(text: DataFrame, min_adjacent_share: float = MIN_ADJACENT_SHARE) -> DataFrame:
-    """The broken records of a text review table, cleaned like silver reviews, each with a ``salvage`` outcome.
+def _parts(text: DataFrame) -> DataFrame:
+    return _realigned(assign(text, kind=_row_kind()).where("kind <> 'whole'"))
 
-    ``text`` needs ``file_path`` and ``position``. The parts share no value, so the only evidence that they belong
-    together is that the tail directly follows the head. That is trusted only in files where more than
-    ``min_adjacent_share`` of the tails follow a head; in a shuffled file, neighbours are chance.
 
-    Outcomes: 'rejoined'; 'head_only', a record whose rest was not found; 'tail_only', a rest whose text and times are
-    back in their columns but whose ids are unknown.
+def reassemble_review_lines(lines: DataFrame) -> Screened:
+    """Every record of an export staged as numbered lines, cleaned like silver reviews, with its place and outcome.
+
+    Nothing is joined across a gap in the numbers, since the lost lines may have ended one record and begun another.
+    Of rows that claim the same line the greatest counts, and the others are rejected.
     """
-    broken = materialize(assign(text, kind=_row_kind()).where("kind <> 'whole'"))
-    heads, tails = broken.where("kind = 'head'"), _realign(broken.where("kind = 'tail'"))
-
-    neighbours = tails.join(heads.selectExpr(*_PAIR, "kind"), _PAIR, "left")
-    files = summarize(neighbours, "file_path", in_order=f"count(kind) > {min_adjacent_share} * count(*)")
-    records = assign(heads, in_order="true").join(join_skewed(tails, files, "file_path"), [*_PAIR, "in_order"], "full")
-
-    rebuilt = assign(
-        records,
-        review_comment_message=r"concat_ws('\n', review_comment_message, rest)",
-        review_creation_date="created",
-        review_answer_timestamp="answered",
-        salvage="CASE WHEN kind IS NULL THEN 'tail_only' WHEN rest IS NULL THEN 'head_only' ELSE 'rejoined' END",
-    )
-    return clean_order_reviews(rebuilt.selectExpr(*ORDER_REVIEWS.columns, "salvage"))
+    kept = one_row_per_key(lines, LINE)
+    whole = assign(kept.where(f"{_row_kind()} = 'whole'"), first_line="line_number", line_count="1L", salvage="'whole'")
+    columns = ("source_file", "first_line", "line_count", *ORDER_REVIEWS.columns, "salvage")
+    records = whole.select(*columns).union(_rejoin(_parts(kept)).select(*columns))
+    return Screened(clean_order_reviews(records), rows_left_out(lines, LINE))
+
+
+def salvage_spilled_reviews(text: DataFrame, use_row_order: bool) -> DataFrame:
+    """The broken records of a review table that has no line numbers, cleaned like silver reviews, with their outcome.
+
+    Without ``use_row_order``, every part is put back into the right columns and stays by itself. With it, ``text`` needs
+    each row's stored position as ``source_file`` and ``line_number``, and directly adjacent parts are joined. That is
+    right only if the rows were never reordered, so every record made of several rows is marked ``rests_on_row_order``.
+    """
+    if use_row_order:
+        records = assign(_rejoin(_parts(text)), rests_on_row_order="line_count > 1")
+    else:
+        records = assign(_parts(text), salvage=_outcome("kind = 'head'", "kind = 'tail'"), rests_on_row_order="false")
+    broken = records.where("salvage <> 'whole'")
+    return clean_order_reviews(broken.select(*ORDER_REVIEWS.columns, "salvage", "rests_on_row_order"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,25 +139,18 @@ Reader = Callable[[Source], DataFrame]
 
 
 class Silver:
-    """The silver tables as lazy plans over readers of text tables and of typed tables.
+    """The silver tables as lazy plans over readers of text tables and of typed tables."""
 
-    ``spread_bronze`` may offer the typed rows in more partitions, for the steps that use every field of every row.
-    """
-
-    def __init__(self, text: Reader, bronze: Reader, spread_bronze: Reader | None = None):
+    def __init__(self, text: Reader, bronze: Reader):
         self.text = text
         self.bronze = bronze
-        self._spread_bronze = spread_bronze or bronze
         self._tables: dict[Source, DataFrame] = {}
 
     @classmethod
     def from_extracts(cls, extracts: Extracts) -> Silver:
         """Straight over the extracts, without stored layers."""
-        return cls(
-            extracts.read,
-            lambda source: typed(extracts.read(source), source),
-            lambda source: typed(extracts.read_spread(source), source),
-        )
+        text = cache(extracts.read)
+        return cls(text, lambda source: typed(text(source), source))
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Silver:
@@ -173,9 +167,16 @@ class Silver:
 
     def kept(self, source: Source) -> DataFrame:
         """The typed, still uncleaned rows that go on: one per key, or all of them if the source has no key."""
-        rows = self._spread_bronze(source)
+        rows = self.bronze(source)
         return one_row_per_key(rows, source.key) if source.key else rows
 
+    def leading(self, source: Source, last: str) -> DataFrame:
+        """The columns of a keyed source's ``kept`` rows up to ``last``, without reading or shuffling the others.
+
+        Rows compete from left to right, so the later columns only decide between rows that agree in these.
+        """
+        return one_row_per_key(self.bronze(source).select(source.columns[: source.columns.index(last) + 1]), source.key)
+
     def table(self, source: Source) -> DataFrame:
         """The cleaned rows. They still have the columns that the stored table leaves out, such as a seller's zip."""
         if source not in self._tables:
