@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_as_defined, item, order, rows_of, text_frame
+from tests.support import assert_as_defined, item, order, rows_of, settings, text_frame
 from tillhouse.incremental import customers, orders, queries, reviews
+from tillhouse.incremental.upsert import quarantine_updates
 from tillhouse.layers.silver import Silver
 from tillhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from tillhouse.sources.tables import MONTH, store_table
@@ -29,6 +30,24 @@ def test_order_batches_may_be_split_and_replayed(spark, warehouse, messy_dir):
     assert states[0] < states[1] == states[2]
 
 
+def test_identical_rejected_updates_are_counted_except_in_a_replay(spark, warehouse):
+    first, second = [(None,)] * 3, [(None,), (*order("o1"), "2018-01-01")]
+    for batch in (first, second, first):
+        quarantine_updates(warehouse, text_frame(spark, ORDER_UPDATES, batch), ORDER_UPDATES, "order_id")
+    assert rows_of(warehouse.read("quarantine.order_updates"), "copies") == [(1,), (3,)]
+
+
+def test_an_update_of_one_account_rewrites_one_bucket_of_the_history(spark, warehouse, extracts):
+    accounts = extracts(customers=[(f"c{number}", "u1") for number in range(100)])
+    customers.start_customer_history(warehouse, Silver.open(spark, accounts).table(CUSTOMERS))
+    files_before = set(warehouse.read(customers.HISTORY).inputFiles())
+    update = text_frame(spark, CUSTOMER_UPDATES, [("c7", "u2", 1, "alba", "aa", "2018-01-01")])
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        customers.merge_customer_updates(warehouse, update)
+    assert (len(files_before), len(files_before - set(warehouse.read(customers.HISTORY).inputFiles()))) == (8, 1)
+    assert customers.read_history(warehouse).count() == 101
+
+
 def test_a_tie_across_batches_is_decided_on_the_uncleaned_image(spark, warehouse, empty_dir):
     store_table(warehouse, "silver.orders", Silver.open(spark, empty_dir).table(ORDERS))
     for status in ("Shipped", "approved", "Delivered"):
@@ -53,7 +72,7 @@ def test_sales_appear_vanish_and_move_while_other_months_keep_their_files(spark,
     updates = text_frame(spark, ORDER_UPDATES, [(*change, "2018-01-01") for change in changes])
     orders.merge_order_updates(warehouse, updates)
     for _ in range(2):
-        orders.refresh_changed_sales(warehouse, updates, orders.dated_lines)
+        orders.refresh_changed_sales(warehouse, updates)
         sales = warehouse.read(orders.SALES)
         assert rows_of(sales, MONTH, "order_id") == [(201701, "stays"), (201704, "moves"), (201705, "appears")]
         assert [f"{MONTH}=201701" in path for path in files_before & set(sales.inputFiles())] == [True]

@@ -81,7 +81,9 @@ def test_payments(warehouse, run_with_crash, records):
         if order_id is not None and number is not None
     }
     assert_same_rows(in_order(warehouse.read(payments.PAYMENTS)), expected)
-    assert rows_of(warehouse.read("quarantine.live_payments").select("reject_reason").distinct()) == [("null_key",)]
+    keyless = sum(None in (row["order_id"], row["payment_sequential"]) for row in records("bronze_order_payments"))
+    refused = warehouse.read("quarantine.live_payments").groupBy("reject_reason").sum("copies")
+    assert rows_of(refused) == [("null_key", keyless)]
     assert "partial_min" in query._jsq.explainInternal(False)
     assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert all(warehouse.spark.conf.get(name, None) is None for name in STATE_SETTINGS)
@@ -113,7 +115,7 @@ def test_hourly_orders(warehouse, run_with_crash, records):
 
 
 def test_order_status(warehouse, run_with_crash, records):
-    run_with_crash(orders.track_order_status, orders.ORDER_STATUS, _messy(schemas.ORDER_UPDATES))
+    run_with_crash(orders.track_order_status, orders.STATUS_CHANGES, _messy(schemas.ORDER_UPDATES))
     updates = records("typed_order_updates")
     stalled_before = max(update["changed_at"] for update in updates) - timedelta(days=14)
     expected = [
@@ -131,7 +133,33 @@ def test_order_status(warehouse, run_with_crash, records):
     assert_same_rows(in_order(orders.order_statuses(warehouse)), expected)
 
 
-def test_alerts_cover_exactly_the_week_after_delivery_whichever_side_comes_first(warehouse, run_with_crash):
+def test_a_small_csv_delivery_leaves_stored_statuses_alone_and_quarantines_malformed_records(warehouse, tmp_path):
+    inbox, files = Inbox(str(tmp_path / "inbox"), "csv"), []
+    for day, (count, status) in enumerate([(50, "created"), (1, "shipped")], 1):
+        updates = [(*order(f"o{number}", status=status), f"2018-01-0{day}") for number in range(count)]
+        write_file(tmp_path / "inbox" / f"{day}.csv", schemas.ORDER_UPDATES, [*updates, ("x",) * 10])
+        orders.track_order_status(warehouse, inbox).awaitTermination()
+        files.append(set(warehouse.read(orders.STATUS_CHANGES).inputFiles()))
+    assert files[0] < files[1]
+    assert rows_of(orders.order_statuses(warehouse).groupBy("order_status").count()) == [("created", 49), ("shipped", 1)]
+    assert rows_of(warehouse.read("quarantine.order_status_order_updates"), "file_name") == [("1.csv",), ("2.csv",)]
+
+
+def test_the_reviews_of_one_busy_order_are_matched_by_many_tasks(spark, many_slices):
+    events = spark.range(9000).selectExpr(
+        "IF(id < 3000, 'busy', string(id DIV 2)) AS order_id",
+        "string(id) AS review_id",
+        "IF(id = 0 OR id >= 3000 AND id % 2 = 0, NULL, 1) AS review_score",
+        "TIMESTAMP_NTZ '2018-01-01' AS happened_at",
+        "0 AS days_late",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        tasks = Counter(in_order(alerts.new_alerts(events, events.where("false")), "spark_partition_id()"))
+    assert tasks.total() == 5999 and max(tasks.values()) < 0.1 * tasks.total()
+
+
+@pytest.mark.parametrize("crash_after", [alerts.ALERTS, alerts.EVENTS])
+def test_alerts_cover_exactly_the_week_after_delivery_whichever_comes_first(warehouse, run_with_crash, crash_after):
     delays = {"early": -1, "at once": 0, "last moment": 7 * 86_400, "late": 7 * 86_400 + 1}
     deliveries, reviews = [], []
     for day in range(1, 9):
@@ -141,7 +169,8 @@ def test_alerts_cover_exactly_the_week_after_delivery_whichever_side_comes_first
             answered = datetime.fromisoformat(delivered) + timedelta(seconds=seconds)
             reviews += [(name, f"o{day}", score, None, None, None, answered) for score in (2, 2, 3, "n/a")]
     feeds = {schemas.ORDER_REVIEWS: reviews, schemas.ORDERS: deliveries}
-    run_with_crash(alerts.alert_on_bad_reviews, alerts.ALERTS, feeds)
+    query = run_with_crash(alerts.alert_on_bad_reviews, crash_after, feeds)
+    assert "partial_min" in query._jsq.explainInternal(False)
     assert rows_of(warehouse.read(alerts.ALERTS), "review_id", "order_id", "review_score", "days_late") == [
         (name, f"o{day}", 2, day - 20) for name in ("at once", "last moment") for day in range(1, 9)
     ]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.mart import StoredMart
-from tillhouse.incremental import customers, orders, reviews
+from tillhouse.incremental import customers, gold, reviews
 from tillhouse.incremental import queries as incremental
 from tillhouse.layers import queries as layers
 from tillhouse.layers.dimensions import Calendar
@@ -60,17 +60,15 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load extracts through bronze, silver and gold, resuming a refresh that failed."""
-    extracts = Extracts(spark, args.extracts, args.format, tuple(args.single_line))
+    extracts = Extracts(spark, args.extracts, args.format)
     warehouse, calendar = Warehouse(spark, args.warehouse), Calendar(*args.calendar)
     run = refresh.refresh_warehouse(extracts, warehouse, calendar, resume=not args.start_over, strict=args.strict)
     _show(refresh.refresh_report(run))
 
 
 def _rebuild_gold(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild and repair gold from the stored silver layer, for example after merging updates."""
-    run = LoadRun.start(Warehouse(spark, args.warehouse))
-    refresh.build_gold(run, Calendar(*args.calendar))
-    _show(refresh.refresh_report(run))
+    """Rebuild gold from the stored silver layer while readers keep the old one, resuming a rebuild that failed."""
+    _show(refresh.refresh_report(refresh.reload_gold(Warehouse(spark, args.warehouse), Calendar(*args.calendar))))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -83,19 +81,23 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Check the stored silver columns and gold keys."""
+    """Check the stored silver columns, and the columns and keys of gold."""
     warehouse = Warehouse(spark, args.warehouse)
     _show(constraints.check_columns(warehouse, strict=args.strict))
+    _show(constraints.check_gold_constraints(warehouse, args.strict).where("violations > 0"))
     constraints.verify_gold(warehouse)
     _show(warehouse.read(constraints.FOREIGN_KEY_REPORT))
 
 
+def _feed(warehouse: Warehouse, args: Namespace, source: schemas.Source) -> DataFrame:
+    Extracts(warehouse.spark, args.extracts, args.format).stage(warehouse, source, args.strict)
+    return warehouse.read(f"staging.{source.name}")
+
+
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
-    """Merge an order feed into the silver orders and the sales fact."""
+    """Merge an order feed into the silver orders, all four facts and their quarantines."""
     warehouse = Warehouse(spark, args.warehouse)
-    updates = Extracts(spark, args.extracts, args.format).read(schemas.ORDER_UPDATES)
-    orders.merge_order_updates(warehouse, updates)
-    orders.refresh_changed_sales(warehouse, updates)
+    gold.merge_updates_into_gold(warehouse, _feed(warehouse, args, schemas.ORDER_UPDATES), args.strict)
 
 
 def _merge_customers(spark: SparkSession, args: Namespace) -> None:
@@ -103,8 +105,7 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.exists(customers.HISTORY):
         customers.start_customer_history(warehouse, warehouse.read("silver.customers"))
-    updates = Extracts(spark, args.extracts, args.format).read(schemas.CUSTOMER_UPDATES)
-    customers.merge_customer_updates(warehouse, updates)
+    customers.merge_customer_updates(warehouse, _feed(warehouse, args, schemas.CUSTOMER_UPDATES))
 
 
 def _append_reviews(spark: SparkSession, args: Namespace) -> None:
@@ -154,21 +155,20 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv"},
-    "--single-line": {"nargs": "*", "default": [], "metavar": "NAME", "help": "CSV extracts that may be split by line"},
     "--calendar": {"nargs": 2, "type": date.fromisoformat, "default": [], "metavar": ("START", "END")},
     "--start-over": {"action": "store_true", "help": "ignore what a failed refresh has finished"},
-    "--strict": {"action": "store_true", "help": "fail on any column violation"},
+    "--strict": {"action": "store_true", "help": "fail on any malformed record or column violation"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
     "--files-per-batch": {"type": int},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 _COMMANDS = {
-    "refresh": (_refresh, "extracts warehouse --format --single-line --calendar --start-over --strict"),
+    "refresh": (_refresh, "extracts warehouse --format --calendar --start-over --strict"),
     "rebuild-gold": (_rebuild_gold, "warehouse --calendar"),
     "publish": (_publish, "warehouse"),
     "check": (_check, "warehouse --strict"),
-    "merge-orders": (_merge_orders, "extracts warehouse --format"),
-    "merge-customers": (_merge_customers, "extracts warehouse --format"),
+    "merge-orders": (_merge_orders, "extracts warehouse --format --strict"),
+    "merge-customers": (_merge_customers, "extracts warehouse --format --strict"),
     "append-reviews": (_append_reviews, "inbox warehouse"),
     "stream": (_stream, "stream inbox warehouse --format --every --files-per-batch"),
     "query": (_query, "query extracts --output"),

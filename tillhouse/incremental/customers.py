@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import total
-from tillhouse.incremental.upsert import quarantine_updates, screen_updates, upsert
+from tillhouse.incremental.upsert import Buckets, quarantine_updates, screen_updates, upsert
 from tillhouse.layers.facts import order_totals
 from tillhouse.layers.silver import clean_customers
 from tillhouse.operators.columns import project, summarize, union_all
@@ -67,9 +67,10 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def start_customer_history(warehouse: Warehouse, customers: DataFrame) -> None:
     """Replace the stored history with one open version per silver customer, and empty its log of updates."""
     no_updates = project(customers.where("false"), *CUSTOMERS.columns, changed_at=_NO_TIME)
+    buckets = Buckets.of(warehouse, HISTORY, "customer_id")
     writes = [
-        lambda: warehouse.replace(HISTORY, first_versions(customers)),
-        lambda: warehouse.replace(UPDATE_LOG, no_updates),
+        lambda: warehouse.replace(HISTORY, buckets.assign(first_versions(customers)), buckets.column),
+        lambda: warehouse.replace(UPDATE_LOG, buckets.assign(no_updates), buckets.column),
     ]
     run_together(warehouse.spark, writes)
 
@@ -78,22 +79,27 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge one batch of the text customer feed into the stored history, closing versions and opening new ones.
 
     A late update can turn a later one that changed nothing into a change. So every update is logged, and the accounts
-    in the batch get their versions anew from their first state and their whole log.
+    in the batch get their versions anew from their first state and their whole log. Only their buckets of the history
+    and of the log are read or written.
     """
-    accepted, rejected = screen_updates(updates, CUSTOMER_UPDATES, "customer_id")
+    accepted = screen_updates(updates, CUSTOMER_UPDATES, "customer_id").accepted
+    buckets = Buckets.of(warehouse, HISTORY, "customer_id")
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.append(UPDATE_LOG, accepted),
-            lambda: quarantine_updates(warehouse, CUSTOMER_UPDATES, rejected),
+            lambda: warehouse.append(UPDATE_LOG, buckets.assign(accepted)),
+            lambda: quarantine_updates(warehouse, updates, CUSTOMER_UPDATES, "customer_id"),
         ],
     )
-    with staged(warehouse.spark, accepted.select("customer_id").distinct()) as accounts:
-        first_states, log = (
-            join_skewed(rows, accounts, "customer_id", "left_semi")
-            for rows in (warehouse.read(HISTORY).where("valid_from IS NULL"), warehouse.read(UPDATE_LOG))
-        )
-        upsert(warehouse, HISTORY, customer_versions(first_states, log), "customer_id", replaced_keys=accounts)
+    with staged(warehouse.spark, buckets.assign(accepted.select("customer_id").distinct())) as accounts:
+        first_states = buckets.look_up(warehouse.read(HISTORY).where("valid_from IS NULL"), accounts)
+        versions = customer_versions(first_states, buckets.look_up(warehouse.read(UPDATE_LOG), accounts))
+        upsert(warehouse, HISTORY, buckets.assign(versions), "customer_id", accounts)
+
+
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """Every stored version of every account."""
+    return warehouse.read(HISTORY).drop(warehouse.version(HISTORY).partition_by)
 
 
 def with_versions(events: DataFrame, history: DataFrame, time: str, attributes: Sequence[str]) -> DataFrame:

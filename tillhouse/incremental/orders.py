@@ -1,15 +1,12 @@
-"""Order updates: merging them into the silver orders, and carrying them on into the sales fact."""
+"""Order updates: merging them into the silver orders, and carrying them on into a table of sale lines."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import month_of_date_key
 from tillhouse.incremental.upsert import quarantine_updates, screen_updates, upsert
 from tillhouse.layers import facts
-from tillhouse.layers.repairs import with_payment_key
 from tillhouse.layers.silver import clean_orders
 from tillhouse.operators.columns import project, summarize
 from tillhouse.operators.joins import join_skewed
@@ -24,8 +21,6 @@ SALES = "gold.fact_sales"
 # What decides between two updates of an order: the later change, and then the greater typed image.
 UPDATE_RANK = f"struct(changed_at, {', '.join(ORDERS.columns[1:])})"
 
-LineBuilder = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert one batch of the text order feed into the stored silver orders.
@@ -33,7 +28,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     A changed order keeps the winning update's uncleaned image as ``last_update``, and only a greater one replaces it.
     So batches may be split, reordered and replayed freely. Only the purchase months of changed orders are rewritten.
     """
-    accepted, rejected = screen_updates(updates, ORDER_UPDATES, "order_id")
+    accepted = screen_updates(updates, ORDER_UPDATES, "order_id").accepted
     latest = summarize(accepted, "order_id", last_update=f"max({UPDATE_RANK})")
     applied = project(warehouse.read(SILVER_ORDERS).where("changed_at IS NOT NULL"), "order_id", applied="last_update")
     newer = latest.join(applied, "order_id", "left").where("applied IS NULL OR last_update > applied")
@@ -43,7 +38,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         with staged(warehouse.spark, as_stored(SILVER_ORDERS, winners)) as rows:
             upsert(warehouse, SILVER_ORDERS, rows, "order_id")
 
-    run_together(warehouse.spark, [merge, lambda: quarantine_updates(warehouse, ORDER_UPDATES, rejected)])
+    run_together(warehouse.spark, [merge, lambda: quarantine_updates(warehouse, updates, ORDER_UPDATES, "order_id")])
 
 
 def dated_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,29 +48,21 @@ def dated_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.selectExpr("order_id", "order_item_id", month, *facts.SALE_DATES, "price", "freight_value")
 
 
-def keyed_lines(warehouse: Warehouse) -> LineBuilder:
-    """Builds sale lines as a full refresh stores them, with the keys of the stored dimensions."""
-
-    def build(items: DataFrame, orders: DataFrame) -> DataFrame:
-        dimensions = map(warehouse.read, ("gold.dim_customer", "gold.dim_product", "gold.dim_seller"))
-        sales = as_stored(SALES, facts.fact_sales(items, orders, *dimensions).accepted)
-        return with_payment_key(sales, *map(warehouse.read, ("silver.order_payments", "gold.dim_payment_type")))
-
-    return build
+def named_orders(updates: DataFrame) -> DataFrame:
+    """The ids of the orders that a batch of the text feed may change."""
+    return screen_updates(updates, ORDER_UPDATES, "order_id").accepted.select("order_id").distinct()
 
 
-def refresh_changed_sales(warehouse: Warehouse, updates: DataFrame, build: LineBuilder | None = None) -> None:
-    """Rebuild the stored sale lines of the orders named in ``updates``, once those are merged into silver.
+def refresh_changed_sales(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Rebuild the stored ``dated_lines`` of the orders named in ``updates``, once those are merged into silver.
 
-    Lines appear, vanish or move with their order. The months they leave or enter are replaced, even if one ends up
-    empty, and the files of all other months stay as they are.
+    Lines appear, vanish or move with their order. The months they leave are replaced, even if one ends up empty, those
+    they enter gain a file, and the files of all other months stay as they are.
     """
-    build = build or keyed_lines(warehouse)
-    named_orders = screen_updates(updates, ORDER_UPDATES, "order_id").accepted.select("order_id").distinct()
-    with staged(warehouse.spark, named_orders) as changed:
+    with staged(warehouse.spark, named_orders(updates)) as changed:
         items, orders = (
             join_skewed(warehouse.read(table), changed, "order_id", "left_semi")
             for table in ("silver.order_items", SILVER_ORDERS)
         )
-        with staged(warehouse.spark, build(items, orders)) as lines:
-            upsert(warehouse, SALES, lines, "order_id", MONTH, replaced_keys=changed)
+        with staged(warehouse.spark, dated_lines(items, orders)) as lines:
+            upsert(warehouse, SALES, lines, "order_id", changed)

@@ -30,7 +30,7 @@ def refresh_changed_sales(spark: SparkSession, source_dir: str, root: str | None
 
     updates = silver.text(schemas.ORDER_UPDATES)
     orders.merge_order_updates(warehouse, updates)
-    orders.refresh_changed_sales(warehouse, updates, orders.dated_lines)
+    orders.refresh_changed_sales(warehouse, updates)
     return warehouse.read(orders.SALES)
 
 
@@ -40,7 +40,7 @@ def customer_history(spark: SparkSession, source_dir: str, root: str | None = No
     silver = Silver.open(spark, source_dir)
     customers.start_customer_history(warehouse, silver.table(schemas.CUSTOMERS))
     customers.merge_customer_updates(warehouse, silver.text(schemas.CUSTOMER_UPDATES))
-    return warehouse.read(customers.HISTORY)
+    return customers.read_history(warehouse)
 
 
 def sales_by_state_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.layers.bronze import raw_record, typed
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.columns import assign, summarize
+from tillhouse.operators.joins import join_skewed, with_overall
 from tillhouse.operators.screening import Screened, any_null, screen
 from tillhouse.schemas import Source
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -20,15 +23,48 @@ def screen_updates(text: DataFrame, source: Source, key: str) -> Screened:
     return Screened(accepted.drop("raw_record"), rejected.selectExpr("raw_record", "reject_reason"))
 
 
-def quarantine_updates(warehouse: Warehouse, source: Source, rejected: DataFrame) -> None:
-    """Add the rejected updates that the feed's quarantine does not have yet, so a replayed batch adds nothing."""
-    table = f"quarantine.{source.name}"
-    new = rejected.distinct()
+def quarantine_updates(warehouse: Warehouse, text: DataFrame, source: Source, key: str) -> None:
+    """Add a batch's rejected updates to the feed's quarantine, each with its number of ``copies``.
+
+    They carry a checksum of the whole batch, so a replay adds nothing, while the same row in another batch is counted.
+    """
+    table, rejected = f"quarantine.{source.name}", screen_updates(text, source, key).rejected
+    counted = summarize(rejected, "raw_record", "reject_reason", copies="count(*)")
+    new = with_overall(counted, text, batch_checksum="sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)))")
     if warehouse.exists(table):
-        new = new.join(warehouse.read(table), "raw_record", "left_anti")
+        new = new.join(warehouse.read(table), ["batch_checksum", "raw_record"], "left_anti")
     warehouse.append(table, new)
 
 
+class Buckets(NamedTuple):
+    """A partitioning by the hash of a ``key``, so that a batch's keys tell which partitions it can touch.
+
+    The partition column is named for the ``count``, which thus stays with the table.
+    """
+
+    key: str
+    count: int
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, table: str, key: str) -> Buckets:
+        """The buckets of a stored table. A new one gets as many as the session has shuffle partitions."""
+        column = warehouse.version(table).partition_by
+        return cls(key, int(column.rpartition("_")[2]) if column else shuffle_partitions(warehouse.spark))
+
+    @property
+    def column(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        return assign(rows, **{self.column: f"CAST(pmod(xxhash64({self.key}), {self.count:d}) AS int)"})
+
+    def look_up(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``stored`` rows of some ``keys``, read from their buckets only."""
+        nearby = in_partitions(stored, self.column, partitions_of(self.assign(keys), self.column))
+        return join_skewed(nearby, keys.select(self.key).distinct(), self.key, "left_semi")
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[int]:
     """The values of a partition column, such as a month. There is one for each folder that the rows would fill."""
     return [value for (value,) in rows.select(column).distinct().collect()]
@@ -39,35 +75,23 @@ def in_partitions(rows: DataFrame, column: str, partitions: Sequence[int]) -> Da
     return rows.where(f"{column} IN ({', '.join(map(str, partitions))})" if partitions else "false")
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    key: str,
-    partition_by: str | None = None,
-    replaced_keys: DataFrame | None = None,
-) -> None:
-    """Swap the stored rows of some keys for ``rows``, in one step. A missing table is created with ``partition_by``.
+def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str, replaced_keys: DataFrame | None = None) -> None:
+    """Swap the stored rows of some keys for ``rows``, in one step.
 
     The keys are those of ``rows``, unless ``replaced_keys`` lists them because some lose all their rows. Of a
-    partitioned table, only the partitions that lose or gain a row are rewritten. Both DataFrames are read more than
-    once, so they should be staged.
+    partitioned table, only the partitions that lose a row are rewritten. They are found by scanning the stored keys,
+    unless ``replaced_keys`` has the partition column too. Both DataFrames are read more than once, so they should be
+    staged.
     """
-    version = warehouse.version(table)
-    if not version.number:
-        warehouse.replace(table, rows, partition_by)
-        return
-
-    stored, column = warehouse.read(table), version.partition_by
-    keys = (rows if replaced_keys is None else replaced_keys).select(key)
+    stored, column = warehouse.read(table), warehouse.version(table).partition_by
+    keys = rows.select(key) if replaced_keys is None else replaced_keys
 
     def merged(old: DataFrame) -> DataFrame:
-        return join_skewed(old, keys, key, "left_anti").unionByName(rows, allowMissingColumns=True)
+        return join_skewed(old, keys.select(key), key, "left_anti").unionByName(rows, allowMissingColumns=True)
 
     if column is None:
         warehouse.replace(table, merged(stored))
         return
-    outgoing = join_skewed(stored, keys, key, "left_semi")
-    touched = partitions_of(outgoing.select(column).union(rows.select(column)), column)
-    if touched:
+    touched = partitions_of(keys if column in keys.columns else join_skewed(stored, keys, key, "left_semi"), column)
+    if touched or not rows.isEmpty():
         warehouse.replace_partitions(table, merged(in_partitions(stored, column, touched)), touched)

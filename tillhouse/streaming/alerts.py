@@ -1,62 +1,88 @@
-"""Alerts on bad reviews that follow soon after a delivery."""
+"""Alerts on bad reviews that follow soon after a delivery.
+
+A join of two streams would send every copy of a row, and every row of a busy order, to one state store. So the streams
+are merged and reduced to their first arrivals, and each batch joins those to the stored earlier ones in an ordinary
+join, which Spark can split.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import days_between
+from tillhouse.functions.dates import days_between, month_key
+from tillhouse.incremental.upsert import in_partitions, partitions_of
 from tillhouse.layers.bronze import typed
 from tillhouse.layers.silver import clean_order_reviews
-from tillhouse.operators.columns import assign, project
+from tillhouse.operators.columns import assign, project, summarize, union_all
+from tillhouse.operators.joins import hot_keys, join_salted
 from tillhouse.schemas import ORDER_REVIEWS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.dedup import first_arrivals
 from tillhouse.streaming.runner import Inbox, start_stream
 
+STREAM = "bad_review_alerts"
+EVENTS = "live.bad_review_events"
 ALERTS = "live.bad_review_alerts"
 
 BAD_SCORES = (1, 2)
 ALERT_DAYS = 7
 
+_MONTH = "event_month"
+_PERIOD = f"floor(unix_date(CAST(happened_at AS date)) / {ALERT_DAYS})"
+_WINDOW = f"INTERVAL {ALERT_DAYS} DAYS"
+
 
-def _period(time: str) -> str:
-    return f"floor(unix_date(CAST({time} AS date)) / {ALERT_DAYS})"
+def alert_events(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Cleaned bad reviews and the deliveries of typed order rows in one table, cut down to what an alert needs."""
+    bad = reviews.where(f"review_score IN {BAD_SCORES}")
+    answers = project(bad, "order_id", "review_id", "review_score", happened_at="review_answer_timestamp")
+    days_late = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    deliveries = project(orders, "order_id", happened_at="order_delivered_customer_date", days_late=days_late)
+    return union_all([answers, deliveries]).where("order_id IS NOT NULL AND happened_at IS NOT NULL")
 
 
-def match_bad_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair cleaned bad reviews with the typed order rows delivered at most a week before their answer.
+def new_alerts(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pair each bad review with the deliveries up to a week before it, where at least one of the two events is ``new``.
 
-    Both sides are cut down to the alert's own columns and deduplicated before the join. That keeps the state small and
-    makes every alert distinct. The week is part of the join key, so the rows of a busy order id spread out too.
+    The week is part of the join key, and the reviews of a busy order and week are dealt over all tasks.
     """
-    bad = project(reviews, "review_id", "order_id", "review_score", answered_at="review_answer_timestamp").where(
-        f"review_score IN {BAD_SCORES} AND order_id IS NOT NULL AND answered_at IS NOT NULL"
+    events = union_all([assign(new, is_new="true"), assign(earlier, is_new="false")])
+    answers = project(
+        events.where("review_score IS NOT NULL"),
+        *("review_id", "order_id", "review_score", "happened_at AS answered_at", "is_new AS is_new_review"),
+        period=f"explode(array({_PERIOD} - 1, {_PERIOD}))",
     )
-    delivered = project(
-        orders,
-        "order_id",
-        delivered_at="order_delivered_customer_date",
-        days_late=days_between("order_estimated_delivery_date", "order_delivered_customer_date"),
-    ).where("order_id IS NOT NULL AND delivered_at IS NOT NULL")
-
-    answer_period = _period("answered_at")
-    matched = assign(bad.dropDuplicates(), period=f"explode(array({answer_period} - 1, {answer_period}))").join(
-        assign(delivered.dropDuplicates(), period=_period("delivered_at")), ["order_id", "period"]
+    deliveries = project(
+        events.where("review_score IS NULL"), "order_id", "days_late", "is_new", delivered_at="happened_at", period=_PERIOD
     )
-    in_time = matched.where(f"answered_at BETWEEN delivered_at AND delivered_at + INTERVAL {ALERT_DAYS} DAYS")
-    return in_time.selectExpr("review_id", "order_id", "review_score", "delivered_at", "answered_at", "days_late")
+    key = ["order_id", "period"]
+    matched = join_salted(answers, deliveries, key, hot_keys(summarize(answers, *key, size="count(*)"), key, "size"))
+    due = matched.where(f"(is_new OR is_new_review) AND answered_at BETWEEN delivered_at AND delivered_at + {_WINDOW}")
+    return due.select("review_id", "order_id", "review_score", "delivered_at", "answered_at", "days_late")
+
+
+def _earlier_events(warehouse: Warehouse, new: DataFrame) -> DataFrame:
+    """The stored events of the months within a week of a new one."""
+    if not warehouse.exists(EVENTS):
+        return new.where("false")
+    ends = ", ".join(month_key(f"happened_at {sign} {_WINDOW}") for sign in "-+")
+    months = partitions_of(project(new, **{_MONTH: f"explode(array({ends}))"}), _MONTH)
+    return in_partitions(warehouse.read(EVENTS), _MONTH, months)
 
 
 def alert_on_bad_reviews(
     warehouse: Warehouse, reviews: Inbox, orders: Inbox, every: str | None = None
 ) -> StreamingQuery:
     """Append an alert as soon as both a bad review and its delivery have arrived, in either order."""
-    alerts = match_bad_reviews(
-        clean_order_reviews(reviews.read(warehouse.spark, ORDER_REVIEWS)),
-        typed(orders.read(warehouse.spark, ORDERS), ORDERS),
+    events = alert_events(
+        clean_order_reviews(reviews.read(warehouse, STREAM, ORDER_REVIEWS, every)),
+        typed(orders.read(warehouse, STREAM, ORDERS, every), ORDERS),
     )
 
-    def store(rows: DataFrame, batch: int) -> None:
-        warehouse.append(ALERTS, rows, batch=batch)
+    def store(new: DataFrame, batch: int) -> None:
+        # The alerts come first: until they have this batch, the stored events must not.
+        warehouse.append(ALERTS, new_alerts(new, _earlier_events(warehouse, new)), batch=batch)
+        warehouse.append(EVENTS, assign(new, **{_MONTH: month_key("happened_at")}), _MONTH, batch)
 
-    return start_stream(warehouse, "bad_review_alerts", alerts, store, every=every)
+    return start_stream(warehouse, STREAM, first_arrivals(events), store, "update", every)

@@ -8,12 +8,12 @@ from tillhouse.operators.columns import assign, summarize
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row, in the micro-batch in which it first arrives. The stream must run in update mode.
+    """Each distinct row in the micro-batch in which it first arrives, with its ``copies`` there. Needs update mode.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the copies before the shuffle,
     and emits each row that a batch touched. Of those, the new ones are those seen at only one batch time, which Spark
     keeps unchanged when it replays a batch.
     """
     stamped = assign(rows, _batch_time="current_timestamp()")
-    touched = summarize(stamped, *rows.columns, _is_new="min(_batch_time) = max(_batch_time)")
+    touched = summarize(stamped, *rows.columns, copies="count(*)", _is_new="min(_batch_time) = max(_batch_time)")
     return touched.where("_is_new").drop("_is_new")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import hour_start, month_key
+from tillhouse.functions.dates import hour_start
 from tillhouse.functions.text import standardized
 from tillhouse.incremental.orders import UPDATE_RANK
-from tillhouse.incremental.upsert import screen_updates, upsert
+from tillhouse.incremental.upsert import screen_updates
 from tillhouse.layers.bronze import typed
-from tillhouse.operators.columns import project, summarize
+from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import with_overall
 from tillhouse.schemas import ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -18,7 +21,7 @@ from tillhouse.streaming.dedup import first_arrivals
 from tillhouse.streaming.runner import Inbox, start_stream
 
 HOURLY_ORDERS = "live.hourly_orders"
-ORDER_STATUS = "live.order_status"
+STATUS_CHANGES = "live.order_status_changes"
 
 FINAL_STATUSES = ("delivered", "canceled")
 
@@ -33,7 +36,7 @@ def _add_to_hours(warehouse: Warehouse, new_orders: DataFrame, batch: int) -> No
 
 def count_hourly_orders(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep the number of distinct orders per clock hour of purchase. The table gains under 9,000 rows a year."""
-    orders = typed(inbox.read(warehouse.spark, ORDERS), ORDERS)
+    orders = typed(inbox.read(warehouse, "hourly_orders", ORDERS, every), ORDERS)
     placed = project(orders, "order_id", window_start=hour_start("order_purchase_timestamp")).dropna()
 
     def store(new_orders: DataFrame, batch: int) -> None:
@@ -43,22 +46,33 @@ def count_hourly_orders(warehouse: Warehouse, inbox: Inbox, every: str | None =
     return start_stream(warehouse, "hourly_orders", first_arrivals(placed), store, "update", every)
 
 
+def _latest_statuses(warehouse: Warehouse) -> DataFrame:
+    return keep_greatest(warehouse.read(STATUS_CHANGES), ["order_id"], first_by=["batch"])
+
+
+def _upsert_statuses(warehouse: Warehouse, changed: DataFrame, batch: int) -> None:
+    """Append the rows that supersede earlier ones, and fold them in once they outnumber the table's oldest part.
+
+    Each fold thus follows at least as many appended rows as it keeps, so all writing stays proportional to the feed.
+    """
+    warehouse.append(STATUS_CHANGES, assign(changed, batch=f"{batch:d}L"), "batch", batch)
+    sizes = summarize(warehouse.read(STATUS_CHANGES), "batch", size="count(*)")
+    if summarize(sizes, outgrown="sum(size) > 2 * min_by(size, batch)").first().outgrown:
+        warehouse.replace(STATUS_CHANGES, assign(_latest_statuses(warehouse), batch=f"{batch:d}L"), "batch", batch)
+
+
 def track_order_status(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Keep each order's latest status from an out-of-order update feed. Each batch upserts the orders it names."""
-    updates = screen_updates(inbox.read(warehouse.spark, ORDER_UPDATES), ORDER_UPDATES, "order_id").accepted
+    """Keep each order's latest status from an out-of-order update feed, to be read with ``order_statuses``."""
+    text = inbox.read(warehouse, "order_status", ORDER_UPDATES, every)
+    updates = screen_updates(text, ORDER_UPDATES, "order_id").accepted
     statuses = project(
         summarize(updates, "order_id", latest=f"max({UPDATE_RANK})", first_changed_at="min(changed_at)"),
         "order_id",
         order_status=standardized("latest.order_status"),
         first_changed_at="first_changed_at",
         last_changed_at="latest.changed_at",
-        changed_month=month_key("latest.changed_at"),
     )
-
-    def store(changed: DataFrame, _batch: int) -> None:
-        upsert(warehouse, ORDER_STATUS, changed, "order_id", partition_by="changed_month")
-
-    return start_stream(warehouse, "order_status", statuses, store, "update", every)
+    return start_stream(warehouse, "order_status", statuses, partial(_upsert_statuses, warehouse), "update", every)
 
 
 def order_statuses(warehouse: Warehouse, stalled_after_days: int = 14) -> DataFrame:
@@ -66,7 +80,7 @@ def order_statuses(warehouse: Warehouse, stalled_after_days: int = 14) -> DataFr
 
     The flag is worked out on reading, because time passing changes it for orders that no batch names.
     """
-    statuses = with_overall(warehouse.read(ORDER_STATUS), feed_time="max(last_changed_at)")
+    statuses = with_overall(_latest_statuses(warehouse), feed_time="max(last_changed_at)")
     unfinished = f"coalesce(order_status NOT IN {FINAL_STATUSES}, true)"
     silent = f"last_changed_at < feed_time - INTERVAL {stalled_after_days:d} DAYS"
     columns = ("order_id", "order_status", "first_changed_at", "last_changed_at")

@@ -15,21 +15,28 @@ from tillhouse.sources.warehouse import Warehouse, quarantine_of
 from tillhouse.streaming.dedup import first_arrivals
 from tillhouse.streaming.runner import Inbox, start_stream
 
+STREAM = "payments"
 PAYMENTS = "live.payments"
 
 
 def ingest_payments(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Append each distinct cleaned payment once, however late its copies arrive, and quarantine those without a key."""
-    keyless = any_null(*ORDER_PAYMENTS.key)
-    arriving = typed(inbox.read(warehouse.spark, ORDER_PAYMENTS), ORDER_PAYMENTS, raw_record=raw_record(ORDER_PAYMENTS))
-    cleaned = assign(clean_order_payments(arriving), raw_record=f"IF({keyless}, raw_record, NULL)")
+    """Append each distinct cleaned payment once, however late its copies arrive.
+
+    Payments without a key go to quarantine, with the number of ``copies`` that each batch brought.
+    """
+    keyless, text = any_null(*ORDER_PAYMENTS.key), inbox.read(warehouse, STREAM, ORDER_PAYMENTS, every)
+    cleaned = assign(
+        clean_order_payments(typed(text, ORDER_PAYMENTS, raw_record=raw_record(ORDER_PAYMENTS))),
+        raw_record=f"IF({keyless}, raw_record, NULL)",
+        arrived_at=f"IF({keyless}, current_timestamp(), NULL)",
+    )
 
     def store(rows: DataFrame, batch: int) -> None:
         accepted, rejected = screen(rows, {"null_key": keyless})
         appends = [
-            lambda: warehouse.append(PAYMENTS, accepted.drop("raw_record"), batch=batch),
+            lambda: warehouse.append(PAYMENTS, accepted.select(ORDER_PAYMENTS.columns), batch=batch),
             lambda: warehouse.append(quarantine_of(PAYMENTS), rejected, batch=batch),
         ]
         run_together(warehouse.spark, appends)
 
-    return start_stream(warehouse, "payments", first_arrivals(cleaned), store, "update", every)
+    return start_stream(warehouse, STREAM, first_arrivals(cleaned), store, "update", every)

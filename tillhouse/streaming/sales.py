@@ -1,8 +1,8 @@
 """Live daily sales figures from arriving order lines.
 
 A resent line can replace an earlier one, which a streaming aggregation cannot take back. So the lines seen so far are
-kept in an append-only table, and each batch adds the difference it makes to the stored figures. A batch writes only its
-own lines and reads only the months its orders were purchased in.
+kept in an append-only table, and each batch adds the difference it makes to the stored figures. The lines and the
+orders' dates are stored in buckets of the order id, and a batch reads only those of its own orders.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.numbers import money, ratio, total
-from tillhouse.incremental.upsert import in_partitions, partitions_of
+from tillhouse.incremental.upsert import Buckets, in_partitions, partitions_of
 from tillhouse.layers.bronze import typed
 from tillhouse.layers.facts import SALE_ITEM_FAULTS, SALE_ORDER_FAULTS
 from tillhouse.layers.silver import clean_order_items
@@ -20,12 +20,14 @@ from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import passing
 from tillhouse.schemas import ORDER_ITEMS
+from tillhouse.session import staged
 from tillhouse.sources.tables import MONTH
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Inbox, start_stream
 
 DAILY_SALES = "live.daily_sales"
 SEEN_LINES = "live.seen_order_lines"
+ORDER_DATES = "live.order_dates"
 
 
 def daily_changes(seen: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def _update_figures(warehouse: Warehouse, arrived: DataFrame, batch: int) -> Non
     seen = arrived.where("false")
     if warehouse.exists(SEEN_LINES):
         same_months = in_partitions(warehouse.read(SEEN_LINES), MONTH, partitions_of(arrived, MONTH))
-        seen = join_skewed(same_months, arrived.select("order_id").distinct(), "order_id", "left_semi")
+        seen = Buckets.of(warehouse, SEEN_LINES, "order_id").look_up(same_months, arrived)
     changes = daily_changes(seen, arrived)
     if warehouse.exists(DAILY_SALES):
         changes = changes.unionByName(warehouse.read(DAILY_SALES).drop("avg_order_value"))
@@ -65,25 +67,36 @@ def _update_figures(warehouse: Warehouse, arrived: DataFrame, batch: int) -> Non
     warehouse.replace(DAILY_SALES, figures, batch=batch)
 
 
+def _index_order_dates(warehouse: Warehouse) -> Buckets:
+    """Store the purchase dates of the silver orders by bucket, unless that was done for this version of them."""
+    buckets, version = Buckets.of(warehouse, ORDER_DATES, "order_id"), warehouse.version("silver.orders").number
+    if not warehouse.has_batch(ORDER_DATES, version):
+        purchases = project(
+            passing(warehouse.read("silver.orders"), SALE_ORDER_FAULTS),
+            "order_id",
+            "CAST(order_purchase_timestamp AS date) AS purchase_date",
+            f"{month_key('order_purchase_timestamp')} AS {MONTH}",
+        )
+        warehouse.replace(ORDER_DATES, buckets.assign(purchases), buckets.column, batch=version)
+    return buckets
+
+
 def track_daily_sales(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep lines, orders, revenue and average order value per purchase date.
 
-    Lines are dated by the stored silver orders, whose purchase times are taken to be final.
+    Lines are dated by the silver orders as stored when the stream starts, whose purchase times are taken to be final.
     """
-    purchases = project(
-        passing(warehouse.read("silver.orders"), SALE_ORDER_FAULTS),
-        "order_id",
-        "CAST(order_purchase_timestamp AS date) AS purchase_date",
-        f"{month_key('order_purchase_timestamp')} AS {MONTH}",
-    )
-    items = typed(inbox.read(warehouse.spark, ORDER_ITEMS), ORDER_ITEMS).where("order_item_id IS NOT NULL")
+    buckets = _index_order_dates(warehouse)
+    items = typed(inbox.read(warehouse, "daily_sales", ORDER_ITEMS, every), ORDER_ITEMS).dropna(subset=ORDER_ITEMS.key)
     lines = project(items, *ORDER_ITEMS.key, line=f"struct({', '.join(ORDER_ITEMS.columns[2:])})")
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        # The figures come first: until they have this batch, the seen lines must not.
-        if not warehouse.has_batch(DAILY_SALES, batch):
-            _update_figures(warehouse, arrived, batch)
-        warehouse.append(SEEN_LINES, arrived, MONTH, batch)
+    def store(copies: DataFrame, batch: int) -> None:
+        greatest = summarize(copies, *ORDER_ITEMS.key, line="max(line)")
+        dated = join_skewed(greatest, buckets.look_up(warehouse.read(ORDER_DATES), copies), "order_id")
+        with staged(warehouse.spark, dated) as arrived:
+            # The figures come first: until they have this batch, the seen lines must not.
+            if not warehouse.has_batch(DAILY_SALES, batch):
+                _update_figures(warehouse, arrived, batch)
+            warehouse.append(SEEN_LINES, arrived, buckets.column, batch)
 
-    dated_lines = join_skewed(lines, purchases, "order_id")
-    return start_stream(warehouse, "daily_sales", dated_lines, store, every=every)
+    return start_stream(warehouse, "daily_sales", lines, store, every=every)
