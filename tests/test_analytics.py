@@ -124,6 +124,18 @@ def test_plans_stay_in_the_jvm_and_broadcast_only_the_calendar_unchecked(spark,
     assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan)) <= {"order_purchase_time_key"}
 
 
+@pytest.mark.parametrize("view", ["product_ratings", "product_activity"])
+def test_ratings_scan_each_extract_once(spark, messy_dir, view):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(getattr(ExtractMart.open(spark, messy_dir), view)()).partition("Initial Plan")[0]
+    assert sorted(re.findall(r"raw_(\w+)\.parquet", plan)) == ["order_items", "order_reviews", "orders", "products"]
+
+
+def test_orders_by_hour_reads_no_column_after_the_purchase_time(spark, messy_dir):
+    scanned = re.search(r"FileScan parquet \[(.*?)\]", executed_plan(queries.orders_by_hour(spark, messy_dir)))[1]
+    assert re.findall(r"(\w+)#", scanned) == ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
+
+
 def test_the_best_seller_sketch_reads_one_column(spark, messy_dir):
     plan = executed_plan(queries.approx_best_selling_products(spark, messy_dir))
     assert "ReadSchema: struct<product_id:string>" in plan

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tillhouse.operators import columns, dedup, imputation, joins, ordering, pairs
+from tillhouse.operators.companions import Companions
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.screening import screen
 
@@ -148,6 +149,22 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     assert "skew=true" in skewed
 
 
+def test_a_salted_join_bounds_the_largest_task_without_adaptive_execution(spark):
+    lines = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    hot = joins.hot_keys(lines.groupBy("key").count(), "key", "count")
+    static = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, static | {"spark.sql.shuffle.partitions": "32"}):
+        joined = rows_of(joins.join_salted(lines, table, "key", hot, "left"), "*", "spark_partition_id()")
+    assert [row[:3] for row in joined] == rows_of(lines.join(table, "key", "left"))
+    assert max(Counter(row[3] for row in joined).values()) < 0.08 * len(joined)
+
+
+def test_rows_are_repeated_by_their_count(spark):
+    repeated = columns.repeat_rows(frame(spark, "times int", [(0,), (1,), (65_536,), (70_000,), (None,)]), "times")
+    assert rows_of(repeated.groupBy("times").count()) == [(1, 1), (65_536, 65_536), (70_000, 70_000)]
+
+
 def test_label_pairs_match_pairing_every_line(spark, chance):
     baskets = [0 if chance.random() < 0.5 else chance.randint(1, 80) for _ in range(700)]
     lines = [(basket, item, "abcd"[item * item % 7 % 4]) for basket in baskets for item in [chance.randint(0, 150)]]
@@ -176,6 +193,39 @@ def test_a_basket_with_five_billion_pairs_is_counted_without_forming_them(spark)
     assert rows_of(pairs.count_label_pairs(labelled)) == [("a", "a", size * (size - 1) // 2 + 1)]
 
 
+@pytest.mark.parametrize("small_size", [1, 6, 1000])
+def test_companions_match_pairing_every_item(spark, chance, small_size):
+    sizes = [60, 25, 25, 12, *(chance.randint(1, 6) for _ in range(60))]
+    baskets = [sorted(chance.sample(range(70), size)) for size in sizes] + [range(100, 110)] * 2 + [[200, 201]] * 2
+    counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    links = defaultdict(list)
+    for (one, other), count in sorted(counts.items(), key=lambda entry: (-entry[1], entry[0])):
+        if count >= 2:
+            links[one].append((one, other, count, len(links[one]) + 1))
+
+    members = frame(spark, "basket int, item int", [(b, item) for b, items in enumerate(baskets) for item in items])
+    companions = Companions.of(members, small_size)
+    assert rows_of(companions.best(3)) == sorted(link for ranked in links.values() for link in ranked[:3])
+    assert rows_of(companions.link_counts()) == sorted((item, len(ranked)) for item, ranked in links.items())
+    edges = rows_of(companions.spanning_edges())
+    group = {item: {item} for item in links}
+    for one, other in edges:
+        group.update(dict.fromkeys(merged := group[one] | group[other], merged))
+    assert all(counts[edge] >= 2 for edge in edges)
+    assert all(link[1] in group[item] for item, ranked in links.items() for link in ranked)
+
+
+def test_three_baskets_that_share_a_hundred_thousand_items_form_no_pairs(spark):
+    size = 100_000
+    members = spark.range(3 * size).selectExpr("id % 3 AS basket", "id DIV 3 AS item")
+    companions = Companions.of(members.union(spark.range(7, 9).selectExpr("3", "id")))
+    best = rows_of(companions.best(3))
+    assert len(best) == 3 * size
+    assert best[:3] + best[21:24] == [(0, 1, 3, 1), (0, 2, 3, 2), (0, 3, 3, 3), (7, 0, 3, 2), (7, 1, 3, 3), (7, 8, 4, 1)]
+    assert rows_of(companions.link_counts().groupBy("link_count").count()) == [(size - 1, size)]
+    assert companions.spanning_edges().count() == size
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     edges = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1050)] + [(-2, -1)]
     members = defaultdict(set)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.mart import Mart
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.columns import project, summarize
-from tillhouse.operators.components import both_directions, connected_components
+from tillhouse.operators.companions import Companions
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_skewed, with_overall
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.pairs import count_label_pairs, repeated_pairs
-from tillhouse.session import materialize, scratch_table
+from tillhouse.operators.pairs import count_label_pairs
+from tillhouse.session import materialize, shuffle_partitions
 
 
 def basket_pairs(mart: Mart) -> DataFrame:
@@ -39,8 +40,7 @@ def product_baskets(mart: Mart) -> DataFrame:
 def bought_together(mart: Mart, count: int = 3) -> DataFrame:
     """Each product's most frequent companions in at least two orders, with confidence and lift. Units count once."""
     members = product_baskets(mart)
-    links = both_directions(repeated_pairs(members), "baskets").toDF("product_id", "companion_id", "shared_orders")
-    best = top_per_group(links, "product_id", "shared_orders DESC, companion_id", count, "companion_rank")
+    best = Companions.of(members).best(count).toDF("product_id", "companion_id", "shared_orders", "companion_rank")
     holding = summarize(members, "item", baskets="count(*)")
     best = best.join(holding.toDF("product_id", "with_product"), "product_id")
     best = join_skewed(best, holding.toDF("companion_id", "with_companion"), "companion_id")
@@ -58,9 +58,9 @@ def bought_together(mart: Mart, count: int = 3) -> DataFrame:
 
 def product_affinity_groups(mart: Mart) -> DataFrame:
     """Groups of products joined by chains of links, where a link is two products sharing at least two orders."""
-    links = scratch_table(repeated_pairs(product_baskets(mart)).drop("baskets"))
-    degrees = summarize(both_directions(links), "node", link_count="count(*)")
-    members = materialize(connected_components(links).join(degrees, "node"))
+    companions = Companions.of(product_baskets(mart))
+    degrees = companions.link_counts().toDF("node", "link_count")
+    members = materialize(connected_components(companions.spanning_edges()).join(degrees, "node"))
     groups = summarize(members, "component", group_id="min(node)", group_size="count(*)")
     grouped = join_skewed(members, groups, "component")
     return grouped.selectExpr("node AS product_id", "group_id", "group_size", "link_count")
@@ -85,8 +85,7 @@ def frequent_category_bundles(mart: Mart, min_baskets: int = 5, min_support: flo
         itemsets = project(mixed.where("false"), "items", freq="0L")
     else:
         # FPGrowth rounds its support up to a count; aiming half a basket low makes that count exactly ``needed``.
-        partitions = int(mart.spark.conf.get("spark.sql.shuffle.partitions"))
-        miner = FPGrowth(minSupport=(needed - 0.5) / mixed_count, numPartitions=partitions)
+        miner = FPGrowth(minSupport=(needed - 0.5) / mixed_count, numPartitions=shuffle_partitions(mart.spark))
         itemsets = miner.fit(mixed).freqItemsets
     return project(
         itemsets.where("size(items) >= 2"),

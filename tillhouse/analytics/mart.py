@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.functions.dates import NO_DATE_KEY
+from tillhouse.functions.dates import NO_DATE_KEY, month_of_date_key
+from tillhouse.functions.numbers import total
 from tillhouse.layers import facts, repairs
 from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar, dim_time, named_zips
 from tillhouse.layers.silver import Silver, translate_categories
-from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.operators.columns import assign, named, project, standardize_text, summarize, union_all
 from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.screening import first_fault, passing
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.tables import MONTH
 from tillhouse.sources.warehouse import Warehouse
 
 _LINE_COLUMNS = ("order_id", "customer_key", "product_key", "seller_key", *facts.SALE_DATES, "price", "freight_value")
 _ORDER_COLUMNS = ("order_id", "customer_key", "order_purchase_time_key")
 _LINE_MEASURES = {"line_count": "1L", "revenue": "price", "freight": "freight_value"}
 _REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_length")
-_HEADER_COLUMNS = (
-    "order_id",
-    "order_status",
-    "order_purchase_timestamp",
-    "time_to_approve_hours",
-    "purchase_time_key AS order_purchase_time_key",
-)
+_PURCHASE_COLUMNS = ("order_id", "order_status", "order_purchase_timestamp")
+_HEADER_COLUMNS = (*_PURCHASE_COLUMNS, "time_to_approve_hours", "purchase_time_key AS order_purchase_time_key")
+_SUMMED_REVIEWS = {name: f"sum({name})" for name in facts.REVIEW_TOTALS}
+
+
+def _among(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
+    return join_skewed(rows, order_ids, "order_id", "left_semi") if "order_id" in rows.columns else rows
 
 
 class Mart(ABC):
@@ -52,6 +56,10 @@ class Mart(ABC):
     def paid_orders(self) -> DataFrame:
         """The order totals that have a ``payment_type``, with it."""
 
+    @abstractmethod
+    def of_orders(self, order_ids: DataFrame) -> Mart:
+        """The same views for a few stored ``order_ids``. Other orders' rows are left out as soon as they are read."""
+
     @abstractmethod
     def headers(self) -> DataFrame:
         """Dated orders: order_id, customer_key, status, purchase time and its date key, and hours to approval."""
@@ -66,7 +74,11 @@ class Mart(ABC):
 
     @abstractmethod
     def order_products(self) -> DataFrame:
-        """Each order's distinct products, sold or not: order_id, product_key, product_id (both null if unknown)."""
+        """The products on each order, sold or not: order_id, product_key, product_id (both null if unknown)."""
+
+    @abstractmethod
+    def product_activity(self) -> DataFrame:
+        """Per product_key: each seller_key's lines and revenue, and a row with review_count and score_sum if known."""
 
     @abstractmethod
     def customers(self) -> DataFrame:
@@ -88,6 +100,18 @@ class Mart(ABC):
         """Real products: product_key, product_id."""
         return self.product_categories().drop("product_category_name")
 
+    def purchases(self) -> DataFrame:
+        """Dated orders: order_id, order_status, order_purchase_timestamp."""
+        return self.headers().select(*_PURCHASE_COLUMNS)
+
+    def lines_since(self, first_date_key: str) -> DataFrame:
+        """The ``lines`` purchased on or after a day."""
+        return self.lines().where(f"order_purchase_time_key >= {first_date_key}")
+
+    def review_totals(self) -> DataFrame:
+        """Known orders with reviews: order_id, review_count, score_sum."""
+        return facts.review_totals(self.reviews())
+
     def sales(self) -> DataFrame:
         """The columns of ``order_totals`` at whatever grain is cheapest, for questions that only add them up."""
         return self.order_totals()
@@ -102,22 +126,34 @@ class Mart(ABC):
         return rows.join(days.hint("broadcast"), "order_purchase_time_key")
 
     def product_ratings(self) -> DataFrame:
-        """Per product, review_count and score_sum of its orders. Reviews are summed first, so nothing multiplies."""
-        per_order = summarize(self.reviews(), "order_id", review_count="count(*)", score_sum="sum(review_score)")
-        linked = repairs.link_to_products(per_order, self.order_products())
-        totals = {"review_count": "sum(review_count)", "score_sum": "sum(score_sum)"}
-        return summarize(linked, "product_key", "product_id", **totals)
+        """Per product_id, the review_count and score_sum of its orders. Orphans go to the unknown member.
+
+        Reviews are summed per order first, so nothing multiplies. Finding the orders without lines would take an outer
+        join that cannot split a large order, or a second pass over the lines. Instead every order is credited to the
+        unknown member, and each order with lines takes that back.
+        """
+        totals, pair = self.review_totals(), ["order_id", "product_id"]
+        products_and_orders = self.order_products().groupingSets([pair, ["order_id"]], *pair)
+        signs = products_and_orders.agg(*named(sign="1 - 2 * grouping(product_id)"))
+        entries = union_all([join_skewed(signs, totals, "order_id"), assign(totals, sign="1")])
+        product = f"coalesce(product_id, '{repairs.UNKNOWN_PRODUCT_ID}') AS product_id"
+        return summarize(entries, product, **{name: f"sum(sign * {name})" for name in facts.REVIEW_TOTALS})
 
 
 class StoredMart(Mart):
-    """The views over a loaded and repaired gold layer: the way to ask many questions of the same data."""
+    """The views over one release of the gold layer: the way to ask many questions of the same data."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, order_ids: DataFrame | None = None):
         self.spark = warehouse.spark
-        self._warehouse = warehouse
+        self._warehouse = warehouse.snapshot()
+        self._order_ids = order_ids
 
     def _gold(self, table: str, *columns: str) -> DataFrame:
-        return self._warehouse.read(f"gold.{table}").selectExpr(*columns)
+        rows = self._warehouse.read(f"gold.{table}")
+        return (rows if self._order_ids is None else _among(rows, self._order_ids)).selectExpr(*columns)
+
+    def of_orders(self, order_ids: DataFrame) -> Mart:
+        return StoredMart(self._warehouse, order_ids)
 
     def _paid_lines(self) -> DataFrame:
         types = self._gold("dim_payment_type", "payment_key", "payment_type")
@@ -131,9 +167,12 @@ class StoredMart(Mart):
         return self._gold("dim_time", *schemas.LAYOUTS["gold.dim_time"])
 
     def lines(self) -> DataFrame:
-        lines = self._gold("fact_sales", *_LINE_COLUMNS)
+        lines = self._gold("fact_sales", *_LINE_COLUMNS, MONTH)
         return assign(lines, order_delivered_time_key=f"coalesce(order_delivered_time_key, {NO_DATE_KEY})")
 
+    def lines_since(self, first_date_key: str) -> DataFrame:
+        return super().lines_since(first_date_key).where(f"{MONTH} >= {month_of_date_key(first_date_key)}")
+
     def order_totals(self) -> DataFrame:
         return summarize(self.lines(), *_ORDER_COLUMNS, **facts.LINE_TOTALS)
 
@@ -159,6 +198,11 @@ class StoredMart(Mart):
     def order_products(self) -> DataFrame:
         return self._gold("bridge_order_products", "*")
 
+    def product_activity(self) -> DataFrame:
+        sold = summarize(self.lines(), "product_key", "seller_key", lines="count(*)", revenue=total("price"))
+        reviewed = join_skewed(self.order_products().where("product_key IS NOT NULL"), self.review_totals(), "order_id")
+        return union_all([sold, summarize(reviewed, "product_key", **_SUMMED_REVIEWS)])
+
     def customers(self) -> DataFrame:
         return self._gold("dim_customer", "customer_key", "customer_unique_id", "customer_state")
 
@@ -192,10 +236,15 @@ class ExtractMart(Mart):
         """Over a folder of Parquet extracts, with the default calendar."""
         return cls(Extracts(spark, source_dir))
 
-    @cached_property
+    @property
     def _orders(self) -> DataFrame:
         return project(self.silver.table(schemas.ORDERS), "*", customer_key="customer_id")
 
+    def of_orders(self, order_ids: DataFrame) -> Mart:
+        narrowed = copy(self)
+        narrowed.silver = Silver(self.silver.text, lambda source: _among(self.silver.bronze(source), order_ids))
+        return narrowed
+
     def days(self) -> DataFrame:
         return dim_time(self.spark, self.calendar)
 
@@ -208,8 +257,12 @@ class ExtractMart(Mart):
         return facts.order_totals(items, self._orders, "customer_key", "order_purchase_time_key")
 
     def paid_orders(self) -> DataFrame:
-        types = repairs.first_payment_types(self.silver.table(schemas.ORDER_PAYMENTS))
-        return self.order_totals().join(types, "order_id")
+        payments = standardize_text(self.silver.leading(schemas.ORDER_PAYMENTS, "payment_type"), ["payment_type"])
+        return self.order_totals().join(repairs.first_payment_types(payments), "order_id")
+
+    def purchases(self) -> DataFrame:
+        orders = standardize_text(self.silver.leading(schemas.ORDERS, "order_purchase_timestamp"), ["order_status"])
+        return passing(orders, facts.HEADER_FAULTS).select(*_PURCHASE_COLUMNS)
 
     def headers(self) -> DataFrame:
         headers = facts.order_headers(self.silver.table(schemas.ORDERS))
@@ -225,8 +278,28 @@ class ExtractMart(Mart):
         reviews = facts.order_reviews(self.silver.table(schemas.ORDER_REVIEWS), self._orders)
         return reviews.selectExpr(*_REVIEW_COLUMNS)
 
+    def review_totals(self) -> DataFrame:
+        known = self.silver.leading(schemas.ORDERS, "order_id")
+        return facts.review_totals(self.silver.table(schemas.ORDER_REVIEWS)).join(known, "order_id")
+
     def order_products(self) -> DataFrame:
-        return repairs.order_products(self.silver.table(schemas.ORDER_ITEMS), self.products())
+        items = project(self.silver.leading(schemas.ORDER_ITEMS, "product_id"), "order_id", product_key="product_id")
+        return join_skewed(items, self.products(), "product_key", "left")
+
+    def product_activity(self) -> DataFrame:
+        # One pass over the lines serves both halves, and products are looked up only once they are summed.
+        reviewed = self._orders.join(facts.review_totals(self.silver.table(schemas.ORDER_REVIEWS)), "order_id", "left")
+        lines = project(
+            join_skewed(self.silver.table(schemas.ORDER_ITEMS), reviewed, "order_id"),
+            f"stack(2, seller_id, IF({first_fault(facts.SALE_FAULTS)} IS NULL, price, NULL), NULL, NULL, NULL,"
+            " NULL, NULL, order_id, review_count, score_sum) AS (seller_key, price, order_id, review_count, score_sum)",
+            product_key="product_id",
+        ).where("price IS NOT NULL OR review_count IS NOT NULL")
+        keys = ("product_key", "seller_key")
+        once = summarize(lines, *keys, "order_id", *facts.REVIEW_TOTALS, lines="count(price)", revenue="sum(price)")
+        summed = summarize(once, *keys, lines="sum(lines)", revenue=total("revenue"), **_SUMMED_REVIEWS)
+        named_products = join_skewed(summed, self.products(), "product_key", "left")
+        return assign(named_products, **{name: f"IF(product_id IS NULL, NULL, {name})" for name in _SUMMED_REVIEWS})
 
     def customers(self) -> DataFrame:
         accounts = self.silver.table(schemas.CUSTOMERS)
@@ -243,11 +316,11 @@ class ExtractMart(Mart):
         )
 
     def products(self) -> DataFrame:
-        return self.silver.kept(schemas.PRODUCTS).selectExpr("product_id AS product_key", "product_id")
+        return self.silver.leading(schemas.PRODUCTS, "product_id").selectExpr("product_id AS product_key", "product_id")
 
     def product_categories(self) -> DataFrame:
         lookup = self.silver.bronze(schemas.CATEGORY_TRANSLATION)
-        translated = translate_categories(self.silver.kept(schemas.PRODUCTS), lookup)
+        translated = translate_categories(self.silver.leading(schemas.PRODUCTS, "product_category_name"), lookup)
         category = "product_category_name_english AS product_category_name"
         return repairs.fill_category(translated.selectExpr("product_id AS product_key", "product_id", category))
 

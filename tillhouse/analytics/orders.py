@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.mart import Mart
 from tillhouse.functions.numbers import mean, total
 from tillhouse.operators.columns import summarize
+from tillhouse.session import scratch_table
 
 CANCELED = "canceled"
 
@@ -19,9 +20,9 @@ def payment_type_usage(mart: Mart) -> DataFrame:
 
 
 def canceled_by_payment_type(mart: Mart) -> DataFrame:
-    """Sold lines of canceled orders per payment type, most first."""
-    canceled = mart.headers().where(f"order_status = '{CANCELED}'").select("order_id")
-    lines = summarize(mart.paid_orders().join(canceled, "order_id"), "payment_type", canceled_orders="sum(line_count)")
+    """Sold lines of canceled orders per payment type, most first. Only those orders' lines and payments are summed."""
+    canceled = scratch_table(mart.purchases().where(f"order_status = '{CANCELED}'").select("order_id"))
+    lines = summarize(mart.of_orders(canceled).paid_sales(), "payment_type", canceled_orders="sum(line_count)")
     return lines.orderBy(F.desc("canceled_orders"), "payment_type")
 
 
@@ -41,5 +42,5 @@ def approval_time_by_payment_type(mart: Mart) -> DataFrame:
 
 def orders_by_hour(mart: Mart) -> DataFrame:
     """Orders per hour of the day, busiest first."""
-    hours = summarize(mart.headers(), "hour(order_purchase_timestamp) AS hour_of_day", total_orders="count(*)")
+    hours = summarize(mart.purchases(), "hour(order_purchase_timestamp) AS hour_of_day", total_orders="count(*)")
     return hours.orderBy(F.desc("total_orders"), "hour_of_day")

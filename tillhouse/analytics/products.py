@@ -55,9 +55,8 @@ def product_revenue_concentration(mart: Mart, share: float = 0.1) -> DataFrame:
 
 def lowest_rated_products(mart: Mart, count: int = 10, more_reviews_than: int = 5) -> DataFrame:
     """The products with the lowest whole-number mean score. The unknown member competes like any other."""
-    ratings = summarize(mart.product_ratings(), "product_id", reviews="sum(review_count)", scores="sum(score_sum)")
-    qualified = ratings.where(f"reviews > {more_reviews_than:d}")
-    rated = project(qualified, "product_id", avg_rating=whole_quotient("scores", "reviews"))
+    qualified = mart.product_ratings().where(f"review_count > {more_reviews_than:d}")
+    rated = project(qualified, "product_id", avg_rating=whole_quotient("score_sum", "review_count"))
     return rated.orderBy("avg_rating", "product_id").limit(count)
 
 
@@ -69,7 +68,7 @@ def dead_inventory(mart: Mart, as_of: datetime | None = None, months: int = 6) -
     as_of = as_of or datetime.combine(mart.calendar.end, time.min)
     cut_off = f"TIMESTAMP_NTZ '{as_of}' - INTERVAL {months:d} MONTHS"
     # The bound on the date key reaches the scan, which the one on the calendar's date cannot.
-    recent = mart.lines().where(f"order_purchase_time_key >= {date_key(cut_off)}")
+    recent = mart.lines_since(date_key(cut_off))
     alive = mart.on_calendar(recent).where(f"full_date >= {cut_off}").select("product_key").distinct()
     dead = mart.product_categories().join(alive, "product_key", "left_anti").drop("product_key")
     return dead.union(mart.spark.sql(f"SELECT '{UNKNOWN_PRODUCT_ID}', '{UNKNOWN_CATEGORY}'"))

@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import ratio, total, whole_quotient
 from tillhouse.operators.columns import summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ordering import rank_descending
+from tillhouse.session import materialize
 
 
 def risky_sellers(mart: Mart, count: int = 10, rating_below: int = 3) -> DataFrame:
@@ -20,8 +21,10 @@ def risky_sellers(mart: Mart, count: int = 10, rating_below: int = 3) -> DataFra
     such review and ranks the sellers; ``true_revenue`` counts it once. Counts are multiplied instead of rows, so a best
     seller's lines never meet its reviews one by one.
     """
-    sold = summarize(mart.lines(), "seller_key", "product_key", lines="count(*)", revenue=total("price"))
-    rated = join_skewed(sold, mart.product_ratings(), "product_key", "left")
+    activity = materialize(mart.product_activity())
+    sold = activity.where("lines > 0").select("seller_key", "product_key", "lines", "revenue")
+    ratings = activity.where("review_count > 0").select("product_key", "review_count", "score_sum")
+    rated = join_skewed(sold, ratings, "product_key", "left")
     lines, reviews = "CAST(lines AS decimal(17,0))", "CAST(review_count AS decimal(17,0))"
     sellers = summarize(
         rated,

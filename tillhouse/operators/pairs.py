@@ -44,7 +44,7 @@ def count_label_pairs(lines: DataFrame) -> DataFrame:
     return summarize(within_slices.unionByName(across_slices), "first_label", "second_label", pairs="sum(pairs)")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def count_meetings(members: DataFrame) -> DataFrame:
     """Count the baskets in which two items meet. An item only ever faces one of its basket's ``tiles`` at a time."""
     own_tile, every_tile = "pmod(xxhash64(item), tiles)", "explode(sequence(0, tiles - 1))"
     firsts = project(members, "basket", first_item="item", first_tile=own_tile, second_tile=every_tile)
@@ -65,14 +65,14 @@ def repeated_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """
     large = materialize(summarize(members, "basket", size="count(*)").where(f"size > {tile_size:d}"))
     if large.isEmpty():
-        return _meetings(assign(members, tiles="1L")).where("baskets >= 2")
+        return count_meetings(assign(members, tiles="1L")).where("baskets >= 2")
 
     sized = join_skewed(members, large, "basket", "left")
     in_large = materialize(sized.where("size IS NOT NULL"))
     sat_out = summarize(in_large, "item", skipped="max(struct(size, basket))")
     remaining = join_skewed(in_large, sat_out, "item").where("basket <> skipped.basket").drop("skipped")
     playing = sized.where("size IS NULL").unionByName(remaining)
-    met = _meetings(assign(playing, tiles=f"ceil(coalesce(size, 1) / {tile_size:d})"))
+    met = count_meetings(assign(playing, tiles=f"ceil(coalesce(size, 1) / {tile_size:d})"))
 
     # Only the smaller of the two skipped baskets can hold both items, and it is known to hold one of them.
     for side in ("first", "second"):
