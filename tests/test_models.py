@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -118,28 +118,44 @@ def test_the_forecast_recovers_trend_and_weekdays_without_seeing_the_future(spar
         assert predicted == pytest.approx(truth(day) if category == "toys" else 0, rel=0.03)
 
 
-def test_recommendations_find_more_later_purchases_than_best_sellers_do(spark, large_sample_dir):
-    purchases = recommendations.purchases(Silver.open(spark, large_sample_dir))
-    owned, bought_later = defaultdict(set), defaultdict(set)
-    for person, product, _, day in purchases.collect():
-        (owned if day < 20180401 else bought_later)[person].add(product)
-    offers = defaultdict(list)
-    for row in rows_of(recommendations.product_recommendations(purchases.where("order_purchase_time_key < 20180401"))):
-        offers[row[0]].append(row[2])
+def _history(spark, rows):
+    return frame(spark, "customer_unique_id string, product_id string, category string, order_purchase_time_key int", rows)
 
-    assert offers.keys() == owned.keys()
-    assert all(len(set(products) - owned[person]) == len(products) <= 5 for person, products in offers.items())
-    leaders = [product for product, _ in Counter(p for products in owned.values() for p in products).most_common(50)]
-    popular = {person: [product for product in leaders if product not in owned[person]][:5] for person in owned}
 
-    def hits(suggested):
-        return sum(len(bought_later[person].intersection(products)) for person, products in suggested.items())
+def test_hits_are_later_first_purchases_among_offers_made_without_them(spark):
+    earlier = [("ann", "hit"), ("bo", "hit"), ("bo", "rare"), ("cy", "hit")]
+    later = [("ann", "rare"), ("ann", "rare"), ("ann", "hit"), ("cy", "launched later"), ("newcomer", "hit")]
+    history = [(*row, "toys", 20180630) for row in earlier] + [(*row, "toys", 20180701) for row in later]
+    assert rows_of(recommendations.evaluate_recommendations(_history(spark, history))) == [
+        ("best_sellers", 2, 1, 2, 0.5),
+        ("category_taste", 2, 1, 2, 0.5),
+    ]
+
+
+@pytest.mark.parametrize("loyalty", [0.0, 0.9])
+def test_the_prior_follows_how_loyal_buyers_are_to_a_category(spark, loyalty):
+    chance = random.Random(3)
+    bought = [(person, person % 8 if chance.random() < loyalty else chance.randrange(8)) for person in [*range(300)] * 6]
+    history = [(f"u{person}", f"p{shelf}-{chance.randrange(50)}", f"c{shelf}") for person, shelf in bought]
+    prior = recommendations.Recommender(_history(spark, history)).fit_prior()
+    assert prior <= 1 if loyalty else prior >= 64
+
 
-    assert hits(offers) > hits(popular)
+@pytest.mark.usefixtures("many_slices")
+def test_no_task_gets_most_candidates_of_a_buyer_with_a_third_of_all_purchases(spark):
+    history = spark.range(15_000).selectExpr(
+        "IF(id < 5000, 'collector', string(id)) AS customer_unique_id", "string(id % 5002) AS product_id", "'' AS category"
+    )
+    model = recommendations.Recommender(history)
+    starts = frame(spark, "customer_unique_id string, first_place long", [("collector", 1)])
+    tasks = Counter(in_order(model._first_unowned(starts, model._best_sellers, 5), "spark_partition_id()"))
+    assert max(tasks.values()) < 0.2 * tasks.total()
+    offers = model.recommend(5, 30.0).where("customer_unique_id = 'collector'")
+    assert rows_of(offers, "product_id") == [("5000",), ("5001",)]
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
-    chance = random.Random(2)
+    chance, prior = random.Random(2), 30.0
     products = [int(chance.paretovariate(0.4)) % 90 for _ in range(900)]
     persons = [0 if chance.random() < 0.2 else chance.randint(1, 150) for _ in products]
     owned = {(f"u{person}", f"p{product:02d}", f"c{product % 11}") for person, product in zip(persons, products)}
@@ -149,8 +165,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     for person in {row[0] for row in owned}:
         liked = Counter(category for buyer, _, category in owned if buyer == person)
         scores = {
-            product: (count * (recommendations.PRIOR_PRODUCTS / len(owned)) + liked[category] * count / sold[category])
-            / (liked.total() + recommendations.PRIOR_PRODUCTS)
+            product: (count * (prior / len(owned)) + liked[category] * count / sold[category])
+            / (liked.total() + prior)
             for (product, category), count in buyers.items()
             if (person, product, category) not in owned
         }
@@ -158,6 +174,6 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         expected += [(person, place, product, scores[product]) for place, product in enumerate(best, 1)]
 
     history = frame(spark, "customer_unique_id string, product_id string, category string", owned)
-    result = recommendations.product_recommendations(history)
+    result = recommendations.product_recommendations(history, prior=prior)
     assert_same_rows(in_order(result.drop("reason")), expected)
     assert set(in_order(result, "reason")) == {("best_seller",), ("own_category",)}

@@ -42,3 +42,8 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five products to offer each buyer next."""
     return recommendations.product_recommendations(recommendations.purchases(Silver.open(spark, source_dir)))
+
+
+def evaluate_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hit rates of the recommendations and of plain best sellers on the purchases from July 2018 on."""
+    return recommendations.evaluate_recommendations(recommendations.purchases(Silver.open(spark, source_dir)))

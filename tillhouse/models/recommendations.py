@@ -7,76 +7,117 @@ regular the best of their own categories. The best products are found exactly, w
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import deep_cleaned
 from tillhouse.layers.facts import sale_lines
 from tillhouse.layers.silver import Silver
 from tillhouse.operators.columns import assign, project, summarize, union_all
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import hot_keys, join_salted, join_skewed, with_overall
 from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.session import materialize
 
-# The marketplace's mix of categories weighs as much as this many of a buyer's own products.
-PRIOR_PRODUCTS = 30
+# The marketplace's mix of categories may weigh as much as this many of a buyer's own products.
+PRIOR_CHOICES = tuple(2.0**power for power in range(-1, 11))
+HELD_OUT_FROM = date(2018, 7, 1)
 
 BUYER = "customer_unique_id"
 
 
 def purchases(silver: Silver) -> DataFrame:
     """Who bought which known product when: customer_unique_id, product_id, category, order_purchase_time_key."""
-    persons = silver.table(schemas.CUSTOMERS).where(f"{BUYER} IS NOT NULL").select("customer_id", BUYER)
+    persons = silver.leading(schemas.CUSTOMERS, BUYER).where(f"{BUYER} IS NOT NULL").select("customer_id", BUYER)
     orders = join_skewed(silver.table(schemas.ORDERS), persons, "customer_id")
     category = f"coalesce(trim({deep_cleaned('product_category_name')}), '')"
-    products = project(silver.kept(schemas.PRODUCTS), "product_id", category=category)
+    products = project(silver.leading(schemas.PRODUCTS, "product_category_name"), "product_id", category=category)
     lines = join_skewed(sale_lines(silver.table(schemas.ORDER_ITEMS), orders, BUYER), products, "product_id")
     return lines.selectExpr(BUYER, "product_id", "category", "order_purchase_time_key")
 
 
-def _best_sellers(owned: DataFrame) -> DataFrame:
-    """Products by ``place`` in popularity, with the ``prior`` weight that they have for every buyer."""
-    prior = f"count(*) * {PRIOR_PRODUCTS / max(owned.count(), 1)}D"
-    products = summarize(owned, "product_id", "category", buyers="count(*)", prior=prior)
-    return number_rows(products, [F.desc("buyers"), "product_id"], "place")
-
-
-def _category_picks(owned: DataFrame, buyers: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
-    """The leading products of each buyer's own categories whose ``taste`` weight lifts them over the buyer's bar."""
-    shelves = number_rows(best_sellers.drop("place"), ["category", F.desc("buyers"), "product_id"], "place")
-    categories = summarize(shelves, "category", first_place="min(place)", last_place="max(place)", sold="sum(buyers)")
-    tastes = join_skewed(summarize(owned, BUYER, "category", liked="count(*)"), buyers, BUYER)
-    places = f"explode(sequence(first_place, least(last_place, first_place + liked + {count:d} - 1)))"
-    wanted = assign(join_skewed(tastes, categories, "category").drop("category"), place=places)
-    return assign(join_skewed(wanted, shelves, "place"), taste="liked * buyers / sold").where("prior + taste >= bar")
-
-
-def product_recommendations(history: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` likeliest products that each buyer in ``history`` does not own, with their chance as ``score``.
-
-    ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
+class Recommender:
+    """The model for one history of ``purchases``. It learns from nothing else."""
+
+    def __init__(self, history: DataFrame):
+        self.owned = materialize(history.select(BUYER, "product_id", "category").distinct())
+        products = materialize(summarize(self.owned, "product_id", "category", buyers="count(*)"))
+        self._best_sellers = number_rows(products, [F.desc("buyers"), "product_id"], "place")
+        self._shelves = number_rows(products, ["category", F.desc("buyers"), "product_id"], "place")
+        self._categories = summarize(self._shelves, "category", first_place="min(place)", sold="sum(buyers)")
+        self._buyers = materialize(summarize(self.owned, BUYER, products="count(*)"))
+        self._busiest = hot_keys(self._buyers, BUYER, "products")
+        self._tastes = summarize(self.owned, BUYER, "category", liked="count(*)")
+        self._all_sold = max(self.owned.count(), 1)
+
+    def fit_prior(self) -> float:
+        """The one of ``PRIOR_CHOICES`` that best predicts each purchase's category from the buyer's other purchases."""
+        tastes = join_skewed(self._tastes.join(self._buyers.where("products > 1"), BUYER), self._categories, "category")
+        chance = f"(liked - 1 + {{0}}D * sold / {self._all_sold}) / (products - 1 + {{0}}D)"
+        fits = tastes.selectExpr([f"coalesce(sum(liked * ln({chance.format(prior)})), 0)" for prior in PRIOR_CHOICES])
+        return max(zip(fits.first(), PRIOR_CHOICES))[1]
+
+    def _first_unowned(self, lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
+        """The first ``count`` of the numbered ``products`` that a buyer does not own, from each (buyer, first_place) on.
+
+        Each of them lies at most ``count`` places after the start or after an owned product. So the candidates come from
+        the owned rows, wherever those are, and no task walks the whole list of a buyer who owns very much.
+        """
+        taken = join_skewed(self.owned, products.select("product_id", "place"), "product_id").select(BUYER, "place")
+        anchors = assign(taken, is_owned="true").union(project(lists, BUYER, "first_place - 1", "false"))
+        following = project(anchors, BUYER, "place", "is_owned", step=f"explode(sequence(int(NOT is_owned), {count:d}))")
+        places = summarize(following, BUYER, "place + step AS place", is_owned="bool_or(step = 0)")
+        return join_skewed(places.where("NOT is_owned"), products, "place")
+
+    def best_sellers(self, count: int) -> DataFrame:
+        """The ``count`` most bought products that each buyer does not own: the baseline."""
+        unowned = self._first_unowned(assign(self._buyers, first_place="1L"), self._best_sellers, count)
+        return top_per_group(unowned, BUYER, "place", count, "recommendation_rank")
+
+    def recommend(self, count: int, prior: float) -> DataFrame:
+        """The ``count`` likeliest products that each buyer does not own, with their chance as ``score``.
+
+        ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
+        """
+        tastes = join_skewed(self._tastes, self._categories, "category")
+        offers = union_all([self.best_sellers(count), self._first_unowned(tastes, self._shelves, count)])
+        candidates = offers.select(BUYER, "product_id", "category", "buyers").distinct()
+        described = join_skewed(candidates, tastes, [BUYER, "category"], "left")
+        weighed = assign(
+            join_salted(described, self._buyers, BUYER, self._busiest),
+            general=f"buyers * {prior / self._all_sold}D",
+            personal="coalesce(liked * buyers / sold, 0)",
+        )
+        scored = assign(weighed, score=f"(general + personal) / (products + {prior}D)")
+        best = top_per_group(scored, BUYER, "score DESC, product_id", count, "recommendation_rank")
+        reason = "IF(personal > general, 'own_category', 'best_seller')"
+        return project(best, BUYER, "recommendation_rank", "product_id", "score", reason=reason)
+
+
+def product_recommendations(history: DataFrame, count: int = 5, prior: float | None = None) -> DataFrame:
+    """What to offer each buyer in ``history``. Unless it is given, the weight of the ``prior`` is fitted to it too."""
+    model = Recommender(history)
+    return model.recommend(count, prior or model.fit_prior())
+
+
+def evaluate_recommendations(history: DataFrame, held_out_from: date = HELD_OUT_FROM, count: int = 5) -> DataFrame:
+    """How many of the products that earlier buyers first bought from ``held_out_from`` on were among their offers.
+
+    One row for the model and one for plain best sellers. Both, and the model's prior, see only the earlier purchases.
     """
-    owned = materialize(history.select(BUYER, "product_id", "category").distinct())
-    best_sellers = _best_sellers(owned)
-
-    # A list holds ``count`` products that a buyer does not own within its first ``count`` places plus those they do.
-    # The last of these best sellers sets the bar that any other product has to reach.
-    depths = summarize(owned, BUYER, products="count(*)", depth=f"count(*) + {count:d}")
-    barred = join_skewed(depths, project(best_sellers, depth="place", bar="prior"), "depth", "left")
-    buyers = materialize(assign(barred, bar="coalesce(bar, 0)"))
-
-    candidate = (BUYER, "product_id", "products", "prior")
-    popular = join_skewed(assign(buyers, place="explode(sequence(1L, depth))"), best_sellers, "place")
-    picked = _category_picks(owned, buyers, best_sellers, count).select(*candidate, "taste")
-    weighed = summarize(
-        union_all([picked, popular.select(*candidate), project(owned, BUYER, "product_id", is_owned="true")]),
-        BUYER,
-        "product_id",
-        score=f"max((prior + coalesce(taste, 0)) / (products + {PRIOR_PRODUCTS}))",
-        personal="count_if(taste > prior) > 0",
-        is_new="count(is_owned) = 0",
+    is_earlier = f"order_purchase_time_key < {held_out_from:%Y%m%d}"
+    history = materialize(history)
+    model = Recommender(history.where(is_earlier))
+    firsts = summarize(history, BUYER, "product_id", is_known=f"bool_or({is_earlier})").where("NOT is_known")
+    later = join_skewed(firsts, model.owned.select(BUYER).distinct(), BUYER, "left_semi")
+
+    methods = {"category_taste": model.recommend(count, model.fit_prior()), "best_sellers": model.best_sellers(count)}
+    offers = union_all(project(rows, BUYER, "product_id", method=repr(name)) for name, rows in methods.items())
+    judged = offers.join(later, [BUYER, "product_id"], "left")
+    hits = with_overall(
+        summarize(judged, "method", offers="count(*)", hits="count(is_known)"), later, later_purchases="count(*)"
     )
-    best = top_per_group(weighed.where("is_new"), BUYER, "score DESC, product_id", count, "recommendation_rank")
-    reason = "IF(personal, 'own_category', 'best_seller')"
-    return project(best, BUYER, "recommendation_rank", "product_id", "score", reason=reason)
+    return assign(hits, hit_rate=ratio("hits", "later_purchases"))
