@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from tests.messy import messy_tables
 from tests.support import failing_on, item, order, rows_of, text_frame
 from tillhouse.analytics.mart import StoredMart
@@ -26,8 +24,8 @@ def test_readers_keep_the_old_answers_until_a_reload_is_complete(spark, warehous
     def answers():
         reader = Warehouse(spark, warehouse.root.path)
         reader.register_views("gold")
-        by_sql = spark.sql("SELECT product_category_name FROM gold_fact_sales JOIN gold_dim_product USING (product_key)")
-        return rows_of(top_categories(StoredMart(reader))), rows_of(by_sql)
+        by_sql = spark.sql("SELECT * FROM gold_fact_sales JOIN gold_dim_product USING (product_key)")
+        return rows_of(top_categories(StoredMart(reader))), rows_of(by_sql, "product_category_name")
 
     folder = extracts(orders=[order("o1")], order_items=[item("o1")], products=[("p1", "toys")])
     refresh.build_from_silver(Silver.open(spark, folder), warehouse)

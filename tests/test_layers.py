@@ -135,8 +135,8 @@ class TestSalvage:
         head, tail = self.broken(1, "it ended")
         numbered = {("a", 2): head, ("a", 3): ("went on",), ("a", 5): ("adrift",), ("a", 7): tail, ("a", 8): tail}
         numbered |= {("a", 9): head, ("b", 10): tail}
-        folder = extracts(review_lines=[("a", 3, "another third line"), *((*line, *row) for line, row in numbered.items())])
-        records = queries.reassemble_review_lines(spark, folder, warehouse)
+        lines = [("a", 3, "another third line"), *((*line, *row) for line, row in numbered.items())]
+        records = queries.reassemble_review_lines(spark, extracts(review_lines=lines), warehouse)
         assert rows_of(records, "first_line", "salvage", "review_comment_message") == [
             (2, "head_only", "it began\nwent on"),
             (5, "fragment", "adrift"),

@@ -119,7 +119,8 @@ def test_the_forecast_recovers_trend_and_weekdays_without_seeing_the_future(spar
 
 
 def _history(spark, rows):
-    return frame(spark, "customer_unique_id string, product_id string, category string, order_purchase_time_key int", rows)
+    columns = "customer_unique_id string, product_id string, category string, order_purchase_time_key int"
+    return frame(spark, columns, rows)
 
 
 def test_hits_are_later_first_purchases_among_offers_made_without_them(spark):
@@ -134,8 +135,8 @@ def test_hits_are_later_first_purchases_among_offers_made_without_them(spark):
 
 @pytest.mark.parametrize("loyalty", [0.0, 0.9])
 def test_the_prior_follows_how_loyal_buyers_are_to_a_category(spark, loyalty):
-    chance = random.Random(3)
-    bought = [(person, person % 8 if chance.random() < loyalty else chance.randrange(8)) for person in [*range(300)] * 6]
+    chance, persons = random.Random(3), [*range(300)] * 6
+    bought = [(person, person % 8 if chance.random() < loyalty else chance.randrange(8)) for person in persons]
     history = [(f"u{person}", f"p{shelf}-{chance.randrange(50)}", f"c{shelf}") for person, shelf in bought]
     prior = recommendations.Recommender(_history(spark, history)).fit_prior()
     assert prior <= 1 if loyalty else prior >= 64
@@ -144,7 +145,9 @@ def test_the_prior_follows_how_loyal_buyers_are_to_a_category(spark, loyalty):
 @pytest.mark.usefixtures("many_slices")
 def test_no_task_gets_most_candidates_of_a_buyer_with_a_third_of_all_purchases(spark):
     history = spark.range(15_000).selectExpr(
-        "IF(id < 5000, 'collector', string(id)) AS customer_unique_id", "string(id % 5002) AS product_id", "'' AS category"
+        "IF(id < 5000, 'collector', string(id)) AS customer_unique_id",
+        "string(id % 5002) AS product_id",
+        "'' AS category",
     )
     model = recommendations.Recommender(history)
     starts = frame(spark, "customer_unique_id string, first_place long", [("collector", 1)])

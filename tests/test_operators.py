@@ -221,7 +221,8 @@ def test_three_baskets_that_share_a_hundred_thousand_items_form_no_pairs(spark):
     companions = Companions.of(members.union(spark.range(7, 9).selectExpr("3", "id")))
     best = rows_of(companions.best(3))
     assert len(best) == 3 * size
-    assert best[:3] + best[21:24] == [(0, 1, 3, 1), (0, 2, 3, 2), (0, 3, 3, 3), (7, 0, 3, 2), (7, 1, 3, 3), (7, 8, 4, 1)]
+    assert best[:3] == [(0, 1, 3, 1), (0, 2, 3, 2), (0, 3, 3, 3)]
+    assert best[21:24] == [(7, 0, 3, 2), (7, 1, 3, 3), (7, 8, 4, 1)]
     assert rows_of(companions.link_counts().groupBy("link_count").count()) == [(size - 1, size)]
     assert companions.spanning_edges().count() == size
 

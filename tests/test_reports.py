@@ -35,7 +35,8 @@ def test_a_seller_counts_an_order_and_its_valid_reviews_once(spark, extracts):
 
 
 def test_cohorts_follow_persons_across_accounts_within_the_calendar(spark, extracts):
-    bought = [("c1", "2015-12-31"), ("c1", "2016-12-31"), ("c2", "2017-02-01"), ("c2", "2017-02-09"), ("c3", "2016-12-01")]
+    bought = [("c1", "2015-12-31"), ("c1", "2016-12-31"), ("c2", "2017-02-01"), ("c2", "2017-02-09")]
+    bought += [("c3", "2016-12-01")]
     folder = extracts(
         orders=[order(f"o{number}", day, account) for number, (account, day) in enumerate(bought)],
         customers=[("c1", "ann"), ("c2", "ann"), ("c3", "bo")],
@@ -58,8 +59,8 @@ def test_a_route_from_the_equator_to_the_pole_is_a_quarter_circle(spark, extract
 
 
 def test_every_raw_line_gets_the_first_outcome_that_applies(spark, extracts):
-    lines = [item(None, price=1), item("o1", price=2), item("o1", price=4), item("o1", price=4), item("o1", 2, price=-8)]
-    lines += [item("undated", price=-16), item("unknown", price="n/a")]
+    lines = [item(None, price=1), item("o1", price=2), item("o1", price=4), item("o1", price=4)]
+    lines += [item("o1", 2, price=-8), item("undated", price=-16), item("unknown", price="n/a")]
     folder = extracts(orders=[order("o1"), order("undated", estimate=None)], order_items=lines)
     assert rows_of(quality.reconcile_revenue(spark, folder)) == [
         ("bad_amount", 1, -8),
@@ -169,7 +170,7 @@ class TestOrderProgress:
             orders=orders,
             order_items=[item("late", 2), *(item(row[0]) for row in orders)],
             order_payments=[("late", 2, "wallet"), *((row[0], 1, "voucher") for row in orders)],
-            order_reviews=[("r1", "late", 1, None, "too late"), ("r2", "late", 2), ("r3", "quick", 5), ("r4", "new", 9)],
+            order_reviews=[("a", "late", 1, None, "too late"), ("b", "late", 2), ("c", "quick", 5), ("d", "new", 9)],
         )
 
     def test_the_funnel_counts_and_times_each_stage(self, spark, folder):

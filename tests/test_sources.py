@@ -70,7 +70,7 @@ def test_line_endings_and_stray_quotes(read_records, tmp_path):
         "quoted_crlf": ('a,b\r\n1,"one\r\ntwo"\r\n', [("1", "one\r\ntwo")]),
         "leading_cr": ("a,b\n\r1,x\n", [("\r1", "x")]),
         "quoted_cr": ('a,b\n1,"x\r"\n2,"\r"\r\n', [("1", "x\r"), ("2", "\r")]),
-        "final_cr": ("﻿a,b\n1,x\r", [("1", "x\r")]),
+        "final_cr": ("\ufeffa,b\n1,x\r", [("1", "x\r")]),
         "late_header": ("\n" * 800 + '"a\n",b\n1,x', [("1", "x")]),
         "long_field": (f'a,b\n1,"{many_lines}"\n2,y\n', [("1", many_lines), ("2", "y")]),
         "stray_quote": ('a,b\n1,12" wide\n2,"x\ny"\n3,z\n', [("1", '12" wide'), ("2", "x\ny"), ("3", "z")]),

@@ -141,7 +141,7 @@ def test_a_small_csv_delivery_leaves_stored_statuses_alone_and_quarantines_malfo
         orders.track_order_status(warehouse, inbox).awaitTermination()
         files.append(set(warehouse.read(orders.STATUS_CHANGES).inputFiles()))
     assert files[0] < files[1]
-    assert rows_of(orders.order_statuses(warehouse).groupBy("order_status").count()) == [("created", 49), ("shipped", 1)]
+    assert rows_of(orders.order_statuses(warehouse), "order_status") == [("created",)] * 49 + [("shipped",)]
     assert rows_of(warehouse.read("quarantine.order_status_order_updates"), "file_name") == [("1.csv",), ("2.csv",)]
 
 

@@ -113,7 +113,7 @@ def reassemble_review_lines(lines: DataFrame) -> Screened:
 def salvage_spilled_reviews(text: DataFrame, use_row_order: bool) -> DataFrame:
     """The broken records of a review table that has no line numbers, cleaned like silver reviews, with their outcome.
 
-    Without ``use_row_order``, every part is put back into the right columns and stays by itself. With it, ``text`` needs
+    Without ``use_row_order``, every part is put back into the right columns and stays alone. With it, ``text`` needs
     each row's stored position as ``source_file`` and ``line_number``, and directly adjacent parts are joined. That is
     right only if the rows were never reordered, so every record made of several rows is marked ``rests_on_row_order``.
     """

@@ -61,14 +61,14 @@ class Recommender:
         return max(zip(fits.first(), PRIOR_CHOICES))[1]
 
     def _first_unowned(self, lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
-        """The first ``count`` of the numbered ``products`` that a buyer does not own, from each (buyer, first_place) on.
+        """Numbered ``products`` that a buyer does not own, among them the first ``count`` from each ``first_place`` on.
 
-        Each of them lies at most ``count`` places after the start or after an owned product. So the candidates come from
+        Each of those lies at most ``count`` places after the start or after an owned product. So candidates come from
         the owned rows, wherever those are, and no task walks the whole list of a buyer who owns very much.
         """
         taken = join_skewed(self.owned, products.select("product_id", "place"), "product_id").select(BUYER, "place")
         anchors = assign(taken, is_owned="true").union(project(lists, BUYER, "first_place - 1", "false"))
-        following = project(anchors, BUYER, "place", "is_owned", step=f"explode(sequence(int(NOT is_owned), {count:d}))")
+        following = project(anchors, "*", step=f"explode(sequence(int(NOT is_owned), {count:d}))")
         places = summarize(following, BUYER, "place + step AS place", is_owned="bool_or(step = 0)")
         return join_skewed(places.where("NOT is_owned"), products, "place")
 

@@ -1,7 +1,8 @@
 """Which items share at least two baskets, without listing the pairs that large baskets would make.
 
-Items that lie in exactly the same large baskets are of one *kind*, and large baskets are counted between kinds. So three
-baskets with the same hundred thousand items hold one kind, not five billion pairs. Only small baskets form pairs of items.
+Items that lie in exactly the same large baskets are of one *kind*, and large baskets are counted between kinds. So
+three baskets with the same hundred thousand items hold one kind, not five billion pairs. Only small baskets form pairs
+of items.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ _BEST_FIRST = "baskets DESC, companion"
 
 
 def _kinds(in_large: DataFrame) -> DataFrame:
-    """(item, kind, large_baskets). A 128-bit hash stands for a set of baskets, and a kind is named by its least item."""
+    """(item, kind, large_baskets). A 128-bit hash stands for a set of baskets. A kind is named by its least item."""
     halves = ", ".join(f"bit_xor(xxhash64({seed}, basket))" for seed in (1, 2))
     sets = materialize(summarize(in_large, "item", baskets=f"struct({halves})", large_baskets="count(*)"))
     return join_skewed(sets, summarize(sets, "baskets", kind="min(item)"), "baskets").drop("baskets")
@@ -56,7 +57,7 @@ class Companions(NamedTuple):
     @classmethod
     def of(cls, members: DataFrame, small_size: int = TILE_SIZE) -> Companions:
         """From distinct, materialized (basket, item) rows. ``small_size`` changes the plan but never a result."""
-        large = scratch_table(summarize(members, "basket", size="count(*)").where(f"size > {small_size:d}").drop("size"))
+        large = scratch_table(summarize(members, "basket", size="count(*)").where(f"size > {small_size:d}"))
         in_large, in_small = (join_skewed(members, large, "basket", how) for how in ("left_semi", "left_anti"))
         kinds = scratch_table(_kinds(in_large))
         kind_members = scratch_table(join_skewed(in_large, kinds.where("item = kind"), "item").select("basket", "kind"))
@@ -76,7 +77,7 @@ class Companions(NamedTuple):
     def best(self, count: int) -> DataFrame:
         """(item, companion, baskets, place): each item's ``count`` most frequent companions, the least on a tie.
 
-        Of a linked kind only the least items can qualify. One more than ``count`` is kept, as it may be the item itself.
+        Of a linked kind only the least items can qualify. One more than ``count`` is kept, as one may be the item.
         """
         least = top_per_group(project(self.kinds, other="kind", companion="item"), "other", "companion", count + 1, "n")
         offers = top_per_group(join_skewed(self.kind_links, least, "other"), "kind", _BEST_FIRST, count + 1, "n")

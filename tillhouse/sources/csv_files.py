@@ -1,8 +1,8 @@
 """A CSV reader that alters no text and loses no record.
 
-Records end at LF or CRLF outside quotes, in any mix, or at the end of the file. Empty lines and each file's first record,
-its header, are skipped. A field wrapped in double quotes may hold commas, line breaks and doubled quotes; any other
-quote, and a backslash, is plain text. An empty field is null.
+Records end at LF or CRLF outside quotes, in any mix, or at the end of the file. Empty lines and each file's first
+record, its header, are skipped. A field wrapped in double quotes may hold commas, line breaks and doubled quotes; any
+other quote, and a backslash, is plain text. An empty field is null.
 
 Spark's own CSV source guesses one line ending per file, rewrites line breaks inside quotes and cannot split a file that
 has them. So files are read as text, and cut into records and fields by regular expressions in the JVM.
@@ -59,9 +59,8 @@ def _preceding(group: str, order: str) -> str:
 
 def _split_states(lines: DataFrame) -> DataFrame:
     """One row per split, with all that its lines need to know of the rest of their file."""
-    odd = project(
-        lines.where("is_odd"), *_SPLIT, "settles", odd="row_number() OVER (PARTITION BY file_path, split ORDER BY serial)"
-    )
+    ordinal = "row_number() OVER (PARTITION BY file_path, split ORDER BY serial)"
+    odd = project(lines.where("is_odd"), *_SPLIT, "settles", odd=ordinal)
     summaries = summarize(
         union_all([lines.select(*_SPLIT, "file_size", "serial", "size", "is_blank"), odd]),
         *_SPLIT,
@@ -138,7 +137,7 @@ def _value(field: str) -> str:
 
 
 def screen_records(records: DataFrame, source: Source) -> Screened:
-    """Bind the ``fields`` to the source's columns by position, after ``file_name``. Other widths are set aside whole."""
+    """Bind the ``fields`` to the source's columns by position, after ``file_name``. Other widths are rejected."""
     accepted, rejected = screen(records, width_faults(source))
     columns = {name: _value(f"fields[{place}]") for place, name in enumerate(source.columns)}
     return Screened(

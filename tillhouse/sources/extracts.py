@@ -40,8 +40,8 @@ class Extracts:
         """One extract's rows as text. With no quarantine to go to, a malformed record fails the job; see ``stage``."""
         if self.file_format == "parquet":
             return self.spark.read.schema(source.text_schema).parquet(self._path(source))
-        fault = first_fault(width_faults(source))
-        checked = self._csv_records(source).where(f"assert_true({fault} IS NULL, {fault} || ' in ' || file_name) IS NULL")
+        records, fault = self._csv_records(source), first_fault(width_faults(source))
+        checked = records.where(f"assert_true({fault} IS NULL, {fault} || ' in ' || file_name) IS NULL")
         return screen_records(checked, source).accepted.drop("file_name")
 
     def stage(

@@ -225,7 +225,8 @@ class Warehouse:
 
     def _add_release(self, versions: dict[str, int]) -> None:
         last = self._release()
-        self._add_record(self.root / "_releases", {"number": last["number"] + 1, "versions": last["versions"] | versions})
+        release = {"number": last["number"] + 1, "versions": last["versions"] | versions}
+        self._add_record(self.root / "_releases", release)
 
     def _newest_record(self, records: Folder) -> dict:
         """The last of some numbered files. They are listed only if there is one after the last that was seen."""

@@ -53,9 +53,8 @@ def new_alerts(new: DataFrame, earlier: DataFrame) -> DataFrame:
         *("review_id", "order_id", "review_score", "happened_at AS answered_at", "is_new AS is_new_review"),
         period=f"explode(array({_PERIOD} - 1, {_PERIOD}))",
     )
-    deliveries = project(
-        events.where("review_score IS NULL"), "order_id", "days_late", "is_new", delivered_at="happened_at", period=_PERIOD
-    )
+    delivered = events.where("review_score IS NULL")
+    deliveries = project(delivered, "order_id", "days_late", "is_new", delivered_at="happened_at", period=_PERIOD)
     key = ["order_id", "period"]
     matched = join_salted(answers, deliveries, key, hot_keys(summarize(answers, *key, size="count(*)"), key, "size"))
     due = matched.where(f"(is_new OR is_new_review) AND answered_at BETWEEN delivered_at AND delivered_at + {_WINDOW}")
