@@ -35,7 +35,7 @@ def per_text(function: Callable[[str], object], returns: str) -> Column:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even blocks with at most ``block_bytes`` of ``text``, plus the one text that crosses the mark."""
+    """Cut batches into even blocks with at most ``block_bytes`` of ``text``, plus the text that crosses the mark."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         total = int(sizes.sum()) + 1

@@ -84,7 +84,7 @@ class LanguageModel(NamedTuple):
 
 
 def _descend(bags: Sequence[np.ndarray], labels: np.ndarray, languages: Sequence[str], steps: int) -> LanguageModel:
-    """Stochastic gradient descent, one example per step, with a step size per bucket so that rare subwords learn too."""
+    """Stochastic gradient descent, one example per step, with a step size per bucket so that rare subwords learn."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     output = random.standard_normal((DIMENSIONS, len(languages)), np.float32)

@@ -58,8 +58,8 @@ def _thresholds(sized: DataFrame, wanted: DataFrame) -> DataFrame:
         inside = assign(rows, prefix=f"shiftright(draw, {shift + BUCKET_BITS})", bucket=f"shiftright(draw, {shift})")
         if settled:
             inside = join_skewed(inside, wanted.select("origin", "prefix"), ["origin", "prefix"], "left_semi")
-        histogram = summarize(inside, "origin", "prefix", "bucket", words="sum(size)", low="min(draw)", high="max(draw)")
-        stacked = assign(histogram, below="sum(words) OVER (PARTITION BY origin, prefix ORDER BY bucket) - words")
+        buckets = summarize(inside, "origin", "prefix", "bucket", words="sum(size)", low="min(draw)", high="max(draw)")
+        stacked = assign(buckets, below="sum(words) OVER (PARTITION BY origin, prefix ORDER BY bucket) - words")
         rests = assign(stacked.join(wanted, ["origin", "prefix"]), missing="missing - below")
         boundaries = scratch_table(rests.where("0 <= missing AND missing < words"))
 
@@ -82,7 +82,7 @@ def mix_sources(
     whose hash is below a threshold once more, which misses the target by at most half a document. The hash depends
     only on ``seed`` and the id, so reruns agree and a smaller budget's mix lies inside a larger one's.
 
-    Size is the number of words between ASCII white space in the whole text, 0 if that is null or empty. Null is a source
+    Size is the number of words between ASCII white space in the whole text, 0 if it is null or empty. Null is a source
     like any other. A source's weights add up, and without a positive one it is left out of the mix. Rows that share an
     id, null included, each count and get their own output row, and tie: they are taken equally often. An empty table
     gives no rows.

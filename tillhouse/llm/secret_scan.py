@@ -93,7 +93,7 @@ def find_secrets(
 
     Each of the ``SHAPES`` gives its leftmost non-overlapping matches. Each character class adds the random-looking
     stretches of its candidates, the runs of its alphabet that fill a window. The ``allow_list`` suppresses candidates,
-    never a known shape. Spans of different kinds may overlap; they are ordered by start, and on a tie by kind as listed.
+    never a known shape. Spans of different kinds may overlap; they are ordered by start, then by kind as listed.
 
     A null or empty text has no secrets, and a long one is scanned whole in linear time. Every input row gives one
     output row, also if its id is null or repeated, and an empty table gives none. Nothing is shuffled.

@@ -86,7 +86,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         received = project(join_salted(steps, shares, _WALKER, hubs), "signal", "gain", host="next", score="gain")
         both = assign(scores, gain="0D").unionByName(received)
         scores = materialize(summarize(both, *_WALKER, score="sum(score)", gain="sum(gain)"))
-    return summarize(scores, "host", **{name: f"sum(IF(signal = '{name}', score, 0))" for name in ("trust", "distrust")})
+    by_signal = {name: f"sum(IF(signal = '{name}', score, 0))" for name in ("trust", "distrust")}
+    return summarize(scores, "host", **by_signal)
 
 
 def filter_urls(
@@ -98,9 +99,9 @@ def filter_urls(
 ) -> DataFrame:
     """Judge each (page_id, url, html): (page_id, host, path, rule, verdict, trust, distrust).
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path follows it up to ``?``
-    or ``#``. The longest fitting rule decides. A host is a trusted seed if the rules allow over half of its pages, and a
-    blocked seed if they block over half; ``more_seeds`` adds lists of any size, as for ``propagate``. A page without a
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path follows it up to
+    ``?`` or ``#``. The longest fitting rule decides. A host is a trusted seed if the rules allow most of its pages, and
+    a blocked seed if they block most; ``more_seeds`` adds lists of any size, as for ``propagate``. A page without a
     rule is blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust, and allowed otherwise.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null or empty HTML has no links, and
