@@ -30,6 +30,11 @@ _HEADER_COLUMNS = (*_PURCHASE_COLUMNS, "time_to_approve_hours", "purchase_time_k
 _SUMMED_REVIEWS = {name: f"sum({name})" for name in facts.REVIEW_TOTALS}
 
 
+def _as_lines(sales: DataFrame) -> DataFrame:
+    delivered = f"coalesce(order_delivered_time_key, {NO_DATE_KEY})"
+    return assign(sales.select(*_LINE_COLUMNS), order_delivered_time_key=delivered)
+
+
 def _among(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
     return join_skewed(rows, order_ids, "order_id", "left_semi") if "order_id" in rows.columns else rows
 
@@ -167,11 +172,11 @@ class StoredMart(Mart):
         return self._gold("dim_time", *schemas.LAYOUTS["gold.dim_time"])
 
     def lines(self) -> DataFrame:
-        lines = self._gold("fact_sales", *_LINE_COLUMNS, MONTH)
-        return assign(lines, order_delivered_time_key=f"coalesce(order_delivered_time_key, {NO_DATE_KEY})")
+        return _as_lines(self._gold("fact_sales", "*"))
 
     def lines_since(self, first_date_key: str) -> DataFrame:
-        return super().lines_since(first_date_key).where(f"{MONTH} >= {month_of_date_key(first_date_key)}")
+        months = self._gold("fact_sales", "*").where(f"{MONTH} >= {month_of_date_key(first_date_key)}")
+        return _as_lines(months).where(f"order_purchase_time_key >= {first_date_key}")
 
     def order_totals(self) -> DataFrame:
         return summarize(self.lines(), *_ORDER_COLUMNS, **facts.LINE_TOTALS)

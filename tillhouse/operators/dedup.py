@@ -19,6 +19,8 @@ from tillhouse.session import materialize, scratch_table
 def _keep_one(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str], pick: str) -> DataFrame:
     columns = rows.columns
     compared = [*first_by, *(column for column in columns if column not in (*keys, *first_by))]
+    if not compared:
+        return rows.distinct()
     chosen = summarize(rows, *keys, _chosen=f"{pick}(struct({', '.join(compared)}))")
     return chosen.selectExpr(*(column if column in keys else f"_chosen.{column}" for column in columns))
 
