@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import id_and_text, row_blocks, text_blocks
-from tillhouse.llm.tokenizing import BLOCK_BYTES, encode_texts, load_tokenizer
+from tillhouse.llm.tokenizing import BLOCK_BYTES, encode_texts, share_tokenizer
 from tillhouse.operators.columns import assign, project
 from tillhouse.session import shuffle_partitions
 
@@ -42,15 +42,13 @@ def _slice(ids: str, start: str, length: str) -> str:
 
 
 def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def encoded(texts: pa.Array) -> list[np.ndarray]:
-        ids, starts = encode_texts(tokenizer.value, texts)
-        return [ids[start:end] for start, end in pairwise(starts)]
-
-    end = np.array([end_id], ID_TYPE)
+    ending = np.array([end_id], ID_TYPE)
     for block in text_blocks(batches, BLOCK_BYTES):
-        prompts = encoded(block["prompt"])
-        ids = [np.concatenate([*parts, end], dtype=ID_TYPE).tobytes() for parts in zip(prompts, encoded(block["text"]))]
-        yield pa.record_batch({"doc_id": block["doc_id"], "prompt_tokens": list(map(len, prompts)), "ids": ids})
+        ids, starts = encode_texts(*tokenizer.value, pa.concat_arrays([block["prompt"], block["text"]]))
+        encoded = [ids[start:end] for start, end in pairwise(starts)]
+        prompts, texts = encoded[: len(block)], encoded[len(block) :]
+        joined = [np.concatenate([*parts, ending], dtype=ID_TYPE).tobytes() for parts in zip(prompts, texts)]
+        yield pa.record_batch({"doc_id": block["doc_id"], "prompt_tokens": list(map(len, prompts)), "ids": joined})
 
 
 def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
@@ -132,7 +130,7 @@ def pack_examples(
     if min(limits) < 1:
         raise ValueError("Every limit must be positive.")
     spark = examples.sparkSession
-    tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    tokenizer = share_tokenizer(spark, tokenizer_file)
     texts = id_and_text(examples, prompt=f"coalesce(`{prompt}`, '')" if prompt else "''")
     tokenized = texts.mapInArrow(partial(_tokenize, tokenizer, end_id), "doc_id long, prompt_tokens long, ids binary")
 

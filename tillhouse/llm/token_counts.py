@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import id_and_text, text_blocks
-from tillhouse.llm.tokenizing import BLOCK_BYTES, cut_words, load_tokenizer
+from tillhouse.llm.tokenizing import BLOCK_BYTES, cut_words, share_tokenizer
 from tillhouse.operators.columns import assign, project, repeat_rows, summarize
 from tillhouse.operators.joins import join_skewed
 from tillhouse.session import scratch_table
@@ -26,7 +26,7 @@ MAX_COMMON_BYTES = 48
 _ADDED_TOKEN = ""
 
 
-def _pre_tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _pre_tokenize(tokenizer: Tokenizer, memo: dict, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pre-tokens of the texts, all their occurrences as indices, and each text's offset among those."""
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
     contents = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
@@ -39,19 +39,19 @@ def _pre_tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.n
         return between + [token for part in plain for token, _ in splitter.pre_tokenize_str(part)]
 
     words = cut_words(texts)
-    per_word = words.convert(lambda some: list(map(split, some)), pa.string())
+    per_word = words.convert(lambda some: list(map(split, some)), pa.string(), memo)
     coded = per_word.values.dictionary_encode()
     return coded.dictionary, *words.spell(pa.LargeListArray.from_arrays(per_word.offsets, coded.indices))
 
 
 def _block_frequencies(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, BLOCK_BYTES):
-        pre_tokens, occurrences, _ = _pre_tokenize(tokenizer.value, block["text"])
+        pre_tokens, occurrences, _ = _pre_tokenize(*tokenizer.value, block["text"])
         yield pa.record_batch({"pre_token": pre_tokens, "frequency": np.bincount(occurrences)})
 
 
 def _with_pieces(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = tokenizer.value.model
+    model = tokenizer.value[0].model
     for batch in batches:
         pieces = [1 if text == _ADDED_TOKEN else len(model.tokenize(text)) for text in batch["pre_token"].to_pylist()]
         yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
@@ -79,7 +79,7 @@ def _document_frequencies(
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its common pre-tokens and the frequencies of its rare ones."""
     for block in text_blocks(batches, BLOCK_BYTES):
-        pre_tokens, occurrences, starts = _pre_tokenize(tokenizer.value, block["text"])
+        pre_tokens, occurrences, starts = _pre_tokenize(*tokenizer.value, block["text"])
         places = pc.index_in(pre_tokens, value_set=common.value["pre_token"])
         pieces = common.value["pieces"].take(places).fill_null(0).to_numpy()
         is_rare = places.is_null().to_numpy(zero_copy_only=False)
@@ -111,11 +111,11 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = MA
     Texts of any length are counted whole. Every input row gives one output row, also if its id is null or repeated,
     and an empty table gives none.
     """
-    context = documents.sparkSession.sparkContext
-    tokenizer = context.broadcast(load_tokenizer(tokenizer_file))
+    spark = documents.sparkSession
+    tokenizer = share_tokenizer(spark, tokenizer_file)
     texts = assign(id_and_text(documents), version="hash(text)", n_bytes="CAST(octet_length(text) AS BIGINT)")
     vocabulary = scratch_table(_vocabulary(texts, tokenizer))
-    common = context.broadcast(_most_common(vocabulary, max_common))
+    common = spark.sparkContext.broadcast(_most_common(vocabulary, max_common))
 
     columns = "doc_id long, version int, n_bytes long, common_tokens long"
     columns += ", rare array<struct<pre_token: string, frequency: long>>"

@@ -1,4 +1,4 @@
-"""Running a ``tokenizers`` tokenizer once per distinct word of a block of texts instead of once per occurrence."""
+"""Running a ``tokenizers`` tokenizer once per distinct word instead of once per occurrence."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import raw_bytes
 
 BLOCK_BYTES = 16 << 20
-WORDS_PER_CALL = 4096
+MEMO_BYTES = 64 << 20
+WORDS_PER_CALL = 256
 
 # First bytes of the UTF-8 forms of control characters and of all Unicode white space.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -27,11 +31,23 @@ class Words(NamedTuple):
     sequence: pa.Array
     text_starts: np.ndarray
 
-    def convert(self, function: Callable[[list[str]], list[list]], item: pa.DataType) -> pa.LargeListArray:
-        """One list of items per distinct word, from a ``function`` of some words at a time."""
-        starts = range(0, len(self.distinct) or 1, WORDS_PER_CALL)
-        parts = (function(self.distinct.slice(start, WORDS_PER_CALL).to_pylist()) for start in starts)
-        return pa.concat_arrays([pa.array(part, pa.large_list(item)) for part in parts])
+    def convert(self, function: Callable[[list[str]], list[list]], item: pa.DataType, memo: dict) -> pa.LargeListArray:
+        """One list of items per distinct word, from a ``function`` of some words at a time.
+
+        ``memo`` carries the results on to later blocks, until it holds ``MEMO_BYTES``. The common words come early.
+        """
+        known = memo.get("words", self.distinct[:0])
+        places = np.array(pc.index_in(self.distinct, value_set=known).fill_null(-1))
+        new = self.distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        lists = [memo.get("lists", pa.array([], pa.large_list(item)))]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            lists.append(pa.array(function(new.slice(start, WORDS_PER_CALL).to_pylist()), pa.large_list(item)))
+        converted = pa.concat_arrays(lists)
+        if known.nbytes + new.nbytes + converted.nbytes <= MEMO_BYTES:
+            memo.update(words=pa.concat_arrays([known, new]), lists=converted)
+        return converted.take(places)
 
     def spell(self, per_word: pa.LargeListArray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers listed ``per_word``, laid out in the order of the texts, and each text's offset among them."""
@@ -53,7 +69,7 @@ def cut_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices, np.searchsorted(cuts, offsets))
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer: Tokenizer, memo: dict, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, without added special tokens, and each text's offset among them."""
 
     def encode(some: list[str]) -> list[list[int]]:
@@ -61,7 +77,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core.
     words = cut_words(texts)
-    return words.spell(words.convert(encode, pa.uint32()))
+    return words.spell(words.convert(encode, pa.uint32(), memo))
 
 
 def load_tokenizer(file: str) -> Tokenizer:
@@ -73,6 +89,12 @@ def load_tokenizer(file: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = _PROBE.join(["", *(token.content for token in tokenizer.get_added_tokens_decoder().values()), ""])
-    if encode_texts(tokenizer, pa.array([probe]))[0].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+    word_by_word, _ = encode_texts(tokenizer, {}, pa.array([probe]))
+    if word_by_word.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{file} does not tokenize word by word.")
     return tokenizer
+
+
+def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
+    """Broadcast a tokenizer with an empty memo. Each Python worker fills its own copy and keeps it between tasks."""
+    return spark.sparkContext.broadcast((load_tokenizer(file), {}))
