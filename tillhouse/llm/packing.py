@@ -38,7 +38,7 @@ class Limits(NamedTuple):
 
 def _slice(ids: str, start: str, length: str) -> str:
     """An expression for ``length`` of the ``ids``, skipping the first ``start``."""
-    return f"substring({ids}, CAST({ID_TYPE.itemsize} * {start} + 1 AS INT), CAST({ID_TYPE.itemsize} * {length} AS INT))"
+    return f"substring({ids}, int({ID_TYPE.itemsize} * {start} + 1), int({ID_TYPE.itemsize} * {length}))"
 
 
 def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,6 @@ def pack_examples(
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of the packed sequences, with its place, its ``ids`` and their CRC-32."""
-    pieces = project(sequences, "sequence_id", "ids", "inline(segments)")
-    return assign(pieces, ids=_slice("ids", "offset", "length")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
-    )
+    pieces = assign(project(sequences, "sequence_id", "ids", "inline(segments)"), ids=_slice("ids", "offset", "length"))
+    described = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pieces.selectExpr(*described, "sequence_id", "offset", "loss_tokens", "ids")
