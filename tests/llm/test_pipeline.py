@@ -45,10 +45,11 @@ def test_the_stages_run_one_after_the_other(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     copies = Counter(doc_id for (doc_id,) in in_order(pieces.where("start = 0"), "doc_id"))
     assert not copies.keys() & {None, 0, 100, 101, 102, 105}
-    assert [copies[doc_id] for doc_id in range(30, 90)] == [3] * 60
-    assert in_order(pieces, "sum(length) - sum(IF(start = 0, doc_tokens, 0))", "every(length(ids) = 4 * length)") == [
-        (0, True)
-    ]
+    # Of 25,400 words, b fills its cap of 5,400. The null source gets a sixth of the rest: 55.6 documents of 60 words.
+    assert [copies[doc_id] for doc_id in range(30, 60)] == [3] * 30
+    assert sum(copies[doc_id] for doc_id in range(60, 90)) == 56
+    lost_tokens = "sum(IF(start = 0, doc_tokens, 0)) - sum(length)"
+    assert in_order(pieces, lost_tokens, "every(length(ids) = 4 * length)") == [(0, True)]
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
