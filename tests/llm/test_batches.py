@@ -36,7 +36,7 @@ def test_unit_rows_survive_extreme_magnitudes():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, monkeypatch):
-    library, memo = tokenizer(name), {}
+    library, memo = tokenizer(name), []
     monkeypatch.setattr("tillhouse.llm.tokenizing.MEMO_BYTES", 20_000)
 
     @settings(max_examples=300, deadline=None, database=None)

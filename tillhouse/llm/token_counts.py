@@ -26,7 +26,7 @@ MAX_COMMON_BYTES = 48
 _ADDED_TOKEN = ""
 
 
-def _pre_tokenize(tokenizer: Tokenizer, memo: dict, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _pre_tokenize(tokenizer: Tokenizer, memo: list, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pre-tokens of the texts, all their occurrences as indices, and each text's offset among those."""
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
     contents = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import raw_bytes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 MEMO_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 
@@ -31,23 +31,24 @@ class Words(NamedTuple):
     sequence: pa.Array
     text_starts: np.ndarray
 
-    def convert(self, function: Callable[[list[str]], list[list]], item: pa.DataType, memo: dict) -> pa.LargeListArray:
+    def convert(self, function: Callable[[list[str]], list[list]], item: pa.DataType, memo: list) -> pa.LargeListArray:
         """One list of items per distinct word, from a ``function`` of some words at a time.
 
         ``memo`` carries the results on to later blocks, until it holds ``MEMO_BYTES``. The common words come early.
         """
-        known = memo.get("words", self.distinct[:0])
-        places = np.array(pc.index_in(self.distinct, value_set=known).fill_null(-1))
-        new = self.distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-
-        lists = [memo.get("lists", pa.array([], pa.large_list(item)))]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            lists.append(pa.array(function(new.slice(start, WORDS_PER_CALL).to_pylist()), pa.large_list(item)))
-        converted = pa.concat_arrays(lists)
-        if known.nbytes + new.nbytes + converted.nbytes <= MEMO_BYTES:
-            memo.update(words=pa.concat_arrays([known, new]), lists=converted)
-        return converted.take(places)
+        lists = pa.large_list(item)
+        known = pa.Table.from_batches(memo, pa.schema({"word": self.distinct.type, "items": lists}))
+        places = pc.index_in(known["word"], value_set=self.distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(self.distinct)), found)
+
+        new = self.distinct.take(missing)
+        parts = (new.slice(start, WORDS_PER_CALL).to_pylist() for start in range(0, len(new) or 1, WORDS_PER_CALL))
+        converted = pa.concat_arrays([pa.array(function(part), lists) for part in parts])
+        if len(new) and known.nbytes + new.nbytes + converted.nbytes <= MEMO_BYTES:
+            memo.append(pa.record_batch([new, converted], known.schema))
+        recalled = known["items"].filter(places.is_valid())
+        return pa.concat_arrays([*recalled.chunks, converted]).take(np.argsort(np.concatenate([found, missing])))
 
     def spell(self, per_word: pa.LargeListArray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers listed ``per_word``, laid out in the order of the texts, and each text's offset among them."""
@@ -69,7 +70,7 @@ def cut_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices, np.searchsorted(cuts, offsets))
 
 
-def encode_texts(tokenizer: Tokenizer, memo: dict, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer: Tokenizer, memo: list, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, without added special tokens, and each text's offset among them."""
 
     def encode(some: list[str]) -> list[list[int]]:
@@ -89,7 +90,7 @@ def load_tokenizer(file: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = _PROBE.join(["", *(token.content for token in tokenizer.get_added_tokens_decoder().values()), ""])
-    word_by_word, _ = encode_texts(tokenizer, {}, pa.array([probe]))
+    word_by_word, _ = encode_texts(tokenizer, [], pa.array([probe]))
     if word_by_word.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{file} does not tokenize word by word.")
     return tokenizer
@@ -97,4 +98,4 @@ def load_tokenizer(file: str) -> Tokenizer:
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     """Broadcast a tokenizer with an empty memo. Each Python worker fills its own copy and keeps it between tasks."""
-    return spark.sparkContext.broadcast((load_tokenizer(file), {}))
+    return spark.sparkContext.broadcast((load_tokenizer(file), []))
