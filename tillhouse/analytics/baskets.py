@@ -15,7 +15,6 @@ from tillhouse.operators.columns import project, summarize
 from tillhouse.operators.companions import Companions
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_skewed, with_overall
-from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.pairs import count_label_pairs
 from tillhouse.session import materialize, shuffle_partitions
 

@@ -15,7 +15,6 @@ from tillhouse.layers.facts import order_totals
 from tillhouse.layers.silver import clean_customers
 from tillhouse.operators.columns import project, summarize, union_all
 from tillhouse.operators.dedup import keep_greatest
-from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ordering import Running, sliced, with_running
 from tillhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS
 from tillhouse.session import run_together, staged
