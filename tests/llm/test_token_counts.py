@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, tokenizer
 from tests.support import assert_same_rows, in_order
@@ -32,3 +33,13 @@ def test_the_sample_counts_as_the_tokenizer_does(spark, sample_dir):
 def test_a_table_without_text(spark, rows):
     counts = count_tokens(documents(spark, rows), "byte_bpe_50k.json")
     assert_same_rows(in_order(counts), [(doc_id, 0, 0) for doc_id, _ in rows])
+
+
+def test_very_many_texts_without_an_id_keep_their_own_counts(spark):
+    """Among this many texts, some share a 32-bit hash."""
+    many = spark.range(400_000).selectExpr("md5(string(id)) AS text")
+    alike = many.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1")
+    rows = [(None, text) for (texts,) in in_order(alike, "texts") for text in texts]
+    assert rows
+    counts = count_tokens(documents(spark, rows), "byte_bpe_50k.json")
+    assert_same_rows(in_order(counts), _counted("byte_bpe_50k.json", rows))

@@ -113,11 +113,12 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = MA
     """
     spark = documents.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
-    texts = assign(id_and_text(documents), version="hash(text)", n_bytes="CAST(octet_length(text) AS BIGINT)")
+    # The version tells apart the texts that share an id, of which there can be billions if that id is null.
+    texts = assign(id_and_text(documents), version="xxhash64(text)", n_bytes="CAST(octet_length(text) AS BIGINT)")
     vocabulary = scratch_table(_vocabulary(texts, tokenizer))
     common = spark.sparkContext.broadcast(_most_common(vocabulary, max_common))
 
-    columns = "doc_id long, version int, n_bytes long, common_tokens long"
+    columns = "doc_id long, version long, n_bytes long, common_tokens long"
     columns += ", rare array<struct<pre_token: string, frequency: long>>"
     counted = scratch_table(texts.mapInArrow(partial(_document_frequencies, tokenizer, common), columns))
     rare = join_skewed(project(counted, "doc_id", "version", "inline(rare)"), vocabulary.drop("frequency"), "pre_token")
