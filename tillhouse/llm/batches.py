@@ -15,11 +15,15 @@ from pyspark.sql.types import DataType
 
 from tillhouse.operators.columns import project
 
-TEXT = "coalesce(CAST(text AS STRING), '')"
+# Spark lets a string hold any bytes, and Python would fail the whole job on the first that is not UTF-8.
+TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 
 
 def id_and_text(documents: DataFrame, /, **more: str) -> DataFrame:
-    """``doc_id`` as a long, ``text`` with null read as empty, and ``more`` expressions over the input's columns."""
+    """``doc_id`` as a long, ``text``, and ``more`` expressions over the input's columns.
+
+    A null text is read as empty, and bytes that are not UTF-8 as the replacement character U+FFFD.
+    """
     return project(documents, doc_id="CAST(doc_id AS BIGINT)", text=TEXT, **more)
 
 
