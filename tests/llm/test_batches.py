@@ -59,7 +59,7 @@ def test_a_tokenizer_with_tokens_across_words_is_refused(tmp_path):
 def test_tiles_show_each_pair_of_a_cell_once_and_spread_a_crowded_cell(spark):
     def every_pair(tile):
         one, other = tile.pairs(np.ones((len(tile.left), len(tile.right)), bool))
-        ends = np.sort([tile.left["node"].to_numpy()[one], tile.right["node"].to_numpy()[other]], axis=0)
+        ends = np.sort([tile.column("node")[one], tile.column("node")[other]], axis=0)
         return [*ends, np.full(len(one), len(tile.left))]
 
     cells = {node: 0 if node < 120 else node // 3 for node in range(200)}
