@@ -91,7 +91,8 @@ class Companions(NamedTuple):
         sizes = summarize(self.kinds, "kind AS other", size="count(*)")
         reach = summarize(join_skewed(self.kind_links, sizes, "other"), "kind", links="sum(size - int(kind = other))")
         further = project(both_directions(self.pairs.where("in_large < 2")), item="node", links="1L")
-        return summarize(union_all([join_skewed(self.kinds, reach, "kind"), further]), "item", link_count="sum(links)")
+        by_kind = join_skewed(self.kinds, reach.where("links > 0"), "kind")
+        return summarize(union_all([by_kind, further]), "item", link_count="sum(links)")
 
     def spanning_edges(self) -> DataFrame:
         """Few edges that connect the same items as all links do: a star per linked kind, and one between two kinds."""
