@@ -37,16 +37,25 @@ def test_incremental_entropy_equals_counting_every_window_anew():
 
 def test_known_shapes(spark):
     cases = {
-        '📦 "API_Key"  :  "abc.def" and PassWd=12345': [("assign", "abc.def")],
+        '📦 "API_Key"  :  "abc.def" and PassWd=12345': [("assign", 'API_Key"  :  "abc.def')],
         "token: token : abcdefg": [],
         "toKen=abcdefg ſecret=abcdefg".replace("K", "\u212a"): [],
         f"AKIA{'A' * 15} AKIA{'A' * 16}": [("access", f"AKIA{'A' * 16}")],
         f"{'a' * 23} g{'b' * 24}F": [("hex", "b" * 24)],
-        f"secret={'c' * 24}": [("assign", "c" * 24), ("hex", "c" * 24)],
+        f"secret={'c' * 24}": [("assign", "secret=" + "c" * 24), ("hex", "c" * 24)],
     }
     assert _secrets(spark, cases) == list(cases.values())
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark):
+    key = f"AKIA{'A' * 16}"
+    assert _secrets(spark, ["password=12345", "📦 token = '123456'", f"apikey:{key}"]) == [
+        [],
+        [("assign", "token = '123456")],
+        [("assign", f"apikey:{key}"), ("access", key)],
+    ]
+
+
 def test_entropy_finds_keys_without_a_known_shape_even_at_the_end_of_a_long_text(spark):
     late, upper, padded = _secrets(spark, [f"{prose(1, 200_000)} {BASE64}", HEX.upper(), "Z" * 99 + BASE64 + "Z" * 99])
     assert late == [("entropy_base64", BASE64)]
@@ -69,7 +78,7 @@ def test_odd_rows_and_an_empty_table_have_no_secrets(spark):
 
 def test_the_report_lists_spans_and_digests_those_of_known_shapes(spark, tmp_path):
     documents(spark, [(1, f"é token={HEX}"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:8:48,hex:8:48"
+    known = "assign:2:48,hex:8:48"
     assert rows_of(queries.secret_report(spark, str(tmp_path))) == [
         (1, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},entropy_hex:8:48"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),

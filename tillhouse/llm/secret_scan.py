@@ -14,7 +14,7 @@ from tillhouse.llm.batches import per_text
 
 
 class Shape(NamedTuple):
-    """A known form of secret. It is the pattern's last group, and counts only with ``min_length`` characters."""
+    """A known form of secret. It spans the whole match, and counts if the last group has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -104,8 +104,8 @@ def find_secrets(
 
     def spans(text: str) -> Iterator[tuple[str, int, int]]:
         for shape, pattern in shapes:
-            places = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from ((shape.kind, start, end) for start, end in places if end - start >= shape.min_length)
+            matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= shape.min_length)
+            yield from ((shape.kind, *match.span()) for match in matches)
         for chars, run in runs:
             for candidate in run.finditer(text):
                 if not allowed.search(candidate[0]):
