@@ -1,7 +1,7 @@
 """The four gold facts, and the same rows with business ids for work that needs no surrogate keys.
 
-A lookup never adds or drops a row: a miss gives key 0. The rows that a fact refuses are found by filtering its inputs
-before they are joined, so nothing has to be stored to share work between a table and its quarantine.
+A lookup never adds or drops a row: a miss gives key 0. Long ids give way to keys as early as they can, and the few
+rows that a fact refuses are found without shuffling its inputs a second time.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import date_key, days_between, hours_between
 from tillhouse.operators.columns import assign, project, summarize
-from tillhouse.operators.joins import UNMATCHED_KEY, join_skewed, lookup_key
+from tillhouse.operators.joins import UNMATCHED_KEY, KeySet, broadcast_if_small, join_skewed, lookup_key
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.screening import Screened, any_null, passing, screen
+from tillhouse.session import scratch_table
 
 REVIEW_ID_LENGTH = 150
 FREIGHT_TOTAL_LIMIT = 100_000_000
@@ -61,21 +62,33 @@ def order_totals(items: DataFrame, orders: DataFrame, *order_columns: str) -> Da
     return dated.join(summarize(passing(items, SALE_ITEM_FAULTS), "order_id", **LINE_TOTALS), "order_id")
 
 
+def with_customer_key(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Add each order's ``customer_key``. Orders that come with one keep it, so several facts can share one lookup."""
+    if "customer_key" in orders.columns:
+        return orders
+    return lookup_key(orders, dim_customer, "customer_id", "customer_key")
+
+
 def fact_sales(
     items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
 ) -> Screened:
-    """One row per sold line; lines of unknown orders are dropped. The customer is looked up once per order."""
-    sales = sale_lines(items, lookup_key(orders, dim_customer, "customer_id", "customer_key"), "customer_key")
-    sales = lookup_key(sales, dim_product, "product_id", "product_key")
+    """One row per sold line; lines of unknown orders are dropped. The customer is looked up once per order.
+
+    Orders are joined last, which leaves each order's lines together for storage and for later sums per order.
+    """
+    sellers = broadcast_if_small(dim_seller.select("seller_id", "seller_key"))
+    lines = lookup_key(items, sellers, "seller_id", "seller_key")
+    lines = lookup_key(lines, dim_product, "product_id", "product_key")
     dated, undated = screen(orders, SALE_ORDER_FAULTS)
-    rejected = _lines_of_known_orders(items, undated, "reject_reason").unionByName(
-        _lines_of_known_orders(screen(items, SALE_ITEM_FAULTS).rejected, dated)
-    )
-    return Screened(lookup_key(sales, dim_seller, "seller_id", "seller_key"), rejected)
+    unpriced = screen(items, SALE_ITEM_FAULTS).rejected
+    of_undated = _lines_of_known_orders(KeySet(undated, "order_id").candidates(items), undated, "reject_reason")
+    of_dated = _lines_of_known_orders(unpriced, KeySet(unpriced, "order_id").candidates(dated))
+    sales = sale_lines(lines, with_customer_key(orders, dim_customer), "customer_key")
+    return Screened(sales, of_undated.unionByName(of_dated))
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
-    """The orders with a purchase time, with date keys and the hours to approval."""
+def order_headers(orders: DataFrame, *order_columns: str) -> DataFrame:
+    """The orders with a purchase time, with ``order_columns``, date keys and the hours to approval."""
     return project(
         passing(orders, HEADER_FAULTS),
         "order_id",
@@ -83,6 +96,7 @@ def order_headers(orders: DataFrame) -> DataFrame:
         "order_status",
         "order_purchase_timestamp",
         "order_approved_at",
+        *order_columns,
         purchase_time_key=date_key("order_purchase_timestamp"),
         approved_time_key=date_key("order_approved_at"),
         time_to_approve_hours=hours_between("order_purchase_timestamp", "order_approved_at"),
@@ -91,12 +105,12 @@ def order_headers(orders: DataFrame) -> DataFrame:
 
 def fact_order_header(orders: DataFrame, dim_customer: DataFrame) -> Screened:
     """One numbered row per order with a purchase time, with or without lines."""
-    numbered = number_rows(order_headers(orders), ["order_id"], "order_header_sk")
-    keyed = lookup_key(numbered, dim_customer, "customer_id", "customer_key")
-    return Screened(keyed, screen(orders, HEADER_FAULTS).rejected)
+    keyed = order_headers(with_customer_key(orders, dim_customer), "customer_key").drop("customer_id")
+    numbered = number_rows(keyed, ["order_id"], "order_header_sk")
+    return Screened(numbered, screen(orders.drop("customer_key"), HEADER_FAULTS).rejected)
 
 
-def _reviews_of_known_orders(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+def _reviews_of_known_orders(reviews: DataFrame, orders: DataFrame, customer: str = "customer_id") -> DataFrame:
     """Comments are measured before the join, so their text is never shuffled."""
     measured = project(
         reviews,
@@ -106,7 +120,7 @@ def _reviews_of_known_orders(reviews: DataFrame, orders: DataFrame) -> DataFrame
         review_score="coalesce(review_score, 0)",
         review_comment_length="coalesce(length(review_comment_message), 0)",
     )
-    matched = join_skewed(measured, orders.selectExpr("order_id", "customer_id"), "order_id")
+    matched = join_skewed(measured, orders.selectExpr("order_id", customer), "order_id")
     return assign(matched, order_id=f"left(order_id, {REVIEW_ID_LENGTH})")
 
 
@@ -122,9 +136,10 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 def fact_order_reviews(reviews: DataFrame, orders: DataFrame, dim_customer: DataFrame) -> Screened:
     """One row per review of a known order. It is about the whole order, so its product key is only a placeholder."""
-    identified, rejected = screen(_reviews_of_known_orders(reviews, orders), REVIEW_FAULTS)
-    keyed = lookup_key(identified, dim_customer, "customer_id", "customer_key")
-    return Screened(assign(keyed, product_key=str(UNMATCHED_KEY)), rejected)
+    identified, nameless = screen(reviews, REVIEW_FAULTS)
+    keyed = _reviews_of_known_orders(identified, with_customer_key(orders, dim_customer), "customer_key")
+    refused = _reviews_of_known_orders(nameless, KeySet(nameless, "order_id").candidates(orders))
+    return Screened(assign(keyed, product_key=str(UNMATCHED_KEY)), screen(refused, REVIEW_FAULTS).rejected)
 
 
 def _orders_with_freight(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -151,7 +166,8 @@ def fact_geolocation(
     orders: DataFrame, items: DataFrame, customers: DataFrame, dim_geolocation: DataFrame
 ) -> Screened:
     """The logistics fact. Silver sellers have no zip, so the customer's location stands in for the seller's."""
-    shipped, rejected = screen(_orders_with_freight(orders, items, customers), SHIPMENT_FAULTS)
-    located = lookup_key(shipped, dim_geolocation, "geolocation_zip_code_prefix", "geolocation_key")
+    shipped, rejected = screen(scratch_table(_orders_with_freight(orders, items, customers)), SHIPMENT_FAULTS)
+    zips = broadcast_if_small(dim_geolocation.select("geolocation_zip_code_prefix", "geolocation_key"))
+    located = lookup_key(shipped, zips, "geolocation_zip_code_prefix", "geolocation_key")
     keyed = assign(located, customer_geolocation_key="geolocation_key", seller_geolocation_key="geolocation_key")
     return Screened(keyed, rejected)

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import assign, summarize
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.columns import assign, project, summarize
+from tillhouse.session import scratch_table, shuffle_partitions
 
 UNMATCHED_KEY = 0
 
 HOT_KEY_ROWS = 1000
 MAX_HOT_KEYS = 256
 
+BROADCAST_BYTES = 64 << 20
+
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -37,6 +39,52 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a flat table takes at most ``BROADCAST_BYTES`` unpacked. It is measured, so it should be cheap to read.
+
+    Spark itself judges by file sizes, which say little about a few columns or rows of a compressed table.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{32 + 8 * len(table.columns)}L", *texts])
+    return summarize(table, size=f"coalesce(sum({row_bytes}), 0)").first().size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast if it ``fits_broadcast``."""
+    return table.hint("broadcast") if fits_broadcast(table) else table
+
+
+class KeySet:
+    """Semi and anti joins with the ``key`` values of a table that is cheap to read, and usually has few of them.
+
+    The keys' hashes are broadcast, so only the rows that match one are shuffled to have the key itself compared. With
+    too many keys for that, all rows are. As in ``join_skewed``, the key must have the same type on both sides.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self._keys, self._key = table.select(key), key
+        hashes = project(table, _wanted_hash=f"xxhash64({key})")
+        self._hashes = hashes.hint("broadcast") if fits_broadcast(hashes) else None
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._hashes, F.expr(f"xxhash64({self._key}) = _wanted_hash"), how)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The ``matching`` rows and perhaps others, without a shuffle."""
+        return rows if self._hashes is None else self._sift(rows, "left_semi")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. Null matches nothing."""
+        return join_skewed(self.candidates(rows), self._keys, self._key, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``matching``."""
+        cleared = join_skewed(self.candidates(rows), self._keys, self._key, "left_anti")
+        return cleared if self._hashes is None else self._sift(rows, "left_anti").unionByName(cleared)
+
+
 def hot_keys(sizes: DataFrame, on: str | Sequence[str], size: str) -> list[int]:
     """Hashes of the at most ``MAX_HOT_KEYS`` largest keys, given one row per key with its number of rows."""
     large = sizes.where(f"{size} > {HOT_KEY_ROWS}").orderBy(F.desc(size)).limit(MAX_HOT_KEYS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from tillhouse.operators.joins import UNMATCHED_KEY
 from tillhouse.operators.screening import Screened
 from tillhouse.plans.run import LoadRun
 from tillhouse.schemas import LAYOUTS, SOURCES, Source
-from tillhouse.session import run_together
+from tillhouse.session import run_together, staged
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.tables import store_table
 from tillhouse.sources.warehouse import Counts, Warehouse, quarantine_of
@@ -147,8 +147,12 @@ FACTS = {
 }
 
 
-def _load_gold_table(run: LoadRun, table: str, recipe: GoldTable) -> Counts:
-    rows = recipe.build(*(run.warehouse.read(name).selectExpr(*LAYOUTS[name]) for name in recipe.inputs))
+def _declared(run: LoadRun, table: str) -> DataFrame:
+    return run.warehouse.read(table).selectExpr(*LAYOUTS[table])
+
+
+def _load_gold_table(run: LoadRun, table: str, recipe: GoldTable, prepared: Mapping[str, DataFrame]) -> Counts:
+    rows = recipe.build(*(prepared[name] if name in prepared else _declared(run, name) for name in recipe.inputs))
     accepted, rejected = rows if isinstance(rows, Screened) else (rows, None)
     unmatched = " OR ".join(f"{key} = {UNMATCHED_KEY}" for key in recipe.looked_up) or "false"
 
@@ -162,6 +166,21 @@ def _load_gold_table(run: LoadRun, table: str, recipe: GoldTable) -> Counts:
     return {**written, "rejected_rows": rejected_rows}
 
 
+def _load_gold_tables(run: LoadRun, tables: Mapping[str, GoldTable], prepared: Mapping[str, DataFrame]) -> None:
+    run.steps("load_gold", {table: partial(_load_gold_table, run, table, tables[table], prepared) for table in tables})
+
+
+def _load_facts(run: LoadRun) -> None:
+    """The orders' customers are looked up beforehand if several of the facts that are still to do need them."""
+    pending = [recipe for table, recipe in FACTS.items() if ("load_gold", table) not in run.finished_steps]
+    if sum("customer_key" in recipe.looked_up for recipe in pending) < 2:
+        _load_gold_tables(run, FACTS, {})
+        return
+    keyed = facts.with_customer_key(_declared(run, "silver.orders"), _declared(run, "gold.dim_customer"))
+    with staged(run.spark, keyed) as orders:
+        _load_gold_tables(run, FACTS, {"silver.orders": orders})
+
+
 def load_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Rebuild the dimensions from stored silver, then the facts with the keys of the stored dimensions.
 
@@ -169,8 +188,8 @@ def load_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """
     dim_time = {"gold.dim_time": GoldTable(partial(dimensions.dim_time, run.spark, calendar))}
     with run.audited("load_gold"):
-        for tables in ({**DIMENSIONS, **dim_time}, FACTS):
-            run.steps("load_gold", {table: partial(_load_gold_table, run, table, tables[table]) for table in tables})
+        _load_gold_tables(run, {**DIMENSIONS, **dim_time}, {})
+        _load_facts(run)
 
 
 def gold_report(run: LoadRun) -> DataFrame:
