@@ -96,6 +96,27 @@ def _purchases(spark):
     )
 
 
+def test_recommending_shuffles_purchases_but_no_candidates(spark):
+    offers = recommendations.product_recommendations(_purchases(spark), prior=2.0)
+    assert _shuffled(offers)["rows"] < 2 * ROWS
+    assert len(offers.collect()) == 5 * ROWS // 2
+
+
+def test_recommendations_do_not_depend_on_who_counts_as_a_collector(spark, monkeypatch):
+    chance = random.Random(6)
+    bought = [(chance.randrange(60), int(chance.paretovariate(0.4)) % 70) for _ in range(300)]
+    rows = [(f"u{buyer}", f"p{product}", f"c{product % 4}" if product % 4 else None) for buyer, product in bought]
+    history = frame(spark, "customer_unique_id string, product_id string, category string", rows)
+
+    def offers(basket_size):
+        monkeypatch.setattr(recommendations, "BASKET_SIZE", basket_size)
+        model = recommendations.Recommender(history)
+        return [(model.fit_prior(),)], rows_of(model.recommend(3, 2.0)), rows_of(model.best_sellers(3))
+
+    for mixed, all_collectors in zip(offers(5), offers(0)):
+        assert_same_rows(mixed, all_collectors)
+
+
 def _long_ids(spark):
     """Ids of 128 characters, of which one comes twice."""
     return spark.range(0, ROWS + 1, 1, 1).selectExpr(f"sha2(string(id % {ROWS}), 512) AS order_id")

@@ -18,9 +18,9 @@ from tillhouse.functions.text import deep_cleaned
 from tillhouse.layers.facts import sale_lines
 from tillhouse.layers.silver import Silver
 from tillhouse.operators.columns import assign, project, summarize, union_all
-from tillhouse.operators.joins import hot_keys, join_salted, join_skewed, with_overall
+from tillhouse.operators.joins import KeySet, broadcast_if_small, hot_keys, join_salted, join_skewed, with_overall
 from tillhouse.operators.ordering import number_rows, top_per_group
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_table, shuffle_partitions
 
 # The marketplace's mix of categories may weigh as much as this many of a buyer's own products.
 PRIOR_CHOICES = tuple(2.0**power for power in range(-1, 11))
@@ -28,6 +28,9 @@ HELD_OUT_FROM = date(2018, 7, 1)
 
 BUYER = "customer_unique_id"
 
+# Up to this many products of a buyer are held in one row. A buyer with more is a collector, and is spread over tasks.
+BASKET_SIZE = 100
+
 
 def purchases(silver: Silver) -> DataFrame:
     """Who bought which known product when: customer_unique_id, product_id, category, order_purchase_time_key."""
@@ -43,59 +46,116 @@ class Recommender:
     """The model for one history of ``purchases``. It learns from nothing else."""
 
     def __init__(self, history: DataFrame):
-        self.owned = materialize(history.select(BUYER, "product_id", "category").distinct())
+        self.owned = scratch_table(history.select(BUYER, "product_id", "category").distinct())
         products = materialize(summarize(self.owned, "product_id", "category", buyers="count(*)"))
         self._best_sellers = number_rows(products, [F.desc("buyers"), "product_id"], "place")
         self._shelves = number_rows(products, ["category", F.desc("buyers"), "product_id"], "place")
         self._categories = summarize(self._shelves, "category", first_place="min(place)", sold="sum(buyers)")
-        self._buyers = materialize(summarize(self.owned, BUYER, products="count(*)"))
+        self._buyers = scratch_table(summarize(self.owned, BUYER, products="count(*)"))
         self._busiest = hot_keys(self._buyers, BUYER, "products")
-        self._tastes = summarize(self.owned, BUYER, "category", liked="count(*)")
         self._all_sold = max(self.owned.count(), 1)
 
+        self._collectors = self._buyers.where(f"products > {BASKET_SIZE}")
+        collectors = KeySet(self._collectors, BUYER)
+        self._collected = scratch_table(collectors.matching(self.owned))
+        self._collector_tastes = summarize(self._collected, BUYER, "category", liked="count(*)")
+        # A fixed number of partitions leaves room in each task for the candidates that a basket gives.
+        others = collectors.others(self.owned).repartition(shuffle_partitions(history.sparkSession), BUYER)
+        basket = "collect_list(struct(product_id, category))"
+        self._baskets = summarize(others, BUYER, basket=basket, products="count(*)")
+
     def fit_prior(self) -> float:
         """The one of ``PRIOR_CHOICES`` that best predicts each purchase's category from the buyer's other purchases."""
-        tastes = join_skewed(self._tastes.join(self._buyers.where("products > 1"), BUYER), self._categories, "category")
+        bought = project(self._baskets.where("products > 1"), BUYER, "products", category="explode(basket.category)")
+        of_baskets = summarize(bought, BUYER, "products", "category", liked="count(*)")
+        everyone = union_all([of_baskets, self._collector_tastes.join(self._collectors, BUYER)])
+        alike = summarize(everyone, "category", "liked", "products", persons="count(*)")
+        tastes = join_skewed(alike, self._categories, "category")
         chance = f"(liked - 1 + {{0}}D * sold / {self._all_sold}) / (products - 1 + {{0}}D)"
-        fits = tastes.selectExpr([f"coalesce(sum(liked * ln({chance.format(prior)})), 0)" for prior in PRIOR_CHOICES])
-        return max(zip(fits.first(), PRIOR_CHOICES))[1]
+        fits = [f"coalesce(sum(persons * liked * ln({chance.format(prior)})), 0)" for prior in PRIOR_CHOICES]
+        return max(zip(tastes.selectExpr(fits).first(), PRIOR_CHOICES))[1]
 
-    def _first_unowned(self, lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    def _first_unowned(
+        self, lists: DataFrame, products: DataFrame, count: int, owned: DataFrame | None = None
+    ) -> DataFrame:
         """Numbered ``products`` that a buyer does not own, among them the first ``count`` from each ``first_place`` on.
 
         Each of those lies at most ``count`` places after the start or after an owned product. So candidates come from
         the owned rows, wherever those are, and no task walks the whole list of a buyer who owns very much.
+        ``owned`` confines the search to some buyers' rows.
         """
-        taken = join_skewed(self.owned, products.select("product_id", "place"), "product_id").select(BUYER, "place")
+        owned = self.owned if owned is None else owned
+        taken = join_skewed(owned, products.select("product_id", "place"), "product_id").select(BUYER, "place")
         anchors = assign(taken, is_owned="true").union(project(lists, BUYER, "first_place - 1", "false"))
         following = project(anchors, "*", step=f"explode(sequence(int(NOT is_owned), {count:d}))")
         places = summarize(following, BUYER, "place + step AS place", is_owned="bool_or(step = 0)")
         return join_skewed(places.where("NOT is_owned"), products, "place")
 
-    def best_sellers(self, count: int) -> DataFrame:
-        """The ``count`` most bought products that each buyer does not own: the baseline."""
-        unowned = self._first_unowned(assign(self._buyers, first_place="1L"), self._best_sellers, count)
-        return top_per_group(unowned, BUYER, "place", count, "recommendation_rank")
-
-    def recommend(self, count: int, prior: float) -> DataFrame:
-        """The ``count`` likeliest products that each buyer does not own, with their chance as ``score``.
+    def _basket_candidates(self, lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
+        """Like ``_first_unowned``, for baskets with the ``shelf`` of a list of which they own ``passed`` products.
 
-        ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
+        The first ``count`` others lie within a ``depth`` of ``passed + count``. So only the top of each list is needed,
+        and if that can be broadcast, a buyer's candidates never leave the task that holds the basket.
         """
-        tastes = join_skewed(self._tastes, self._categories, "category")
-        offers = union_all([self.best_sellers(count), self._first_unowned(tastes, self._shelves, count)])
+        tops = products.where(f"depth <= {BASKET_SIZE + count:d}")
+        places = project(lists, "*", depth=f"explode(sequence(1L, passed + {count:d}))")
+        offered = places.join(broadcast_if_small(scratch_table(tops)), ["shelf", "depth"])
+        return offered.where("array_position(basket.product_id, product_id) = 0")
+
+    def _overall_list(self) -> DataFrame:
+        """The best sellers as shelf 0. A category's shelf is its ``first_place``."""
+        return project(self._best_sellers, "*", shelf="0L", depth="place")
+
+    def _best_sellers_of_collectors(self, count: int) -> DataFrame:
+        lists = assign(self._collectors, first_place="1L")
+        unowned = self._first_unowned(lists, self._best_sellers, count, self._collected)
+        return top_per_group(unowned.drop("is_owned"), BUYER, "place", count, "recommendation_rank")
+
+    def best_sellers(self, count: int) -> DataFrame:
+        """The ``count`` most bought products that each buyer does not own: the baseline."""
+        lists = assign(self._baskets, shelf="0L", passed="products")
+        unowned = self._basket_candidates(lists, self._overall_list(), count)
+        of_baskets = top_per_group(unowned.drop("basket"), BUYER, "place", count, "recommendation_rank")
+        of_collectors = self._best_sellers_of_collectors(count)
+        return of_collectors.unionByName(of_baskets.select(of_collectors.columns))
+
+    def _candidates_of_baskets(self, count: int) -> DataFrame:
+        """A best seller from one of the buyer's own categories is near the top of that too, and is taken from there."""
+        own = "array_distinct(array_compact(basket.category))"
+        lists = project(self._baskets, "*", own=own, liked_category=f"explode(array_append({own}, NULL))")
+        categories = project(self._categories, "sold", liked_category="category", shelf="first_place")
+        placed = lists.join(broadcast_if_small(scratch_table(categories)), "liked_category", "left")
+        counted = assign(placed, liked="bigint(size(filter(basket, it -> it.category = liked_category)))")
+        lists = assign(counted, shelf="coalesce(shelf, 0)", passed="IF(shelf IS NULL, products, liked)")
+        shelves = join_skewed(self._shelves, broadcast_if_small(self._categories.drop("sold")), "category")
+        shelves = assign(shelves, shelf="first_place", depth="place - first_place + 1").drop("first_place")
+        unowned = self._basket_candidates(lists, union_all([self._overall_list(), shelves]), count)
+        return unowned.where("shelf > 0 OR category IS NULL OR NOT array_contains(own, category)")
+
+    def _candidates_of_collectors(self, count: int) -> DataFrame:
+        tastes = join_skewed(self._collector_tastes, self._categories, "category")
+        of_tastes = self._first_unowned(tastes, self._shelves, count, self._collected)
+        offers = union_all([self._best_sellers_of_collectors(count), of_tastes])
         candidates = offers.select(BUYER, "product_id", "category", "buyers").distinct()
         described = join_skewed(candidates, tastes, [BUYER, "category"], "left")
-        weighed = assign(
-            join_salted(described, self._buyers, BUYER, self._busiest),
-            general=f"buyers * {prior / self._all_sold}D",
-            personal="coalesce(liked * buyers / sold, 0)",
-        )
+        return join_salted(described, self._collectors, BUYER, self._busiest)
+
+    def _likeliest(self, candidates: DataFrame, count: int, prior: float) -> DataFrame:
+        general = f"buyers * {prior / self._all_sold}D"
+        weighed = assign(candidates, general=general, personal="coalesce(liked * buyers / sold, 0)")
         scored = assign(weighed, score=f"(general + personal) / (products + {prior}D)")
         best = top_per_group(scored, BUYER, "score DESC, product_id", count, "recommendation_rank")
         reason = "IF(personal > general, 'own_category', 'best_seller')"
         return project(best, BUYER, "recommendation_rank", "product_id", "score", reason=reason)
 
+    def recommend(self, count: int, prior: float) -> DataFrame:
+        """The ``count`` likeliest products that each buyer does not own, with their chance as ``score``.
+
+        ``reason`` says whether the buyer's own categories or general popularity gave most of the score.
+        """
+        candidates = (self._candidates_of_baskets(count), self._candidates_of_collectors(count))
+        return union_all(self._likeliest(rows, count, prior) for rows in candidates)
+
 
 def product_recommendations(history: DataFrame, count: int = 5, prior: float | None = None) -> DataFrame:
     """What to offer each buyer in ``history``. Unless it is given, the weight of the ``prior`` is fitted to it too."""
