@@ -85,6 +85,11 @@ def test_refused_sales_are_found_without_shuffling_the_sound_ones(spark, extract
     assert _shuffled(rejected)["rows"] < 10
 
 
+def test_stored_ids_take_less_room_than_their_text(spark, warehouse):
+    warehouse.replace("t.ids", spark.range(0, ROWS, 1, 1).selectExpr("md5(string(id)) AS id"))
+    assert sum(file.stat().st_size for file in Path(warehouse.root.path).rglob("*.parquet")) < 24 * ROWS
+
+
 def _purchases(spark):
     """Each buyer has two products of two categories, and one buyer takes the best seller later."""
     bought = spark.range(ROWS).selectExpr("id div 2 AS buyer", "id % 200 AS product", "20180101 AS day")

@@ -30,6 +30,9 @@ SESSION_SETTINGS = {
 
 CONCURRENT_JOBS = 9
 
+# Ids make up most of a table. Snappy only removes repeats, so it leaves them at their full size.
+COMPRESSION = "zstd"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -65,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _store(spark: SparkSession, rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

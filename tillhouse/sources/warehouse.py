@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
 from tillhouse.operators.columns import named
-from tillhouse.session import scratch_folder
+from tillhouse.session import COMPRESSION, scratch_folder
 
 Counts = dict[str, int]
 
@@ -204,7 +204,7 @@ class Warehouse:
         arranged = rows.hint("rebalance", partition_by) if partition_by else rows
         observation = Observation()
         counted = arranged.observe(observation, *named(rows="count(*)", **counters))
-        counted.write.parquet(target.path, partitionBy=partition_by)
+        counted.write.parquet(target.path, partitionBy=partition_by, compression=COMPRESSION)
         folders = [f"{name}/{partition}" for partition in target.names()] if partition_by else [name]
         return folders, {counter: value or 0 for counter, value in observation.get.items()}
 
