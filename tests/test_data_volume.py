@@ -90,6 +90,23 @@ def test_stored_ids_take_less_room_than_their_text(spark, warehouse):
     assert sum(file.stat().st_size for file in Path(warehouse.root.path).rglob("*.parquet")) < 24 * ROWS
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_deduplication_in_place_keeps_the_same_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    chance = random.Random(5)
+    values = [tuple(chance.choice([None, *range(size)]) for size in (4, 60, 3)) for _ in range(300)]
+    rows, key = frame(spark, "value int, id int, line int", values), ["id", "line"]
+    assert rows_of(dedup.one_row_per_key_in_place(rows, key)) == rows_of(dedup.one_row_per_key(rows, key))
+
+
+def test_a_silver_load_shuffles_only_rows_that_share_a_key(spark, extracts, warehouse, writes):
+    folder = extracts(order_items=[*(item(f"o{number}") for number in range(ROWS)), item("o0", price=99)])
+    warehouse.replace("bronze.order_items", Silver.open(spark, folder).bronze(schemas.ORDER_ITEMS))
+    loads.load_silver(LoadRun.start(warehouse), [schemas.ORDER_ITEMS])
+    assert rows_of(warehouse.read("silver.order_items"), "count(*)", "max(price)") == [(ROWS, 99)]
+    assert 0 < writes("/silver/order_items/")["rows"] < 10
+
+
 def _purchases(spark):
     """Each buyer has two products of two categories, and one buyer takes the best seller later."""
     bought = spark.range(ROWS).selectExpr("id div 2 AS buyer", "id % 200 AS product", "20180101 AS day")

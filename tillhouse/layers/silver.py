@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tillhouse.functions.parsing import as_int, as_text, as_time, as_written_dat
 from tillhouse.functions.text import deep_cleaned, standardized, unwrapped
 from tillhouse.layers.bronze import typed
 from tillhouse.operators.columns import assign, null_if_negative, standardize_text, summarize, validate_chronology
-from tillhouse.operators.dedup import keep_first, one_row_per_key, rows_left_out
+from tillhouse.operators.dedup import keep_first, one_row_per_key, one_row_per_key_in_place, rows_left_out
 from tillhouse.operators.imputation import impute_group_median
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null, screen
@@ -136,14 +136,16 @@ _CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 Reader = Callable[[Source], DataFrame]
+Deduplicator = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class Silver:
     """The silver tables as lazy plans over readers of text tables and of typed tables."""
 
-    def __init__(self, text: Reader, bronze: Reader):
+    def __init__(self, text: Reader, bronze: Reader, deduplicate: Deduplicator = one_row_per_key):
         self.text = text
         self.bronze = bronze
+        self._deduplicate = deduplicate
         self._tables: dict[Source, DataFrame] = {}
 
     @classmethod
@@ -165,17 +167,22 @@ class Silver:
             lambda source: warehouse.read(f"bronze.{source.name}"),
         )
 
+    def in_place(self) -> Silver:
+        """The same tables for jobs that store or reshuffle whole rows: more scans, but only repeats are shuffled."""
+        return Silver(self.text, self.bronze, one_row_per_key_in_place)
+
     def kept(self, source: Source) -> DataFrame:
         """The typed, still uncleaned rows that go on: one per key, or all of them if the source has no key."""
         rows = self.bronze(source)
-        return one_row_per_key(rows, source.key) if source.key else rows
+        return self._deduplicate(rows, source.key) if source.key else rows
 
     def leading(self, source: Source, last: str) -> DataFrame:
         """The columns of a keyed source's ``kept`` rows up to ``last``, without reading or shuffling the others.
 
         Rows compete from left to right, so the later columns only decide between rows that agree in these.
         """
-        return one_row_per_key(self.bronze(source).select(source.columns[: source.columns.index(last) + 1]), source.key)
+        columns = source.columns[: source.columns.index(last) + 1]
+        return self._deduplicate(self.bronze(source).select(columns), source.key)
 
     def table(self, source: Source) -> DataFrame:
         """The cleaned rows. They still have the columns that the stored table leaves out, such as a seller's zip."""

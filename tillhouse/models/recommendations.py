@@ -34,6 +34,7 @@ BASKET_SIZE = 100
 
 def purchases(silver: Silver) -> DataFrame:
     """Who bought which known product when: customer_unique_id, product_id, category, order_purchase_time_key."""
+    silver = silver.in_place()
     persons = silver.leading(schemas.CUSTOMERS, BUYER).where(f"{BUYER} IS NOT NULL").select("customer_id", BUYER)
     orders = join_skewed(silver.table(schemas.ORDERS), persons, "customer_id")
     category = f"coalesce(trim({deep_cleaned('product_category_name')}), '')"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.columns import assign, project, summarize
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, join_skewed
 from tillhouse.operators.screening import any_null
 from tillhouse.session import materialize, scratch_table
 
@@ -40,17 +40,41 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_greatest(rows.where(f"NOT {any_null(*keys)}"), keys)
 
 
-def _contested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is null or repeated, and perhaps a few more. Finding them shuffles only a hash per row."""
-    hashed = project(rows, "*", _key_hash=f"xxhash64({', '.join(keys)})")
-    groups = summarize(hashed, "_key_hash", contested=f"count(*) > 1 OR bool_or({any_null(*keys)})")
-    suspects = scratch_table(groups.where("contested").drop("contested"))
-    return join_skewed(hashed, suspects, "_key_hash", "left_semi").drop("_key_hash")
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return project(rows, "*", _key_hash=f"xxhash64({', '.join(keys)})")
+
+
+def _contested_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the null or repeated keys, and perhaps a few more. Finding them shuffles only a hash per row."""
+    groups = summarize(_hashed(rows, keys), "_key_hash", weight=f"sum(IF({any_null(*keys)}, 2, 1))")
+    return scratch_table(groups.where("weight > 1").drop("weight"))
+
+
+def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is null or repeated, and perhaps a few more."""
+    suspects = broadcast_if_small(_contested_hashes(rows, keys))
+    return join_skewed(_hashed(rows, keys), suspects, "_key_hash", "left_semi").drop("_key_hash")
+
+
+def one_row_per_key_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``one_row_per_key``, of which only those that share a key are shuffled, unless they are too many.
+
+    ``rows`` are read three times, so they should come straight from files.
+    """
+    keyed = rows.where(f"NOT {any_null(*keys)}")
+    suspects = _contested_hashes(keyed, keys)
+    if not fits_broadcast(suspects):
+        return one_row_per_key(rows, keys)
+    alone, contested = (
+        _hashed(keyed, keys).join(suspects.hint("broadcast"), "_key_hash", how).drop("_key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return alone.unionByName(one_row_per_key(contested, keys))
 
 
 def rows_left_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What ``one_row_per_key`` leaves out: each distinct row with its number of ``copies`` and a ``reject_reason``."""
-    counted = materialize(summarize(_contested(rows, keys), *rows.columns, copies="count(*)"))
+    counted = materialize(summarize(contested_rows(rows, keys), *rows.columns, copies="count(*)"))
     kept = assign(one_row_per_key(counted, keys), copies="-1")
     left_out = summarize(counted.unionByName(kept), *rows.columns, copies="sum(copies)").where("copies > 0")
     return assign(left_out, reject_reason=f"IF({any_null(*keys)}, 'null_key', 'repeated_key')")

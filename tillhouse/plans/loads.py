@@ -94,7 +94,7 @@ def _load_silver_table(run: LoadRun, silver: Silver, source: Source) -> Counts:
 
 def load_silver(run: LoadRun, sources: Sequence[Source] = SOURCES) -> None:
     """Clean the stored bronze tables into silver, and quarantine the rows that break a key."""
-    silver = Silver.from_bronze(run.warehouse)
+    silver = Silver.from_bronze(run.warehouse).in_place()
     work = {f"silver.{source.name}": partial(_load_silver_table, run, silver, source) for source in sources}
     with run.audited("load_silver"):
         run.steps("load_silver", work)

@@ -33,7 +33,7 @@ def build_gold(run: LoadRun, calendar: Calendar = DEFAULT_CALENDAR) -> None:
 
 def build_from_silver(silver: Silver, warehouse: Warehouse) -> LoadRun:
     """Store the cleaned tables and build gold on them, for a warehouse that needs neither bronze nor its audit."""
-    run = LoadRun.start(warehouse)
+    run, silver = LoadRun.start(warehouse), silver.in_place()
 
     def store(source: Source) -> Counts:
         return store_table(warehouse, f"silver.{source.name}", silver.table(source), run.loaded_at)
