@@ -139,6 +139,19 @@ def test_recommendations_do_not_depend_on_who_counts_as_a_collector(spark, monke
         assert_same_rows(mixed, all_collectors)
 
 
+def test_canceled_lines_are_counted_without_shuffling_the_sales(spark, warehouse):
+    orders = spark.range(ROWS).selectExpr("string(id) AS order_id", "1L AS customer_key", "1L AS payment_key")
+    header = ("IF(order_id = '7', 'canceled', 'delivered') AS order_status", "now() AS order_purchase_timestamp")
+    header += ("1 AS time_to_approve_hours", "20180101 AS purchase_time_key")
+    sale = ("20180101 AS order_purchase_time_key", "10.0 AS price", "1.0 AS freight_value")
+    warehouse.replace("gold.fact_order_header", orders.selectExpr("*", *header))
+    warehouse.replace("gold.fact_sales", orders.selectExpr("*", *sale))
+    warehouse.replace("gold.dim_payment_type", frame(spark, "payment_key long, payment_type string", [(1, "voucher")]))
+    counted = canceled_by_payment_type(StoredMart(warehouse))
+    assert _shuffled(counted)["rows"] < 10
+    assert rows_of(counted) == [("voucher", 1)]
+
+
 def _long_ids(spark):
     """Ids of 128 characters, of which one comes twice."""
     return spark.range(0, ROWS + 1, 1, 1).selectExpr(f"sha2(string(id % {ROWS}), 512) AS order_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.mart import Mart
 from tillhouse.functions.numbers import mean, total
 from tillhouse.operators.columns import summarize
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.session import scratch_table
 
 CANCELED = "canceled"
@@ -22,7 +23,8 @@ def payment_type_usage(mart: Mart) -> DataFrame:
 def canceled_by_payment_type(mart: Mart) -> DataFrame:
     """Sold lines of canceled orders per payment type, most first. Only those orders' lines and payments are summed."""
     canceled = scratch_table(mart.purchases().where(f"order_status = '{CANCELED}'").select("order_id"))
-    lines = summarize(mart.of_orders(canceled).paid_sales(), "payment_type", canceled_orders="sum(line_count)")
+    paid = mart.of_orders(broadcast_if_small(canceled)).paid_sales()
+    lines = summarize(paid, "payment_type", canceled_orders="sum(line_count)")
     return lines.orderBy(F.desc("canceled_orders"), "payment_type")
 
 
