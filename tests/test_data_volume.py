@@ -152,6 +152,16 @@ def test_canceled_lines_are_counted_without_shuffling_the_sales(spark, warehouse
     assert rows_of(counted) == [("voucher", 1)]
 
 
+def test_accounts_and_shipments_get_their_places_without_a_shuffle(spark, warehouse):
+    place = "geolocation_key long, geolocation_city string, geolocation_state string"
+    warehouse.replace("gold.dim_geolocation", frame(spark, place, [(1, "town", "qa")]))
+    warehouse.replace("gold.dim_customer", spark.range(ROWS).selectExpr("id customer_key", "id % 2 geolocation_key"))
+    warehouse.replace("gold.fact_geolocation", spark.range(ROWS).selectExpr("id % 2 AS customer_geolocation_key"))
+    for placed in (StoredMart(warehouse).customer_places(), StoredMart(warehouse).shipments()):
+        assert not _shuffled(placed)
+        assert rows_of(placed, "geolocation_state") == [("qa",)] * (ROWS // 2)
+
+
 def _long_ids(spark):
     """Ids of 128 characters, of which one comes twice."""
     return spark.range(0, ROWS + 1, 1, 1).selectExpr(f"sha2(string(id % {ROWS}), 512) AS order_id")

@@ -15,7 +15,7 @@ from tillhouse.layers import facts, repairs
 from tillhouse.layers.dimensions import DEFAULT_CALENDAR, Calendar, dim_time, named_zips
 from tillhouse.layers.silver import Silver, translate_categories
 from tillhouse.operators.columns import assign, named, project, standardize_text, summarize, union_all
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import broadcast_if_small, join_skewed
 from tillhouse.operators.screening import first_fault, passing
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.tables import MONTH
@@ -195,7 +195,7 @@ class StoredMart(Mart):
 
     def shipments(self) -> DataFrame:
         states = self._gold("dim_geolocation", "geolocation_key AS customer_geolocation_key", "geolocation_state")
-        return join_skewed(self._gold("fact_geolocation", "*"), states, "customer_geolocation_key")
+        return join_skewed(self._gold("fact_geolocation", "*"), broadcast_if_small(states), "customer_geolocation_key")
 
     def reviews(self) -> DataFrame:
         return self._gold("fact_order_reviews", *_REVIEW_COLUMNS)
@@ -214,7 +214,7 @@ class StoredMart(Mart):
     def customer_places(self) -> DataFrame:
         places = self._gold("dim_geolocation", "geolocation_key", "geolocation_city", "geolocation_state")
         accounts = self._gold("dim_customer", "customer_key", "geolocation_key")
-        return join_skewed(accounts, places, "geolocation_key").drop("geolocation_key")
+        return join_skewed(accounts, broadcast_if_small(places), "geolocation_key").drop("geolocation_key")
 
     def product_categories(self) -> DataFrame:
         products = self._gold("dim_product", "product_key", "product_id", "product_category_name")
