@@ -165,3 +165,8 @@ def test_accounts_and_shipments_get_their_places_without_a_shuffle(spark, wareho
 def _long_ids(spark):
     """Ids of 128 characters, of which one comes twice."""
     return spark.range(0, ROWS + 1, 1, 1).selectExpr(f"sha2(string(id % {ROWS}), 512) AS order_id")
+
+
+def test_repeated_text_keys_are_listed_without_shuffling_the_others(spark, writes):
+    assert constraints._repeated_keys(_long_ids(spark), "order_id").count() == 2
+    assert writes()["bytes"] < 32 * ROWS

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.columns import assign, project, summarize, union_all
+from tillhouse.operators.dedup import contested_rows
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import any_null
 from tillhouse.schemas import GOLD_TABLES, LAYOUTS, Source
@@ -148,6 +149,12 @@ def check_foreign_keys(warehouse: Warehouse, keys: Sequence[ForeignKey] = GOLD_F
     return warehouse.read(FOREIGN_KEY_REPORT)
 
 
+def _possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of at least all rows in which it is null or repeated. Texts are sifted by their shorter hashes."""
+    keys = rows.select(key)
+    return contested_rows(keys, [key]) if keys.dtypes[0][1] == "string" else keys
+
+
 def check_primary_key(warehouse: Warehouse, table: str, key: str) -> None:
     """Fail unless ``key`` is unique and never null in the stored table."""
     if not key_violations(warehouse.read(table).select(key), [key]).isEmpty():
@@ -197,7 +204,8 @@ def check_columns(
 
 def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with another, in the form of ``column_violations``."""
-    repeated = scratch_table(summarize(rows, key, copies="count(*)").where("copies > 1").select(key))
+    counted = summarize(_possibly_repeated(rows, key), key, copies="count(*)")
+    repeated = scratch_table(counted.where("copies > 1").select(key))
     offending = join_skewed(rows, repeated, key, "left_semi")
     return project(offending, column_name=f"'{key}'", rule_name="'repeated_key'", offending_row="to_json(struct(*))")
 
