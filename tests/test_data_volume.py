@@ -170,3 +170,13 @@ def _long_ids(spark):
 def test_repeated_text_keys_are_listed_without_shuffling_the_others(spark, writes):
     assert constraints._repeated_keys(_long_ids(spark), "order_id").count() == 2
     assert writes()["bytes"] < 32 * ROWS
+
+
+def test_a_text_primary_key_is_compared_only_where_its_hash_repeats(spark, warehouse, monkeypatch):
+    compared, violations = [], constraints.key_violations
+    monkeypatch.setattr(constraints, "key_violations", lambda rows, key: compared.append(rows) or violations(rows, key))
+    for rows in (_long_ids(spark), frame(spark, "order_id string", [("o1",), (None,)])):
+        warehouse.replace("t.orders", rows)
+        with pytest.raises(constraints.ConstraintViolation):
+            constraints.check_primary_key(warehouse, "t.orders", "order_id")
+    assert [rows.count() for rows in compared] == [2, 1]

@@ -157,7 +157,7 @@ def _possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
 
 def check_primary_key(warehouse: Warehouse, table: str, key: str) -> None:
     """Fail unless ``key`` is unique and never null in the stored table."""
-    if not key_violations(warehouse.read(table).select(key), [key]).isEmpty():
+    if not key_violations(_possibly_repeated(warehouse.read(table), key), [key]).isEmpty():
         raise ConstraintViolation(f"{key} is null or repeated in {table}.")
 
 
