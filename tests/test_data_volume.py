@@ -180,3 +180,10 @@ def test_a_text_primary_key_is_compared_only_where_its_hash_repeats(spark, wareh
         with pytest.raises(constraints.ConstraintViolation):
             constraints.check_primary_key(warehouse, "t.orders", "order_id")
     assert [rows.count() for rows in compared] == [2, 1]
+
+
+def test_orphans_that_share_a_placeholder_key_are_not_gathered_in_one_task(spark):
+    reviews = spark.range(ROWS).selectExpr("id", "CASE id WHEN 0 THEN 5L WHEN 1 THEN NULL ELSE 0L END AS key")
+    remapped = joins.remap_orphans(reviews, spark.range(1, 9).toDF("key"), "key", -1)
+    assert not _shuffled(remapped)
+    assert Counter(rows_of(remapped, "key")) == {(5,): 1, (-1,): ROWS - 1}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import assign, project, summarize
 from tillhouse.operators.imputation import impute_overall_mean
-from tillhouse.operators.joins import join_skewed, with_overall
+from tillhouse.operators.joins import broadcast_if_small, join_skewed, with_overall
 from tillhouse.operators.ordering import number_rows
 
 # The category of products without one, the product that orphans point to, and the zip of a recovered city.
@@ -70,7 +70,8 @@ def with_geolocation_key(dim_customer: DataFrame, dim_geolocation: DataFrame) ->
     """Set each customer's ``geolocation_key`` to the lowest key of their city and state; null if either is."""
     places = summarize(dim_geolocation, "geolocation_city", "geolocation_state", geolocation_key="min(geolocation_key)")
     on = ["customer_city", "customer_state"]
-    return join_skewed(dim_customer.drop("geolocation_key"), places.toDF(*on, "geolocation_key"), on, "left")
+    keys = broadcast_if_small(places.toDF(*on, "geolocation_key"))
+    return join_skewed(dim_customer.drop("geolocation_key"), keys, on, "left")
 
 
 def missing_unknown_product(dim_product: DataFrame) -> DataFrame:

@@ -116,8 +116,9 @@ def lookup_key(rows: DataFrame, dimension: DataFrame, on: str, key: str) -> Data
 
 
 def remap_orphans(facts: DataFrame, dimension: DataFrame, key: str, fallback: int) -> DataFrame:
-    """Replace every ``key`` that the dimension lacks with ``fallback``."""
-    matched = join_skewed(facts, dimension.selectExpr(key, "true AS _known"), key, "left")
+    """Replace every ``key`` that the dimension lacks with ``fallback``. Facts that use few keys are not shuffled."""
+    in_use = scratch_table(dimension.select(key).join(facts.select(key).distinct(), key, "left_semi"))
+    matched = join_skewed(facts, broadcast_if_small(in_use).selectExpr(key, "true AS _known"), key, "left")
     return assign(matched, **{key: f"IF(_known, {key}, {fallback})"}).drop("_known")
 
 

@@ -23,14 +23,17 @@ ORDER_PRODUCTS = "gold.bridge_order_products"
 Change = Callable[..., DataFrame]
 
 
-def _update(run: LoadRun, job: str, table: str, change: Change, *inputs: str, changed: str | None = None) -> None:
+def _update(
+    run: LoadRun, job: str, table: str, change: Change, *inputs: str, changed: str | None = None, rebalance: bool = True
+) -> None:
     """Replace ``table`` with ``change(table, *inputs)``, counting the rows that meet ``changed`` afterwards."""
     warehouse = run.warehouse
 
     def work() -> Counts:
         rows = change(*map(warehouse.read, (table, *inputs)))
         counters = {"rows_changed": f"count_if({changed})"} if changed else {}
-        return warehouse.replace(table, rows, warehouse.version(table).partition_by, counters=counters)
+        partition_by = warehouse.version(table).partition_by
+        return warehouse.replace(table, rows, partition_by, counters=counters, rebalance=rebalance)
 
     run.step(job, table, work)
 
@@ -80,8 +83,8 @@ def adopt_orphan_reviews(run: LoadRun) -> None:
     """Insert the unknown product, and point the reviews without a known product at it."""
     _insert(run, "unknown_product", "gold.dim_product", repairs.missing_unknown_product)
     change = partial(remap_orphans, key="product_key", fallback=repairs.UNKNOWN_PRODUCT_KEY)
-    changed = f"product_key = {repairs.UNKNOWN_PRODUCT_KEY}"
-    _update(run, "orphan_reviews", "gold.fact_order_reviews", change, "gold.dim_product", changed=changed)
+    table, changed = "gold.fact_order_reviews", f"product_key = {repairs.UNKNOWN_PRODUCT_KEY}"
+    _update(run, "orphan_reviews", table, change, "gold.dim_product", changed=changed, rebalance=False)
 
 
 def bridge_orders_to_products(run: LoadRun) -> None:

@@ -150,9 +150,13 @@ class Warehouse:
         partition_by: str | None = None,
         batch: int | None = None,
         counters: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> Counts:
-        """Make ``rows`` the whole table. Returns their number as ``rows``, with any aggregate ``counters``."""
-        folders, counts = self._write(table, rows, partition_by, counters or {})
+        """Make ``rows`` the whole table. Returns their number as ``rows``, with any aggregate ``counters``.
+
+        Rows that already come partition by partition need no ``rebalance``.
+        """
+        folders, counts = self._write(table, rows, partition_by, counters or {}, rebalance)
         number = self._next_number(table)
         self._publish(table, Version(number, rows.schema.jsonValue(), folders, partition_by, number, batch))
         return counts
@@ -196,12 +200,12 @@ class Warehouse:
         return counts
 
     def _write(
-        self, table: str, rows: DataFrame, partition_by: str | None, counters: Mapping[str, str]
+        self, table: str, rows: DataFrame, partition_by: str | None, counters: Mapping[str, str], rebalance: bool = True
     ) -> tuple[list[str], Counts]:
         name = f"write=w{uuid.uuid4().hex}"
         target = self.folder(table) / name
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+        arranged = rows.hint("rebalance", partition_by) if partition_by and rebalance else rows
         observation = Observation()
         counted = arranged.observe(observation, *named(rows="count(*)", **counters))
         counted.write.parquet(target.path, partitionBy=partition_by, compression=COMPRESSION)
