@@ -187,3 +187,10 @@ def test_orphans_that_share_a_placeholder_key_are_not_gathered_in_one_task(spark
     remapped = joins.remap_orphans(reviews, spark.range(1, 9).toDF("key"), "key", -1)
     assert not _shuffled(remapped)
     assert Counter(rows_of(remapped, "key")) == {(5,): 1, (-1,): ROWS - 1}
+
+
+def test_a_gold_load_from_extracts_shuffles_only_repeats_for_its_silver_layer(spark, extracts, writes):
+    names = [f"o{number}" for number in (0, *range(ROWS))]
+    report = queries.load_gold(spark, extracts(orders=[*map(order, names)], order_items=[*map(item, names)]))
+    assert rows_of(report.where("table_name = 'fact_sales'"), "row_count") == [(ROWS,)]
+    assert 0 < writes("/silver/order_items/")["rows"] < 10

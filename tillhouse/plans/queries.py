@@ -45,7 +45,7 @@ def _bronze_table(source: schemas.Source, silver: Silver) -> DataFrame:
 
 
 def _silver_table(source: schemas.Source, silver: Silver) -> DataFrame:
-    return as_stored(f"silver.{source.name}", silver.table(source))
+    return as_stored(f"silver.{source.name}", silver.in_place().table(source))
 
 
 def _payment_types(silver: Silver) -> DataFrame:
