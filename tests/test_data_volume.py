@@ -139,6 +139,13 @@ def test_recommendations_do_not_depend_on_who_counts_as_a_collector(spark, monke
         assert_same_rows(mixed, all_collectors)
 
 
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, writes):
+    warehouse.replace("t.rows", spark.range(ROWS).selectExpr("id", "'old' AS state"))
+    upsert(warehouse, "t.rows", frame(spark, "id long, state string", [(1, "new"), (-1, "new")]), "id")
+    assert rows_of(warehouse.read("t.rows").groupBy("state").count()) == [("new", 2), ("old", ROWS - 1)]
+    assert writes()["rows"] < 10
+
+
 def test_canceled_lines_are_counted_without_shuffling_the_sales(spark, warehouse):
     orders = spark.range(ROWS).selectExpr("string(id) AS order_id", "1L AS customer_key", "1L AS payment_key")
     header = ("IF(order_id = '7', 'canceled', 'delivered') AS order_status", "now() AS order_purchase_timestamp")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tillhouse.incremental.upsert import upsert
 from tillhouse.layers.facts import REVIEW_ID_LENGTH
 from tillhouse.layers.repairs import UNKNOWN_PRODUCT_KEY, with_payment_key
 from tillhouse.operators.columns import assign, project
-from tillhouse.operators.joins import join_skewed, with_overall
+from tillhouse.operators.joins import KeySet, with_overall
 from tillhouse.plans.loads import FACTS
 from tillhouse.plans.repair import release_gold
 from tillhouse.plans.run import LoadRun
@@ -34,7 +35,7 @@ def _changed_rows(warehouse: Warehouse, changed: DataFrame, key: str, table: str
     rows = warehouse.read(table).select(*LAYOUTS[table])
     if "order_id" not in rows.columns:
         return rows
-    return join_skewed(assign(rows, _key=key), project(changed, _key=key), "_key", "left_semi").drop("_key")
+    return KeySet(project(changed, _key=key), "_key").matching(assign(rows, _key=key)).drop("_key")
 
 
 def _repaired(warehouse: Warehouse, changed: DataFrame, table: str, rows: DataFrame) -> DataFrame:
@@ -53,9 +54,15 @@ def _repaired(warehouse: Warehouse, changed: DataFrame, table: str, rows: DataFr
 
 def _merge_fact(run: LoadRun, changed: DataFrame, table: str) -> Counts:
     warehouse, recipe, key = run.warehouse, FACTS[table], _CUT_ID if table == REVIEWS else "order_id"
-    accepted, rejected = recipe.build(*map(partial(_changed_rows, warehouse, changed, key), recipe.inputs))
     replaced = project(changed, order_id=key)
-    with staged(run.spark, _repaired(warehouse, changed, table, as_stored(table, accepted, run.loaded_at))) as rows:
+    with ExitStack() as scratch:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(run.spark, rows))
+
+        inputs = map(partial(_changed_rows, warehouse, changed, key), recipe.inputs)
+        accepted, rejected = recipe.build(*(stage(rows) if "order_id" in rows.columns else rows for rows in inputs))
+        rows = stage(_repaired(warehouse, changed, table, as_stored(table, accepted, run.loaded_at)))
         upsert(warehouse, table, rows, "order_id", replaced)
         upsert(warehouse, quarantine_of(table), rejected, "order_id", replaced)
         return {"rows": rows.count()}

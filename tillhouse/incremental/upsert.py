@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.layers.bronze import raw_record, typed
 from tillhouse.operators.columns import assign, summarize
-from tillhouse.operators.joins import join_skewed, with_overall
+from tillhouse.operators.joins import KeySet, join_skewed, with_overall
 from tillhouse.operators.screening import Screened, any_null, screen
 from tillhouse.schemas import Source
 from tillhouse.session import shuffle_partitions
@@ -85,13 +85,14 @@ def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str, replaced
     """
     stored, column = warehouse.read(table), warehouse.version(table).partition_by
     keys = rows.select(key) if replaced_keys is None else replaced_keys
+    replaced = KeySet(keys, key)
 
     def merged(old: DataFrame) -> DataFrame:
-        return join_skewed(old, keys.select(key), key, "left_anti").unionByName(rows, allowMissingColumns=True)
+        return replaced.others(old).unionByName(rows, allowMissingColumns=True)
 
     if column is None:
         warehouse.replace(table, merged(stored))
         return
-    touched = partitions_of(keys if column in keys.columns else join_skewed(stored, keys, key, "left_semi"), column)
+    touched = partitions_of(keys if column in keys.columns else replaced.matching(stored), column)
     if touched or not rows.isEmpty():
         warehouse.replace_partitions(table, merged(in_partitions(stored, column, touched)), touched)
