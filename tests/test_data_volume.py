@@ -146,6 +146,12 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, warehouse, writes)
     assert writes()["rows"] < 10
 
 
+def test_only_offers_to_returning_buyers_are_shuffled_to_be_judged(spark):
+    report = recommendations.evaluate_recommendations(_purchases(spark))
+    assert _shuffled(report)["rows"] < 100
+    assert rows_of(report.where("method = 'best_sellers'")) == [("best_sellers", 5 * ROWS // 2, 1, 1, 1.0)]
+
+
 def test_canceled_lines_are_counted_without_shuffling_the_sales(spark, warehouse):
     orders = spark.range(ROWS).selectExpr("string(id) AS order_id", "1L AS customer_key", "1L AS payment_key")
     header = ("IF(order_id = '7', 'canceled', 'delivered') AS order_status", "now() AS order_purchase_timestamp")

@@ -170,15 +170,16 @@ def evaluate_recommendations(history: DataFrame, held_out_from: date = HELD_OUT_
     One row for the model and one for plain best sellers. Both, and the model's prior, see only the earlier purchases.
     """
     is_earlier = f"order_purchase_time_key < {held_out_from:%Y%m%d}"
-    history = materialize(history)
+    history = scratch_table(history)
     model = Recommender(history.where(is_earlier))
     firsts = summarize(history, BUYER, "product_id", is_known=f"bool_or({is_earlier})").where("NOT is_known")
-    later = join_skewed(firsts, model.owned.select(BUYER).distinct(), BUYER, "left_semi")
+    later = scratch_table(join_skewed(firsts, model.owned.select(BUYER).distinct(), BUYER, "left_semi"))
 
     methods = {"category_taste": model.recommend(count, model.fit_prior()), "best_sellers": model.best_sellers(count)}
     offers = union_all(project(rows, BUYER, "product_id", method=repr(name)) for name, rows in methods.items())
-    judged = offers.join(later, [BUYER, "product_id"], "left")
-    hits = with_overall(
-        summarize(judged, "method", offers="count(*)", hits="count(is_known)"), later, later_purchases="count(*)"
-    )
+    offers = scratch_table(offers)
+    returning = KeySet(later.select(BUYER).distinct(), BUYER)
+    taken = summarize(returning.candidates(offers).join(later, [BUYER, "product_id"]), "method", hits="count(*)")
+    judged = summarize(offers, "method", offers="count(*)").join(taken, "method", "left").fillna(0, ["hits"])
+    hits = with_overall(judged, later, later_purchases="count(*)")
     return assign(hits, hit_rate=ratio("hits", "later_purchases"))
